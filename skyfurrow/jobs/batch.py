@@ -67,6 +67,13 @@ def export_drone_report(events: DataFrame, workspace: Workspace) -> DataFrame:
     return report
 
 
+def export_work_report(analytics: DataFrame, workspace: Workspace) -> DataFrame:
+    """Export the first high-priority events of the enriched table as one CSV file."""
+    log_rows("Top drones", fleet.leaderboard(analytics), fleet.LEADERBOARD_SIZE)
+    report = fleet.work_report(fleet.priority_work(analytics))
+    return csv_files.export_report(report, workspace.folder(WORK_REPORT))
+
+
 def uploads_to_drone_report(uploads: DataFrame, workspace: Workspace) -> DataFrame:
     """The whole batch, ending in the report with one line per drone."""
     analytics = rebuild_analytics(ingest_uploads(uploads, workspace), workspace)
@@ -76,9 +83,7 @@ def uploads_to_drone_report(uploads: DataFrame, workspace: Workspace) -> DataFra
 def uploads_to_work_report(uploads: DataFrame, workspace: Workspace) -> DataFrame:
     """The whole batch, ending in the report with one line per high-priority event."""
     analytics = rebuild_analytics(ingest_uploads(uploads, workspace), workspace)
-    log_rows("Top drones", fleet.leaderboard(analytics), fleet.LEADERBOARD_SIZE)
-    report = fleet.work_report(fleet.priority_work(analytics))
-    return csv_files.export_report(report, workspace.folder(WORK_REPORT))
+    return export_work_report(analytics, workspace)
 
 
 def export_priority_work(events: DataFrame, workspace: Workspace) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyfurrow.functions.telemetry import is_type
 from skyfurrow.functions.values import finite_or_null, nan_to_null
-from skyfurrow.schema import EVENT_COLUMNS
+from skyfurrow.schema import EVENT_COLUMNS, SCOUT_ID
 
 
 def event_columns(events: DataFrame) -> DataFrame:
@@ -19,6 +20,11 @@ def events_of_type(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(is_type(*event_types))
 
 
+def without_scout(events: DataFrame) -> DataFrame:
+    """All events but the scout's, which otherwise tops every ranking by activity."""
+    return events.where(~F.col("drone_id").eqNullSafe(SCOUT_ID))
+
+
 def drop_incomplete(events: DataFrame, required: Sequence[str] = tuple(EVENT_COLUMNS)) -> DataFrame:
     """The rows that have neither null nor NaN in any required column."""
     return events.dropna(subset=list(required))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyfurrow.settings import broadcast_bytes, hot_group_rows, shuffle_partitions
+from skyfurrow.settings import broadcast_bytes, hot_group_rows, most_pieces, shuffle_partitions
 from skyfurrow.sources.scratch import materialize
 
 # Only this many of the heaviest keys are salted, which bounds the table that lists them. Every
@@ -111,7 +111,7 @@ def _hot_key_parts(sizes: DataFrame, keys: Sequence[str], part_rows: int) -> Dat
     spark = sizes.sparkSession
     counts = [name for name in sizes.columns if name not in keys]
     weight = F.greatest(F.lit(0), *counts)
-    most_parts = F.lit(shuffle_partitions(spark))
+    most_parts = F.lit(most_pieces(spark))
     heaviest = (
         sizes.where(weight > part_rows)
         .orderBy(weight.desc())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import ColumnOrName, column, or_zero
 from skyfurrow.scaling.joins import join_on
-from skyfurrow.settings import hot_group_rows, shuffle_partitions
+from skyfurrow.settings import hot_group_rows, most_pieces, shuffle_partitions
 from skyfurrow.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -84,7 +84,7 @@ class OrderedGroups:
         """Order rows that already differ in their keys or order columns."""
         split = has_hot_group(rows, keys) if split is None else split
         if split:
-            ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+            ranges = rows.repartitionByRange(most_pieces(rows.sparkSession), *keys, *order)
             # Range bounds differ between evaluations, so the blocks are written down once.
             rows = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
         return cls(rows, keys, order, split)

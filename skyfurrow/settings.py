@@ -39,6 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """How finely a hot group is cut. Pieces are hashed to tasks, and several per task even out."""
+    return 4 * shuffle_partitions(spark)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The session's size limit for broadcast tables; negative when broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -73,12 +73,17 @@ def replace_table(rows: DataFrame, database: str, name: str) -> DataFrame:
     drop_table(spark, table)
     # A stopped write, or a catalog that ended with its session, leaves the table's folder behind.
     # Spark refuses to create a managed table there, but will write to it when it is named.
-    location = f"{spark.catalog.getDatabase(database).locationUri}/{name}"
+    location = managed_location(spark, database, name)
     if folders.exists(spark, location):
         writer = writer.option("path", location)
     writer.saveAsTable(table)
     return spark.table(table)
 
 
+def managed_location(spark: SparkSession, database: str, name: str) -> str:
+    """The folder in which a database keeps its managed table of that name."""
+    return f"{spark.catalog.getDatabase(database).locationUri}/{name}"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -37,6 +37,14 @@ class Workspace:
         self._ensure_database()
         return f"{self.database}.{name}"
 
+    def find_table(self, name: str) -> str:
+        """`table` for one that an earlier run stored, registering it if the catalog has lost it."""
+        table = self.table(name)
+        if not self.spark.catalog.tableExists(table):
+            location = catalog.managed_location(self.spark, self.database, name)
+            self.spark.catalog.createTable(table, folders.require(self.spark, location), "parquet")
+        return table
+
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a managed table of the workspace and scan it."""
         self._ensure_database()

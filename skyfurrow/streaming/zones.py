@@ -143,11 +143,12 @@ class StalledClaims(LiveTable):
         return super()._writer(zones).outputMode("update")
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        times = changed.select("now").union(self._clock.latest(before=batch_id))
+        updates = materialize(batch)
+        times = updates.select("now").union(self._clock.latest(before=batch_id))
         self._clock.write(batch_id, times.agg(F.max("now").alias("now")))
         (now,) = self._clock.read([batch_id]).select(to_micros("now")).first()
 
+        changed = updates.where(F.isnotnull("zone_id"))
         deadline = add_seconds("claim.received_at", self._patience)
         is_unanswered = F.isnotnull("claim") & (F.isnull("done_at") | (F.col("done_at") > deadline))
         untouched = self._pending.latest(before=batch_id).join(changed, "zone_id", "left_anti")
@@ -160,7 +161,7 @@ class StalledClaims(LiveTable):
         self._pending.write(batch_id, waiting.where(~is_overdue))
         self._alerts.replace(
             batch_id,
-            old=self._alerts.read(batch_id, among=changed.select("zone_id").dropna()),
+            old=self._alerts.read(batch_id, among=changed.select("zone_id")),
             new=waiting.where(is_overdue),
         )
         self._pending.release_old()

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from skyfurrow.settings import build_session
+from skyfurrow.sources.workspace import Workspace
 from tests import made_up_tables
 from tests.support import AS_IF_HUGE, session_settings
 
@@ -48,6 +50,11 @@ def empty_dir(tmp_path_factory) -> str:
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def workspace(spark, tmp_path) -> Workspace:
+    return Workspace(spark, str(tmp_path), f"test_{uuid.uuid4().hex}")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths meant for hot keys and tables too large to broadcast."""

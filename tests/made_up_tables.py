@@ -19,7 +19,7 @@ from tests.support import after, arrow_table, event
 _NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 _BIG_ID = 2**62
 
-_ODD_TYPES = [None, "", "zone_claimed ", "ZONE_PROCESSED", "зона", "\U0001f681", "～"]
+_ODD_TYPES = [None, "", "zone_claimed ", "ZONE_PROCESSED", "зона", "\U0001f681", "\uff5e"]
 _ODD_STATES = [None, "", " ", " PADDED ", 'a,"b"', "one\ntwo\r\nthree\r", "\\N", "Полёт", "x" * 5000]
 _ODD_FIELDS = (
     ["", "\\N", "NaN", "Infinity", " 1", "1 ", "+7", "-0", "007", "1.", ".5", "1.5", "1e2", "1E-2"]
@@ -173,6 +173,6 @@ def _dashboard_file(rng: random.Random, file_id: int) -> dict:
         values = _text_fields(rng) | {"note": _mostly(rng, "", notes, share=0.2)}
         fields = [values.get(name, "1") for name in header]
         writer.writerow(_mostly(rng, fields, [[], [""], fields[:1], fields * 2], share=0.1))
-    content = rng.choice(["", "﻿", "\n", "﻿\r\n"]) + text.getvalue()
-    unreadable = {1: None, 2: "", 3: "﻿", 4: "\r\n\n"}
+    content = rng.choice(["", "\ufeff", "\n", "\ufeff\r\n"]) + text.getvalue()
+    unreadable = {1: None, 2: "", 3: "\ufeff", 4: "\r\n\n"}
     return {"file_id": file_id, "file_name": "a.csv", "content": unreadable.get(file_id, content)}

@@ -1,10 +1,12 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfurrow.schema import CLAIMED, STATES_BY_TYPE, TABLE_SCHEMAS
 from skyfurrow.settings import HOT_GROUP_ROWS
+from skyfurrow.sources.batch_tables import BatchLog
 
 AS_IF_HUGE = {HOT_GROUP_ROWS: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -105,6 +108,24 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for the death of an application."""
+
+
+@contextmanager
+def stop_after_writes(count: int):
+    """Raise `Stopped` right after the given number of batch folders has been written."""
+    write, writes = BatchLog.write, itertools.count(1)
+
+    def write_then_stop(log, batch_id, rows):
+        write(log, batch_id, rows)
+        if next(writes) >= count:
+            raise Stopped
+
+    with mock.patch.object(BatchLog, "write", write_then_stop):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7g}" if isinstance(value, float) else "" for value in row]
