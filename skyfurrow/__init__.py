@@ -1,3 +1 @@
 """Spark analytics for the telemetry of farm drone swarms."""
-
-__version__ = "0.1.0"

@@ -83,7 +83,7 @@ def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="skyfurrow", description="Drone swarm analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="skyfurrow", description="Drone swarm analytics.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
@@ -114,6 +114,6 @@ def _parser() -> argparse.ArgumentParser:
     panels.set_defaults(run=_dashboard)
 
     train = commands.add_parser("train", parents=[publishing], help="train the event classifier")
-    train.add_argument("--table", help="a catalog table of events; by default that of the last batch")
+    train.add_argument("--table", help="a catalog table of events; by default the last batch's")
     train.set_defaults(run=_train)
     return parser

@@ -1,7 +1,9 @@
 """Planar geometry: distances, grid cells and point-in-polygon tests."""
 
 import json
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +12,12 @@ from skyfurrow.functions.values import ColumnOrName, column, is_finite
 
 Coordinate = ColumnOrName | float
 Point = tuple[Coordinate, Coordinate]
+Polygon = Sequence[tuple[float, float]]
 
 POSITION: Point = ("x", "y")
 
+_EDGE = ("x1", "y1", "x2", "y2")
+
 
 def squared_distance(a: Point, b: Point) -> Column:
     """The square of the Euclidean distance, which is enough to tell what is nearest."""
@@ -35,12 +40,6 @@ def grid_cell(coordinate: ColumnOrName, side: float) -> Column:
     return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
 
-def polygon_literal(vertices: Sequence[tuple[float, float]]) -> Column:
-    """A constant array of (x, y) structs that stays one plan node, however long it is."""
-    text = json.dumps([{"x": float(x), "y": float(y)} for x, y in vertices])
-    return F.from_json(F.lit(text), "array<struct<x: double, y: double>>")
-
-
 def is_polygon(vertices: ColumnOrName) -> Column:
     """True for an outline of three or more vertices whose coordinates are all finite."""
     return (F.size(vertices) >= 3) & F.forall(vertices, lambda v: is_finite(v.x, v.y))
@@ -51,38 +50,71 @@ def polygon_edges(vertices: ColumnOrName) -> Column:
 
     def edge(start: Column, index: Column) -> Column:
         end = F.get(vertices, (index + 1) % F.size(vertices))
-        return F.struct(
-            start.x.alias("x1"), start.y.alias("y1"), end.x.alias("x2"), end.y.alias("y2")
-        )
+        return F.struct(*(c.alias(n) for c, n in zip((start.x, start.y, end.x, end.y), _EDGE)))
 
     return F.transform(vertices, edge)
 
 
-def distance_to_outline(point: Point, edges: ColumnOrName) -> Column:
-    """The distance from a point to the nearest place on any of the edges."""
+def ray_crosses(point: Point, edge: Column) -> Column:
+    """Whether a ray going right from a point crosses an edge. Inside, an odd number do."""
     x, y = map(column, point)
-    return F.array_min(F.transform(edges, lambda edge: _distance_to_edge(x, y, edge)))
+    straddles = (edge.y1 > y) != (edge.y2 > y)
+    return straddles & ((_cross_product(x, y, edge) > 0) == (edge.y2 > edge.y1))
 
 
-def strictly_inside(point: Point, edges: ColumnOrName, margin: float = 0.0) -> Column:
-    """The even-odd test. A point on the outline, or within ``margin`` of it, is outside."""
+def distance_to_edge(point: Point, edge: Column) -> Column:
+    """The distance from a point to the nearest place on an edge."""
     x, y = map(column, point)
+    start, end = (edge.x1, edge.y1), (edge.x2, edge.y2)
+    squared_length = squared_distance(start, end)
+    along = (x - edge.x1) * (edge.x2 - edge.x1) + (y - edge.y1) * (edge.y2 - edge.y1)
+    return (
+        F.when(along <= 0, distance(point, start))
+        .when(along >= squared_length, distance(point, end))
+        .otherwise(F.abs(_cross_product(x, y, edge)) / F.sqrt(squared_length))
+    )
+
+
+def strictly_inside(point: Point, polygon: Polygon) -> Column:
+    """The even-odd test against a constant polygon. A point on the outline is outside.
+
+    The bounding box is tested by plain comparisons, which scans can apply. Within it, a point
+    meets only the edges that reach its horizontal band, usually a handful of however many.
+    """
+    x, y = map(column, point)
+    xs, ys = zip(*polygon)
+    south, north = float(min(ys)), float(max(ys))
+    in_box = (x > min(xs)) & (x < max(xs)) & (y > south) & (y < north)
+    if _is_upright_rectangle(polygon):
+        return in_box
+
+    height = (north - south) / len(polygon) or 1.0
+    bands = _edges_by_band(polygon, south, height)
+    edge_type = f"struct<{', '.join(f'{name}: double' for name in _EDGE)}>"
+    # As JSON the table is a single constant in the plan, whatever its size.
+    table = F.from_json(F.lit(json.dumps(bands)), f"array<array<{edge_type}>>")
+    edges = F.get(table, F.floor((y - south) / height).try_cast("int"))
 
     def visit(inside: Column, edge: Column) -> Column:
-        # Null stands for "on the outline", and stays null when a later edge negates it.
-        apart = (y < F.least(edge.y1, edge.y2) - margin) | (
-            y > F.greatest(edge.y1, edge.y2) + margin
-        )
-        straddles = (edge.y1 > y) != (edge.y2 > y)
-        to_the_right = (_cross_product(x, y, edge) > 0) == (edge.y2 > edge.y1)
-        return (
-            F.when(apart, inside)
-            .when(_distance_to_edge(x, y, edge) <= margin, None)
-            .when(straddles & to_the_right, ~inside)
-            .otherwise(inside)
-        )
-
-    return F.coalesce(F.aggregate(edges, F.lit(False), visit), F.lit(False))
+        # Null stands for "on the outline", and stays null through all later edges.
+        return inside != F.when(_touches(x, y, edge), None).otherwise(ray_crosses(point, edge))
+
+    return in_box & F.coalesce(F.aggregate(edges, F.lit(False), visit), F.lit(False))
+
+
+def _is_upright_rectangle(polygon: Polygon) -> bool:
+    sides = pairwise([*polygon, polygon[0]])
+    is_upright = all(start[0] == end[0] or start[1] == end[1] for start, end in sides)
+    return is_upright and len(set(map(tuple, polygon))) == 4
+
+
+def _edges_by_band(polygon: Polygon, south: float, height: float) -> list[list[dict[str, float]]]:
+    bands: list[list[dict[str, float]]] = [[] for _ in range(len(polygon) + 1)]
+    for start, end in pairwise([*polygon, polygon[0]]):
+        low, high = sorted(math.floor((y - south) / height) for _, y in (start, end))
+        for band in bands[low : high + 1]:
+            band.append(dict(zip(_EDGE, map(float, (*start, *end)))))
+    return bands
 
 
 def _cross_product(x: Column, y: Column, edge: Column) -> Column:
@@ -90,12 +122,6 @@ def _cross_product(x: Column, y: Column, edge: Column) -> Column:
     return (edge.x2 - edge.x1) * (y - edge.y1) - (edge.y2 - edge.y1) * (x - edge.x1)
 
 
-def _distance_to_edge(x: Column, y: Column, edge: Column) -> Column:
-    start, end = (edge.x1, edge.y1), (edge.x2, edge.y2)
-    squared_length = squared_distance(start, end)
-    along = (x - edge.x1) * (edge.x2 - edge.x1) + (y - edge.y1) * (edge.y2 - edge.y1)
-    return (
-        F.when(along <= 0, distance((x, y), start))
-        .when(along >= squared_length, distance((x, y), end))
-        .otherwise(F.abs(_cross_product(x, y, edge)) / F.sqrt(squared_length))
-    )
+def _touches(x: Column, y: Column, edge: Column) -> Column:
+    between_ends = (x - edge.x1) * (x - edge.x2) + (y - edge.y1) * (y - edge.y2) <= 0
+    return (_cross_product(x, y, edge) == 0) & between_ends

@@ -27,7 +27,7 @@ def report_mean(value: Column) -> Column:
 def percent_label(value: ColumnOrName) -> Column:
     """Text such as ``72.2%``: one decimal, halves going to the even digit."""
     text = F.format_string("%.1f%%", F.bround(comparable(value), 1))
-    return F.when(F.isnotnull(value), F.replace(F.lower(text), F.lit("infinity"), F.lit("inf")))
+    return F.when(F.isnotnull(value), F.replace(text, F.lit("Infinity"), F.lit("inf")))
 
 
 def count_label(value: ColumnOrName) -> Column:

@@ -34,7 +34,8 @@ def is_finite(first: ColumnOrName, *others: ColumnOrName) -> Column:
 
 def finite_or_null(value: ColumnOrName) -> Column:
     """Null in place of NaN and the infinities."""
-    return F.when(is_finite(value), column(value))
+    # Zero times infinity is NaN. With no branch, Spark computes a costly value only once.
+    return nan_to_null(column(value) + column(value) * 0.0)
 
 
 def comparable(value: ColumnOrName) -> Column:

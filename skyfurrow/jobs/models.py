@@ -21,7 +21,9 @@ logger = logging.getLogger(__name__)
 CLASSIFIER = "event_classifier"
 
 
-def train_event_classifier(workspace: Workspace, table: str, forest: Forest = Forest()) -> DataFrame:
+def train_event_classifier(
+    workspace: Workspace, table: str, forest: Forest = Forest()
+) -> DataFrame:
     """Train on four fifths of a catalog table's complete events, test on the rest and save.
 
     Returns those events with their label and side, and on the test side the prediction.

@@ -40,9 +40,14 @@ class Forest:
 
     @property
     def categories(self) -> list[str]:
-        """The features that are categories and not magnitudes."""
+        """The features whose values have no order."""
         return [name for name in self.features if name in CATEGORIES]
 
+    @property
+    def magnitudes(self) -> list[str]:
+        """The features that are numbers."""
+        return [name for name in self.features if name not in CATEGORIES]
+
 
 def train_classifier(
     rows: DataFrame, forest: Forest = Forest(), indexes: DataFrame | None = None
@@ -70,6 +75,7 @@ def train_classifier(
             numTrees=forest.trees,
             maxDepth=forest.depth,
             maxBins=max([_DEFAULT_BINS, *(len(known[name]) + 1 for name in forest.categories)]),
+            cacheNodeIds=True,
             seed=forest.seed,
         ).fit(PipelineModel([*encoders, labeller]).transform(training))
     # Should the class of all rare types ever win, the commonest type is the best that can be said.
@@ -99,7 +105,9 @@ def label_mapping(model: PipelineModel) -> list[str]:
     return decoder.getLabels()[:-1] if isinstance(decoder, IndexToString) else []
 
 
-def feature_importances(model: PipelineModel, features: Sequence[str] = FEATURES) -> dict[str, float]:
+def feature_importances(
+    model: PipelineModel, features: Sequence[str] = FEATURES
+) -> dict[str, float]:
     """Each feature's share of the impurity removed by a forest trained without one-hot encoding."""
     for stage in model.stages:
         if isinstance(stage, RandomForestClassificationModel):
@@ -115,14 +123,14 @@ def _known_values(indexes: DataFrame) -> dict[str, list[str]]:
     return known
 
 
-def _encoders(training: DataFrame, forest: Forest, known: dict[str, list[str]]) -> list[Transformer]:
+def _encoders(
+    training: DataFrame, forest: Forest, known: dict[str, list[str]]
+) -> list[Transformer]:
     """The stages that lead from raw columns to the vector ``_features``."""
     categories = forest.categories
     # MLlib names a one-hot slot after its value and refuses empty names, hence the prefix.
-    prepared = [
-        f"concat('=', `{name}`) AS _{name}" if name in categories else f"{bounded_sql(name)} AS _{name}"
-        for name in forest.features
-    ]
+    prepared = [f"concat('=', `{name}`) AS _{name}" for name in categories]
+    prepared += [f"{bounded_sql(name)} AS _{name}" for name in forest.magnitudes]
     stages = [SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__")]
     encoded = {name: f"_{name}_index" for name in categories}
     if categories:

@@ -55,7 +55,7 @@ def processing_time_forecast(events: DataFrame) -> DataFrame:
 
 
 def abandonment_forecast(events: DataFrame) -> DataFrame:
-    """Each task with whether its drone never finished it, and the risk of that seen at the claim."""
+    """Each task with whether its drone left it, and the risk of that as seen at the claim."""
     finished = events_of_type(events, PROCESSED).select(*_TASK).distinct()
     outcomes = _first_claims(events).join(finished.withColumn("done", F.lit(True)), _TASK, "left")
     tasks = materialize(with_split(outcomes.withColumn("abandoned", F.isnull("done")), ["zone_id"]))
@@ -64,7 +64,7 @@ def abandonment_forecast(events: DataFrame) -> DataFrame:
 
 
 def failure_forecast(events: DataFrame, missions: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each flight with whether its drone was disabled, and the risk of that seen before take-off."""
+    """Each flight with whether its drone failed, and the risk of that as seen before take-off."""
     flights = materialize(with_split(preflight_features(events, missions, roster), ["mission_id"]))
     scored = _forecast(flights, _FLIGHT_FEATURES, F.col("failed"), depth=4, leaf_rows=100)
     return scored.select(*FLIGHT, "failed", "split", F.col("forecast").alias("risk"))
@@ -108,7 +108,7 @@ def preflight_features(events: DataFrame, missions: DataFrame, roster: DataFrame
 
 
 def duration_errors(scored: DataFrame) -> tuple[float | None, float | None]:
-    """The mean absolute test error of the forecast, and that of always naming the training median."""
+    """The mean absolute test error of the forecast, and of always naming the training median."""
     actual = F.col("actual_sec")
     median = scored.where(~is_held_out()).agg(F.percentile_approx(actual, 0.5)).scalar()
     tested = scored.where(is_held_out()).withColumn("median", median)
@@ -118,7 +118,8 @@ def duration_errors(scored: DataFrame) -> tuple[float | None, float | None]:
 
 def area_under_roc(scored: DataFrame, outcome: str) -> float | None:
     """How well ``risk`` ranks the test rows; None unless both outcomes occur among them."""
-    tested = scored.where(is_held_out()).select("risk", F.col(outcome).cast("double").alias("label"))
+    label = F.col(outcome).cast("double").alias("label")
+    tested = scored.where(is_held_out()).select("risk", label)
     if tested.select("label").distinct().count() < 2:
         return None
     return BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(tested)

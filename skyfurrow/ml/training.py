@@ -1,5 +1,6 @@
 """What all models need of their training rows."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,7 @@ from skyfurrow.scaling.expand import explode_range
 
 # Trees only compare values, so this stands in for the infinities, which MLlib rejects.
 _LARGEST_FEATURE = "1e300D"
+_MOST_PARTITION_ROWS = 4_000_000
 
 
 def bounded_sql(name: str) -> str:
@@ -22,13 +24,19 @@ def settled(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows in an even layout that depends on their values alone.
 
     A forest draws its bootstrap samples by partition and row number. Fixing both makes a seeded
-    fit repeatable, also when a lost executor's partitions are computed again.
+    fit repeatable on any cluster, also when a lost executor's partitions are computed again.
+    Copies of a row are numbered first, so that they do not all hash to one partition.
     """
     copies = rows.groupBy(*rows.columns).count()
     numbered = explode_range(copies, F.lit(1), F.col("count"), "_copy").drop("count")
-    layout = numbered.columns
-    cached = numbered.repartition(*layout).sortWithinPartitions(*layout).drop("_copy").persist()
+    spread = numbered.repartition(_partitions_for(rows.count()), *numbered.columns)
+    cached = spread.sortWithinPartitions(F.xxhash64(*rows.columns)).drop("_copy").persist()
     try:
         yield cached
     finally:
         cached.unpersist()
+
+
+def _partitions_for(rows: int) -> int:
+    """Every partition keeps and shuffles statistics for all open tree nodes, so few are best."""
+    return max(math.ceil(math.sqrt(rows / 4000)), math.ceil(rows / _MOST_PARTITION_ROWS), 1)

@@ -5,12 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfurrow.functions.geometry import POSITION, distance
 from skyfurrow.functions.telemetry import has_zone, in_flight, is_type, is_worker
 from skyfurrow.functions.values import is_finite, nan_to_null, or_zero
+from skyfurrow.operators.cleaning import only_finite
 from skyfurrow.operators.distributions import exact_quantiles
-from skyfurrow.operators.flights import battery_readings, flight_legs
 from skyfurrow.operators.zones import earliest
 from skyfurrow.scaling.joins import lookup
+from skyfurrow.scaling.ordered import OrderedGroups, max_before
 from skyfurrow.schema import CLAIMED, FLIGHT, PROCESSED
 from skyfurrow.sources.scratch import materialize
 
@@ -37,8 +39,7 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     """
     flights = (
         _order_signals(events)
-        .join(_movement_signals(events), list(FLIGHT), "left")
-        .join(_battery_signals(events), list(FLIGHT), "left")
+        .join(_step_signals(events), list(FLIGHT), "left")
         .withColumns({"is_worker": is_worker(), "size_class": F.floor(F.log2("events") / 2)})
     )
     peers = ["is_worker", "size_class"]
@@ -67,20 +68,27 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     )
 
 
-def _movement_signals(events: DataFrame) -> DataFrame:
-    pause = F.col("timestamp") - F.col("previous.timestamp")
-    return flight_legs(events).groupBy(*FLIGHT).agg(
-        F.max("leg").alias("longest_leg"),
-        # Reports can be milliseconds apart, and a speed over so short a time is only noise.
-        F.max(F.col("leg") / F.greatest(pause, F.lit(1.0))).alias("top_speed"),
-        F.max(pause).alias("longest_silence"),
+def _step_signals(events: DataFrame) -> DataFrame:
+    """The movement and battery signals, from each moment and the last one with a value."""
+    moments = OrderedGroups.merging(
+        only_finite(events, "x", "y", "battery").where(in_flight() & is_finite("timestamp")),
+        FLIGHT,
+        ["timestamp"],
+        *(F.min(name).alias(name) for name in ("x", "y", "battery")),
     )
-
-
-def _battery_signals(events: DataFrame) -> DataFrame:
-    reports = events.where(in_flight() & is_finite("timestamp", "battery"))
-    change = F.col("battery") - F.col("previous.battery")
-    return battery_readings(reports).rows.groupBy(*FLIGHT).agg(
+    steps = moments.scan(
+        last_heard=max_before("timestamp"),
+        last_fix=max_before(F.when(is_finite("x", "y"), F.struct("timestamp", "x", "y"))),
+        last_reading=max_before(F.when(is_finite("battery"), F.struct("timestamp", "battery"))),
+    ).rows
+    leg = distance(POSITION, ("last_fix.x", "last_fix.y"))
+    # Reports can be milliseconds apart, and a speed over so short a time is only noise.
+    flying_time = F.greatest(F.col("timestamp") - F.col("last_fix.timestamp"), F.lit(1.0))
+    change = F.col("battery") - F.col("last_reading.battery")
+    return steps.groupBy(*FLIGHT).agg(
+        F.max(leg).alias("longest_leg"),
+        F.max(leg / flying_time).alias("top_speed"),
+        F.max(F.col("timestamp") - F.col("last_heard")).alias("longest_silence"),
         F.max(-change).alias("largest_drop"),
         F.max(change).alias("largest_rise"),
         F.count_if(change == 0).alias("frozen_readings"),
@@ -96,10 +104,11 @@ def _order_signals(events: DataFrame) -> DataFrame:
         (earliest(PROCESSED, timestamp) < earliest(CLAIMED, timestamp)).alias("reversed"),
     )
     claimed, finished = F.col("claims") > 0, F.col("completions") > 0
+    claimed_first = claimed & ~F.col("reversed")
     repeats = F.when(has_zone(), F.greatest("claims", "completions") - 1)
     return zones.groupBy(*FLIGHT).agg(
         F.sum("events").alias("events"),
-        F.count_if(has_zone() & finished & (~claimed | F.col("reversed"))).alias("finished_unclaimed"),
+        F.count_if(has_zone() & finished & ~claimed_first).alias("finished_unclaimed"),
         F.count_if(has_zone() & claimed & ~finished).alias("left_unfinished"),
         or_zero(F.max(repeats)).alias("most_repeats"),
     )

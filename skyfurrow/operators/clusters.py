@@ -17,6 +17,7 @@ from skyfurrow.schema import DISCOVERED
 from skyfurrow.sources.scratch import materialize
 
 _CELL = ("mission_id", "cell_x", "cell_y")
+_BLOCK_CELLS = 16
 
 # Positions further out than this are faults, and are left off the heat map.
 _MAP_LIMIT = 1_000_000
@@ -116,16 +117,7 @@ def _cell_links(zones: DataFrame, cells: DataFrame, side: float, gap: float) ->
     Bounding boxes rule most pairs out and corner zones prove most of the rest. Only for those left
     in doubt are zones compared, and only the zones that lie within reach of the other cell's box.
     """
-    reach = math.floor(gap / side) + 1
-    steps = [(dx, dy) for dx in range(reach + 1) for dy in range(-reach, reach + 1)]
-    ahead = ", ".join(
-        f"struct(cell_x + {dx} AS cell_x, cell_y + {dy} AS cell_y)"
-        for dx, dy in steps
-        if (dx, dy) > (0, 0)
-    )
-    whole = F.struct(*cells.columns[1:])
-    nearby = cells.select("mission_id", whole.alias("one"), F.inline(F.expr(f"array({ahead})")))
-    nearby = nearby.join(cells.select(*_CELL, whole.alias("two")), list(_CELL))
+    nearby = _nearby_cells(cells, reach=math.floor(gap / side) + 1)
 
     def is_near_a_corner(p: Column) -> Column:
         return F.exists("two.corners", lambda q: at_most(distance((p.x, p.y), (q.x, q.y)), gap))
@@ -147,18 +139,39 @@ def _cell_links(zones: DataFrame, cells: DataFrame, side: float, gap: float) ->
     link = ["mission_id", "a", "b"]
     x, y = F.col("x"), F.col("y")
     doubts = pairs.select(*link, F.inline("ends_in_doubt"))
-    fringe = lookup(zones.drop("zone_id"), doubts, _CELL, "inner").where(
-        at_most(_box_gap(_box(x, x, y, y), F.col("box")), gap)
+    fringe = materialize(
+        lookup(zones.drop("zone_id"), doubts, _CELL, "inner")
+        .where(at_most(_box_gap(_box(x, x, y, y), F.col("box")), gap))
+        .select(*link, "is_first", x, y)
+        .distinct()
     )
     facing = match_many(
-        fringe.where("is_first").select(*link, x, y).distinct(),
-        fringe.where("NOT is_first").select(*link, x.alias("x2"), y.alias("y2")).distinct(),
+        fringe.where("is_first").select(*link, x, y),
+        fringe.where("NOT is_first").select(*link, x.alias("x2"), y.alias("y2")),
         link,
     )
     settled = facing.where(at_most(distance(POSITION, ("x2", "y2")), gap)).select(*link)
     return pairs.where(F.isnull("ends_in_doubt")).select(*link).unionByName(settled)
 
 
+def _nearby_cells(cells: DataFrame, reach: int) -> DataFrame:
+    """Each pair of cells (one, two) that are at most ``reach`` cells apart on both axes, once.
+
+    Cells meet in square blocks, so a cell has a bounded number of candidates and few copies.
+    """
+    whole = F.struct(*cells.columns[1:])
+    homes = cells.select("mission_id", whole.alias("two"))
+    visitors = cells.select("mission_id", whole.alias("one"))
+    for axis, back in [("cell_x", 0), ("cell_y", reach)]:
+        cell = F.col(f"one.{axis}")
+        blocks = F.array(*(grid_cell(end, _BLOCK_CELLS) for end in (cell - back, cell + reach)))
+        homes = homes.withColumn(axis, grid_cell(f"two.{axis}", _BLOCK_CELLS))
+        visitors = visitors.withColumn(axis, F.explode(F.array_distinct(blocks)))
+    dx, dy = (F.col(f"two.{axis}") - F.col(f"one.{axis}") for axis in ("cell_x", "cell_y"))
+    is_ahead = F.when(dx == 0, dy > 0).otherwise(dx.between(1, reach))
+    return visitors.join(homes, list(_CELL)).where(is_ahead & (F.abs(dy) <= reach))
+
+
 def _box(west: Column, east: Column, south: Column, north: Column) -> Column:
     return F.struct(
         west.alias("west"), east.alias("east"), south.alias("south"), north.alias("north")

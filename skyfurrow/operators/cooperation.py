@@ -8,18 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.telemetry import has_zone, is_type, is_worker
-from skyfurrow.functions.values import or_zero
+from skyfurrow.functions.values import column, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.scaling.components import with_component
 from skyfurrow.scaling.joins import lookup, match_many, rows_fit_broadcast, with_group_aggregates
 from skyfurrow.schema import CLAIMED, PROCESSED
-from skyfurrow.sources.scratch import materialize
+from skyfurrow.sources.scratch import checkpoint, materialize
 
 # With more drones than this, a zone is treated as a hub.
 _SMALL_ZONE = 16
 # How many hubs a drone's list of hubs can hold. Smaller hubs fall back to a salted pair join.
 _LISTED_HUBS = 1000
 
+# The kinds of node in the handover network.
+_DRONE, _HUB, _POOL = range(3)
+_HOPS_PER_PLAN = 4
+
 
 def cooperation_groups(events: DataFrame) -> DataFrame:
     """Each working drone with its number of partners and the group that chains of them form."""
@@ -46,13 +50,18 @@ def cooperation_groups(events: DataFrame) -> DataFrame:
 
 
 def handover_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """PageRank over handovers, which lead from a drone that left a zone to each that finished it."""
+    """PageRank over handovers, which lead from a drone that left a zone to each that finished it.
+
+    Score that is spread evenly over the fleet is kept in one extra node, the pool, which passes it
+    on as the average drone would. An iteration thus needs no total and is a plain join and sum.
+    """
     finished = F.col("finished")
     roles = _zone_roles(events)
     handovers = materialize(
         roles.groupBy("zone_id")
         .agg(F.count_if(~finished).alias("leavers"), F.count_if(finished).alias("finishers"))
         .where("leavers > 0 AND finishers > 0")
+        .withColumn("is_hub", F.col("finishers") > _SMALL_ZONE)
     )
     counted = lookup(roles, handovers, ["zone_id"])
     drones = materialize(
@@ -61,28 +70,24 @@ def handover_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85
             or_zero(F.sum(F.when(finished, F.col("leavers")))).alias("taken_over"),
         )
     )
-    direct, to_hubs, from_hubs = _handover_links(counted.where(F.isnotnull("leavers")), drones)
-    has_hubs = not from_hubs.isEmpty()
-    if has_hubs:
-        to_hubs, from_hubs = materialize(to_hubs), materialize(from_hubs)
-
-    # Most drones receive nothing along links, so a score is kept as one base that all share plus
-    # a table of the extras.
-    fleet_size = max(drones.count(), 1)
-    base = 1 / fleet_size
-    extras = drones.select(F.col("drone_id").alias("source"), F.lit(0.0).alias("extra")).limit(0)
-    small = rows_fit_broadcast(extras, fleet_size)
-    for _ in range(iterations):
-        passed_on = damping * (base + or_zero("extra"))
-        received = _flow(direct, extras, passed_on, small)
-        if has_hubs:
-            pooled = materialize(_totals(_flow(to_hubs, extras, passed_on, small)))
-            received = received.unionByName(_flow(from_hubs, pooled, F.col("extra")))
-        extras = materialize(_totals(received))
-        base = (1 - (extras.agg(F.sum("extra")).first()[0] or 0.0)) / fleet_size
-
-    scored = drones.join(extras.withColumnRenamed("source", "drone_id"), "drone_id", "left")
-    return scored.select(*drones.columns, (base + or_zero("extra")).alias("score"))
+    fleet_size, hubs = max(drones.count(), 1), handovers.where("is_hub").count()
+    parties = counted.where(F.isnotnull("is_hub"))
+    hops = [materialize(_with_pool(_handover_links(parties, drones, damping), fleet_size))]
+    if hubs:
+        hops.append(materialize(_links_out_of_hubs(parties, drones)))
+
+    scores = events.sparkSession.range(1).select(_node(_POOL), F.lit(1.0)).toDF("source", "held")
+    small = rows_fit_broadcast(scores, fleet_size + hubs + 1)
+    received = F.sum(F.col("held") * F.col("share")).alias("held")
+    for hop, links in enumerate(hops * iterations, start=1):
+        sent = lookup(links, scores, ["source"], "inner", small=small)
+        scores = sent.groupBy("target").agg(received).toDF(*scores.columns)
+        if hop % _HOPS_PER_PLAN == 0:
+            scores = checkpoint(scores)
+
+    pooled = scores.where(F.col("source.kind") == _POOL).agg(F.sum("held") / fleet_size).scalar()
+    scored = drones.withColumn("source", _node(_DRONE, "drone_id")).join(scores, "source", "left")
+    return scored.select(*drones.columns, (pooled + or_zero("held")).alias("score"))
 
 
 def _zone_roles(events: DataFrame) -> DataFrame:
@@ -126,28 +131,38 @@ def _partners_at_hubs(hubs: DataFrame) -> DataFrame:
     return lookup(hubs, per_list, ["hubs"]).select("drone_id", (F.col("met") - 1).alias("partners"))
 
 
-def _handover_links(roles: DataFrame, drones: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Links (source, target, share) from drone to drone, from drone to hub and from hub to drone."""
-    leavers = lookup(roles.where("NOT finished"), drones, ["drone_id"]).selectExpr(
-        "zone_id", "finishers", "drone_id AS source", "1 / handed_over AS share"
-    )
-    finishers = roles.where("finished").selectExpr("zone_id", "finishers", "drone_id AS target")
-    is_hub = F.col("finishers") > _SMALL_ZONE
-    direct = lookup(leavers, finishers.where(~is_hub).drop("finishers"), ["zone_id"], "inner")
-    return (
-        materialize(direct.groupBy("source", "target").agg(F.sum("share").alias("share"))),
-        leavers.where(is_hub).selectExpr("source", "zone_id AS target", "share"),
-        finishers.where(is_hub).selectExpr("zone_id AS source", "target", "1D AS share"),
-    )
+def _node(kind: int, number: str | int = 0) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), column(number).cast("bigint").alias("id"))
+
 
+def _links(rows: DataFrame, source: Column, target: Column, share: Column | float) -> DataFrame:
+    return rows.select(source.alias("source"), target.alias("target"), F.lit(share).alias("share"))
 
-def _flow(
-    links: DataFrame, extras: DataFrame, amount: Column, small: bool | None = None
-) -> DataFrame:
-    """What each link delivers when its source sends out ``amount``."""
-    sent = lookup(links, extras, ["source"], small=small)
-    return sent.select("target", (amount * F.col("share")).alias("extra"))
 
+def _handover_links(parties: DataFrame, drones: DataFrame, damping: float) -> DataFrame:
+    """How each drone divides its score among finishers, hubs and the pool."""
+    leavers = lookup(parties.where("NOT finished"), drones, ["drone_id"])
+    finishers = parties.where("finished AND NOT is_hub").selectExpr("zone_id", "drone_id AS heir")
+    heir = F.when(F.col("is_hub"), _node(_HUB, "zone_id")).otherwise(_node(_DRONE, "heir"))
+    drone, handed_over = _node(_DRONE, "drone_id"), F.col("handed_over")
+    handed = _links(lookup(leavers, finishers, ["zone_id"]), drone, heir, damping / handed_over)
+    spread = F.when(handed_over > 0, 1 - damping).otherwise(1.0)
+    return handed.union(_links(drones, drone, _node(_POOL), spread))
 
-def _totals(delivered: DataFrame) -> DataFrame:
-    return delivered.groupBy(F.col("target").alias("source")).agg(F.sum("extra").alias("extra"))
+
+def _with_pool(links: DataFrame, fleet_size: int) -> DataFrame:
+    """Merge parallel links, and give the pool the average of all drones' links."""
+    own = F.struct("source", "share")
+    pools = F.struct(_node(_POOL).alias("source"), (F.col("share") / fleet_size).alias("share"))
+    both = links.select("target", F.inline(F.array(own, pools)))
+    return both.groupBy("source", "target").agg(F.sum("share").alias("share"))
+
+
+def _links_out_of_hubs(parties: DataFrame, drones: DataFrame) -> DataFrame:
+    """A second hop, in which each finisher gets what its hub holds and all else stays put."""
+    drone = _node(_DRONE, "drone_id")
+    return (
+        _links(parties.where("finished AND is_hub"), _node(_HUB, "zone_id"), drone, 1.0)
+        .union(_links(drones, drone, drone, 1.0))
+        .union(_links(drones.limit(1), _node(_POOL), _node(_POOL), 1.0))
+    )

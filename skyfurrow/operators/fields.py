@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from skyfurrow.functions.geometry import (
     POSITION,
-    distance_to_outline,
+    distance_to_edge,
     is_polygon,
     polygon_edges,
-    strictly_inside,
+    ray_crosses,
 )
 from skyfurrow.functions.telemetry import FIELD_CENTER, has_zone, is_priority_work, is_type
 from skyfurrow.functions.values import is_finite, nan_to_null, or_zero
@@ -102,22 +102,26 @@ def daily_throughput(events: DataFrame, missions: DataFrame) -> DataFrame:
 
 
 def geofence_breaches(events: DataFrame, missions: DataFrame, fields: DataFrame) -> DataFrame:
-    """The missions that treated ground on or beyond their field's outline, and how far beyond."""
+    """The missions that treated ground on or beyond their field's outline, and how far beyond.
+
+    Each distinct place is set against the edges of its field and folded back into one row within
+    the same task, so those combinations are never shuffled.
+    """
     treatments = events_of_type(events, PROCESSED).where(is_finite("x", "y"))
-    outlines = fields.where(is_polygon("boundary")).select(
-        "field_id", polygon_edges("boundary").alias("edges")
-    )
-    placed = with_field(treatments.select("mission_id", "x", "y"), missions)
-    overshoot = F.when(
-        ~strictly_inside(POSITION, "edges", _ON_OUTLINE), distance_to_outline(POSITION, "edges")
+    in_field = with_field(treatments.select("mission_id", "x", "y"), missions)
+    places = in_field.groupBy(*in_field.columns).count()
+    edges = fields.where(is_polygon("boundary")).select(
+        "field_id", F.explode(polygon_edges("boundary")).alias("edge")
     )
-    tested = lookup(placed, outlines, ["field_id"], "inner").select(
-        "mission_id", "field_id", overshoot.alias("overshoot")
+    measured = lookup(places, edges, ["field_id"], "inner").groupBy(*places.columns).agg(
+        F.min(distance_to_edge(POSITION, F.col("edge"))).alias("gap"),
+        F.count_if(ray_crosses(POSITION, F.col("edge"))).alias("crossings"),
     )
-    furthest = F.max("overshoot")
-    per_mission = tested.groupBy("mission_id", "field_id").agg(
-        F.count("*").alias("treatments"),
-        F.count("overshoot").alias("outside"),
-        F.when(furthest > _ON_OUTLINE, furthest).otherwise(0.0).alias("max_distance"),
+    gap = F.col("gap")
+    overshoot = F.when(gap <= _ON_OUTLINE, 0.0).when(F.col("crossings") % 2 == 0, gap)
+    per_mission = measured.groupBy("mission_id", "field_id").agg(
+        F.sum("count").alias("treatments"),
+        F.sum(F.when(overshoot.isNotNull(), F.col("count"))).alias("outside"),
+        F.max(overshoot).alias("max_distance"),
     )
     return per_mission.where(F.col("outside") > 0)

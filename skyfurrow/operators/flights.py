@@ -13,16 +13,12 @@ from skyfurrow.schema import CLAIMED, DISABLED, FLIGHT, PROCESSED
 from skyfurrow.sources.scratch import materialize
 
 
-def flight_legs(events: DataFrame) -> DataFrame:
-    """Each distinct point of each flight, with the ``previous`` one and the ``leg`` from there."""
-    located = events.where(in_flight() & is_finite("timestamp", "x", "y"))
-    points = OrderedGroups.merging(located, FLIGHT, ["timestamp", "x", "y"]).with_previous().rows
-    return points.withColumn("leg", distance(POSITION, ("previous.x", "previous.y")))
-
-
 def flight_paths(events: DataFrame) -> DataFrame:
     """How far each drone flew in each mission, going straight from one report to the next."""
-    return flight_legs(events).groupBy(*FLIGHT).agg(
+    located = events.where(in_flight() & is_finite("timestamp", "x", "y"))
+    points = OrderedGroups.merging(located, FLIGHT, ["timestamp", "x", "y"]).with_previous().rows
+    legs = points.withColumn("leg", distance(POSITION, ("previous.x", "previous.y")))
+    return legs.groupBy(*FLIGHT).agg(
         F.count("*").alias("points"),
         or_zero(F.sum("leg")).alias("path_length"),
         or_zero(F.max("leg")).alias("longest_leg"),

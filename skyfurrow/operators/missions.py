@@ -8,8 +8,9 @@ from skyfurrow.functions.telemetry import has_zone, is_type, is_worker
 from skyfurrow.functions.values import is_finite, nan_to_null, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.zones import earliest
+from skyfurrow.scaling.hot_keys import has_hot_group
 from skyfurrow.scaling.joins import lookup
-from skyfurrow.scaling.ordered import OrderedGroups, has_hot_group, sum_before
+from skyfurrow.scaling.ordered import OrderedGroups, sum_before
 from skyfurrow.schema import DISABLED, DISCOVERED, FLIGHT, PROCESSED
 
 

@@ -1,12 +1,11 @@
 """Where events lie: the heat map's grid, a sample to plot, and a geofence."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfurrow.functions.geometry import POSITION, polygon_edges, polygon_literal, strictly_inside
+from skyfurrow.functions.geometry import POSITION, Polygon, strictly_inside
 from skyfurrow.functions.telemetry import FIELD_OUTLINE
 from skyfurrow.functions.values import DEFAULT_SEED, is_finite, uniform_draw
 from skyfurrow.operators.cleaning import drop_incomplete
@@ -55,24 +54,19 @@ def sample_positions(events: DataFrame, n: int = 30_000, seed: int = DEFAULT_SEE
     return drawn.where(F.col("draw") < cut_off).orderBy("draw", "x", "y").limit(n).select("x", "y")
 
 
-def within_field(
-    events: DataFrame, polygon: Sequence[tuple[float, float]] = FIELD_OUTLINE
-) -> DataFrame:
+def within_field(events: DataFrame, polygon: Polygon = FIELD_OUTLINE) -> DataFrame:
     """The events strictly inside a simple polygon, which may be concave and run either way."""
     if len(polygon) < 3:
         raise ValueError("A polygon needs at least three vertices")
-    xs, ys = zip(*polygon)
-    x, y = F.col("x"), F.col("y")
-    in_bounding_box = (x > min(xs)) & (x < max(xs)) & (y > min(ys)) & (y < max(ys))
-    edges = polygon_edges(polygon_literal(polygon))
-    return events.where(in_bounding_box).where(strictly_inside(POSITION, edges))
+    return events.where(strictly_inside(POSITION, polygon))
 
 
 def _bin(axis: str, span: Span, bins: int) -> Column:
     least, most = span
     if least == most:
         return F.lit(1)
-    return F.least(F.floor(bins * (F.col(axis) - least) / (most - least)) + 1, F.lit(bins)).cast("int")
+    bins_below = F.floor(bins * (F.col(axis) - least) / (most - least))
+    return F.least(bins_below + 1, F.lit(bins)).cast("int")
 
 
 def _lower_edge(index: str, span: Span, bins: int) -> Column:

@@ -1,6 +1,7 @@
 """Which drones were near each other, or near a zone, at a given moment."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,22 @@ from skyfurrow.functions.values import ROUNDING_SLACK, at_most, is_finite
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.scaling.expand import explode_range
 from skyfurrow.scaling.joins import lookup, match_many
-from skyfurrow.scaling.ordered import OrderedGroups, has_hot_group, min_before, sum_before
+from skyfurrow.scaling.ordered import OrderedGroups, group_total, sum_before
 from skyfurrow.schema import CLAIMED, DISCOVERED, FLIGHT, PROCESSED
 from skyfurrow.sources.scratch import materialize
 
 _POINT = ("timestamp", "x", "y")
+_DISCOVERY = ("discovered_at", "zone_x", "zone_y")
 _ZONE = ("mission_id", "zone_id")
+_SLOT = ("mission_id", "slot")
 
 # Cells this many search distances wide put a point into under three cells on average.
 _CELL_WIDTH = 4
 
-# Up to this many drones, a zone is simply compared with each one of its mission.
+# A mission with up to this many unclaimed zones sets each of them against all of its reports.
+_FEW_ZONES = 256
+# Beyond that its time is cut into slots of this many zones, and a larger crew is put on a grid.
+_ZONES_PER_SLOT = 64
 _SMALL_CREW = 64
 # The width of a typical field. It steers the search among larger crews, never its result.
 _FIELD_SPAN = 1000.0
@@ -48,7 +54,8 @@ def near_misses(events: DataFrame, seconds: float = 2, radius: float = 10) -> Da
     lag = F.col("other_timestamp") - F.col("timestamp")
     gap = distance(POSITION, ("other_x", "other_y"))
     in_order = F.when(lag == 0, drone < other_drone).otherwise((lag > 0) & (drone != other_drone))
-    candidates = match_many(earlier, later, ["mission_id", *(f"cell_{axis}" for axis in _POINT)])
+    cell = ["mission_id", *(f"cell_{axis}" for axis in _POINT)]
+    candidates = match_many(earlier, later, cell, sized_by=earlier)
     encounters = candidates.where(in_order & at_most(lag, seconds) & at_most(gap, radius))
     return encounters.groupBy(
         "mission_id",
@@ -64,41 +71,24 @@ def near_misses(events: DataFrame, seconds: float = 2, radius: float = 10) -> Da
 def nearest_drones_to_unclaimed(events: DataFrame) -> DataFrame:
     """For each zone that was never claimed, the working drone nearest to it at its discovery.
 
-    A drone stays at the place of its last claim or completion until its next. Each mission's
-    timeline is cut into slots of as many reports as it has drones, so a zone meets only about two
-    stays per drone, however long the mission. A large crew is searched on a widening grid.
+    A drone stays at the place of its last claim or completion until its next, and each zone looks
+    for the nearest of the stays that cover its moment.
     """
+    zones = materialize(_unclaimed_zones(events))
     reports = events_of_type(_located(events), CLAIMED, PROCESSED).where(is_worker())
     reports = reports.select(*FLIGHT, *_POINT)
-    timeline = OrderedGroups.merging(
-        reports.withColumn("is_zone", F.lit(False)).unionByName(
-            _unclaimed_zones(events).withColumn("is_zone", F.lit(True)), allowMissingColumns=True
-        ),
-        ["mission_id"],
-        ["timestamp", "is_zone", "x", "y", "drone_id", "zone_id"],
-        split=has_hot_group(_located(events), ["mission_id"]),
-    )
-    # A row's tick is the number of drone reports before it.
-    is_report = ~F.col("is_zone")
-    ticks = materialize(timeline.scan(tick=sum_before(is_report.cast("int"))).rows)
-    crews = materialize(
-        ticks.where(is_report)
-        .groupBy("mission_id")
-        .agg(F.count_distinct("drone_id").alias("crew"), F.count("*").alias("last_tick"))
-    )
-    sized = lookup(ticks, crews, ["mission_id"])
-    zones = sized.where("is_zone").selectExpr(
-        *_ZONE,
-        "timestamp AS discovered_at",
-        "x AS zone_x",
-        "y AS zone_y",
-        "tick AS zone_tick",
-        "tick div crew AS slot",
-        "crew AS zone_crew",
-    )
-    stays = _stays(sized.where(is_report), timeline.split)
-    largest_crew = crews.agg(F.max("crew")).first()[0] or 0
-    found = _search(zones.where(F.col("zone_tick") > 0), stays, largest_crew)
+    busy = zones.groupBy("mission_id").count().where(F.col("count") > _FEW_ZONES).drop("count")
+    if busy.isEmpty():
+        found = _search_quiet_missions(zones, reports)
+    else:
+        busy = materialize(busy)
+
+        def part(how: str) -> list[DataFrame]:
+            return [lookup(rows, busy, ["mission_id"], how) for rows in (zones, reports)]
+
+        found = _search_quiet_missions(*part("left_anti")).unionByName(
+            _search_busy_missions(*part("left_semi"))
+        )
     return zones.select(*_ZONE, "discovered_at").join(found, list(_ZONE), "left")
 
 
@@ -110,37 +100,67 @@ def _unclaimed_zones(events: DataFrame) -> DataFrame:
     """The first discovery, in each mission, of each zone that has no claim anywhere."""
     discoveries = events_of_type(_located(events), DISCOVERED).where(has_zone())
     first = discoveries.groupBy(*_ZONE).agg(F.min(F.struct(*_POINT)).alias("first"))
-    claimed = events_of_type(events, CLAIMED).select("zone_id").distinct()
-    return first.join(claimed, "zone_id", "left_anti").select(*_ZONE, "first.*")
+    claims = events_of_type(events, CLAIMED).groupBy("zone_id").count()
+    # Spark would move an anti-join below the grouping, where a hot zone is not yet merged.
+    unclaimed = first.join(claims, "zone_id", "left").where(F.isnull("count"))
+    return unclaimed.select(*_ZONE, "first.*").toDF(*_ZONE, *_DISCOVERY)
 
 
-def _stays(reports: DataFrame, split: bool) -> DataFrame:
-    """Each report with the tick ``until`` which it holds, once for every slot that it reaches."""
-    backwards = OrderedGroups.of(
-        reports.withColumn("countdown", -F.col("tick")), FLIGHT, ["countdown"], split
-    )
-    stays = backwards.scan(next_tick=min_before("tick")).rows.select(
-        *FLIGHT, *_POINT, "crew", "tick", F.coalesce("next_tick", "last_tick").alias("until")
-    )
-    return explode_range(stays, F.expr("(tick + 1) div crew"), F.expr("until div crew"), "slot")
+def _search_quiet_missions(zones: DataFrame, reports: DataFrame) -> DataFrame:
+    """With few zones per mission, the work is a bounded multiple of the number of reports."""
+    stays = OrderedGroups.merging(reports, FLIGHT, _POINT).with_next().rows
+    stays = stays.select(*reports.columns, F.col("next.timestamp").alias("until"))
+    return _nearest(lookup(stays, zones, ["mission_id"], "inner"))
+
 
+def _search_busy_missions(zones: DataFrame, reports: DataFrame) -> DataFrame:
+    """Meet only the stays of a zone's time slot and, in a large crew, only those around it.
+
+    The grid starts at about one drone per cell and widens for the zones that found nobody near.
+    """
+    crews = reports.groupBy("mission_id").agg(F.count_distinct("drone_id").alias("crew"))
+    largest_crew = crews.agg(F.max("crew")).first()[0] or 1
+    # Every slot repeats one stay per drone, so a larger crew gets longer slots.
+    zones, stays = _in_time_slots(zones, reports, max(_ZONES_PER_SLOT, largest_crew))
 
-def _search(zones: DataFrame, stays: DataFrame, largest_crew: int) -> DataFrame:
-    """The nearest current stay of each zone: on ever coarser grids first, then among all."""
     found = []
-    if largest_crew > _SMALL_CREW:
-        stays = materialize(stays)
-        radius = _FIELD_SPAN / math.sqrt(largest_crew)
-        while radius < _FIELD_SPAN / 2:
-            crowded = zones.where(F.col("zone_crew") > _SMALL_CREW)
-            near = _nearest_within(crowded, stays.where(F.col("crew") > _SMALL_CREW), radius)
-            found.append(materialize(near))
-            zones = materialize(zones.join(found[-1], list(_ZONE), "left_anti"))
-            radius *= 4
-    result = _nearest(zones, stays)
-    for part in found:
-        result = result.unionByName(part)
-    return result
+    radius = _FIELD_SPAN / math.sqrt(largest_crew) if largest_crew > _SMALL_CREW else math.inf
+    while radius < _FIELD_SPAN / 2 and zones.count() > _FEW_ZONES:
+        found.append(materialize(_nearest_within(zones, stays, radius)))
+        zones = materialize(zones.join(found[-1], list(_ZONE), "left_anti"))
+        radius *= 4
+    rest = _nearest(match_many(zones, stays, _SLOT))
+    return reduce(lambda above, below: above.unionByName(below), found, rest)
+
+
+def _in_time_slots(
+    zones: DataFrame, reports: DataFrame, zones_per_slot: int
+) -> tuple[DataFrame, DataFrame]:
+    """The zones with their time slot, and the stays once for every slot that they reach into."""
+    moments = zones.toDF(*_ZONE, *_POINT).unionByName(reports, allowMissingColumns=True)
+    is_zone = F.isnotnull("zone_id")
+    # A null zone sorts first, which puts a report before the discoveries of the same moment.
+    timeline = OrderedGroups.merging(
+        moments, ["mission_id"], ["timestamp", "zone_id", "x", "y", "drone_id"]
+    ).scan(earlier=sum_before(is_zone.cast("int")), zones=group_total(is_zone.cast("int")))
+    slotted = materialize(
+        timeline.rows.selectExpr(
+            *moments.columns,
+            f"earlier div {zones_per_slot} AS slot",
+            f"zones div {zones_per_slot} AS last_slot",
+        )
+    )
+
+    visits = OrderedGroups.of(slotted.where(~is_zone), FLIGHT, _POINT).with_next("slot").rows
+    spans = visits.selectExpr(
+        *reports.columns,
+        "next.timestamp AS until",
+        "slot AS first_slot",
+        "coalesce(next.slot, last_slot) AS last_slot",
+    )
+    stays = explode_range(spans, F.col("first_slot"), F.col("last_slot"), "slot")
+    slotted_zones = slotted.where(is_zone).select(*_ZONE, *_POINT, "slot")
+    return slotted_zones.toDF(*zones.columns, "slot"), materialize(stays.drop(*spans.columns[-2:]))
 
 
 def _nearest_within(zones: DataFrame, stays: DataFrame, radius: float) -> DataFrame:
@@ -151,12 +171,14 @@ def _nearest_within(zones: DataFrame, stays: DataFrame, radius: float) -> DataFr
         home = grid_cell(f"zone_{axis}", side)
         zones = zones.withColumn(f"cell_{axis}", F.explode(F.array(home - 1, home, home + 1)))
         stays = stays.withColumn(f"cell_{axis}", grid_cell(axis, side))
-    return _nearest(zones, stays, "cell_x", "cell_y").where(F.col("distance") <= radius)
+    candidates = match_many(zones, stays, [*_SLOT, "cell_x", "cell_y"])
+    return _nearest(candidates.where(distance(POSITION, ("zone_x", "zone_y")) <= radius))
 
 
-def _nearest(zones: DataFrame, stays: DataFrame, *cell: str) -> DataFrame:
-    current = match_many(zones, stays, ["mission_id", "slot", *cell]).where(
-        (F.col("tick") < F.col("zone_tick")) & (F.col("zone_tick") <= F.col("until"))
+def _nearest(candidates: DataFrame) -> DataFrame:
+    """From zones beside stays, each zone's nearest among the stays that cover its discovery."""
+    current = candidates.where(
+        "timestamp <= discovered_at AND (until IS NULL OR discovered_at < until)"
     )
     offer = F.struct(
         distance(POSITION, ("zone_x", "zone_y")).alias("distance"),

@@ -119,8 +119,8 @@ def efficiency_distribution(summary: DataFrame) -> DataFrame:
         F.count("*").alias("drones"), F.avg("processed_zones").alias("mean_processed_zones")
     )
     # There are three classes, so one task can hold them all.
-    share = F.col("drones") / F.sum("drones").over(Window.partitionBy())
-    return classes.select("drone_efficiency", "drones", share.alias("share"), "mean_processed_zones")
+    share = (F.col("drones") / F.sum("drones").over(Window.partitionBy())).alias("share")
+    return classes.select("drone_efficiency", "drones", share, "mean_processed_zones")
 
 
 def zones_vs_battery(summary: DataFrame) -> DataFrame:
@@ -155,9 +155,11 @@ def possible_reports(
     """The KPIs of each given table and those of its charts that its columns allow, by name."""
     reports = {}
     if events is not None:
-        reports |= {"kpis": fleet_kpis(events), **_possible_charts(events, EVENT_CHARTS)}
+        reports["kpis"] = fleet_kpis(events)
+        reports |= _possible_charts(events, EVENT_CHARTS)
     if summary is not None:
-        reports |= {"report_kpis": report_kpis(summary), **_possible_charts(summary, SUMMARY_CHARTS)}
+        reports["report_kpis"] = report_kpis(summary)
+        reports |= _possible_charts(summary, SUMMARY_CHARTS)
     return reports
 
 
@@ -185,5 +187,5 @@ def reports_per_file(files: DataFrame) -> DataFrame:
 
 
 def _possible_charts(rows: DataFrame, charts: dict[str, Chart]) -> dict[str, DataFrame]:
-    present = set(rows.columns)
-    return {name: chart.build(rows) for name, chart in charts.items() if present >= set(chart.needs)}
+    has_all = set(rows.columns).issuperset
+    return {name: chart.build(rows) for name, chart in charts.items() if has_all(chart.needs)}

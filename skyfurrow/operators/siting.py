@@ -14,15 +14,16 @@ from skyfurrow.functions.geometry import POSITION, distance, squared_distance
 from skyfurrow.functions.values import is_finite, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.missions import with_field
-from skyfurrow.scaling.joins import fits_broadcast, lookup
+from skyfurrow.scaling.joins import fits_broadcast, lookup, rows_fit_broadcast
 from skyfurrow.schema import DISCOVERED, PROCESSED
-from skyfurrow.sources.scratch import materialize
+from skyfurrow.sources.scratch import checkpoint, materialize
 
 logger = logging.getLogger(__name__)
 
 # The multiples of each kind of step that an iteration of the median search tries side by side.
 _WEISZFELD_LENGTHS = (1, 2, 16)
 _NEWTON_LENGTHS = (1, 0.5, 0.125)
+_MOST_TRIALS = len(_WEISZFELD_LENGTHS) + len(_NEWTON_LENGTHS) + 1
 
 
 def charging_sites(
@@ -47,14 +48,14 @@ def charging_sites(
         for axis, name in zip(POSITION, place)
     ]
 
-    centers = materialize(points.groupBy("field_id").agg(*start))
+    centers = checkpoint(points.groupBy("field_id").agg(*start))
     small = fits_broadcast(centers)
 
     def assigned(to: DataFrame) -> DataFrame:
         return lookup(points, to, ["field_id"], small=small).withColumn("site", nearest)
 
     for _ in range(iterations):
-        centers = materialize(assigned(centers).groupBy("field_id").agg(*moves))
+        centers = checkpoint(assigned(centers).groupBy("field_id").agg(*moves))
 
     outcomes = [
         F.struct(
@@ -92,23 +93,24 @@ def geometric_medians(
     """
     # Coordinates so large that their distances overflow give NaN, and cannot be improved on.
     is_open = (F.col("pull") > tolerance / (2 + tolerance)) & ~F.isnan("pull")
-    centroid = F.array(_place(F.avg("x"), F.avg("y")))
-    trials = materialize(points.groupBy(key).agg(centroid.alias("trials")))
+    centroid = F.avg("x").alias("trial_x"), F.avg("y").alias("trial_y")
+    trials = checkpoint(points.groupBy(key).agg(*centroid))
+    small = rows_fit_broadcast(trials, trials.count() * _MOST_TRIALS)
     offsets, measures, next_trials = _median_search_columns()
 
     finished = None
     for iteration in range(1, max_iterations + 1):
-        tried = lookup(points, trials, [key], "inner").select(key, "x", "y", F.inline("trials"))
+        tried = lookup(points, trials, [key], "inner", small=small)
         measured = tried.withColumns(offsets).groupBy(key, "trial_x", "trial_y").agg(*measures)
         winner = F.min_by(F.struct(*measured.columns), "mean_distance").alias("winner")
-        best = materialize(measured.groupBy(key).agg(winner).select("winner.*"))
+        best = checkpoint(measured.groupBy(key).agg(winner).select("winner.*"))
 
         all_done = best.where(is_open).isEmpty()
         done = best if all_done or iteration == max_iterations else best.where(~is_open)
         finished = done if finished is None else finished.unionByName(done)
         if all_done:
             break
-        trials = best.where(is_open).select(key, next_trials.alias("trials"))
+        trials = best.where(is_open).select(key, F.inline(next_trials))
     else:
         logger.warning("Some medians are not proven within tolerance after %d steps", iteration)
     return finished.selectExpr(key, "points", "trial_x AS x", "trial_y AS y", "mean_distance")
@@ -125,7 +127,7 @@ def _place(x: Column, y: Column) -> Column:
 
 
 def _median_search_columns() -> tuple[dict[str, Column], list[Column], Column]:
-    """A point's offset from a trial, the aggregates that judge a trial, and the trials after it."""
+    """A point's offset from a trial, the aggregates that rate a trial, and the trials after it."""
     trial_x, trial_y = F.col("trial_x"), F.col("trial_y")
     length = distance(POSITION, (trial_x, trial_y))
     offsets = {
@@ -159,9 +161,10 @@ def _median_search_columns() -> tuple[dict[str, Column], list[Column], Column]:
         F.try_divide(yy * force_x - xy * force_y, determinant),
         F.try_divide(xx * force_y - xy * force_x, determinant),
     )
+    steps = [(*weiszfeld, _WEISZFELD_LENGTHS), (*newton, _NEWTON_LENGTHS)]
     places = [
         _place(trial_x + step_x * multiple, trial_y + step_y * multiple)
-        for (step_x, step_y), multiples in [(weiszfeld, _WEISZFELD_LENGTHS), (newton, _NEWTON_LENGTHS)]
+        for step_x, step_y, multiples in steps
         for multiple in multiples
     ]
     places.append(_place(F.col("nearest_x"), F.col("nearest_y")))

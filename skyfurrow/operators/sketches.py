@@ -36,7 +36,9 @@ def distinct_activity(sketches: DataFrame) -> DataFrame:
     return per_period.unionByName(overall, allowMissingColumns=True)
 
 
-def battery_quantiles(events: DataFrame, missions: DataFrame, rank_error: float = 1e-3) -> DataFrame:
+def battery_quantiles(
+    events: DataFrame, missions: DataFrame, rank_error: float = 1e-3
+) -> DataFrame:
     """The spread of battery readings per field and event type. Counts and extremes are exact."""
     readings = events.where(is_finite("battery") & F.isnotnull("event_type"))
     readings = readings.select("mission_id", "event_type", "battery")

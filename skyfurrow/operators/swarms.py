@@ -7,7 +7,8 @@ from skyfurrow.functions.telemetry import has_valid_battery, has_zone
 from skyfurrow.functions.values import is_finite, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.zones import earliest
-from skyfurrow.scaling.ordered import OrderedGroups, group_total, has_hot_group, sum_before
+from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.ordered import OrderedGroups, group_total, sum_before
 from skyfurrow.schema import CLAIMED, IRRIGATION, PROCESSED, WEEDING
 
 
@@ -58,7 +59,9 @@ def battery_use_by_model(events: DataFrame, roster: DataFrame) -> DataFrame:
     )
     # Summing per drone first leaves at most two rows of any drone for the join.
     per_drone = tasks.where(F.col("seconds") > 0).groupBy("drone_id", "mode").agg(
-        F.count("*").alias("tasks"), F.sum("drain").alias("drain"), F.sum("seconds").alias("seconds")
+        F.count("*").alias("tasks"),
+        F.sum("drain").alias("drain"),
+        F.sum("seconds").alias("seconds"),
     )
     return per_drone.join(roster, "drone_id", "left").groupBy("model", "mode").agg(
         F.sum("tasks").alias("tasks"),

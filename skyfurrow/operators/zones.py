@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.geometry import Point
-from skyfurrow.functions.telemetry import FIELD_CENTER, distance_to, has_zone, is_type, zone_priority
+from skyfurrow.functions.telemetry import (
+    FIELD_CENTER,
+    distance_to,
+    has_zone,
+    is_type,
+    zone_priority,
+)
 from skyfurrow.functions.values import ColumnOrName, column, or_zero
 from skyfurrow.operators.cleaning import drop_incomplete, events_of_type, only_finite
 from skyfurrow.operators.distributions import exact_quantiles
+from skyfurrow.scaling.hot_keys import has_hot_group
 from skyfurrow.scaling.joins import match_many
 from skyfurrow.scaling.ordered import OrderedGroups, min_before, sum_before
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
@@ -27,12 +34,14 @@ def zone_durations(events: DataFrame) -> DataFrame:
     completions = events_of_type(complete, PROCESSED).select(
         "zone_id", F.col("timestamp").alias("processed_at")
     )
-    return pair_claims(claims, completions)
+    return pair_claims(claims, completions, sized_by=events_of_type(events, CLAIMED, PROCESSED))
 
 
-def pair_claims(claims: DataFrame, completions: DataFrame) -> DataFrame:
+def pair_claims(
+    claims: DataFrame, completions: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Match ``claimed_at`` rows with the later ``processed_at`` rows of the same zone."""
-    pairs = match_many(claims, completions, ["zone_id"])
+    pairs = match_many(claims, completions, ["zone_id"], sized_by)
     return pairs.where(F.col("processed_at") > F.col("claimed_at")).withColumn(
         "processing_duration_sec", F.col("processed_at") - F.col("claimed_at")
     )
@@ -45,12 +54,14 @@ def mean_processing_time(events: DataFrame) -> DataFrame:
     seconds. Running sums give both, so a zone reported n times costs n log n instead of n squared.
     """
     timestamp, claims, completions = F.col("timestamp"), F.col("claims"), F.col("completions")
+    work = events_of_type(events, CLAIMED, PROCESSED)
     moments = OrderedGroups.merging(
-        events_of_type(drop_incomplete(events), CLAIMED, PROCESSED),
+        drop_incomplete(work),
         ["zone_id"],
         ["timestamp"],
         F.count_if(is_type(CLAIMED)).alias("claims"),
         F.count_if(is_type(PROCESSED)).alias("completions"),
+        split=has_hot_group(work, ["zone_id"]),
     )
     running = moments.scan(
         earlier_claims=sum_before(claims),

@@ -20,7 +20,8 @@ WITH {sql.WITHOUT_NAN},
 centres AS (SELECT * FROM farm_fields WHERE NOT isnan(center_x) AND NOT isnan(center_y)),
 placed AS (
     SELECT *, x - coalesce(center_x, 800) AS dx, y - coalesce(center_y, 350) AS dy,
-        event_type IN ('zone_claimed', 'zone_processed') AND sqrt(dx * dx + dy * dy) < 200 AS is_work
+        event_type IN ('zone_claimed', 'zone_processed')
+            AND sqrt(dx * dx + dy * dy) < 200 AS is_work
     FROM telemetry JOIN missions USING (mission_id) LEFT JOIN centres USING (field_id)
     WHERE field_id IS NOT NULL AND drone_id IS NOT NULL
 ),
@@ -92,7 +93,7 @@ WITH edges AS (
         SELECT field_id, unnest(boundary) AS a, unnest(boundary[2:] || boundary[:1]) AS b
         FROM farm_fields
         WHERE len(boundary) >= 3
-            AND len(list_filter(boundary, lambda v: isfinite(v.x) AND isfinite(v.y))) = len(boundary)
+            AND list_filter(boundary, lambda v: isfinite(v.x) AND isfinite(v.y)) = boundary
     )
 ),
 treatments AS MATERIALIZED (

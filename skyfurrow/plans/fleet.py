@@ -188,7 +188,7 @@ scores AS (
     UNION ALL
     SELECT step + 1, drone_id, handed_over, taken_over, fleet,
         0.15 / fleet + 0.85 * (
-            coalesce(linked, 0) + sum(CASE WHEN handed_over = 0 THEN score ELSE 0 END) OVER () / fleet
+            coalesce(linked, 0) + sum(score * (handed_over = 0)::INT) OVER () / fleet
         )
     FROM scores LEFT JOIN (
         SELECT target, sum(score / handed_over) AS linked

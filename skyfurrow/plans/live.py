@@ -1,4 +1,4 @@
-"""Queries that keep a stored table current. Each call takes in what is new and returns the table."""
+"""Queries that keep a stored table current. A call takes in what is new and returns the table."""
 
 from pyspark.sql import DataFrame, SparkSession
 

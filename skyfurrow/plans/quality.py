@@ -39,9 +39,9 @@ WITH {sql.COMPLETE},
 counts AS (
     SELECT count(*) AS total,
         count(*) - (SELECT count(*) FROM complete) AS complete,
-        count(*) FILTER (
-            event_type NOT IN ('zone_discovered', 'zone_claimed', 'zone_processed', 'drone_disabled')
-        ) AS known_type,
+        count(*) FILTER (event_type NOT IN (
+            'zone_discovered', 'zone_claimed', 'zone_processed', 'drone_disabled'
+        )) AS known_type,
         count(*) FILTER (CASE event_type
             WHEN 'zone_discovered' THEN state <> 'SCOUT'
             WHEN 'zone_claimed' THEN state <> 'CLAIMING'
@@ -79,7 +79,7 @@ SELECT '{name}' AS column_name, count(*) - count({name}) AS nulls,
 FROM drone_events"""
 
 
-EVENT_COLUMN_PROFILE_SQL = " UNION ALL".join(map(_profile_of, EVENT_COLUMNS, EVENT_COLUMNS.values()))
+EVENT_COLUMN_PROFILE_SQL = " UNION ALL".join(_profile_of(*entry) for entry in EVENT_COLUMNS.items())
 
 
 def event_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:

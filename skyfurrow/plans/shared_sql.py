@@ -14,7 +14,8 @@ NUMBER_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
 def priority(distance: str) -> str:
     """The zone priority at a distance from the centre."""
-    return f"CASE WHEN {distance} < 200 THEN 'High' WHEN {distance} <= 400 THEN 'Medium' ELSE 'Low' END"
+    return f"""CASE WHEN {distance} < 200 THEN 'High'
+        WHEN {distance} <= 400 THEN 'Medium' ELSE 'Low' END"""
 
 
 def tier(mean: str) -> str:
@@ -40,7 +41,8 @@ def parsed(text: str, kind: str) -> str:
         return f"nullif({text}, '')"
     pattern = NUMBER_PATTERN if kind == "double" else "[+-]?[0-9]+"
     value = f"TRY_CAST({text} AS {kind})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value})
+        THEN {value} END"""
 
 
 def _keeping(test: str) -> str:
@@ -150,7 +152,8 @@ written AS (
         regexp_extract_all(ltrim(content, chr(65279)), '(?:"[^"]*"|[^"\r\n])+'),
         lambda record: list_transform(
             regexp_extract_all(record || ',', '((?:"[^"]*"|[^",])*),', 1),
-            lambda field: CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
+            lambda field: CASE WHEN field[1] = '"'
+                THEN replace(field[2:-2], '""', '"') ELSE field END
         )
     ) AS records
     FROM dashboard_files

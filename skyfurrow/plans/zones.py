@@ -136,9 +136,9 @@ WITH located AS (
     SELECT * FROM drone_events
     WHERE mission_id IS NOT NULL AND isfinite(timestamp) AND isfinite(x) AND isfinite(y)
 ),
+claimed AS (SELECT zone_id FROM drone_events WHERE event_type = 'zone_claimed'),
 zones AS (
-    SELECT * FROM located
-        ANTI JOIN (SELECT zone_id FROM drone_events WHERE event_type = 'zone_claimed') USING (zone_id)
+    SELECT * FROM located ANTI JOIN claimed USING (zone_id)
     WHERE event_type = 'zone_discovered' AND zone_id <> -1
     QUALIFY row_number() OVER (PARTITION BY mission_id, zone_id ORDER BY timestamp, x, y) = 1
 ),

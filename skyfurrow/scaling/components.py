@@ -28,7 +28,7 @@ def with_component(
     lowest hash. That removes a constant share of the nodes per pass, whatever the diameter. The
     small graphs that remain are finished side by side, in batches of bounded size.
     """
-    graph_id = F.col(graph) if graph else F.lit(0)
+    graph_id = (F.col(graph) if graph else F.lit(0)).cast("bigint")
     edges = _simplified(edges.select(graph_id.alias(_GRAPH), "a", "b"))
     task_edges = hot_group_rows(rows.sparkSession)
     merges = []

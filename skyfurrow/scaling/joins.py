@@ -1,24 +1,28 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-import operator
+import math
 from collections.abc import Sequence
-from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from skyfurrow.scaling.hot_keys import bucket_of, heavy_buckets
 from skyfurrow.settings import broadcast_bytes, hot_group_rows, most_pieces, shuffle_partitions
 from skyfurrow.sources.scratch import materialize
 
-# Only this many of the heaviest keys are salted, which bounds the table that lists them. Every
-# other key holds under a thousandth of the rows and is joined as it is.
-_SALTED_KEYS = 1000
+# A piece of a lookup costs only a copy of one bucket of the table, so they can be small.
+_LOOKUP_PIECES_PER_TASK = 16
 
-# Work grows with the product of both sides in a many-to-many join, so its parts are smaller.
-_PAIR_PART_DIVISOR = 50
+# Work grows with the product of both sides in a many-to-many join, so its keys are cut at a
+# fraction of the usual size. This many of the heaviest are, which bounds the list of them; any
+# other key has under a thousandth of the matches.
+_PAIR_PIECE_SHARE = 0.02
+_TILED_KEYS = 1000
 
 _FIELD_BYTES = 8
+_HASH = "_hash"
 _SALT = "_salt"
 _OTHER_SALT = "_other_salt"
 
@@ -32,7 +36,7 @@ def lookup(
     null_safe: bool = False,
     small: bool | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table that has one row per key, or at most a handful.
+    """Join ``rows`` to a table that has one row per key, or a bounded number.
 
     The table is broadcast if it measures within the session's limit. Otherwise both sides are
     shuffled, with the rows of each hot key scattered over several tasks and its table row copied
@@ -43,12 +47,13 @@ def lookup(
     """
     if fits_broadcast(table) if small is None else small:
         return join_on(rows, F.broadcast(table), keys, how, null_safe)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_SALT))
-    parts = _hot_key_parts(sizes, keys, hot_group_rows(rows.sparkSession))
-    if parts is None:
+    spark = rows.sparkSession
+    heavy = heavy_buckets(rows, keys, _LOOKUP_PIECES_PER_TASK)
+    if not heavy:
         return join_on(rows, table, keys, how, null_safe)
-    scattered = _salt(rows, keys, parts, scatter=_SALT)
-    copied = _salt(table, keys, parts, copy=_SALT)
+    pieces = spark.createDataFrame(pa.table({_HASH: list(heavy), _SALT: list(heavy.values())}))
+    scattered = _salt(rows, bucket_of(spark, keys), pieces, scatter=_SALT)
+    copied = _salt(_typed_like(table, rows, keys), bucket_of(spark, keys), pieces, copy=_SALT)
     return join_on(scattered, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
@@ -57,28 +62,34 @@ def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Col
     return lookup(rows, materialize(rows.groupBy(*keys).agg(*aggregates)), keys, null_safe=True)
 
 
-def match_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def match_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> DataFrame:
     """An inner equi-join in which a key may repeat on both sides.
 
     A hot key is cut into a grid: its left rows are scattered over the grid's rows and copied along
     its columns, and its right rows the other way about, so every match is made in one tile only.
+    ``sized_by`` is a table that is cheaper to count and has each key about as often as a side.
     """
     spark = left.sparkSession
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("_left"))
-    )
-    sizes = sides.groupBy(*keys).agg(
-        F.count_if("_left").alias(_SALT), F.count_if(~F.col("_left")).alias(_OTHER_SALT)
-    )
-    parts = _hot_key_parts(sizes, keys, max(1, hot_group_rows(spark) // _PAIR_PART_DIVISOR))
-    if parts is None:
+    key_hash = F.xxhash64(*keys)
+    if sized_by is None:
+        sides = left.select(*keys, F.lit(1).alias(_SALT), F.lit(0).alias(_OTHER_SALT)).union(
+            right.select(*keys, F.lit(0), F.lit(1))
+        )
+    else:
+        sides = sized_by.select(*keys, F.lit(1).alias(_SALT), F.lit(1).alias(_OTHER_SALT))
+    pieces = _tiles_per_key(sides.withColumn(_HASH, key_hash))
+    if pieces is None:
         return left.join(right, list(keys))
+
     tile = [*keys, _SALT, _OTHER_SALT]
-    left_tiles = _salt(left, keys, parts, scatter=_SALT, copy=_OTHER_SALT)
-    right_tiles = _salt(right, keys, parts, scatter=_OTHER_SALT, copy=_SALT)
+    left, right = _typed_like(left, sides, keys), _typed_like(right, sides, keys)
+    left_tiles = _salt(left, key_hash, pieces, scatter=_SALT, copy=_OTHER_SALT)
+    right_tiles = _salt(right, key_hash, pieces, scatter=_OTHER_SALT, copy=_SALT)
     # Tiles are light in bytes and heavy in work. A fixed count stops Spark from merging them.
     left_tiles = left_tiles.repartition(shuffle_partitions(spark), *tile)
-    return left_tiles.join(right_tiles, tile).drop(_SALT, _OTHER_SALT)
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop(_SALT, _OTHER_SALT)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -86,13 +97,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = broadcast_bytes(table.sparkSession)
     if limit < 0:
         return False
-    row_bytes = sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
-    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+    return (table.agg(F.sum(F.lit(_row_bytes(table)))).first()[0] or 0) <= limit
 
 
 def rows_fit_broadcast(table: DataFrame, most_rows: int) -> bool:
     """`fits_broadcast` without a job, for a table of numbers whose length is already known."""
-    return most_rows * len(table.columns) * _FIELD_BYTES <= broadcast_bytes(table.sparkSession)
+    return most_rows * _row_bytes(table) <= broadcast_bytes(table.sparkSession)
 
 
 def join_on(
@@ -100,37 +110,41 @@ def join_on(
 ) -> DataFrame:
     """An equi-join that keeps the left side's columns in their order and can match null keys."""
     aliases = {key: f"_right_{key}" for key in keys}
-    equal = F.equal_null if null_safe else operator.eq
-    matches = [equal(F.col(key), F.col(alias)) for key, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, matches), how)
+    equals = "<=>" if null_safe else "="
+    matches = " AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in aliases.items())
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(matches), how)
     return joined.drop(*aliases.values())
 
 
-def _hot_key_parts(sizes: DataFrame, keys: Sequence[str], part_rows: int) -> DataFrame | None:
-    """Turn row counts per key into numbers of parts, for the hot keys; None if there are none."""
-    spark = sizes.sparkSession
-    counts = [name for name in sizes.columns if name not in keys]
-    weight = F.greatest(F.lit(0), *counts)
-    most_parts = F.lit(most_pieces(spark))
-    heaviest = (
-        sizes.where(weight > part_rows)
-        .orderBy(weight.desc())
-        .limit(_SALTED_KEYS)
-        .select(*keys, *(F.least(F.ceil(F.col(n) / part_rows), most_parts).alias(n) for n in counts))
+def _tiles_per_key(sides: DataFrame) -> DataFrame | None:
+    """The size of the grid for each of the keys with most matches; None if all are light."""
+    spark = sides.sparkSession
+    piece_rows = math.ceil(hot_group_rows(spark) * _PAIR_PIECE_SHARE)
+    left_rows, right_rows = F.sum(_SALT), F.sum(_OTHER_SALT)
+    sized = sides.groupBy(_HASH).agg(
+        F.least(F.ceil(left_rows / piece_rows), F.lit(most_pieces(spark))).alias(_SALT),
+        F.least(F.ceil(right_rows / piece_rows), F.lit(most_pieces(spark))).alias(_OTHER_SALT),
+        (left_rows.cast("double") * right_rows).alias("matches"),
     )
-    listed = heaviest.toArrow()
-    return spark.createDataFrame(listed, heaviest.schema) if listed.num_rows else None
+    tiled = sized.where(F.col(_SALT) * F.col(_OTHER_SALT) > 1)
+    heaviest = tiled.orderBy(F.desc("matches")).limit(_TILED_KEYS).drop("matches").toArrow()
+    return spark.createDataFrame(heaviest) if heaviest.num_rows else None
+
+
+def _typed_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give keys the types that they have in another table, so that equal ones hash alike."""
+    return rows.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})
 
 
 def _salt(
     rows: DataFrame,
-    keys: Sequence[str],
-    parts: DataFrame,
+    key_hash: Column,
+    pieces: DataFrame,
     scatter: str | None = None,
     copy: str | None = None,
 ) -> DataFrame:
-    """Send each row to one of its key's ``scatter`` parts and to all of its ``copy`` parts."""
-    salted = join_on(rows, F.broadcast(parts), keys, "left")
+    """Send each row to one of its key's ``scatter`` pieces and to all of its ``copy`` pieces."""
+    salted = rows.withColumn(_HASH, key_hash).join(F.broadcast(pieces), _HASH, "left")
     if scatter:
         # The partition number spreads identical rows. Neither it nor the hash depends on the
         # order of rows, so a task that is run again routes them exactly as before.
@@ -139,7 +153,11 @@ def _salt(
     if copy:
         last = F.coalesce(copy, F.lit(1)) - 1
         salted = salted.withColumn(copy, F.explode(F.sequence(F.lit(0), last)))
-    return salted
+    return salted.drop(_HASH)
+
+
+def _row_bytes(table: DataFrame) -> Column | int:
+    return sum(_value_bytes(table[field.name], field.dataType) for field in table.schema)
 
 
 def _value_bytes(value: Column, kind: DataType) -> Column | int:

@@ -14,54 +14,68 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import ColumnOrName, column, or_zero
+from skyfurrow.scaling.hot_keys import has_hot_group
 from skyfurrow.scaling.joins import join_on
-from skyfurrow.settings import hot_group_rows, most_pieces, shuffle_partitions
+from skyfurrow.settings import most_pieces
 from skyfurrow.sources.scratch import materialize
 
+Aggregate = Callable[[Column], Column]
+Combine = Callable[[Column, Column], Column]
+
 _BLOCK = "_block"
 
 
 @dataclass(frozen=True)
 class Scan:
-    """An associative aggregate over the rows that precede a row, or over its whole group."""
+    """A window computation that can be done block by block.
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-    whole_group: bool = False
+    ``summarize`` reduces a block's values to one. ``over`` evaluates the scan in an ordered window,
+    be it of rows or of such summaries. ``combine`` joins what is carried in with the local result.
+    """
 
-    def over(self, value: Column, window: WindowSpec) -> Column:
-        """The aggregate of ``value`` in this scan's frame of an ordered window."""
-        end = Window.unboundedFollowing if self.whole_group else -1
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, end))
+    value: Column
+    summarize: Aggregate
+    over: Callable[[Column, WindowSpec], Column]
+    combine: Combine
 
 
 def sum_before(value: ColumnOrName | int) -> Scan:
     """The sum over the earlier rows of the group; 0 on its first row."""
-    return Scan(column(value), F.sum, lambda carried, local: or_zero(carried) + or_zero(local))
+    return _before(value, F.sum, lambda carried, local: or_zero(carried) + or_zero(local))
 
 
 def min_before(value: ColumnOrName) -> Scan:
     """The least non-null value in the earlier rows of the group."""
-    return Scan(column(value), F.min, F.least)
+    return _before(value, F.min, F.least)
 
 
 def max_before(value: ColumnOrName) -> Scan:
     """The greatest non-null value in the earlier rows of the group."""
-    return Scan(column(value), F.max, F.greatest)
+    return _before(value, F.max, F.greatest)
 
 
 def group_total(value: ColumnOrName) -> Scan:
     """The sum over all rows of the group."""
-    return Scan(column(value), F.sum, F.coalesce, whole_group=True)
+    return Scan(column(value), F.sum, _up_to(Window.unboundedFollowing, F.sum), F.coalesce)
+
 
+def _before(value: ColumnOrName | int, aggregate: Aggregate, combine: Combine) -> Scan:
+    return Scan(column(value), aggregate, _up_to(-1, aggregate), combine)
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is both large and more than one task's fair share of the rows."""
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(or_zero(F.max("_rows")), or_zero(F.sum("_rows"))).first()
-    return largest > max(hot_group_rows(spark), total / shuffle_partitions(spark))
+
+def _up_to(end: int, aggregate: Aggregate) -> Callable[[Column, WindowSpec], Column]:
+    return lambda value, window: aggregate(value).over(
+        window.rowsBetween(Window.unboundedPreceding, end)
+    )
+
+
+def _neighbour(row: Column, edge_of_block: Aggregate, shift: Aggregate) -> Scan:
+    return Scan(
+        row,
+        edge_of_block,
+        lambda value, window: shift(value).over(window),
+        lambda carried, local: F.coalesce(local, carried),
+    )
 
 
 @dataclass(frozen=True)
@@ -116,7 +130,11 @@ class OrderedGroups:
 
     def with_previous(self, *columns: str) -> OrderedGroups:
         """Add ``previous``: a struct of the preceding row's order columns and ``columns``."""
-        return self.scan(previous=max_before(F.struct(*self.order, *columns)))
+        return self.scan(previous=_neighbour(F.struct(*self.order, *columns), F.max, F.lag))
+
+    def with_next(self, *columns: str) -> OrderedGroups:
+        """Add ``next``: a struct of the following row's order columns and ``columns``."""
+        return self.scan(next=_neighbour(F.struct(*self.order, *columns), F.min, F.lead))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan, named after its keyword."""
@@ -144,7 +162,7 @@ class OrderedGroups:
         last_groups = self._rows.groupBy(_BLOCK).agg(F.max(F.struct(*self.keys)).alias("_last"))
         cut = join_on(self._rows, F.broadcast(last_groups.select("_last.*")), self.keys, "semi")
         pieces = cut.groupBy(_BLOCK, *self.keys).agg(
-            *(scan.aggregate(scan.value).alias(name) for name, scan in scans.items())
+            *(scan.summarize(scan.value).alias(name) for name, scan in scans.items())
         )
         window = Window.partitionBy(*self.keys).orderBy(_BLOCK)
         return pieces.withColumns(

@@ -7,7 +7,8 @@ does nothing. No table format beyond Parquet is needed.
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,16 +115,7 @@ class KeyedTable:
 
         ``among`` has some of the key columns and selects the rows that agree with one of its own.
         """
-        snapshot, changes = self._parts(before)
-        versions = self._changes.read(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read(snapshot))
-        if among is not None and snapshot + changes:
-            versions = restrict(versions, among)
-        if len(snapshot + changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
-        return versions.where(~F.col("_deleted")).drop("_batch", "_deleted", "_age")
+        return self._current(before, None if among is None else partial(restrict, among=among))
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a finished batch inserted or updated."""
@@ -150,7 +142,7 @@ class KeyedTable:
         merged = rows.groupBy(*self._keys).agg(*aggregates)
         if self.last_batch() is not None:
             merged = materialize(merged)
-            stored = self.read(batch_id, among=merged.select(*self._keys))
+            stored = self._current(batch_id, partial(self._with_keys_of, merged))
             merged = stored.unionByName(merged).groupBy(*self._keys).agg(*aggregates)
         self.upsert(batch_id, merged, deleted)
 
@@ -161,11 +153,31 @@ class KeyedTable:
         if self.last_batch() is None:
             self.upsert(batch_id, new)
             return
-        old, new = materialize(old), materialize(new)
-        changed = join_on(new, old, old.columns, "left_anti").withColumn("_gone", F.lit(False))
-        gone = join_on(old, new.select(*self._keys), self._keys, "left_anti")
-        differences = changed.unionByName(gone.withColumn("_gone", F.lit(True)))
-        self.upsert(batch_id, differences, deleted=F.col("_gone"))
+
+        def keyed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(F.struct(*self._keys), F.struct(*old.columns)).toDF("_key", name)
+
+        both = keyed(new, "_new").join(keyed(old, "_old"), "_key", "full")
+        differences = both.where("NOT _new <=> _old").withColumn("_row", F.coalesce("_new", "_old"))
+        self.upsert(batch_id, differences.select("_row.*", "_new"), deleted=F.isnull("_new"))
+
+    def _current(self, before: float, narrow: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+        """The live version of each key, among the versions that ``narrow`` lets through."""
+        snapshot, changes = self._parts(before)
+        versions = self._changes.read(changes)
+        if snapshot:
+            versions = versions.unionByName(self._snapshots.read(snapshot))
+        if narrow and snapshot + changes:
+            versions = narrow(versions)
+        if len(snapshot + changes) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+            versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
+        return versions.where(~F.col("_deleted")).drop("_batch", "_deleted", "_age")
+
+    def _with_keys_of(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
+        """`restrict` for whole keys, none of which can be hot."""
+        candidates = in_range_of(versions, rows, self._keys[0])
+        return join_on(candidates, rows.select(*self._keys), self._keys, "left_semi")
 
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches of changes that follow it."""
@@ -199,8 +211,8 @@ def restrict(stored: DataFrame, among: DataFrame) -> DataFrame:
 def in_range_of(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
     """The stored rows whose value in a column lies within the range that a batch has there.
 
-    The range goes to the scan as constants. With ids or times that grow as the fleet flies,
-    Parquet statistics then rule out the files of long-finished missions unread.
+    The range goes to the scan as constants. With ids that grow as the fleet flies, Parquet
+    statistics then rule out the files of long-finished missions unread.
     """
     low, high, has_null = batch.agg(
         F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name))

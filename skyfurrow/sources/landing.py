@@ -78,7 +78,8 @@ class LandingZone:
         versions = self._staged_versions.read([load_no])
         self._write_days(events, overwrite_mode="dynamic")
         # A dynamic overwrite passes over a day for which it has no rows.
-        for (day,) in self._touched_days(versions).subtract(events.select(_DAY).distinct()).collect():
+        emptied = self._touched_days(versions).subtract(events.select(_DAY).distinct())
+        for (day,) in emptied.collect():
             no_events = empty_table(self._spark, LOGGED_EVENT_SCHEMA)
             no_events.write.mode("overwrite").parquet(f"{self.events_path}/{_DAY}={day}")
         self._ledger.upsert(load_no, versions)
@@ -88,7 +89,8 @@ class LandingZone:
     def _touched_days(self, versions: DataFrame) -> DataFrame:
         """The upload days of the new versions and of the landed ones that they replace."""
         replaced = self._ledger.read(among=versions.select("file_name"))
-        return versions.unionByName(replaced).select(F.to_date("uploaded_at").alias(_DAY)).distinct()
+        day = F.to_date("uploaded_at").alias(_DAY)
+        return versions.unionByName(replaced).select(day).distinct()
 
     def _write_days(self, events: DataFrame, overwrite_mode: str) -> None:
         writer = events.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

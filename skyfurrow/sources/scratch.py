@@ -25,12 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
-    Besides cutting lineage this gives the optimizer true sizes again, whereas a checkpoint keeps
-    the estimates of the plan it came from, and those compound in a loop. The table is removed
-    when the enclosing `scratch_scope` ends, or else with the application.
+    Besides cutting lineage this gives the optimizer true sizes again, and lets later steps read
+    only the columns that they need. The table is removed when the enclosing `scratch_scope` ends,
+    or else with the application.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/skyfurrow-scratch-{uuid.uuid4().hex}")
@@ -39,10 +39,18 @@ def materialize(rows: DataFrame) -> DataFrame:
         folder.remove_on_exit()
     else:
         scoped.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint, which is quicker than a table for a loop's state."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block, so that long-lived jobs leave none."""

@@ -52,7 +52,7 @@ def literal_table(
 ) -> DataFrame:
     """A few constant rows, held in the plan itself so that no Python worker has to serve them."""
     structs = [
-        F.struct(*(F.lit(v).cast(kind).alias(name) for v, (name, kind) in zip(row, columns.items())))
+        F.struct(*(F.lit(v).cast(columns[name]).alias(name) for v, name in zip(row, columns)))
         for row in rows
     ]
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))

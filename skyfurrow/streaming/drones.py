@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfurrow.functions.clock import add_seconds, from_micros, period_start, to_micros
+from skyfurrow.functions.clock import MICROS_PER_SECOND, from_micros, to_micros
 from skyfurrow.functions.telemetry import (
     CRITICAL_BATTERY,
     battery_status,
@@ -132,7 +132,9 @@ class BatteryAlerts(LiveTable):
 
     _READING = "mission_id bigint, drone_id bigint, timestamp double, battery double"
 
-    def __init__(self, spark: SparkSession, folder: str, critical: float = CRITICAL_BATTERY) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, critical: float = CRITICAL_BATTERY
+    ) -> None:
         super().__init__(folder)
         keys = [*FLIGHT, "timestamp"]
         self._critical = critical
@@ -165,54 +167,52 @@ class BatteryAlerts(LiveTable):
 class DroneSessions(LiveTable):
     """The stretches in which a drone was heard from with no pause over ``gap_seconds``."""
 
-    _SPAN = ("session_start", "session_end")
-    _SCHEMA = (
-        "drone_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-        "events bigint, processed bigint"
-    )
+    # Times are stored as microseconds: Spark skips files by numbers but not by zoneless times.
+    _SCHEMA = "drone_id bigint, first_at bigint, last_at bigint, events bigint, processed bigint"
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 300) -> None:
         super().__init__(folder)
-        self._gap = gap_seconds
+        self._gap = gap_seconds * MICROS_PER_SECOND
         self._sessions = KeyedTable(
-            spark, f"{folder}/sessions", self._SCHEMA, ["session_end", "drone_id"]
+            spark, f"{folder}/sessions", self._SCHEMA, ["last_at", "drone_id"]
         )
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().select(
+            "drone_id",
+            from_micros(F.col("first_at")).alias("session_start"),
+            from_micros(F.col("last_at")).alias("session_end"),
+            "events",
+            "processed",
+        )
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
+        heard = batch.where(F.isnotnull("drone_id")).withColumn("at", to_micros("received_at"))
         # Rows within one gap-long period always share a session, so even the scout comes down to
         # one row per period before anything is put in order.
-        periods = batch.where(F.isnotnull("drone_id")).groupBy(
-            "drone_id", period_start("received_at", self._gap).alias("period")
-        )
+        periods = heard.groupBy("drone_id", F.floor(F.col("at") / self._gap).alias("period"))
         spans = materialize(
             periods.agg(
-                F.min("received_at").alias("session_start"),
-                F.max("received_at").alias("session_end"),
+                F.min("at").alias("first_at"),
+                F.max("at").alias("last_at"),
                 F.count("*").alias("events"),
                 F.count_if(is_type(PROCESSED)).alias("processed"),
             ).drop("period")
         )
-        (reach,) = spans.agg(to_micros(add_seconds(F.min("session_start"), -self._gap))).first()
+        (reach,) = spans.agg(F.min("first_at") - self._gap).first()
         # The table is keyed by a session's end, so this filter passes to its scan.
         stored = self._sessions.read(batch_id, among=spans.select("drone_id"))
-        old = stored.where(F.col("session_end") >= from_micros(reach))
+        old = stored.where(F.col("last_at") >= F.lit(reach))
         self._sessions.replace(batch_id, old, self._united(old.unionByName(spans)))
 
     def _united(self, spans: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("events", "processed")]
-        ordered = OrderedGroups.merging(spans, ["drone_id"], self._SPAN, *sums)
-        continues = F.col("session_start") <= add_seconds("heard_until", self._gap)
-        starts = F.when(continues, 0).otherwise(1)
-        numbered = ordered.scan(heard_until=max_before("session_end")).scan(begun=sum_before(starts))
+        ordered = OrderedGroups.merging(spans, ["drone_id"], ["first_at", "last_at"], *sums)
+        starts = F.when(F.col("first_at") - F.col("heard_until") <= self._gap, 0).otherwise(1)
+        numbered = ordered.scan(heard_until=max_before("last_at")).scan(begun=sum_before(starts))
         sessions = numbered.rows.groupBy("drone_id", (F.col("begun") + starts).alias("number"))
-        return sessions.agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            *sums,
-        ).drop("number")
+        ends = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+        return sessions.agg(*ends, *sums).drop("number")
 
 
 class EfficiencyHistory(ScheduledTable):
@@ -228,7 +228,8 @@ class EfficiencyHistory(ScheduledTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         keys = ["drone_id", "drone_efficiency"]
-        super().__init__(folder, KeyedTable(spark, f"{folder}/history", self._SCHEMA, keys))
+        table = KeyedTable(spark, f"{folder}/history", self._SCHEMA, keys)
+        super().__init__(folder, table, ["drone_id", "event_type", "received_at"])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("running_total")

@@ -48,7 +48,7 @@ class UploadTotals(LiveTable):
         names = versions.select("file_name")
 
         withdrawn = self._events.read(batch_id, among=names)
-        self._events.replace(batch_id, withdrawn, logged_events(batch, versions).drop("uploaded_on"))
+        self._events.replace(batch_id, withdrawn, logged_events(batch, versions))
         landed = self._events.read(batch_id + 1, among=names)
         self._totals.merge(
             batch_id,

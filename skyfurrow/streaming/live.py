@@ -5,16 +5,18 @@ never expire belongs in the stored tables, and each batch reads only the part th
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyfurrow.functions.clock import from_micros, period_start, to_micros
+from skyfurrow.functions.clock import from_micros, to_micros
 from skyfurrow.sources.batch_tables import KeyedTable
-from skyfurrow.sources.scratch import scratch_scope
+from skyfurrow.sources.scratch import materialize, scratch_scope
 
-_SECONDS_PER_DAY = 86_400
+# In days since 1970, so that batches of whole weeks begin on Mondays.
+_FIRST_MONDAY = 4
 
 
 class LiveTable(ABC):
@@ -56,26 +58,25 @@ class LiveTable(ABC):
 class ScheduledTable(LiveTable):
     """A `LiveTable` in a single keyed table, which a scheduled job can feed without a stream."""
 
-    def __init__(self, folder: str, table: KeyedTable) -> None:
+    def __init__(self, folder: str, table: KeyedTable, reads: Sequence[str]) -> None:
         super().__init__(folder)
         self._table = table
+        self._reads = reads
 
     def load_new(self, events: DataFrame, days_per_batch: int = 14) -> DataFrame:
         """Work in the events received since the last run, oldest first, and return the result.
 
-        A batch's id is the latest arrival time in it. That makes the table its own bookmark, and
-        the filter that skips finished batches reaches the scan.
+        A batch's id is the latest arrival time in it, which makes the table its own bookmark.
+        The new events are set aside by batch in one pass, so no batch reads another's rows.
         """
-        received_at = F.col("received_at")
-
-        def not_yet_loaded() -> DataFrame:
-            bookmark = self._table.last_batch()
-            return events if bookmark is None else events.where(received_at > from_micros(bookmark))
-
-        period = period_start(received_at, days_per_batch * _SECONDS_PER_DAY)
-        periods = not_yet_loaded().groupBy(period).agg(to_micros(F.max(received_at)).alias("end"))
-        for end in sorted(row.end for row in periods.select("end").collect()):
-            self.apply(not_yet_loaded().where(received_at <= from_micros(end)), end)
+        if (bookmark := self._table.last_batch()) is not None:
+            events = events.where(F.col("received_at") > from_micros(bookmark))
+        period = F.floor((F.unix_date(F.to_date("received_at")) - _FIRST_MONDAY) / days_per_batch)
+        with scratch_scope():
+            new = materialize(events.select(*self._reads, period.alias("period")), "period")
+            ends = new.groupBy("period").agg(to_micros(F.max("received_at")))
+            for number, end in sorted(ends.collect()):
+                self.apply(new.where(F.col("period") == number), end)
         return self.read()
 
 

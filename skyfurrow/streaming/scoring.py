@@ -13,7 +13,10 @@ from skyfurrow.schema import EVENT_COLUMNS, KNOWN_TYPES, ddl
 from skyfurrow.sources import folders
 from skyfurrow.streaming.live import with_trigger
 
-_KEPT = {**{name: EVENT_COLUMNS[name] for name in (LABEL, *FEATURES)}, "received_at": "timestamp_ntz"}
+_KEPT = {
+    **{name: EVENT_COLUMNS[name] for name in (LABEL, *FEATURES)},
+    "received_at": "timestamp_ntz",
+}
 
 
 class TypeSuggestions:

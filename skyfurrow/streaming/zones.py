@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyfurrow.functions.clock import add_seconds, from_micros, seconds_between, to_micros
+from skyfurrow.functions.clock import MICROS_PER_SECOND, add_seconds, from_micros, to_micros
 from skyfurrow.functions.telemetry import has_zone, is_type
 from skyfurrow.functions.values import nan_to_null
 from skyfurrow.operators.cleaning import drop_incomplete, events_of_type
@@ -26,7 +26,8 @@ class ZoneLifecycle(ScheduledTable):
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(folder, KeyedTable(spark, f"{folder}/zones", self._SCHEMA, ["zone_id"]))
+        table = KeyedTable(spark, f"{folder}/zones", self._SCHEMA, ["zone_id"])
+        super().__init__(folder, table, ["zone_id", "event_type", "timestamp", "received_at"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -61,10 +62,8 @@ class ZoneDurations(LiveTable):
     only the stored events from that long before its first arrival to that long after its last.
     """
 
-    _MARK = (
-        "zone_id bigint, event_type string, timestamp double, drone_id bigint, "
-        "received_at timestamp_ntz"
-    )
+    # Arrivals are stored as microseconds: Spark skips files by numbers but not by zoneless times.
+    _MARK = "zone_id bigint, event_type string, timestamp double, drone_id bigint, arrival bigint"
     _PAIR = (
         "zone_id bigint, claimed_at double, drone_id bigint, processed_at double, "
         "processing_duration_sec double, known_at timestamp_ntz"
@@ -72,7 +71,7 @@ class ZoneDurations(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 3600) -> None:
         super().__init__(folder)
-        self._within = within_seconds
+        self._within = within_seconds * MICROS_PER_SECOND
         self._marks = BatchLog(spark, f"{folder}/marks", self._MARK)
         self._pairs = BatchLog(spark, f"{folder}/pairs", self._PAIR)
 
@@ -80,29 +79,27 @@ class ZoneDurations(LiveTable):
         return self._pairs.read()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        self._marks.write(batch_id, events_of_type(drop_incomplete(batch), CLAIMED, PROCESSED))
-        arrived = self._marks.read([batch_id])
-        marks = arrived.withColumn("is_new", F.lit(True))
-        if earlier := self._marks.batches(before=batch_id):
-            reach = arrived.agg(
-                to_micros(add_seconds(F.min("received_at"), -self._within)),
-                to_micros(add_seconds(F.max("received_at"), self._within)),
-            ).first()
-            in_reach = F.col("received_at").between(*map(from_micros, reach))
-            stored = self._marks.read(earlier).where(in_reach)
-            marks = marks.unionByName(stored.withColumn("is_new", F.lit(False)))
-        self._pairs.write(batch_id, self._new_pairs(marks))
-
-    def _new_pairs(self, marks: DataFrame) -> DataFrame:
-        claims = events_of_type(marks, CLAIMED).selectExpr(
-            "zone_id", "timestamp AS claimed_at", "drone_id", "received_at", "is_new"
+        work = events_of_type(drop_incomplete(batch), CLAIMED, PROCESSED)
+        self._marks.write(batch_id, work.withColumn("arrival", to_micros("received_at")))
+        new = self._marks.read([batch_id])
+        pairs = self._paired(new, new)
+        if (earlier := self._marks.batches(before=batch_id)) and not new.isEmpty():
+            first, last = new.agg(F.min("arrival"), F.max("arrival")).first()
+            in_reach = F.col("arrival").between(first - self._within, last + self._within)
+            old = self._marks.read(earlier).where(in_reach)
+            pairs = pairs.union(self._paired(new, old)).union(self._paired(old, new))
+        self._pairs.write(batch_id, pairs)
+
+    def _paired(self, claims_from: DataFrame, completions_from: DataFrame) -> DataFrame:
+        claims = events_of_type(claims_from, CLAIMED).selectExpr(
+            "zone_id", "timestamp AS claimed_at", "drone_id", "arrival"
         )
-        completions = events_of_type(marks, PROCESSED).selectExpr(
-            "zone_id", "timestamp AS processed_at", "received_at AS done_at", "is_new AS newly_done"
+        completions = events_of_type(completions_from, PROCESSED).selectExpr(
+            "zone_id", "timestamp AS processed_at", "arrival AS other_arrival"
         )
-        close_enough = F.abs(seconds_between("received_at", "done_at")) <= self._within
-        pairs = pair_claims(claims, completions).where("is_new OR newly_done").where(close_enough)
-        return pairs.withColumn("known_at", F.greatest("received_at", "done_at"))
+        close_enough = F.abs(F.col("arrival") - F.col("other_arrival")) <= self._within
+        pairs = pair_claims(claims, completions).where(close_enough)
+        return pairs.withColumn("known_at", from_micros(F.greatest("arrival", "other_arrival")))
 
 
 class StalledClaims(LiveTable):

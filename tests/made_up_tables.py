@@ -19,8 +19,9 @@ from tests.support import after, arrow_table, event
 _NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 _BIG_ID = 2**62
 
+_ODD_TIMES = [*_NOT_NUMBERS, -1.0, 86_400.0, 1.8e19, 0.0004]
 _ODD_TYPES = [None, "", "zone_claimed ", "ZONE_PROCESSED", "зона", "\U0001f681", "\uff5e"]
-_ODD_STATES = [None, "", " ", " PADDED ", 'a,"b"', "one\ntwo\r\nthree\r", "\\N", "Полёт", "x" * 5000]
+_ODD_STATES = [None, "", " ", " PAD ", 'a,"b"', "one\ntwo\r\nthree\r", "\\N", "Полёт", "x" * 5000]
 _ODD_FIELDS = (
     ["", "\\N", "NaN", "Infinity", " 1", "1 ", "+7", "-0", "007", "1.", ".5", "1.5", "1e2", "1E-2"]
     + ["1e999", "1d", "0x1F", "2147483648", "9223372036854775807", "9223372036854775808", "н/д"]
@@ -66,7 +67,7 @@ def _event(rng: random.Random) -> dict:
     kind = rng.choices([DISCOVERED, CLAIMED, PROCESSED, DISABLED], [8, 7, 7, 1])[0]
     x, y = rng.choice([(800, 350), (1000, 350), (400, 350), (200, 200), (640, 470)])
     spread = rng.choice([0, 2, 20])
-    timestamp = _mostly(rng, rng.randrange(120) / 2, [*_NOT_NUMBERS, -1.0, 86_400.0, 1.8e19, 0.0004])
+    timestamp = _mostly(rng, rng.randrange(120) / 2, _ODD_TIMES)
     row = event(
         kind,
         timestamp=timestamp,
@@ -150,9 +151,10 @@ def _upload(rng: random.Random, upload_id: int) -> dict:
     content = (ending.join(lines) + rng.choice(["", ending])).encode("cp1251")
     # Byte 0x98 has no meaning in Windows-1251.
     content = content.replace(b"SCOUT", b"SC\x98UT", 1)
+    stem = rng.choice(["log", "LOG", "вылет "]) if upload_id else "big"
     return {
         "upload_id": upload_id,
-        "file_name": f"{rng.choice(['log', 'LOG', 'вылет '])}{upload_id % 5}" if upload_id else "big",
+        "file_name": f"{stem}{upload_id % 5}",
         "uploaded_at": after(86_400 * rng.randrange(3)),
         "content": _mostly(rng, content, [None, b""], share=0.2) if upload_id else content,
     }

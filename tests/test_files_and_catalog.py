@@ -2,7 +2,6 @@
 
 import codecs
 import logging
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -98,7 +97,8 @@ def test_dropping_the_event_table_leaves_its_files(spark, workspace):
     name = workspace.table(batch.EVENTS_TABLE)
     assert spark.catalog.getTable(name).tableType == "EXTERNAL"
     catalog.drop_table(spark, name)
-    assert csv_files.register_event_csv(spark, name, workspace.folder(batch.EVENTS_CSV)).count() == 6
+    folder = workspace.folder(batch.EVENTS_CSV)
+    assert csv_files.register_event_csv(spark, name, folder).count() == 6
 
 
 def test_the_enriched_table_is_managed_and_replaced(spark, workspace, caplog):
@@ -119,7 +119,8 @@ def test_a_reupload_replaces_its_own_rows_only(workspace, tmp_path):
     def landed_files(day: str = "*"):
         return set(tmp_path.glob(f"landing/events/uploaded_on={day}/*.parquet"))
 
-    first = [upload(1, "a", 0, 1, 2), upload(2, "b", 0, 3), upload(3, "c", 1, 4), upload(4, "d", 2, 5)]
+    first = [upload(1, "a", 0, 1, 2), upload(2, "b", 0, 3)]
+    first += [upload(3, "c", 1, 4), upload(4, "d", 2, 5)]
     ingest(workspace, *first)
     untouched = landed_files("2025-03-11")
 
@@ -186,7 +187,7 @@ def test_quarantine_reports_its_tally_and_replaces_the_last_run(spark, workspace
     assert "Good lines: 1" in caplog.text and "bad_number | 1" in caplog.text
 
 
-def test_the_refresh_stores_every_panel_and_warns_of_bad_files(spark, awkward_dir, workspace, caplog):
+def test_a_refresh_stores_all_panels_and_warns_of_bad_files(spark, awkward_dir, workspace, caplog):
     dashboard.refresh_event_panels(read_table(spark, awkward_dir, "dashboard_files"), workspace)
     assert "Skipping 4 missing or unreadable files" in caplog.text
     assert len(spark.catalog.listTables(workspace.database)) == 7

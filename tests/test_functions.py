@@ -6,6 +6,7 @@ import math
 import random
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def test_event_time_ignores_the_session_zone_and_survives_bad_values(spark):
     origin = F.lit(str(START)).cast("timestamp_ntz")
     expected = {1200.0: after(1200), 0.0016: after(0.002), 86_400.0: after(86_400)}
     implausible = dict.fromkeys([-0.001, 86_400.001, 1.8e19, math.nan, math.inf, None])
-    check(spark, "double", lambda seconds: clock.event_time(origin, seconds), expected | implausible)
+    check(spark, "double", partial(clock.event_time, origin), expected | implausible)
 
 
 def test_periods_start_on_the_clock(spark):

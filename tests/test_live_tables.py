@@ -88,7 +88,8 @@ def test_streams_survive_disorder_and_stops(spark, tables, inbox, output, query)
     result, statement = query(spark, inbox.path, output), equivalent_sql(query)
     if query is live.stream_deduplicate_events:
         # The copy that is kept is the one read first, which need not be the one received first.
-        result, statement = result.drop("received_at"), f"SELECT * EXCLUDE received_at FROM ({statement})"
+        result = result.drop("received_at")
+        statement = f"SELECT * EXCLUDE received_at FROM ({statement})"
     assert_matches_sql(result, inbox.path, statement)
 
 
@@ -148,9 +149,10 @@ def test_a_late_row_bridges_two_sessions(spark, output):
 def test_an_emptied_file_takes_its_drones_away_and_its_older_copy_stays_out(spark, output):
     totals = UploadTotals(spark, output)
     log = b"header\n1,zone_processed,7\n"
+    same_file = {"file_name": "a", "uploaded_at": START}
     steps = [(1, log, [(7, 1, 1, 1)]), (3, None, []), (2, log, [])]
     for batch_id, (upload_id, content, expected) in enumerate(steps):
-        upload = {"upload_id": upload_id, "file_name": "a", "uploaded_at": START, "content": content}
+        upload = same_file | {"upload_id": upload_id, "content": content}
         totals.apply(table(spark, "event_files", [upload]), batch_id)
         assert_rows(totals.read(), expected)
         assert totals.events().count() == len(expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyfurrow.scaling import ordered
 from skyfurrow.scaling.components import with_component
 from skyfurrow.scaling.expand import explode_range
+from skyfurrow.scaling.hot_keys import has_hot_group
 from skyfurrow.scaling.joins import fits_broadcast, join_on, lookup, match_many
 from skyfurrow.scaling.ordered import OrderedGroups
 from skyfurrow.settings import broadcast_bytes
@@ -87,15 +88,16 @@ def test_scans_equal_plain_windows(skewed, split):
         F.coalesce(F.sum("value").over(before), F.lit(0)),
         F.min("value").over(before),
         F.lag(F.struct("id", "value")).over(window),
+        F.lead(F.struct("id")).over(window),
     )
-    assert_rows(scanned.with_previous("value").rows, expected.collect())
+    assert_rows(scanned.with_previous("value").with_next().rows, expected.collect())
 
 
 def test_only_groups_that_are_large_and_dominant_count_as_hot(spark, skewed, request):
-    assert not ordered.has_hot_group(skewed, ["key"])
+    assert not has_hot_group(skewed, ["key"])
     request.getfixturevalue("as_if_huge")
-    assert ordered.has_hot_group(skewed, ["key"])
-    assert not ordered.has_hot_group(spark.range(3000).selectExpr("id % 30 AS key"), ["key"])
+    assert has_hot_group(skewed, ["key"])
+    assert not has_hot_group(spark.range(3000).selectExpr("id % 30 AS key"), ["key"])
 
 
 def test_scans_divide_a_hot_group(spark, as_if_huge):

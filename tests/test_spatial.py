@@ -164,13 +164,16 @@ def test_near_misses_across_cell_borders(spark, tmp_path):
     check_against_sql(spark, tmp_path, missions.drone_near_misses, events)
 
 
-def test_nearest_drones_in_a_large_crew(spark, tmp_path):
+@pytest.mark.parametrize("crew", [5, 400])
+def test_nearest_drones_in_a_busy_mission(spark, tmp_path, crew):
     rng = random.Random(6)
 
     def somewhere(kind, span, **values):
         x, y, timestamp = (float(rng.randrange(limit)) for limit in (span, 300, 300))
-        return event(kind, x=x, y=y, timestamp=timestamp, **values)
+        mission_id = rng.choice([2, *[1] * 19])
+        return event(kind, x=x, y=y, timestamp=timestamp, mission_id=mission_id, **values)
 
-    events = [somewhere(CLAIMED, 1000, drone_id=rng.randrange(400), zone_id=0) for _ in range(1500)]
-    events += [somewhere(DISCOVERED, 2000, zone_id=zone_id) for zone_id in range(300)]
+    senders = rng.choices(range(crew), k=1500)
+    events = [somewhere(CLAIMED, 1000, drone_id=drone_id, zone_id=0) for drone_id in senders]
+    events += [somewhere(DISCOVERED, 2000, zone_id=zone_id) for zone_id in range(1000)]
     check_against_sql(spark, tmp_path, zones.nearest_drone_to_unclaimed_zones, events)
