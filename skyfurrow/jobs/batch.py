@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyfurrow.jobs.progress import figure, log_count, log_rows
 from skyfurrow.operators import fleet, sketches, zones
 from skyfurrow.schema import EVENT_SCHEMA
-from skyfurrow.sources import catalog, csv_files
+from skyfurrow.sources import catalog, csv_files, folders
 from skyfurrow.sources.landing import LandingZone
 from skyfurrow.sources.raw_logs import checked_lines
 from skyfurrow.sources.scratch import materialize
@@ -94,7 +94,7 @@ def export_priority_work(events: DataFrame, workspace: Workspace) -> DataFrame:
 
 def quarantine_bad_lines(uploads: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the quarantine folder by the faulty lines of all uploads, and return them."""
-    folder = workspace.folder("quarantine")
+    folder = folders.as_output(workspace.spark, workspace.folder("quarantine"))
     # Observing counts the sound lines on their way past, which saves parsing the logs again.
     tally = Observation()
     lines = checked_lines(uploads).observe(tally, F.count_if(F.isnull("reason")).alias("sound"))

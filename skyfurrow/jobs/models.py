@@ -35,7 +35,7 @@ def train_event_classifier(
 
     training = rows.where(~is_held_out())
     model = classifier.train_classifier(training, forest, indexes)
-    classifier.save_model(model, workspace.folder(CLASSIFIER))
+    classifier.save_model(workspace.spark, model, workspace.folder(CLASSIFIER))
 
     tested = materialize(classifier.predict(model, rows.where(is_held_out())))
     logger.info("Test accuracy: %s", figure(accuracy(tested).first().accuracy, 4))
@@ -51,7 +51,7 @@ def score_recent_events(events: DataFrame, workspace: Workspace, days: int = 7)
     is_recent = F.col("received_at") > from_micros(start)
     path = workspace.folder(CLASSIFIER)
     earlier = features.complete_events(events.where(~is_recent))
-    classifier.save_model(classifier.train_classifier(earlier), path)
+    classifier.save_model(workspace.spark, classifier.train_classifier(earlier), path)
 
     recent = drop_incomplete(events.where(is_recent), features.FEATURES)
     model = classifier.load_model(workspace.spark, path)

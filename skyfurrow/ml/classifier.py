@@ -89,9 +89,9 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, PREDICTION)
 
 
-def save_model(model: PipelineModel, path: str) -> None:
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store a model in place of an earlier one."""
-    model.write().overwrite().save(path)
+    model.write().overwrite().save(folders.as_output(spark, path))
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyfurrow.functions.geometry import (
     POSITION,
     distance_to_edge,
+    grid_cell,
     is_polygon,
     polygon_edges,
     ray_crosses,
@@ -102,26 +103,55 @@ def daily_throughput(events: DataFrame, missions: DataFrame) -> DataFrame:
 
 
 def geofence_breaches(events: DataFrame, missions: DataFrame, fields: DataFrame) -> DataFrame:
-    """The missions that treated ground on or beyond their field's outline, and how far beyond.
-
-    Each distinct place is set against the edges of its field and folded back into one row within
-    the same task, so those combinations are never shuffled.
-    """
-    treatments = events_of_type(events, PROCESSED).where(is_finite("x", "y"))
-    in_field = with_field(treatments.select("mission_id", "x", "y"), missions)
-    places = in_field.groupBy(*in_field.columns).count()
-    edges = fields.where(is_polygon("boundary")).select(
-        "field_id", F.explode(polygon_edges("boundary")).alias("edge")
-    )
-    measured = lookup(places, edges, ["field_id"], "inner").groupBy(*places.columns).agg(
-        F.min(distance_to_edge(POSITION, F.col("edge"))).alias("gap"),
-        F.count_if(ray_crosses(POSITION, F.col("edge"))).alias("crossings"),
-    )
-    gap = F.col("gap")
-    overshoot = F.when(gap <= _ON_OUTLINE, 0.0).when(F.col("crossings") % 2 == 0, gap)
-    per_mission = measured.groupBy("mission_id", "field_id").agg(
+    """The missions that treated ground on or beyond their field's outline, and how far beyond."""
+    treatments = _treatments(events, missions)
+    places = _with_overshoot(treatments.groupBy(*treatments.columns).count(), fields)
+    per_mission = places.groupBy("mission_id", "field_id").agg(
         F.sum("count").alias("treatments"),
-        F.sum(F.when(overshoot.isNotNull(), F.col("count"))).alias("outside"),
-        F.max(overshoot).alias("max_distance"),
+        F.sum(F.when(F.isnotnull("overshoot"), F.col("count"))).alias("outside"),
+        F.max("overshoot").alias("max_distance"),
     )
     return per_mission.where(F.col("outside") > 0)
+
+
+def treated_coverage(
+    events: DataFrame, missions: DataFrame, fields: DataFrame, side: float = 20
+) -> DataFrame:
+    """Each outlined field's area and the share of it that has been treated at least once.
+
+    A treatment covers the square cell that it lies in, and a cell belongs to the field if its
+    middle does.
+    """
+    middles = [((grid_cell(axis, side) + 0.5) * side).alias(axis) for axis in POSITION]
+    cells = _treatments(events, missions).select("field_id", *middles).distinct()
+    inside = _with_overshoot(cells, fields).where(F.isnull("overshoot"))
+    treated = inside.groupBy("field_id").agg((F.count("*") * float(side**2)).alias("treated_area"))
+
+    edge = F.col("edge")
+    shoelace = F.abs(F.sum(edge.x1 * edge.y2 - edge.x2 * edge.y1)) / 2
+    areas = _outline_edges(fields).groupBy("field_id").agg(shoelace.alias("area"))
+    covered = areas.join(treated, "field_id", "left").fillna(0, "treated_area")
+    return covered.withColumn("coverage", F.try_divide(F.least("treated_area", "area"), "area"))
+
+
+def _treatments(events: DataFrame, missions: DataFrame) -> DataFrame:
+    located = events_of_type(events, PROCESSED).where(is_finite("x", "y"))
+    return with_field(located.select("mission_id", "x", "y"), missions)
+
+
+def _outline_edges(fields: DataFrame) -> DataFrame:
+    outlined = fields.where(is_polygon("boundary"))
+    return outlined.select("field_id", F.explode(polygon_edges("boundary")).alias("edge"))
+
+
+def _with_overshoot(places: DataFrame, fields: DataFrame) -> DataFrame:
+    """Distinct places of outlined fields, with how far outside they lie; null for those inside.
+
+    Each place is set against the edges of its field and folded back into one row within the same
+    task, so those combinations are never shuffled.
+    """
+    gap = F.min(distance_to_edge(POSITION, F.col("edge")))
+    crossings = F.count_if(ray_crosses(POSITION, F.col("edge")))
+    overshoot = F.when(gap <= _ON_OUTLINE, 0.0).when(crossings % 2 == 0, gap)
+    against_edges = lookup(places, _outline_edges(fields), ["field_id"], "inner")
+    return against_edges.groupBy(*places.columns).agg(overshoot.alias("overshoot"))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfurrow.functions.clock import seconds_between
 from skyfurrow.functions.geometry import POSITION, distance
 from skyfurrow.functions.telemetry import has_valid_battery, has_zone, in_flight, is_type, is_worker
 from skyfurrow.functions.values import at_most, is_finite, or_zero
 from skyfurrow.operators.cleaning import events_of_type, only_finite
+from skyfurrow.operators.missions import with_wall_clock
 from skyfurrow.scaling.joins import lookup
-from skyfurrow.scaling.ordered import OrderedGroups, sum_before
+from skyfurrow.scaling.ordered import OrderedGroups, max_before, sum_before
 from skyfurrow.schema import CLAIMED, DISABLED, FLIGHT, PROCESSED
 from skyfurrow.sources.scratch import materialize
 
@@ -82,3 +84,23 @@ def failure_context(events: DataFrame) -> DataFrame:
         F.count_if(left_open).alias("open_claims"),
         F.sum("later_events").alias("later_events"),
     )
+
+
+def double_bookings(events: DataFrame, missions: DataFrame) -> DataFrame:
+    """The flights that begin while their drone is, by the wall clock, still on another mission.
+
+    That means a reused id or a wrong start time. ``other_mission_id`` is the earlier flight that
+    ends last, which a running maximum finds without pairing a drone's flights.
+    """
+    reports = events.where(in_flight() & is_worker()).select(*FLIGHT, "timestamp", "received_at")
+    timed = with_wall_clock(reports, missions).where(F.isnotnull("event_time"))
+    spans = timed.groupBy(*FLIGHT).agg(
+        F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")
+    )
+    in_order = OrderedGroups.of(materialize(spans), ["drone_id"], ["first_at", "mission_id"])
+    flights = in_order.scan(other=max_before(F.struct("last_at", "mission_id"))).rows
+    return flights.where(F.col("first_at") < F.col("other.last_at")).select(
+        *spans.columns,
+        F.col("other.mission_id").alias("other_mission_id"),
+        seconds_between("first_at", F.least("last_at", "other.last_at")).alias("overlap_sec"),
+    )

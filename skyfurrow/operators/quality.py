@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyfurrow.functions.telemetry import has_valid_battery, is_type
 from skyfurrow.functions.values import finite_or_null, or_zero
 from skyfurrow.operators.cleaning import event_columns, without_nan
+from skyfurrow.scaling.ordered import OrderedGroups
 from skyfurrow.schema import (
     DISABLED,
     DISCOVERED,
@@ -110,3 +111,32 @@ def roster_reconciliation(events: DataFrame, roster: DataFrame) -> DataFrame:
         or_zero("missions").alias("missions"),
         "last_received_at",
     )
+
+
+def reupload_changes(uploads: DataFrame) -> DataFrame:
+    """Each upload that replaced another, with how its content differs from its predecessor's.
+
+    Loading trusts the newest upload, so a current one that is cut off or emptied has lost events.
+    Versions are put in order without their content, and only those of re-uploads are compared.
+    """
+    versions = uploads.select("file_name", "uploaded_at", "upload_id")
+    history = OrderedGroups.of(versions, ["file_name"], ["uploaded_at", "upload_id"])
+    successions = history.with_previous().with_next().rows.where(F.isnotnull("previous")).select(
+        "file_name",
+        "upload_id",
+        F.col("previous.upload_id").alias("replaced_upload_id"),
+        F.isnull("next").alias("is_current"),
+    )
+    contents = uploads.select("upload_id", F.coalesce("content", F.lit(b"")))
+    compared = successions.join(contents.toDF("upload_id", "new"), "upload_id").join(
+        contents.toDF("replaced_upload_id", "old"), "replaced_upload_id"
+    )
+    change = (
+        F.when(F.col("new") == F.col("old"), "unchanged")
+        .when(F.length("new") == 0, "emptied")
+        .when(F.startswith("old", "new"), "cut_off")
+        .when(F.startswith("new", "old"), "extended")
+        .otherwise("corrected")
+    )
+    growth = (F.length("new") - F.length("old")).cast("bigint").alias("bytes_added")
+    return compared.select(*successions.columns, change.alias("change"), growth)

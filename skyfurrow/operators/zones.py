@@ -34,14 +34,12 @@ def zone_durations(events: DataFrame) -> DataFrame:
     completions = events_of_type(complete, PROCESSED).select(
         "zone_id", F.col("timestamp").alias("processed_at")
     )
-    return pair_claims(claims, completions, sized_by=events_of_type(events, CLAIMED, PROCESSED))
+    sized_by = events_of_type(events, CLAIMED, PROCESSED)
+    return with_duration(match_many(claims, completions, ["zone_id"], sized_by))
 
 
-def pair_claims(
-    claims: DataFrame, completions: DataFrame, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Match ``claimed_at`` rows with the later ``processed_at`` rows of the same zone."""
-    pairs = match_many(claims, completions, ["zone_id"], sized_by)
+def with_duration(pairs: DataFrame) -> DataFrame:
+    """The pairs whose ``processed_at`` follows their ``claimed_at``, with the time between."""
     return pairs.where(F.col("processed_at") > F.col("claimed_at")).withColumn(
         "processing_duration_sec", F.col("processed_at") - F.col("claimed_at")
     )

@@ -86,8 +86,9 @@ def field_geofence_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.geofence_breaches(*read_tables(spark, data_dir, *_WITH_FIELDS))
 
 
-FIELD_GEOFENCE_BREACHES_SQL = """
-WITH edges AS (
+# Sets the rows of a table ``places`` (place, field_id, x, y) against their fields' outlines.
+_OVERSHOOTS = """
+edges AS (
     SELECT field_id, a.x AS ax, a.y AS ay, b.y AS end_y, b.x - a.x AS dx, b.y - a.y AS dy
     FROM (
         SELECT field_id, unnest(boundary) AS a, unnest(boundary[2:] || boundary[:1]) AS b
@@ -96,26 +97,48 @@ WITH edges AS (
             AND list_filter(boundary, lambda v: isfinite(v.x) AND isfinite(v.y)) = boundary
     )
 ),
-treatments AS MATERIALIZED (
-    SELECT row_number() OVER () AS treatment, mission_id, field_id, x, y
-    FROM drone_events JOIN missions USING (mission_id)
-    WHERE event_type = 'zone_processed' AND isfinite(x) AND isfinite(y)
-),
 against_edges AS (
     SELECT *, (ay > y) <> (end_y > y) AND x < ax + dx * (y - ay) / dy AS crosses,
         least(greatest(((x - ax) * dx + (y - ay) * dy) / nullif(dx * dx + dy * dy, 0), 0), 1) AS t,
         sqrt((x - ax - t * dx) ^ 2 + (y - ay - t * dy) ^ 2) AS gap
-    FROM treatments JOIN edges USING (field_id)
+    FROM places JOIN edges USING (field_id)
 ),
-judged AS (
-    SELECT treatment, mission_id, field_id,
+overshoots AS (
+    SELECT place,
         CASE WHEN min(gap) <= 1e-9 THEN 0 WHEN count(*) FILTER (crosses) % 2 = 0 THEN min(gap) END
             AS overshoot
-    FROM against_edges GROUP BY 1, 2, 3
-)
+    FROM against_edges GROUP BY place
+)"""
+FIELD_GEOFENCE_BREACHES_SQL = f"""
+WITH places AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, mission_id, field_id, x, y
+    FROM drone_events JOIN missions USING (mission_id)
+    WHERE event_type = 'zone_processed' AND isfinite(x) AND isfinite(y)
+), {_OVERSHOOTS}
 SELECT mission_id, field_id, count(*) AS treatments, count(overshoot) AS outside,
     max(overshoot) AS max_distance
-FROM judged GROUP BY 1, 2 HAVING outside > 0
+FROM places JOIN overshoots USING (place) GROUP BY 1, 2 HAVING outside > 0
+"""
+
+
+def field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what share of each field has ever been treated, to find the neglected ones."""
+    return fields.treated_coverage(*read_tables(spark, data_dir, *_WITH_FIELDS))
+
+
+FIELD_COVERAGE_SQL = f"""
+WITH places AS (
+    SELECT (field_id, x, y) AS place, * FROM (
+        SELECT DISTINCT field_id, floor(x / 20) * 20 + 10 AS x, floor(y / 20) * 20 + 10 AS y
+        FROM drone_events JOIN missions USING (mission_id)
+        WHERE event_type = 'zone_processed' AND isfinite(x) AND isfinite(y)
+    )
+), {_OVERSHOOTS},
+inside AS (SELECT * FROM places JOIN overshoots USING (place) WHERE overshoot IS NULL),
+areas AS (SELECT field_id, abs(sum(dx * (ay + end_y) / 2)) AS area FROM edges GROUP BY field_id)
+SELECT field_id, area, 400 * count(x)::DOUBLE AS treated_area,
+    least(treated_area, area) / nullif(area, 0) AS coverage
+FROM areas LEFT JOIN inside USING (field_id) GROUP BY field_id, area
 """
 
 
@@ -128,7 +151,7 @@ HOTSPOT_REGIONS_SQL = """
 WITH RECURSIVE places AS (
     SELECT DISTINCT field_id, x, y FROM drone_events JOIN missions USING (mission_id)
     WHERE event_type = 'zone_discovered' AND field_id IS NOT NULL
-        AND abs(x) <= 1e6 AND abs(y) <= 1e6
+        AND isfinite(x) AND isfinite(y) AND abs(x) <= 1e6 AND abs(y) <= 1e6
 ),
 dense AS (
     SELECT field_id, floor(x / 20)::INT AS cell_x, floor(y / 20)::INT AS cell_y, count(*) AS points

@@ -26,6 +26,19 @@ FROM counted
 """
 
 
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events before and after enrichment, which must neither add nor lose any."""
+    events = read_events(spark, data_dir)
+    enriched = reports.row_count(fleet.enrich(events), batch.ANALYTICS_TABLE)
+    return reports.row_count(events, batch.EVENTS_TABLE).unionByName(enriched)
+
+
+ROW_COUNTS_SQL = f"""
+SELECT 'events' AS label, count(*) AS row_count FROM drone_events
+UNION ALL SELECT 'drone_analytics', count(*) FROM ({BUILD_DRONE_ANALYTICS_SQL})
+"""
+
+
 def drone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each drone that did high-priority work: its class, output, charge and zones."""
     return fleet.drone_summary(read_events(spark, data_dir))
@@ -73,6 +86,16 @@ FROM ({DRONE_SUMMARY_SQL})
 """
 
 
+def zones_vs_battery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the whole fleet's scatter of finished zones over mean charge, one point per drone."""
+    return reports.zones_vs_battery(drone_summary(spark, data_dir))
+
+
+ZONES_VS_BATTERY_SQL = f"""
+SELECT drone_id, avg_battery_during_mission, processed_zones FROM ({DRONE_SUMMARY_SQL})
+"""
+
+
 def zones_vs_battery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether drones that work on a fuller battery finish more zones, as a fitted line."""
     return fleet.zones_vs_battery_trend(read_events(spark, data_dir))

@@ -140,3 +140,24 @@ SELECT mission_id, drone_id, failed_at,
     count(*) FILTER (timestamp > failed_at) AS later_events
 FROM marked WHERE failed_at IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def double_booked_drones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the flights of drones that seem to be on two missions at once."""
+    return flights.double_bookings(*read_tables(spark, data_dir, "drone_events", "missions"))
+
+
+DOUBLE_BOOKED_DRONES_SQL = f"""
+WITH {sql.TIMED},
+spans AS (
+    SELECT mission_id, drone_id, min(event_time) AS first_at, max(event_time) AS last_at
+    FROM timed WHERE drone_id <> -1 AND event_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.*, b.mission_id AS other_mission_id,
+    (epoch_us(least(a.last_at, b.last_at)) - epoch_us(a.first_at)) / 1e6 AS overlap_sec
+FROM spans a JOIN spans b ON a.drone_id = b.drone_id
+WHERE (b.first_at, b.mission_id) < (a.first_at, a.mission_id) AND a.first_at < b.last_at
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY a.mission_id, a.drone_id ORDER BY b.last_at DESC, b.mission_id DESC
+)
+"""

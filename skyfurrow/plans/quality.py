@@ -3,11 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfurrow.operators import anomalies, positions, quality
-from skyfurrow.operators.cleaning import drop_incomplete, event_columns, without_nan
+from skyfurrow.operators.cleaning import drop_incomplete, event_columns, preview, without_nan
 from skyfurrow.operators.missions import with_wall_clock
 from skyfurrow.plans import shared_sql as sql
 from skyfurrow.schema import EVENT_COLUMNS
-from skyfurrow.sources.tables import read_events, read_tables
+from skyfurrow.sources.tables import read_events, read_table, read_tables
+
+
+def event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first twenty events received, for a look at what the table holds."""
+    events = without_nan(read_events(spark, data_dir))
+    return preview(events, order_by=["received_at", *EVENT_COLUMNS, "mission_id"])
+
+
+EVENT_PREVIEW_SQL = f"""
+WITH {sql.WITHOUT_NAN}
+SELECT * FROM telemetry ORDER BY received_at, COLUMNS(* EXCLUDE (received_at)) NULLS FIRST LIMIT 20
+"""
 
 
 def complete_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +124,27 @@ WHERE coalesce(r.drone_id, e.drone_id) IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+def reupload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what each re-uploaded log changed, to catch those that replaced a better copy."""
+    return quality.reupload_changes(read_table(spark, data_dir, "event_files"))
+
+
+REUPLOAD_CHANGES_SQL = """
+WITH versions AS (
+    SELECT file_name, upload_id, lag(upload_id) OVER history AS replaced_upload_id,
+        lead(upload_id) OVER history IS NULL AS is_current,
+        coalesce(hex(content), '') AS newer, coalesce(lag(hex(content)) OVER history, '') AS older
+    FROM event_files WINDOW history AS (PARTITION BY file_name ORDER BY uploaded_at, upload_id)
+)
+SELECT file_name, upload_id, replaced_upload_id, is_current,
+    CASE WHEN newer = older THEN 'unchanged' WHEN newer = '' THEN 'emptied'
+        WHEN starts_with(older, newer) THEN 'cut_off'
+        WHEN starts_with(newer, older) THEN 'extended' ELSE 'corrected' END AS change,
+    (length(newer) - length(older)) // 2 AS bytes_added
+FROM versions WHERE replaced_upload_id IS NOT NULL
+"""
+
+
 def telemetry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every flight by how oddly it moved, used its battery and ordered its work."""
     return anomalies.anomaly_scores(read_events(spark, data_dir))

@@ -58,6 +58,8 @@ def register_external(
         clauses.append(f"PARTITIONED BY ({partitioned_by})")
     clauses.append(f"LOCATION {_quoted(folders.qualified(spark, path))}")
 
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"Will not drop {table}: it is managed, so its rows would go with it")
     drop_table(spark, table)
     spark.sql(" ".join(clauses))
     if partitioned_by:
@@ -73,7 +75,7 @@ def replace_table(rows: DataFrame, database: str, name: str) -> DataFrame:
     drop_table(spark, table)
     # A stopped write, or a catalog that ended with its session, leaves the table's folder behind.
     # Spark refuses to create a managed table there, but will write to it when it is named.
-    location = managed_location(spark, database, name)
+    location = folders.as_output(spark, managed_location(spark, database, name))
     if folders.exists(spark, location):
         writer = writer.option("path", location)
     writer.saveAsTable(table)

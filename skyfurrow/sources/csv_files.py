@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -51,7 +52,7 @@ def write_event_csv(events: DataFrame, path: str) -> None:
     """Replace a folder by the events as UTF-8 CSV files. NaN and empty text are stored as null."""
     blanks_as_null = {name: F.nullif(name, F.lit("")) for name in _TEXT_COLUMNS}
     rows = without_nan(event_columns(events)).withColumns(blanks_as_null)
-    rows.write.mode("overwrite").options(**_EVENT_TABLE_OPTIONS).csv(path)
+    _replace(rows, path, _EVENT_TABLE_OPTIONS)
 
 
 def register_event_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -98,7 +99,11 @@ def _write_export(rows: DataFrame, path: str, bom: bool) -> None:
     if bom:
         # The writer has no option for the mark, but each file begins with this column's name.
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    _replace(rows, path, _CSV_OPTIONS)
+
+
+def _replace(rows: DataFrame, path: str, options: dict[str, str]) -> None:
+    rows.write.mode("overwrite").options(**options).csv(folders.as_output(rows.sparkSession, path))
 
 
 def _read_export(rows: DataFrame, path: str) -> DataFrame:

@@ -52,6 +52,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def as_output(spark: SparkSession, path: str) -> str:
+    """Return ``path`` for Spark to overwrite, provided it holds nothing but a job's earlier output.
+
+    The first use leaves a hidden mark beside the folder. A folder that has files but no mark is
+    somebody else's, and a mistyped path must not cost them those files.
+    """
+    parent, _, name = qualified(spark, path).rpartition("/")
+    mark = f"{parent}/.{name}.skyfurrow"
+    if not exists(spark, mark):
+        file_system, location = _resolve(spark, path)
+        if file_system.exists(location) and len(file_system.listStatus(location)):
+            raise FileExistsError(f"Will not replace {path}: skyfurrow did not write it")
+        touch(spark, mark)
+    return path
+
+
 class OwnFolder:
     """A folder that this run creates, and therefore the only kind that it may remove."""
 
@@ -72,5 +88,5 @@ class OwnFolder:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -18,6 +18,7 @@ from skyfurrow.functions.text import (
 from skyfurrow.scaling.expand import explode_spread
 from skyfurrow.schema import EVENT_COLUMNS
 from skyfurrow.sources import folders
+from skyfurrow.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +44,7 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
 def warn_of_unreadable(files: DataFrame) -> int:
     """Log how many files are being skipped, naming some, and return their number."""
-    skipped = unreadable_files(files)
+    skipped = materialize(unreadable_files(files))
     count = skipped.count()
     if count:
         names = [f"{name} ({file_id})" for file_id, name in skipped.take(_NAMED_IN_WARNING)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfurrow.scaling.joins import lookup
-from skyfurrow.sources import catalog
+from skyfurrow.sources import catalog, folders
 from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, restrict
 from skyfurrow.sources.raw_logs import (
     LOGGED_EVENT_SCHEMA,
@@ -94,4 +94,4 @@ class LandingZone:
 
     def _write_days(self, events: DataFrame, overwrite_mode: str) -> None:
         writer = events.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(_DAY).parquet(self.events_path)
+        writer.partitionBy(_DAY).parquet(folders.as_output(self._spark, self.events_path))

@@ -13,7 +13,10 @@ from skyfurrow.sources.scratch import shared_folder
 
 @dataclass(frozen=True)
 class Workspace:
-    """Jobs write only to subfolders of ``root`` that they name, never to ``root`` itself."""
+    """Jobs write only to subfolders of ``root`` that they name, never to ``root`` itself.
+
+    A database that does not exist yet is created under ``root``; one that does stays where it is.
+    """
 
     spark: SparkSession
     root: str

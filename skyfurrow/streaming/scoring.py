@@ -34,7 +34,7 @@ class TypeSuggestions:
         path = f"{self._folder}/model"
         if not folders.exists(self._spark, f"{path}/_SUCCESS"):
             examples = events_of_type(drop_incomplete(history, FEATURES), *KNOWN_TYPES)
-            save_model(train_classifier(examples), path)
+            save_model(self._spark, train_classifier(examples), path)
             folders.touch(self._spark, f"{path}/_SUCCESS")
         return load_model(self._spark, path)
 

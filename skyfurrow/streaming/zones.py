@@ -8,7 +8,8 @@ from skyfurrow.functions.clock import MICROS_PER_SECOND, add_seconds, from_micro
 from skyfurrow.functions.telemetry import has_zone, is_type
 from skyfurrow.functions.values import nan_to_null
 from skyfurrow.operators.cleaning import drop_incomplete, events_of_type
-from skyfurrow.operators.zones import earliest, pair_claims
+from skyfurrow.operators.zones import earliest, with_duration
+from skyfurrow.scaling.joins import match_many
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
 from skyfurrow.settings import state_on_disk
 from skyfurrow.sources.batch_tables import BatchLog, KeyedTable
@@ -97,9 +98,16 @@ class ZoneDurations(LiveTable):
         completions = events_of_type(completions_from, PROCESSED).selectExpr(
             "zone_id", "timestamp AS processed_at", "arrival AS other_arrival"
         )
-        close_enough = F.abs(F.col("arrival") - F.col("other_arrival")) <= self._within
-        pairs = pair_claims(claims, completions).where(close_enough)
-        return pairs.withColumn("known_at", from_micros(F.greatest("arrival", "other_arrival")))
+        # Joining by stretch of arrival too keeps apart the reports of a zone that recurs for weeks.
+        arrival, other, length = F.col("arrival"), F.col("other_arrival"), 8 * self._within
+        stretches = F.sequence(*(F.floor((other + way * self._within) / length) for way in (-1, 1)))
+        candidates = match_many(
+            claims.withColumn("stretch", F.floor(arrival / length)),
+            completions.withColumn("stretch", F.explode(stretches)),
+            ["zone_id", "stretch"],
+        )
+        pairs = with_duration(candidates).where(F.abs(arrival - other) <= self._within)
+        return pairs.withColumn("known_at", from_micros(F.greatest(arrival, other)))
 
 
 class StalledClaims(LiveTable):

@@ -2,6 +2,8 @@
 
 import codecs
 import logging
+import random
+from itertools import pairwise
 from unittest import mock
 
 import pytest
@@ -10,7 +12,7 @@ from skyfurrow.jobs import batch, dashboard
 from skyfurrow.plans import files
 from skyfurrow.schema import PROCESSED
 from skyfurrow.sources import catalog, csv_files, headed_files
-from skyfurrow.sources.folders import MissingInputError
+from skyfurrow.sources.folders import MissingInputError, as_output
 from skyfurrow.sources.landing import LandingZone
 from skyfurrow.sources.tables import read_table
 from tests.support import Stopped, after, assert_rows, event, events_table, stop_after_writes, table
@@ -67,6 +69,29 @@ def test_every_exported_file_has_the_mark_and_a_header(spark, tmp_path):
     assert starts == [codecs.BOM_UTF8 + b"id\n"] * 3
 
 
+def test_a_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        csv_files.export_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_managed_table_is_not_dropped_for_an_external_one(spark, workspace):
+    kept = workspace.replace_table(batch.EVENTS_TABLE, spark.range(3))
+    with pytest.raises(ValueError, match="managed"):
+        batch.land_as_csv(events_table(spark, [event()]), workspace)
+    assert kept.count() == 3
+
+
+def test_any_text_survives_the_csv_table(spark, workspace):
+    rng = random.Random(2)
+    pieces = [*'a,"\\#\n\r\t \0\x1a\x85\u2028\ufeff', "\r\n", '""', "\\N", "NaN", "\U0001f681"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(3000)]
+    events = [event(kind, state=state) for kind, state in pairwise(texts)]
+    landed = batch.land_as_csv(events_table(spark, events), workspace)
+    assert_rows(landed.select("event_type", "state"), pairwise(texts))
+
+
 def test_an_empty_export_warns(spark, tmp_path, caplog):
     csv_files.export_report(spark.range(0), str(tmp_path / "report"))
     assert "has no rows" in caplog.text
@@ -110,7 +135,7 @@ def test_the_enriched_table_is_managed_and_replaced(spark, workspace, caplog):
 
 
 def test_a_table_is_rebuilt_over_the_files_of_a_stopped_run(spark, workspace):
-    spark.range(5).write.parquet(workspace.folder("tables/left_over"))
+    spark.range(5).write.parquet(as_output(spark, workspace.folder("tables/left_over")))
     assert spark.table(workspace.find_table("left_over")).count() == 5
     assert workspace.replace_table("left_over", spark.range(2)).count() == 2
 

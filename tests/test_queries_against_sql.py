@@ -1,26 +1,38 @@
 """Every query that SQL can state gives the rows of that statement, on four kinds of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyfurrow.plans.index import equivalent_sql, named_queries
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, session_settings
 
 STATED = {name: query for name, query in named_queries().items() if equivalent_sql(query)}
 
-pytestmark = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-
-
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, equivalent_sql(query))
+INPUTS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "hot_keys_split": ("awkward_dir", AS_IF_HUGE),
+    "empty": ("empty_dir", {}),
+}
 
 
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, equivalent_sql(query))
+@pytest.fixture(scope="module", params=INPUTS)
+def comparisons(request, spark):
+    """Start the selected comparisons side by side, since on so few rows each needs one core."""
+    folder, settings = INPUTS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), data_dir, equivalent_sql(query))
 
-def test_with_hot_keys_split_and_nothing_broadcast(spark, awkward_dir, as_if_huge, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, equivalent_sql(query))
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, STATED[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, equivalent_sql(query))
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
