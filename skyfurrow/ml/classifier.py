@@ -58,30 +58,16 @@ def train_classifier(
     `category_indexes` of those rows. Without any rows the model predicts null.
     """
     with settled(rows.select(LABEL, *forest.features)) as training:
-        if training.isEmpty():
+        size = training.count()
+        if size == 0:
             nothing = f"SELECT *, string(NULL) AS {PREDICTION} FROM __THIS__"
             return PipelineModel([SQLTransformer(statement=nothing)])
         if indexes is None:
             indexes = category_indexes(training, [LABEL, *forest.categories])
         known = _known_values(indexes)
-        encoders = _encoders(training, forest, known)
-        labeller = StringIndexerModel.from_labels(known[LABEL], LABEL, "_label", "keep")
-        fitted = RandomForestClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            predictionCol="_prediction",
-            rawPredictionCol="_votes",
-            probabilityCol="_probability",
-            numTrees=forest.trees,
-            maxDepth=forest.depth,
-            maxBins=max([_DEFAULT_BINS, *(len(known[name]) + 1 for name in forest.categories)]),
-            cacheNodeIds=True,
-            seed=forest.seed,
-        ).fit(PipelineModel([*encoders, labeller]).transform(training))
-    # Should the class of all rare types ever win, the commonest type is the best that can be said.
-    names = [*known[LABEL], known[LABEL][0]]
-    decoder = IndexToString(inputCol="_prediction", outputCol=PREDICTION, labels=names)
-    return PipelineModel([*encoders, fitted, decoder])
+        # MLlib needs at least as many rows as a feature has categories, the shared one included.
+        known |= {name: known[name][: max(size - 1, 1)] for name in forest.categories}
+        return _fit(training if size > 1 else training.union(training), forest, known)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -123,6 +109,27 @@ def _known_values(indexes: DataFrame) -> dict[str, list[str]]:
     return known
 
 
+def _fit(training: DataFrame, forest: Forest, known: dict[str, list[str]]) -> PipelineModel:
+    encoders = _encoders(training, forest, known)
+    labeller = StringIndexerModel.from_labels(known[LABEL], LABEL, "_label", "keep")
+    fitted = RandomForestClassifier(
+        featuresCol="_features",
+        labelCol="_label",
+        predictionCol="_prediction",
+        rawPredictionCol="_votes",
+        probabilityCol="_probability",
+        numTrees=forest.trees,
+        maxDepth=forest.depth,
+        maxBins=max([_DEFAULT_BINS, *(len(known[name]) + 1 for name in forest.categories)]),
+        cacheNodeIds=True,
+        seed=forest.seed,
+    ).fit(PipelineModel([*encoders, labeller]).transform(training))
+    # Should the class of all rare types ever win, the commonest type is the best that can be said.
+    names = [*known[LABEL], known[LABEL][0]]
+    decoder = IndexToString(inputCol="_prediction", outputCol=PREDICTION, labels=names)
+    return PipelineModel([*encoders, fitted, decoder])
+
+
 def _encoders(
     training: DataFrame, forest: Forest, known: dict[str, list[str]]
 ) -> list[Transformer]:

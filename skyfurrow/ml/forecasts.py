@@ -8,8 +8,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,11 @@ from skyfurrow.sources.scratch import materialize
 _TASK = ["zone_id", "drone_id"]
 # What a claim says about itself, in the order that picks the first among repeated claims.
 _CLAIM_FEATURES = ("timestamp", "battery", "x", "y", "mode")
-_FLIGHT_FEATURES = ("age_days", "airframe", "borrowed", "past_flights", "past_failure_rate")
 
-# A value that no known feature takes, so that a tree can set the unknown cases apart.
-_UNKNOWN = -1
+# What is assumed of a drone about which nothing is known.
+_TYPICAL_AGE_YEARS = 2
+_TYPICAL_FAILURE_RATE = 0.04
+_DILUTING_FLIGHTS = 10
 
 
 def processing_time_forecast(events: DataFrame) -> DataFrame:
@@ -64,10 +67,29 @@ def abandonment_forecast(events: DataFrame) -> DataFrame:
 
 
 def failure_forecast(events: DataFrame, missions: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each flight with whether its drone failed, and the risk of that as seen before take-off."""
+    """Each flight with whether its drone failed, and the risk of that as seen before take-off.
+
+    Failures are too rare for a forest to learn much from a small fleet, so this model is linear.
+    """
     flights = materialize(with_split(preflight_features(events, missions, roster), ["mission_id"]))
-    scored = _forecast(flights, _FLIGHT_FEATURES, F.col("failed"), depth=4, leaf_rows=100)
-    return scored.select(*FLIGHT, "failed", "split", F.col("forecast").alias("risk"))
+    # A short record says little, so it is diluted with a few flights of the typical drone.
+    record = (F.col("past_failures") / _TYPICAL_FAILURE_RATE + _DILUTING_FLIGHTS) / (
+        F.col("past_flights") + _DILUTING_FLIGHTS
+    )
+    # The hasher reads an unknown number as zero, so each is measured from its typical value.
+    inputs = {"wear": F.col("age_days") / 365 - _TYPICAL_AGE_YEARS, "record": F.log(record)}
+    described = flights.withColumns({**inputs, "label": F.col("failed").cast("double")})
+    hasher = FeatureHasher(
+        inputCols=[*inputs, "model", "borrowed"], outputCol="features", numFeatures=1024
+    )
+    encoded = hasher.transform(described)
+    training = encoded.where(~is_held_out())
+    if training.isEmpty():
+        scored = flights.withColumn("risk", F.lit(_TYPICAL_FAILURE_RATE))
+    else:
+        model = LogisticRegression(regParam=0.005, elasticNetParam=0.8, maxIter=20).fit(training)
+        scored = model.transform(encoded).withColumn("risk", vector_to_array("probability")[1])
+    return scored.select(*FLIGHT, "failed", "split", "risk")
 
 
 def preflight_features(events: DataFrame, missions: DataFrame, roster: DataFrame) -> DataFrame:
@@ -77,7 +99,8 @@ def preflight_features(events: DataFrame, missions: DataFrame, roster: DataFrame
         F.min(F.when(is_type(DISABLED), F.col("received_at"))).alias("failure_known_at"),
     )
     starts = missions.select("mission_id", "started_at", F.col("swarm_id").alias("flown_with"))
-    flights = lookup(materialize(reported), starts, ["mission_id"])
+    started = lookup(materialize(reported), starts, ["mission_id"])
+    flights = materialize(lookup(started, roster, ["drone_id"]))
 
     # Take-offs and news share one timeline per drone. At equal times the take-off comes first.
     moments = ["started_at", "flight_known_at", "failure_known_at"]
@@ -93,18 +116,16 @@ def preflight_features(events: DataFrame, missions: DataFrame, roster: DataFrame
         # A fast clock can deliver a mission's own events before its recorded start.
         return F.col(count) - F.when(F.col(known_at) < F.col("started_at"), 1).otherwise(0)
 
-    past_flights = of_other_missions("flights", "flight_known_at")
-    past_failures = of_other_missions("failures", "failure_known_at")
-    take_offs = lookup(timeline.rows.where(F.col("kind") == 0), roster, ["drone_id"])
+    take_offs = timeline.rows.where(F.col("kind") == 0)
     return take_offs.select(
         *FLIGHT,
         F.isnotnull("failure_known_at").alias("failed"),
         F.date_diff(F.to_date("started_at"), "commissioned_on").alias("age_days"),
-        F.pmod(F.xxhash64("model"), F.lit(1024)).alias("airframe"),
-        (F.col("flown_with") != F.col("swarm_id")).cast("int").alias("borrowed"),
-        past_flights.alias("past_flights"),
-        F.try_divide(past_failures, past_flights).alias("past_failure_rate"),
-    ).fillna(_UNKNOWN, list(_FLIGHT_FEATURES))
+        "model",
+        (F.col("flown_with") != F.col("swarm_id")).alias("borrowed"),
+        of_other_missions("flights", "flight_known_at").alias("past_flights"),
+        of_other_missions("failures", "failure_known_at").alias("past_failures"),
+    )
 
 
 def duration_errors(scored: DataFrame) -> tuple[float | None, float | None]:

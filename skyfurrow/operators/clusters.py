@@ -11,6 +11,7 @@ from skyfurrow.functions.values import at_most, is_finite
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.missions import with_field
 from skyfurrow.scaling.components import with_component
+from skyfurrow.scaling.hot_keys import has_hot_group
 from skyfurrow.scaling.joins import lookup, match_many, with_group_aggregates
 from skyfurrow.scaling.ordered import OrderedGroups, sum_before
 from skyfurrow.schema import DISCOVERED
@@ -41,17 +42,15 @@ def zone_patches(events: DataFrame, gap: float = 25) -> DataFrame:
         .withColumns({"cell_x": grid_cell("x", side), "cell_y": grid_cell("y", side)})
     )
     cells = materialize(_outlined_cells(zones))
-    linked = with_component(cells, "node", _cell_links(zones, cells, side, gap), "mission_id")
-    patches = with_group_aggregates(
-        linked.select(*_CELL, "component", "node", "zones"),
+    members = lookup(zones.select(*_CELL, "zone_id"), cells.select(*_CELL, "node"), _CELL)
+    linked = with_component(members, "node", _cell_links(zones, cells, side, gap), "mission_id")
+    return with_group_aggregates(
+        linked.select("mission_id", "zone_id", "component"),
         ["mission_id", "component"],
-        F.min("node").alias("patch_id"),
-        F.sum("zones").alias("patch_size"),
-    )
-    members = lookup(
-        zones.select(*_CELL, "zone_id"), patches.select(*_CELL, "patch_id", "patch_size"), _CELL
-    )
-    return members.select("mission_id", "zone_id", "patch_id", "patch_size")
+        split=has_hot_group(zones, ["mission_id"]),
+        patch_id=F.min("zone_id"),
+        patch_size=F.count("*"),
+    ).drop("component")
 
 
 def hotspot_regions(
@@ -74,7 +73,7 @@ def hotspot_regions(
     # Numbering the cells column by column turns "touches" into four fixed differences.
     height = 2 * math.ceil(_MAP_LIMIT / side) + 3
     dense = materialize(
-        with_group_aggregates(cells, ["field_id"], F.avg("points").alias("field_mean"))
+        with_group_aggregates(cells, ["field_id"], field_mean=F.avg("points"))
         .where(F.col("points") >= F.greatest(F.lit(min_points), F.col("field_mean") * times_mean))
         .withColumn("node", F.col("cell_x").cast("bigint") * height + F.col("cell_y"))
     )
@@ -105,7 +104,6 @@ def _outlined_cells(zones: DataFrame) -> DataFrame:
     corners = [pick(place, way) for pick in (F.min_by, F.max_by) for way in (x + y, x - y)]
     return zones.groupBy(*_CELL).agg(
         F.min("zone_id").alias("node"),
-        F.count("*").alias("zones"),
         _box(F.min(x), F.max(x), F.min(y), F.max(y)).alias("box"),
         F.array_distinct(F.array(*corners)).alias("corners"),
     )

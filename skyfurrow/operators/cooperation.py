@@ -11,6 +11,7 @@ from skyfurrow.functions.telemetry import has_zone, is_type, is_worker
 from skyfurrow.functions.values import column, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.scaling.components import with_component
+from skyfurrow.scaling.hot_keys import has_hot_group
 from skyfurrow.scaling.joins import lookup, match_many, rows_fit_broadcast, with_group_aggregates
 from skyfurrow.schema import CLAIMED, PROCESSED
 from skyfurrow.sources.scratch import checkpoint, materialize
@@ -27,23 +28,19 @@ _HOPS_PER_PLAN = 4
 
 def cooperation_groups(events: DataFrame) -> DataFrame:
     """Each working drone with its number of partners and the group that chains of them form."""
-    roles = _zone_roles(events).drop("finished")
-    crews = materialize(
-        roles.groupBy("zone_id")
-        .agg(F.min("drone_id").alias("leader"), F.count("*").alias("crew"))
-        .where(F.col("crew") > 1)
-    )
-    shared = materialize(lookup(roles, crews.drop("crew"), ["zone_id"], "inner"))
-    drones = roles.select("drone_id").distinct()
+    roles = _zone_roles(events, leader=F.min("drone_id"), crew=F.count("*"))
+    shared = roles.where(F.col("crew") > 1)
+    drones = materialize(roles.select("drone_id").distinct())
     # A star around one drone of the zone connects the same drones as all of its pairs would.
     stars = shared.select(F.col("leader").alias("a"), F.col("drone_id").alias("b"))
     groups = with_group_aggregates(
         with_component(drones, "drone_id", stars),
         ["component"],
-        F.min("drone_id").alias("group_id"),
-        F.count("*").alias("group_size"),
+        group_id=F.min("drone_id"),
+        group_size=F.count("*"),
     )
-    partners = _partner_counts(shared.drop("leader"), crews)
+    crews = shared.where("drone_id = leader").select("zone_id", "crew")
+    partners = _partner_counts(shared.select("zone_id", "drone_id"), crews)
     return groups.join(partners, "drone_id", "left").select(
         "drone_id", or_zero("partners").alias("partners"), "group_id", "group_size"
     )
@@ -56,27 +53,23 @@ def handover_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85
     on as the average drone would. An iteration thus needs no total and is a plain join and sum.
     """
     finished = F.col("finished")
-    roles = _zone_roles(events)
-    handovers = materialize(
-        roles.groupBy("zone_id")
-        .agg(F.count_if(~finished).alias("leavers"), F.count_if(finished).alias("finishers"))
-        .where("leavers > 0 AND finishers > 0")
-        .withColumn("is_hub", F.col("finishers") > _SMALL_ZONE)
-    )
-    counted = lookup(roles, handovers, ["zone_id"])
+    roles = _zone_roles(events, leavers=F.count_if(~finished), finishers=F.count_if(finished))
     drones = materialize(
-        counted.groupBy("drone_id").agg(
+        roles.groupBy("drone_id").agg(
             or_zero(F.sum(F.when(~finished, F.col("finishers")))).alias("handed_over"),
             or_zero(F.sum(F.when(finished, F.col("leavers")))).alias("taken_over"),
         )
     )
-    fleet_size, hubs = max(drones.count(), 1), handovers.where("is_hub").count()
-    parties = counted.where(F.isnotnull("is_hub"))
+    parties = roles.where("leavers > 0 AND finishers > 0")
+    parties = parties.withColumn("is_hub", F.col("finishers") > _SMALL_ZONE)
+    fleet_size = max(drones.count(), 1)
+    hubs = parties.where("is_hub").select("zone_id").distinct().count()
     hops = [materialize(_with_pool(_handover_links(parties, drones, damping), fleet_size))]
     if hubs:
         hops.append(materialize(_links_out_of_hubs(parties, drones)))
 
-    scores = events.sparkSession.range(1).select(_node(_POOL), F.lit(1.0)).toDF("source", "held")
+    all_in_pool = events.sparkSession.range(1).select(_node(_POOL), F.lit(1.0))
+    scores = checkpoint(all_in_pool.toDF("source", "held"))
     small = rows_fit_broadcast(scores, fleet_size + hubs + 1)
     received = F.sum(F.col("held") * F.col("share")).alias("held")
     for hop, links in enumerate(hops * iterations, start=1):
@@ -90,12 +83,12 @@ def handover_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85
     return scored.select(*drones.columns, (pooled + or_zero("held")).alias("score"))
 
 
-def _zone_roles(events: DataFrame) -> DataFrame:
-    """One row per zone and working drone that touched it, telling whether the drone finished it."""
+def _zone_roles(events: DataFrame, **per_zone: Column) -> DataFrame:
+    """Each zone and working drone that touched it, whether it ``finished``, and zone aggregates."""
     work = events_of_type(events, CLAIMED, PROCESSED).where(is_worker() & has_zone())
-    return materialize(
-        work.groupBy("zone_id", "drone_id").agg(F.bool_or(is_type(PROCESSED)).alias("finished"))
-    )
+    roles = work.groupBy("zone_id", "drone_id").agg(F.bool_or(is_type(PROCESSED)).alias("finished"))
+    split = has_hot_group(work, ["zone_id"])
+    return materialize(with_group_aggregates(roles, ["zone_id"], split, **per_zone))
 
 
 def _partner_counts(shared: DataFrame, crews: DataFrame) -> DataFrame:

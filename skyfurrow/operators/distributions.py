@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import comparable, is_finite, or_zero
-from skyfurrow.scaling.joins import lookup
-from skyfurrow.scaling.ordered import OrderedGroups, group_total, sum_before
+from skyfurrow.scaling.ordered import OrderedGroups, group_max, group_total, sum_before
 from skyfurrow.sources.scratch import materialize
 
 # Where the quantile p lies among n sorted values, counting from 1. Chart libraries draw boxes by
@@ -55,7 +54,11 @@ def exact_quantiles(
     method: str = "linear",
 ) -> DataFrame:
     """Per group, the number ``n`` and ``mean`` of the finite values and the named quantiles."""
-    return _quantiles(_value_counts(rows, by, value), by, fractions, method)
+    counts = _counts_with_quantiles(rows, by, value, fractions, method)
+    return counts.groupBy(*by, "n").agg(
+        (F.sum(F.col("value") * F.col("count")) / F.col("n")).alias("mean"),
+        *(F.first(name).alias(name) for name in fractions),
+    )
 
 
 def box_stats(rows: DataFrame, by: str, value: str, method: str = "hazen") -> DataFrame:
@@ -63,39 +66,33 @@ def box_stats(rows: DataFrame, by: str, value: str, method: str = "hazen") -> Da
 
     Whiskers reach the furthest values within 1.5 interquartile ranges of the box.
     """
-    counts = _value_counts(rows.where(F.isnotnull(by)), [by], value)
-    boxes = materialize(_quantiles(counts, [by], _QUARTILES, method).drop("mean"))
+    counts = _counts_with_quantiles(rows.where(F.isnotnull(by)), [by], value, _QUARTILES, method)
     reach = (F.col("q3") - F.col("q1")) * _FENCE_WIDTH
     fences = comparable(F.col("q1") - reach), comparable(F.col("q3") + reach)
-    judged = lookup(counts, boxes, [by]).withColumn("fits", comparable("value").between(*fences))
+    fenced = counts.withColumn("fits", comparable("value").between(*fences))
     fits = F.col("fits")
-    return judged.groupBy(*boxes.columns).agg(
+    return fenced.groupBy(by, "n", *_QUARTILES).agg(
         F.min(F.when(fits, F.col("value"))).alias("low_whisker"),
         F.max(F.when(fits, F.col("value"))).alias("high_whisker"),
         or_zero(F.sum(F.when(~fits, F.col("count")))).alias("outliers"),
     )
 
 
-def _value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    finite = rows.where(is_finite(value))
-    return materialize(finite.groupBy(*by, F.col(value).alias("value")).count())
-
-
-def _quantiles(
-    counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float], method: str
+def _counts_with_quantiles(
+    rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float], method: str
 ) -> DataFrame:
+    """Each ``value`` of a group with its ``count`` and the group's ``n`` and quantiles."""
+    finite = rows.where(is_finite(value))
+    counts = materialize(finite.groupBy(*by, F.col(value).alias("value")).count())
     ordered = OrderedGroups.of(counts, by, ["value"])
-    placed = ordered.scan(below=sum_before("count"), n=group_total("count")).rows
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("below") < rank, F.col("value")))
+    placed = ordered.scan(below=sum_before("count"), n=group_total("count"))
 
-    def quantile(fraction: float) -> Column:
+    neighbours, quantiles = {}, {}
+    for name, fraction in fractions.items():
         rank = F.greatest(QUANTILE_RANKS[method](F.col("n"), fraction), F.lit(1.0))
-        lower, upper = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return lower + (upper - lower) * (rank - F.floor(rank))
-
-    return placed.groupBy(*by, "n").agg(
-        (F.sum(F.col("value") * F.col("count")) / F.col("n")).alias("mean"),
-        *(quantile(fraction).alias(name) for name, fraction in fractions.items()),
-    )
+        for side, whole_rank in [("lower", F.floor(rank)), ("upper", F.ceil(rank))]:
+            reached = F.when(F.col("below") < whole_rank, F.col("value"))
+            neighbours[f"{name}_{side}"] = group_max(reached)
+        lower, upper = F.col(f"{name}_lower"), F.col(f"{name}_upper")
+        quantiles[name] = lower + (upper - lower) * (rank - F.floor(rank))
+    return placed.scan(**neighbours).rows.withColumns(quantiles)

@@ -25,6 +25,7 @@ from skyfurrow.operators.fleet import MEAN_BATTERY, priority_work_from_raw
 from skyfurrow.operators.positions import density_grid
 from skyfurrow.scaling.ordered import top_ranked
 from skyfurrow.sources.headed_files import file_records, named_field
+from skyfurrow.sources.scratch import materialize
 from skyfurrow.sources.tables import literal_table
 
 
@@ -78,7 +79,9 @@ def battery_tiers(events: DataFrame) -> DataFrame:
 
 def battery_tier_box(events: DataFrame) -> DataFrame:
     """A box plot of the drones' mean batteries in each tier."""
-    return box_stats(battery_tiers(only_finite(events, "battery")), "battery_tier", "avg_battery")
+    # The means become shuffle keys. Computed again after a failure, their last bits could differ.
+    tiers = materialize(battery_tiers(only_finite(events, "battery")))
+    return box_stats(tiers, "battery_tier", "avg_battery")
 
 
 def efficiency_battery_box(events: DataFrame, center: Point = FIELD_CENTER) -> DataFrame:

@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyfurrow.scaling.hot_keys import bucket_of, heavy_buckets
+from skyfurrow.scaling.hot_keys import bucket_of, has_hot_group, heavy_buckets
 from skyfurrow.settings import broadcast_bytes, hot_group_rows, most_pieces, shuffle_partitions
 from skyfurrow.sources.scratch import materialize
 
@@ -57,9 +57,19 @@ def lookup(
     return join_on(scattered, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
-def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Put aggregates of each group on its rows: a window that no one task has to hold."""
-    return lookup(rows, materialize(rows.groupBy(*keys).agg(*aggregates)), keys, null_safe=True)
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], split: bool | None = None, **aggregates: Column
+) -> DataFrame:
+    """Put the named aggregates of each group on its rows.
+
+    This is a window unless a group is hot, which ``split`` can tell in advance. Then the groups
+    are aggregated first and joined back, so that no task has to hold one.
+    """
+    if not (has_hot_group(rows, keys) if split is None else split):
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
+    totals = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in aggregates.items()))
+    return lookup(rows, materialize(totals), keys, null_safe=True)
 
 
 def match_many(

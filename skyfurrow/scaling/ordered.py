@@ -59,6 +59,11 @@ def group_total(value: ColumnOrName) -> Scan:
     return Scan(column(value), F.sum, _up_to(Window.unboundedFollowing, F.sum), F.coalesce)
 
 
+def group_max(value: ColumnOrName) -> Scan:
+    """The greatest non-null value in the group."""
+    return Scan(column(value), F.max, _up_to(Window.unboundedFollowing, F.max), F.coalesce)
+
+
 def _before(value: ColumnOrName | int, aggregate: Aggregate, combine: Combine) -> Scan:
     return Scan(column(value), aggregate, _up_to(-1, aggregate), combine)
 

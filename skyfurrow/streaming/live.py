@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyfurrow.functions.clock import from_micros, to_micros
+from skyfurrow.sources import folders
 from skyfurrow.sources.batch_tables import KeyedTable
 from skyfurrow.sources.scratch import materialize, scratch_scope
 
@@ -24,6 +25,7 @@ class LiveTable(ABC):
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
+        self._checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -43,7 +45,12 @@ class LiveTable(ABC):
 
         The query polls at an interval such as ``"30 seconds"``, or ends with the present input.
         """
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        spark = stream.sparkSession
+        has_tables = folders.matching(spark, f"{folders.literal(self.folder)}/*")
+        if has_tables and not folders.exists(spark, self._checkpoint):
+            # Batches would be numbered from 0 again and be taken for ones that are finished.
+            raise RuntimeError(f"{self.folder} holds tables but no stream checkpoint")
+        writer = self._writer(stream).option("checkpointLocation", self._checkpoint)
         return with_trigger(writer, every).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -69,6 +76,8 @@ class ScheduledTable(LiveTable):
         A batch's id is the latest arrival time in it, which makes the table its own bookmark.
         The new events are set aside by batch in one pass, so no batch reads another's rows.
         """
+        if folders.exists(events.sparkSession, self._checkpoint):
+            raise RuntimeError(f"{self.folder} is fed by a stream")
         if (bookmark := self._table.last_batch()) is not None:
             events = events.where(F.col("received_at") > from_micros(bookmark))
         period = F.floor((F.unix_date(F.to_date("received_at")) - _FIRST_MONDAY) / days_per_batch)

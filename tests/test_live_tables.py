@@ -11,8 +11,9 @@ from skyfurrow.plans import live
 from skyfurrow.plans.index import equivalent_sql
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
 from skyfurrow.sources.batch_tables import BatchLog, KeyedTable
+from skyfurrow.sources.tables import read_events, stream_table
 from skyfurrow.streaming.activity import FieldActivity
-from skyfurrow.streaming.drones import BatteryAlerts, DroneSessions
+from skyfurrow.streaming.drones import BatteryAlerts, DroneSessions, Leaderboard
 from skyfurrow.streaming.ingest import UploadTotals
 from skyfurrow.streaming.zones import ZoneLifecycle
 from tests import made_up_tables
@@ -53,7 +54,8 @@ class Inbox:
     def add(self, name: str, rows: list[dict]) -> None:
         parts = Path(self.path, f"{name}.parquet")
         parts.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), parts / f"{len(list(parts.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), parts / "_unfinished")
+        (parts / "_unfinished").rename(parts / f"{len(list(parts.iterdir()))}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +116,29 @@ def test_a_batch_delivered_twice_counts_once(spark, output):
     assert_rows(lifecycle.read(), [(1, "processed", None, 0.0, 5.0, 3, START)])
 
 
+def test_a_table_is_fed_either_by_a_stream_or_by_a_schedule(spark, inbox, output):
+    inbox.add("drone_events", [event()])
+    events, stream = read_events(spark, inbox.path), stream_table(spark, inbox.path, "drone_events")
+    streamed, scheduled = (ZoneLifecycle(spark, f"{output}/{name}") for name in "ab")
+    assert_rows(streamed.catch_up(stream), scheduled.load_new(events).collect())
+    with pytest.raises(RuntimeError, match="fed by a stream"):
+        streamed.load_new(events)
+    with pytest.raises(RuntimeError, match="no stream checkpoint"):
+        scheduled.follow(stream)
+
+
+def test_a_running_stream_takes_files_as_they_come(spark, inbox, output):
+    board = Leaderboard(spark, output)
+    query = board.follow(stream_table(spark, inbox.path, "drone_events"), every="1 second")
+    try:
+        for completions in (1, 2):
+            inbox.add("drone_events", [event(PROCESSED)])
+            query.processAllAvailable()
+            assert board.read().first().processed_zones == completions
+    finally:
+        query.stop()
+
+
 def test_a_deadline_is_kept_pending_across_runs(spark, inbox, output):
     def alerts_after(*events):
         inbox.add("drone_events", list(events))

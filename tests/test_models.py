@@ -72,6 +72,13 @@ def test_odd_and_unseen_values_are_scored(spark, one_hot):
     assert second.predicted_type in classifier.label_mapping(model)
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_a_model_can_be_fitted_to_very_few_rows(spark, size):
+    events = events_table(spark, [event(state=f"state {n}", mode=n) for n in range(size)])
+    model = classifier.train_classifier(events, Forest(**SMALL))
+    assert evaluation.accuracy(classifier.predict(model, events)).first() == (size, 1.0)
+
+
 def test_training_does_not_depend_on_the_input_layout(spark):
     events = events_table(spark, learnable_events())
     one, other = (
@@ -196,8 +203,8 @@ def test_preflight_features_know_nothing_received_after_take_off(spark):
         table(spark, "drone_roster", []),
     )
     assert_rows(
-        known.select("mission_id", "past_flights", "past_failure_rate"),
-        [(1, 0, -1.0), (2, 1, 0.0), (3, 2, 1 / 2), (4, 3, 2 / 3)],
+        known.select("mission_id", "past_flights", "past_failures"),
+        [(1, 0, 0), (2, 1, 0), (3, 2, 1), (4, 3, 2)],
     )
 
 
