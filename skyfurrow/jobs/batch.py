@@ -5,7 +5,7 @@ Every step replaces its own earlier output, so a stopped run is simply started a
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.jobs.progress import figure, log_count, log_rows
@@ -95,15 +95,16 @@ def export_priority_work(events: DataFrame, workspace: Workspace) -> DataFrame:
 def quarantine_bad_lines(uploads: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the quarantine folder by the faulty lines of all uploads, and return them."""
     folder = folders.as_output(workspace.spark, workspace.folder("quarantine"))
-    # Observing counts the sound lines on their way past, which saves parsing the logs again.
-    tally = Observation()
-    lines = checked_lines(uploads).observe(tally, F.count_if(F.isnull("reason")).alias("sound"))
-    lines.where(F.isnotnull("reason")).write.mode("overwrite").parquet(folder)
-
-    faulty = workspace.spark.read.schema(lines.schema).parquet(folder)
-    logger.info("Good lines: %d", tally.get.get("sound", 0))
-    log_rows("Faulty lines", faulty.groupBy("reason").count().orderBy("reason"))
-    return faulty
+    lines = checked_lines(uploads)
+    is_faulty = F.isnotnull("reason")
+    # All sound lines fall into one row, so a single pass over the logs also counts those.
+    masked = [F.when(is_faulty, F.col(name)).alias(name) for name in lines.columns]
+    tally = materialize(lines.select(*masked).groupBy(*lines.columns).count())
+    tally.where(is_faulty).drop("count").write.mode("overwrite").parquet(folder)
+
+    verdict = F.coalesce("reason", F.lit("good")).alias("verdict")
+    log_rows("Log lines", tally.groupBy(verdict).agg(F.sum("count").alias("lines")))
+    return workspace.spark.read.schema(lines.schema).parquet(folder)
 
 
 def report_processing_time(workspace: Workspace, table: str) -> DataFrame:

@@ -112,6 +112,10 @@ def _known_values(indexes: DataFrame) -> dict[str, list[str]]:
 def _fit(training: DataFrame, forest: Forest, known: dict[str, list[str]]) -> PipelineModel:
     encoders = _encoders(training, forest, known)
     labeller = StringIndexerModel.from_labels(known[LABEL], LABEL, "_label", "keep")
+    # Every class costs time, so the one for rare types exists only where it may be needed. With
+    # under three, MLlib ties the model to the session, which then cannot always be sent to tasks.
+    classes = max(len(known[LABEL]) + (len(known[LABEL]) == _KNOWN_VALUES), 3)
+    examples = PipelineModel([*encoders, labeller]).transform(training)
     fitted = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
@@ -123,7 +127,7 @@ def _fit(training: DataFrame, forest: Forest, known: dict[str, list[str]]) -> Pi
         maxBins=max([_DEFAULT_BINS, *(len(known[name]) + 1 for name in forest.categories)]),
         cacheNodeIds=True,
         seed=forest.seed,
-    ).fit(PipelineModel([*encoders, labeller]).transform(training))
+    ).fit(examples.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": classes}}))
     # Should the class of all rare types ever win, the commonest type is the best that can be said.
     names = [*known[LABEL], known[LABEL][0]]
     decoder = IndexToString(inputCol="_prediction", outputCol=PREDICTION, labels=names)

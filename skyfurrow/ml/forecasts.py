@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,9 @@ _TYPICAL_AGE_YEARS = 2
 _TYPICAL_FAILURE_RATE = 0.04
 _DILUTING_FLIGHTS = 10
 
+# Airframes are hashed to this many indicators, so a new one needs no change to the model.
+_AIRFRAME_SLOTS = 16
+
 
 def processing_time_forecast(events: DataFrame) -> DataFrame:
     """Each finished task with its actual duration and the one forecast at its claim."""
@@ -76,20 +79,15 @@ def failure_forecast(events: DataFrame, missions: DataFrame, roster: DataFrame)
     record = (F.col("past_failures") / _TYPICAL_FAILURE_RATE + _DILUTING_FLIGHTS) / (
         F.col("past_flights") + _DILUTING_FLIGHTS
     )
-    # The hasher reads an unknown number as zero, so each is measured from its typical value.
-    inputs = {"wear": F.col("age_days") / 365 - _TYPICAL_AGE_YEARS, "record": F.log(record)}
-    described = flights.withColumns({**inputs, "label": F.col("failed").cast("double")})
-    hasher = FeatureHasher(
-        inputCols=[*inputs, "model", "borrowed"], outputCol="features", numFeatures=1024
-    )
-    encoded = hasher.transform(described)
-    training = encoded.where(~is_held_out())
-    if training.isEmpty():
-        scored = flights.withColumn("risk", F.lit(_TYPICAL_FAILURE_RATE))
-    else:
-        model = LogisticRegression(regParam=0.005, elasticNetParam=0.8, maxIter=20).fit(training)
-        scored = model.transform(encoded).withColumn("risk", vector_to_array("probability")[1])
-    return scored.select(*FLIGHT, "failed", "split", "risk")
+    airframe = F.pmod(F.xxhash64("model"), F.lit(_AIRFRAME_SLOTS))
+    inputs = [
+        F.coalesce(F.col("age_days") / 365, F.lit(_TYPICAL_AGE_YEARS)),
+        F.log(record),
+        F.coalesce("borrowed", F.lit(False)),
+        *(airframe == slot for slot in range(_AIRFRAME_SLOTS)),
+    ]
+    risk = _logistic_risk(flights.where(~is_held_out()), [i.cast("double") for i in inputs])
+    return flights.select(*FLIGHT, "failed", "split", risk.alias("risk"))
 
 
 def preflight_features(events: DataFrame, missions: DataFrame, roster: DataFrame) -> DataFrame:
@@ -151,6 +149,19 @@ def _first_claims(events: DataFrame) -> DataFrame:
     return claims.agg(F.min(F.struct(*_CLAIM_FEATURES)).alias("claim")).select(*_TASK, "claim.*")
 
 
+def _logistic_risk(training: DataFrame, inputs: Sequence[Column]) -> Column:
+    """Fit a logistic regression for ``failed`` and return it as a plain expression."""
+    if training.isEmpty():
+        return F.lit(_TYPICAL_FAILURE_RATE)
+    examples = training.select(
+        array_to_vector(F.array(*inputs)).alias("features"), F.col("failed").cast("double")
+    )
+    estimator = LogisticRegression(labelCol="failed", regParam=0.005, elasticNetParam=0.8)
+    model = estimator.setMaxIter(20).fit(examples)
+    terms = [value * float(weight) for value, weight in zip(inputs, model.coefficients) if weight]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _forecast(
     rows: DataFrame, features: Sequence[str], target: Column, depth: int, leaf_rows: int
 ) -> DataFrame:

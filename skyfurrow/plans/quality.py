@@ -1,7 +1,11 @@
 """Queries that check and filter the received events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from skyfurrow.functions.geometry import Polygon
+from skyfurrow.functions.telemetry import FIELD_OUTLINE
 from skyfurrow.operators import anomalies, positions, quality
 from skyfurrow.operators.cleaning import drop_incomplete, event_columns, preview, without_nan
 from skyfurrow.operators.missions import with_wall_clock
@@ -22,17 +26,21 @@ SELECT * FROM telemetry ORDER BY received_at, COLUMNS(* EXCLUDE (received_at)) N
 """
 
 
-def complete_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave out the events with a gap in any logged column."""
-    return drop_incomplete(event_columns(read_events(spark, data_dir)))
+def complete_events(
+    spark: SparkSession, data_dir: str, required: Sequence[str] = tuple(EVENT_COLUMNS)
+) -> DataFrame:
+    """Leave out the events with a gap in a required column, by default in any logged one."""
+    return event_columns(drop_incomplete(read_events(spark, data_dir), required))
 
 
 COMPLETE_EVENTS_SQL = f"WITH {sql.COMPLETE} SELECT {sql.TEN_COLUMNS} FROM complete"
 
 
-def geofence_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave out the events on or beyond the outline of the standard field."""
-    return without_nan(event_columns(positions.within_field(read_events(spark, data_dir))))
+def geofence_events(
+    spark: SparkSession, data_dir: str, polygon: Polygon = FIELD_OUTLINE
+) -> DataFrame:
+    """Leave out the events on or beyond an outline, by default the standard field's."""
+    return without_nan(event_columns(positions.within_field(read_events(spark, data_dir), polygon)))
 
 
 GEOFENCE_EVENTS_SQL = f"""

@@ -209,7 +209,7 @@ def test_quarantine_reports_its_tally_and_replaces_the_last_run(spark, workspace
         faulty.select("line_no", "reason", "bad_field"),
         [(4, "repeated_header", None), (5, "too_few_fields", None), (6, "bad_number", 3)],
     )
-    assert "Good lines: 1" in caplog.text and "bad_number | 1" in caplog.text
+    assert "good | 1" in caplog.text and "bad_number | 1" in caplog.text
 
 
 def test_a_refresh_stores_all_panels_and_warns_of_bad_files(spark, awkward_dir, workspace, caplog):

@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from skyfurrow.jobs import models
@@ -21,6 +22,12 @@ SMALL = {"trees": 8, "depth": 5}
 TYPE_BY_STATE = {state: kind for kind, states in STATES_BY_TYPE.items() for state in states}
 
 
+@pytest.fixture(scope="module", autouse=True)
+def observed_session(spark):
+    """After an observation a session cannot be serialized, which no model may rely on."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def learnable_events(count: int = 600) -> list[dict]:
     """Events whose battery, like their state, gives their type away."""
     rng = random.Random(count)
