@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.geometry import POSITION, distance
-from skyfurrow.functions.telemetry import has_zone, in_flight, is_type, is_worker
-from skyfurrow.functions.values import is_finite, nan_to_null, or_zero
+from skyfurrow.functions.telemetry import has_valid_battery, has_zone, in_flight, is_type, is_worker
+from skyfurrow.functions.values import is_finite, or_zero
 from skyfurrow.operators.cleaning import only_finite
 from skyfurrow.operators.distributions import exact_quantiles
 from skyfurrow.operators.zones import earliest
@@ -18,7 +18,7 @@ from skyfurrow.sources.scratch import materialize
 
 # What is measured on each flight, by the aspect that it speaks of. For all, more is stranger.
 SIGNALS = {
-    "movement": ("longest_leg", "top_speed", "longest_silence"),
+    "movement": ("longest_leg", "top_speed", "longest_silence", "zone_drift"),
     "battery": ("largest_drop", "largest_rise", "frozen_readings"),
     "order": ("finished_unclaimed", "left_unfinished", "most_repeats"),
 }
@@ -28,6 +28,9 @@ SIGNALS = {
 _LEAST_SPREAD = 0.5
 _HIGHEST_LEVEL = 50.0
 
+# Drift is counted in steps of this many units, so that the jitter of a sound receiver is no fault.
+_DRIFT_UNIT = 10
+
 
 def anomaly_scores(events: DataFrame) -> DataFrame:
     """Score each flight by how far its signals exceed those of comparable flights.
@@ -37,9 +40,13 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     being sought do not distort the yardstick. An aspect scores as its strongest signal and
     ``score`` is the Euclidean length of the three. ``top_signal`` tells what to look at first.
     """
+    # An impossible charge already breaks a rule, and here it would drown every subtler fault.
+    reports = only_finite(events.where(in_flight()), "timestamp", "x", "y").withColumn(
+        "battery", F.when(has_valid_battery(), F.col("battery"))
+    )
     flights = (
-        _order_signals(events)
-        .join(_step_signals(events), list(FLIGHT), "left")
+        _zone_signals(reports)
+        .join(_step_signals(reports), list(FLIGHT), "left")
         .withColumns({"is_worker": is_worker(), "size_class": F.floor(F.log2("events") / 2)})
     )
     peers = ["is_worker", "size_class"]
@@ -69,9 +76,9 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
 
 
 def _step_signals(events: DataFrame) -> DataFrame:
-    """The movement and battery signals, from each moment and the last one with a value."""
+    """The signals that compare each moment of a flight with the last one that has a value."""
     moments = OrderedGroups.merging(
-        only_finite(events, "x", "y", "battery").where(in_flight() & is_finite("timestamp")),
+        events.where(F.isnotnull("timestamp")),
         FLIGHT,
         ["timestamp"],
         *(F.min(name).alias(name) for name in ("x", "y", "battery")),
@@ -95,13 +102,14 @@ def _step_signals(events: DataFrame) -> DataFrame:
     )
 
 
-def _order_signals(events: DataFrame) -> DataFrame:
-    timestamp = nan_to_null("timestamp")
-    zones = events.where(in_flight()).groupBy(*FLIGHT, "zone_id").agg(
+def _zone_signals(events: DataFrame) -> DataFrame:
+    """The signals that compare a flight's reports of the same zone."""
+    zones = events.groupBy(*FLIGHT, "zone_id").agg(
         F.count("*").alias("events"),
         F.count_if(is_type(CLAIMED)).alias("claims"),
         F.count_if(is_type(PROCESSED)).alias("completions"),
-        (earliest(PROCESSED, timestamp) < earliest(CLAIMED, timestamp)).alias("reversed"),
+        (earliest(PROCESSED) < earliest(CLAIMED)).alias("reversed"),
+        distance((F.min("x"), F.min("y")), (F.max("x"), F.max("y"))).alias("drift"),
     )
     claimed, finished = F.col("claims") > 0, F.col("completions") > 0
     claimed_first = claimed & ~F.col("reversed")
@@ -111,4 +119,5 @@ def _order_signals(events: DataFrame) -> DataFrame:
         F.count_if(has_zone() & finished & ~claimed_first).alias("finished_unclaimed"),
         F.count_if(has_zone() & claimed & ~finished).alias("left_unfinished"),
         or_zero(F.max(repeats)).alias("most_repeats"),
+        F.max(F.when(has_zone(), F.col("drift") / _DRIFT_UNIT)).alias("zone_drift"),
     )

@@ -99,11 +99,13 @@ def _located(events: DataFrame) -> DataFrame:
 def _unclaimed_zones(events: DataFrame) -> DataFrame:
     """The first discovery, in each mission, of each zone that has no claim anywhere."""
     discoveries = events_of_type(_located(events), DISCOVERED).where(has_zone())
-    first = discoveries.groupBy(*_ZONE).agg(F.min(F.struct(*_POINT)).alias("first"))
-    claims = events_of_type(events, CLAIMED).groupBy("zone_id").count()
-    # Spark would move an anti-join below the grouping, where a hot zone is not yet merged.
-    unclaimed = first.join(claims, "zone_id", "left").where(F.isnull("count"))
-    return unclaimed.select(*_ZONE, "first.*").toDF(*_ZONE, *_DISCOVERY)
+    claimed = events_of_type(events, CLAIMED).select("zone_id").distinct()
+    # Most zones are claimed, so that table is not worth measuring for a broadcast.
+    unclaimed = lookup(
+        discoveries.select(*_ZONE, *_POINT), claimed, ["zone_id"], "left_anti", small=False
+    )
+    first = unclaimed.groupBy(*_ZONE).agg(F.min(F.struct(*_POINT)).alias("first"))
+    return first.select(*_ZONE, "first.*").toDF(*_ZONE, *_DISCOVERY)
 
 
 def _search_quiet_missions(zones: DataFrame, reports: DataFrame) -> DataFrame:
@@ -159,8 +161,10 @@ def _in_time_slots(
         "coalesce(next.slot, last_slot) AS last_slot",
     )
     stays = explode_range(spans, F.col("first_slot"), F.col("last_slot"), "slot")
-    slotted_zones = slotted.where(is_zone).select(*_ZONE, *_POINT, "slot")
-    return slotted_zones.toDF(*zones.columns, "slot"), materialize(stays.drop(*spans.columns[-2:]))
+    return (
+        slotted.where(is_zone).select(*_ZONE, *_POINT, "slot").toDF(*zones.columns, "slot"),
+        materialize(stays.drop("first_slot", "last_slot")),
+    )
 
 
 def _nearest_within(zones: DataFrame, stays: DataFrame, radius: float) -> DataFrame:

@@ -79,17 +79,16 @@ def match_many(
 
     A hot key is cut into a grid: its left rows are scattered over the grid's rows and copied along
     its columns, and its right rows the other way about, so every match is made in one tile only.
-    ``sized_by`` is a table that is cheaper to count and has each key about as often as a side.
+    ``sized_by`` is a cheaper table that has each key about as often as either side. Where it
+    shows no hot key, the sides themselves are not counted.
     """
     spark = left.sparkSession
     key_hash = F.xxhash64(*keys)
-    if sized_by is None:
-        sides = left.select(*keys, F.lit(1).alias(_SALT), F.lit(0).alias(_OTHER_SALT)).union(
-            right.select(*keys, F.lit(0), F.lit(1))
-        )
-    else:
-        sides = sized_by.select(*keys, F.lit(1).alias(_SALT), F.lit(1).alias(_OTHER_SALT))
-    pieces = _tiles_per_key(sides.withColumn(_HASH, key_hash))
+    piece_rows = math.ceil(hot_group_rows(spark) * _PAIR_PIECE_SHARE)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    pieces = None
+    if sized_by is None or _largest_group(sized_by, key_hash) > piece_rows:
+        pieces = _tiles_per_key(sides.withColumn(_HASH, key_hash), piece_rows)
     if pieces is None:
         return left.join(right, list(keys))
 
@@ -126,15 +125,21 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def _tiles_per_key(sides: DataFrame) -> DataFrame | None:
-    """The size of the grid for each of the keys with most matches; None if all are light."""
+def _largest_group(rows: DataFrame, key: Column) -> int:
+    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
+def _tiles_per_key(sides: DataFrame, piece_rows: int) -> DataFrame | None:
+    """The size of the grid for each of the heaviest keys; None if all keys are light."""
     spark = sides.sparkSession
-    piece_rows = math.ceil(hot_group_rows(spark) * _PAIR_PIECE_SHARE)
-    left_rows, right_rows = F.sum(_SALT), F.sum(_OTHER_SALT)
+    # A key that one side lacks still has to be shuffled on the other, so it counts as having one.
+    left_rows, right_rows = (
+        F.greatest(F.count_if(F.col("_left") == side), F.lit(1.0)) for side in (True, False)
+    )
     sized = sides.groupBy(_HASH).agg(
         F.least(F.ceil(left_rows / piece_rows), F.lit(most_pieces(spark))).alias(_SALT),
         F.least(F.ceil(right_rows / piece_rows), F.lit(most_pieces(spark))).alias(_OTHER_SALT),
-        (left_rows.cast("double") * right_rows).alias("matches"),
+        (left_rows * right_rows).alias("matches"),
     )
     tiled = sized.where(F.col(_SALT) * F.col(_OTHER_SALT) > 1)
     heaviest = tiled.orderBy(F.desc("matches")).limit(_TILED_KEYS).drop("matches").toArrow()

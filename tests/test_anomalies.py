@@ -24,23 +24,25 @@ def test_planted_faults_score_highest(spark):
     rng = random.Random(9)
     flights = [ordinary_flight(rng, drone_id) for drone_id in range(200)]
     # None of these faults breaks a rule: every single event stays plausible.
-    flights[0][9]["x"] = 1190.0
+    flights[0][8]["x"] = flights[0][9]["x"] = 1190.0
     for row in flights[1]:
         row["battery"] = 64.0
     for claim, completion in zip(flights[2][::2], flights[2][1::2]):
         claim["event_type"], completion["event_type"] = PROCESSED, CLAIMED
     for row in flights[3][10:]:
         row["battery"] -= 40
+    flights[4][5]["y"] += 50
 
     scores = anomaly_scores(events_table(spark, [row for flight in flights for row in flight]))
-    top = scores.orderBy(scores.score.desc()).take(5)
-    assert {row.drone_id: row.top_signal for row in top[:4]} == {
+    top = scores.orderBy(scores.score.desc()).take(6)
+    assert {row.drone_id: row.top_signal for row in top[:5]} == {
         0: "longest_leg",
         1: "frozen_readings",
         2: "finished_unclaimed",
         3: "largest_drop",
+        4: "zone_drift",
     }
-    assert top[3].score > 3 * top[4].score
+    assert top[4].score > 3 * top[5].score
 
 
 def test_every_flight_gets_a_finite_score(spark, awkward_dir):

@@ -49,13 +49,27 @@ def test_lookup_divides_hot_keys(spark, skewed, as_if_huge):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.25
 
 
+def test_a_task_that_is_run_again_routes_its_rows_as_before(spark, skewed, as_if_huge):
+    table = spark.range(200).selectExpr("id AS key", "id AS value")
+
+    def routes(seed: int):
+        # Rows reach a repeated task in another order, since shuffle blocks arrive as they come.
+        rows = skewed.sortWithinPartitions(F.rand(seed))
+        return lookup(rows, table, ["key"]).select("id", F.spark_partition_id()).collect()
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(routes(1), routes(2))
+
+
 def test_match_many_makes_each_match_once(spark, skewed, at_any_scale):
     other = spark.range(60).selectExpr("greatest(id - 40, 0) AS key", "id % 7 AS other")
     assert_rows(match_many(skewed, other, ["key"]), skewed.join(other, "key").collect())
 
 
-def test_match_many_divides_hot_keys(spark, skewed, as_if_huge):
-    assert largest_task_share(match_many(skewed, skewed.toDF("key", "other"), ["key"])) < 0.25
+@pytest.mark.parametrize("estimated", [False, True])
+def test_match_many_divides_hot_keys(skewed, as_if_huge, estimated):
+    other, sized_by = skewed.toDF("key", "other"), skewed if estimated else None
+    assert largest_task_share(match_many(skewed, other, ["key"], sized_by)) < 0.25
 
 
 @pytest.mark.parametrize(("setting", "size"), [("10m", 10 << 20), ("2KB", 2048), ("-1", -1)])
