@@ -38,7 +38,7 @@ def with_indexes(rows: DataFrame, indexes: DataFrame, columns: Sequence[str]) ->
     small = fits_broadcast(indexes)
     for name in columns:
         table = indexes.where(F.col("column_name") == name).select(
-            F.col("value").cast(rows.schema[name].dataType).alias(name),
+            F.col("value").try_cast(rows.schema[name].dataType).alias(name),
             F.col("category_index").alias(f"{name}_index"),
         )
         rows = lookup(rows, table, [name], small=small)

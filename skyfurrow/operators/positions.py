@@ -66,7 +66,7 @@ def _bin(axis: str, span: Span, bins: int) -> Column:
     if least == most:
         return F.lit(1)
     bins_below = F.floor(bins * (F.col(axis) - least) / (most - least))
-    return F.least(bins_below + 1, F.lit(bins)).cast("int")
+    return F.least(bins_below, F.lit(bins - 1)).cast("int") + 1
 
 
 def _lower_edge(index: str, span: Span, bins: int) -> Column:

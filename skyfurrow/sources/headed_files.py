@@ -75,7 +75,9 @@ def events_by_header(files: DataFrame) -> DataFrame:
 
 def inferred_schemas(files: DataFrame) -> DataFrame:
     """Each file's columns, with the narrowest type that fits and the number of gaps."""
-    cells = file_records(files).select("*", F.posexplode("header").alias("index", "column_name"))
+    # No header is empty. The outer form only keeps Spark from parsing each file again to check.
+    columns = F.posexplode_outer("header").alias("index", "column_name")
+    cells = file_records(files).select("*", columns)
     is_record = F.col("record_no") > 0
     field = F.get("fields", F.col("index"))
     cells = cells.withColumn("value", F.when(is_record & ~field.isin("", "NaN"), field))

@@ -1,11 +1,13 @@
 """The folder of typed events that uploaded logs are loaded into."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfurrow.scaling.joins import lookup
 from skyfurrow.sources import catalog, folders
-from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, restrict
+from skyfurrow.sources.batch_tables import BatchLog, KeyedTable
 from skyfurrow.sources.raw_logs import (
     LOGGED_EVENT_SCHEMA,
     VERSION_SCHEMA,
@@ -50,7 +52,7 @@ class LandingZone:
         events = catalog.register_external(
             self._spark, table, self.events_path, _LANDED_SCHEMA, partitioned_by=_DAY
         )
-        return events.drop(_DAY)
+        return events.drop("upload_id", _DAY)
 
     def _load_first(self, uploads: DataFrame) -> None:
         """Nothing has landed that could be lost, so there is no need to stage."""
@@ -64,7 +66,7 @@ class LandingZone:
         if versions.isEmpty():
             return
         landed = self._spark.read.schema(_LANDED_SCHEMA).parquet(self.events_path)
-        touched = restrict(landed, self._touched_days(versions))
+        touched = landed.where(F.col(_DAY).isin(self._touched_days(versions)))
         kept = lookup(touched, versions.select("file_name"), ["file_name"], "left_anti")
 
         # Events staged by a load that stopped before it staged its versions are passed over.
@@ -78,20 +80,22 @@ class LandingZone:
         versions = self._staged_versions.read([load_no])
         self._write_days(events, overwrite_mode="dynamic")
         # A dynamic overwrite passes over a day for which it has no rows.
-        emptied = self._touched_days(versions).subtract(events.select(_DAY).distinct())
-        for (day,) in emptied.collect():
+        for day in self._touched_days(versions) - _days_in(events, _DAY):
             no_events = empty_table(self._spark, LOGGED_EVENT_SCHEMA)
             no_events.write.mode("overwrite").parquet(f"{self.events_path}/{_DAY}={day}")
         self._ledger.upsert(load_no, versions)
         self._staged_versions.release(before=load_no + 1)
         self._staged_events.release(before=load_no + 1)
 
-    def _touched_days(self, versions: DataFrame) -> DataFrame:
+    def _touched_days(self, versions: DataFrame) -> set[date]:
         """The upload days of the new versions and of the landed ones that they replace."""
         replaced = self._ledger.read(among=versions.select("file_name"))
-        day = F.to_date("uploaded_at").alias(_DAY)
-        return versions.unionByName(replaced).select(day).distinct()
+        return _days_in(versions.unionByName(replaced), "uploaded_at")
 
     def _write_days(self, events: DataFrame, overwrite_mode: str) -> None:
         writer = events.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(_DAY).parquet(folders.as_output(self._spark, self.events_path))
+
+
+def _days_in(rows: DataFrame, moment: str) -> set[date]:
+    return {day for (day,) in rows.select(F.to_date(moment)).distinct().collect()}

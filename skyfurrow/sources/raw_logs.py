@@ -13,14 +13,14 @@ LOG_ENCODING = "cp1251"
 NULL_FIELD = "\\N"
 
 VERSION_SCHEMA = "file_name string, uploaded_at timestamp_ntz, upload_id bigint"
-LOGGED_EVENT_SCHEMA = f"file_name string, line_no bigint, {EVENT_SCHEMA}"
+LOGGED_EVENT_SCHEMA = f"file_name string, line_no bigint, {EVENT_SCHEMA}, upload_id bigint"
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     """Present the files under a folder as uploads, each as new as its modification time."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     return reader.load(folders.require(spark, path)).select(
-        F.xxhash64("path").alias("upload_id"),
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         from_micros(F.unix_micros("modificationTime")).alias("uploaded_at"),
         "content",
@@ -41,18 +41,18 @@ def newest_versions(uploads: DataFrame, known: DataFrame | None = None) -> DataF
 
 
 def logged_events(uploads: DataFrame, versions: DataFrame) -> DataFrame:
-    """The typed events of the chosen uploads, with their file name, line number and upload day.
+    """The typed events of the chosen uploads, with their line, their upload and its day.
 
     Nothing is rejected: a missing or malformed field is null, and extra fields are ignored.
     """
     chosen = uploads.join(versions, "upload_id", "left_semi")
-    files = chosen.select("file_name", F.to_date("uploaded_at").alias("uploaded_on"), "content")
+    files = chosen.withColumn("uploaded_on", F.to_date("uploaded_at"))
     lines = _body_lines(_split_lines(files), spread_by="uploaded_on")
     values = [
         _field_value(index, kind).alias(name)
         for index, (name, kind) in enumerate(EVENT_COLUMNS.items())
     ]
-    return lines.select("file_name", "line_no", *values, "uploaded_on")
+    return lines.select("file_name", "line_no", *values, "upload_id", "uploaded_on")
 
 
 def checked_lines(uploads: DataFrame) -> DataFrame:

@@ -201,8 +201,7 @@ class DroneSessions(LiveTable):
         )
         (reach,) = spans.agg(F.min("first_at") - self._gap).first()
         # The table is keyed by a session's end, so this filter passes to its scan.
-        stored = self._sessions.read(batch_id, among=spans.select("drone_id"))
-        old = stored.where(F.col("last_at") >= F.lit(reach))
+        old = self._sessions.read(batch_id).where(F.col("last_at") >= F.lit(reach))
         self._sessions.replace(batch_id, old, self._united(old.unionByName(spans)))
 
     def _united(self, spans: DataFrame) -> DataFrame:

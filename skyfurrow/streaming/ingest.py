@@ -31,7 +31,7 @@ class UploadTotals(LiveTable):
         self._versions = KeyedTable(spark, f"{folder}/versions", VERSION_SCHEMA, ["file_name"])
         self._totals = KeyedTable(spark, f"{folder}/totals", totals, ["drone_id"])
         self._events = KeyedTable(
-            spark, f"{folder}/events", LOGGED_EVENT_SCHEMA, ["file_name", "line_no"]
+            spark, f"{folder}/events", LOGGED_EVENT_SCHEMA, ["upload_id", "line_no"]
         )
 
     def read(self) -> DataFrame:
@@ -45,11 +45,11 @@ class UploadTotals(LiveTable):
         known = self._versions.read(batch_id, among=batch.select("file_name"))
         self._versions.upsert(batch_id, newest_versions(batch, known))
         versions = self._versions.written_by(batch_id)
-        names = versions.select("file_name")
+        replaced = known.join(versions, "file_name", "left_semi").select("upload_id")
 
-        withdrawn = self._events.read(batch_id, among=names)
+        withdrawn = self._events.read(batch_id, among=replaced)
         self._events.replace(batch_id, withdrawn, logged_events(batch, versions))
-        landed = self._events.read(batch_id + 1, among=names)
+        landed = self._events.written_by(batch_id)
         self._totals.merge(
             batch_id,
             self._contributions(landed, 1).unionByName(self._contributions(withdrawn, -1)),
@@ -83,6 +83,7 @@ class DistinctEvents(LiveTable):
         copies = without_nan(batch).groupBy(*self._IDENTITY)
         unseen = copies.agg(F.min("received_at").alias("received_at"))
         if earlier := self._events.batches(before=batch_id):
-            stored = restrict(self._events.read(earlier), batch.select("mission_id"))
+            stored = restrict(self._events.read(earlier), batch.select("mission_id", "zone_id"))
             unseen = join_on(unseen, stored.select(*self._IDENTITY), self._IDENTITY, "left_anti")
-        self._events.write(batch_id, unseen)
+        # Sorted, the few events without a mission do not make every page worth reading later.
+        self._events.write(batch_id, unseen.sortWithinPartitions("mission_id"))

@@ -73,8 +73,9 @@ class ScheduledTable(LiveTable):
     def load_new(self, events: DataFrame, days_per_batch: int = 14) -> DataFrame:
         """Work in the events received since the last run, oldest first, and return the result.
 
-        A batch's id is the latest arrival time in it, which makes the table its own bookmark.
-        The new events are set aside by batch in one pass, so no batch reads another's rows.
+        A batch's id is the latest arrival time in it, which makes the table its own bookmark: rows
+        must not turn up later with an earlier ``received_at``. The new events are set aside by
+        batch in one pass, so no batch reads another's rows.
         """
         if folders.exists(events.sparkSession, self._checkpoint):
             raise RuntimeError(f"{self.folder} is fed by a stream")
