@@ -40,6 +40,11 @@ def grid_cell(coordinate: ColumnOrName, side: float) -> Column:
     return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
 
+def cells_between(low: Column, high: Column, side: float) -> Column:
+    """The one or two cells that a stretch no longer than ``side`` reaches into."""
+    return F.array_distinct(F.array(grid_cell(low, side), grid_cell(high, side)))
+
+
 def is_polygon(vertices: ColumnOrName) -> Column:
     """True for an outline of three or more vertices whose coordinates are all finite."""
     return (F.size(vertices) >= 3) & F.forall(vertices, lambda v: is_finite(v.x, v.y))

@@ -1,23 +1,29 @@
 """Connected ground: patches of neighbouring zones and regions of dense heat-map cells."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfurrow.functions.geometry import POSITION, distance, grid_cell
+from skyfurrow.functions.geometry import POSITION, cells_between, distance, grid_cell
 from skyfurrow.functions.telemetry import has_zone
-from skyfurrow.functions.values import at_most, is_finite
+from skyfurrow.functions.values import ROUNDING_SLACK, at_most, is_finite
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.missions import with_field
 from skyfurrow.scaling.components import with_component
-from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.hot_keys import crowded_groups, has_hot_group
 from skyfurrow.scaling.joins import lookup, match_many, with_group_aggregates
 from skyfurrow.scaling.ordered import OrderedGroups, sum_before
+from skyfurrow.scaling.routing import route
 from skyfurrow.schema import DISCOVERED
 from skyfurrow.sources.scratch import materialize
 
 _CELL = ("mission_id", "cell_x", "cell_y")
+_LINK = ("mission_id", "a", "b")
+
+# The side of the blocks in which zones meet, and of those in which cells do.
+_BLOCK_GAPS = 6
 _BLOCK_CELLS = 16
 
 # Positions further out than this are faults, and are left off the heat map.
@@ -27,11 +33,10 @@ _MAP_LIMIT = 1_000_000
 def zone_patches(events: DataFrame, gap: float = 25) -> DataFrame:
     """Each discovered zone with its patch: the zones it reaches in steps of at most ``gap``.
 
-    The grid is fine enough that all zones of a cell are neighbours, so cells are linked instead of
-    zones. Packing more zones on the same ground therefore adds neither nodes nor edges.
+    Where zones are few, each is compared with those of its own block of ground. In a mission with
+    a crowded block, cells so small that all their zones are neighbours are linked instead, so
+    that one more zone on the same ground adds only one more link.
     """
-    # Dividing by a power of two is exact, so no rounding can put a zone into the wrong cell.
-    side = 2.0 ** math.floor(math.log2(gap / math.sqrt(2)))
     discoveries = events_of_type(events, DISCOVERED).where(
         F.isnotnull("mission_id") & has_zone() & is_finite("x", "y")
     )
@@ -39,11 +44,15 @@ def zone_patches(events: DataFrame, gap: float = 25) -> DataFrame:
         discoveries.groupBy("mission_id", "zone_id")
         .agg(F.min(F.struct("x", "y")).alias("place"))
         .select("mission_id", "zone_id", "place.*")
-        .withColumns({"cell_x": grid_cell("x", side), "cell_y": grid_cell("y", side)})
     )
-    cells = materialize(_outlined_cells(zones))
-    members = lookup(zones.select(*_CELL, "zone_id"), cells.select(*_CELL, "node"), _CELL)
-    linked = with_component(members, "node", _cell_links(zones, cells, side, gap), "mission_id")
+    block = [grid_cell(axis, gap * _BLOCK_GAPS) for axis in POSITION]
+    links = route(
+        [zones],
+        crowded_groups(zones, ["mission_id"], *block),
+        partial(_links_by_zone, gap=gap),
+        partial(_links_by_cell, gap=gap),
+    )
+    linked = with_component(zones, "zone_id", links, "mission_id")
     return with_group_aggregates(
         linked.select("mission_id", "zone_id", "component"),
         ["mission_id", "component"],
@@ -98,6 +107,30 @@ def hotspot_regions(
     )
 
 
+def _links_by_zone(zones: DataFrame, gap: float) -> DataFrame:
+    """All pairs (a, b) of neighbouring zones."""
+    reach, side = gap + 2 * ROUNDING_SLACK, gap * _BLOCK_GAPS
+    homes = zones.withColumnRenamed("zone_id", "a")
+    visitors = zones.toDF("mission_id", "b", "x2", "y2")
+    for axis in POSITION:
+        blocks = cells_between(F.col(f"{axis}2") - reach, F.col(f"{axis}2") + reach, side)
+        homes = homes.withColumn(f"cell_{axis}", grid_cell(axis, side))
+        visitors = visitors.withColumn(f"cell_{axis}", F.explode(blocks))
+    is_near = at_most(distance(POSITION, ("x2", "y2")), gap)
+    return homes.join(visitors, list(_CELL)).where("a < b").where(is_near).select(*_LINK)
+
+
+def _links_by_cell(zones: DataFrame, gap: float) -> DataFrame:
+    """Links (a, b) from each zone to the first of its cell, and between the firsts of cells."""
+    # Dividing by a power of two is exact, so no rounding can put a zone into the wrong cell.
+    side = 2.0 ** math.floor(math.log2(gap / math.sqrt(2)))
+    placed = zones.withColumns({f"cell_{axis}": grid_cell(axis, side) for axis in POSITION})
+    cells = materialize(_outlined_cells(placed))
+    members = lookup(placed.select(*_CELL, "zone_id"), cells.select(*_CELL, "node"), _CELL)
+    within = members.select("mission_id", "node", "zone_id").toDF(*_LINK)
+    return within.unionByName(_cell_links(placed, cells, side, gap))
+
+
 def _outlined_cells(zones: DataFrame) -> DataFrame:
     """Each occupied cell with its lowest zone id, its bounding box and its corner-most zones."""
     x, y, place = F.col("x"), F.col("y"), F.struct("x", "y")
@@ -134,22 +167,21 @@ def _cell_links(zones: DataFrame, cells: DataFrame, side: float, gap: float) ->
         )
     )
 
-    link = ["mission_id", "a", "b"]
     x, y = F.col("x"), F.col("y")
-    doubts = pairs.select(*link, F.inline("ends_in_doubt"))
+    doubts = pairs.select(*_LINK, F.inline("ends_in_doubt"))
     fringe = materialize(
         lookup(zones.drop("zone_id"), doubts, _CELL, "inner")
         .where(at_most(_box_gap(_box(x, x, y, y), F.col("box")), gap))
-        .select(*link, "is_first", x, y)
+        .select(*_LINK, "is_first", x, y)
         .distinct()
     )
     facing = match_many(
-        fringe.where("is_first").select(*link, x, y),
-        fringe.where("NOT is_first").select(*link, x.alias("x2"), y.alias("y2")),
-        link,
+        fringe.where("is_first").select(*_LINK, x, y),
+        fringe.where("NOT is_first").select(*_LINK, x.alias("x2"), y.alias("y2")),
+        _LINK,
     )
-    settled = facing.where(at_most(distance(POSITION, ("x2", "y2")), gap)).select(*link)
-    return pairs.where(F.isnull("ends_in_doubt")).select(*link).unionByName(settled)
+    settled = facing.where(at_most(distance(POSITION, ("x2", "y2")), gap)).select(*_LINK)
+    return pairs.where(F.isnull("ends_in_doubt")).select(*_LINK).unionByName(settled)
 
 
 def _nearby_cells(cells: DataFrame, reach: int) -> DataFrame:
@@ -162,7 +194,7 @@ def _nearby_cells(cells: DataFrame, reach: int) -> DataFrame:
     visitors = cells.select("mission_id", whole.alias("one"))
     for axis, back in [("cell_x", 0), ("cell_y", reach)]:
         cell = F.col(f"one.{axis}")
-        blocks = F.array(*(grid_cell(end, _BLOCK_CELLS) for end in (cell - back, cell + reach)))
+        blocks = cells_between(cell - back, cell + reach, _BLOCK_CELLS)
         homes = homes.withColumn(axis, grid_cell(f"two.{axis}", _BLOCK_CELLS))
         visitors = visitors.withColumn(axis, F.explode(F.array_distinct(blocks)))
     dx, dy = (F.col(f"two.{axis}") - F.col(f"one.{axis}") for axis in ("cell_x", "cell_y"))

@@ -1,18 +1,21 @@
 """Which drones were near each other, or near a zone, at a given moment."""
 
 import math
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfurrow.functions.geometry import POSITION, distance, grid_cell
+from skyfurrow.functions.geometry import POSITION, cells_between, distance, grid_cell
 from skyfurrow.functions.telemetry import has_zone, is_worker
 from skyfurrow.functions.values import ROUNDING_SLACK, at_most, is_finite
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.scaling.expand import explode_range
+from skyfurrow.scaling.hot_keys import crowded_groups, has_crowded_group
 from skyfurrow.scaling.joins import lookup, match_many
 from skyfurrow.scaling.ordered import OrderedGroups, group_total, sum_before
+from skyfurrow.scaling.routing import route
 from skyfurrow.schema import CLAIMED, DISCOVERED, FLIGHT, PROCESSED
 from skyfurrow.sources.scratch import materialize
 
@@ -36,34 +39,19 @@ _FIELD_SPAN = 1000.0
 def near_misses(events: DataFrame, seconds: float = 2, radius: float = 10) -> DataFrame:
     """The pairs of working drones that reported from within ``radius`` and ``seconds``.
 
-    Points meet in the cells of a grid over time and space. The later point of a pair is copied to
-    every cell in which the earlier one could lie, so each pair is found, and found once.
+    Points meet in the cells of a grid over time, and in a mission with a crowded moment over the
+    plane too.
     """
-    points = materialize(_located(events).where(is_worker()).select(*FLIGHT, *_POINT).distinct())
-    earlier = points
-    later = points.withColumnsRenamed({name: f"other_{name}" for name in ("drone_id", *_POINT)})
-    for axis, limit in zip(_POINT, (seconds, radius, radius)):
-        reach = limit + 2 * ROUNDING_SLACK
-        side, other = reach * _CELL_WIDTH, F.col(f"other_{axis}")
-        last = grid_cell(other if axis == "timestamp" else other + reach, side)
-        cells = F.array_distinct(F.array(grid_cell(other - reach, side), last))
-        earlier = earlier.withColumn(f"cell_{axis}", grid_cell(axis, side))
-        later = later.withColumn(f"cell_{axis}", F.explode(cells))
-
-    drone, other_drone = F.col("drone_id"), F.col("other_drone_id")
-    lag = F.col("other_timestamp") - F.col("timestamp")
-    gap = distance(POSITION, ("other_x", "other_y"))
-    in_order = F.when(lag == 0, drone < other_drone).otherwise((lag > 0) & (drone != other_drone))
-    cell = ["mission_id", *(f"cell_{axis}" for axis in _POINT)]
-    candidates = match_many(earlier, later, cell, sized_by=earlier)
-    encounters = candidates.where(in_order & at_most(lag, seconds) & at_most(gap, radius))
-    return encounters.groupBy(
-        "mission_id",
-        F.least(drone, other_drone).alias("drone_a"),
-        F.greatest(drone, other_drone).alias("drone_b"),
-    ).agg(
+    reports = _located(events).where(is_worker()).select(*FLIGHT, *_POINT)
+    encounters = route(
+        [materialize(reports.distinct())],
+        crowded_groups(reports, ["mission_id"], grid_cell("timestamp", _cell_side(seconds))),
+        partial(_encounters, axes=["timestamp"], seconds=seconds, radius=radius),
+        partial(_encounters, axes=_POINT, seconds=seconds, radius=radius),
+    )
+    return encounters.groupBy("mission_id", "drone_a", "drone_b").agg(
         F.count("*").alias("encounters"),
-        F.min(gap).alias("min_distance"),
+        F.min("gap").alias("min_distance"),
         F.min("timestamp").alias("first_at"),
     )
 
@@ -78,17 +66,7 @@ def nearest_drones_to_unclaimed(events: DataFrame) -> DataFrame:
     reports = events_of_type(_located(events), CLAIMED, PROCESSED).where(is_worker())
     reports = reports.select(*FLIGHT, *_POINT)
     busy = zones.groupBy("mission_id").count().where(F.col("count") > _FEW_ZONES).drop("count")
-    if busy.isEmpty():
-        found = _search_quiet_missions(zones, reports)
-    else:
-        busy = materialize(busy)
-
-        def part(how: str) -> list[DataFrame]:
-            return [lookup(rows, busy, ["mission_id"], how) for rows in (zones, reports)]
-
-        found = _search_quiet_missions(*part("left_anti")).unionByName(
-            _search_busy_missions(*part("left_semi"))
-        )
+    found = route([zones, reports], busy, _search_quiet_missions, _search_busy_missions)
     return zones.select(*_ZONE, "discovered_at").join(found, list(_ZONE), "left")
 
 
@@ -96,6 +74,41 @@ def _located(events: DataFrame) -> DataFrame:
     return events.where(F.isnotnull("mission_id") & is_finite(*_POINT))
 
 
+def _cell_side(limit: float) -> float:
+    return (limit + 2 * ROUNDING_SLACK) * _CELL_WIDTH
+
+
+def _encounters(points: DataFrame, axes: Sequence[str], seconds: float, radius: float) -> DataFrame:
+    """Each close pair of points of two drones, found on a grid over the given axes.
+
+    The later point is copied to every cell in which the earlier could lie, so a pair meets once.
+    """
+    earlier = points
+    later = points.withColumnsRenamed({name: f"other_{name}" for name in ("drone_id", *_POINT)})
+    for axis in axes:
+        is_time = axis == "timestamp"
+        side, other = _cell_side(seconds if is_time else radius), F.col(f"other_{axis}")
+        reach = side / _CELL_WIDTH
+        cells = cells_between(other - reach, other if is_time else other + reach, side)
+        earlier = earlier.withColumn(f"cell_{axis}", grid_cell(axis, side))
+        later = later.withColumn(f"cell_{axis}", F.explode(cells))
+    cell = ["mission_id", *(f"cell_{axis}" for axis in axes)]
+    may_be_crowded = len(axes) > 1 and has_crowded_group(earlier, cell)
+
+    drone, other_drone = F.col("drone_id"), F.col("other_drone_id")
+    lag = F.col("other_timestamp") - F.col("timestamp")
+    gap = distance(POSITION, ("other_x", "other_y"))
+    in_order = F.when(lag == 0, drone < other_drone).otherwise((lag > 0) & (drone != other_drone))
+    candidates = match_many(earlier, later, cell, split=may_be_crowded)
+    return candidates.where(in_order & at_most(lag, seconds) & at_most(gap, radius)).select(
+        "mission_id",
+        F.least(drone, other_drone).alias("drone_a"),
+        F.greatest(drone, other_drone).alias("drone_b"),
+        "timestamp",
+        gap.alias("gap"),
+    )
+
+
 def _unclaimed_zones(events: DataFrame) -> DataFrame:
     """The first discovery, in each mission, of each zone that has no claim anywhere."""
     discoveries = events_of_type(_located(events), DISCOVERED).where(has_zone())

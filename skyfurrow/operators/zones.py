@@ -14,7 +14,7 @@ from skyfurrow.functions.telemetry import (
 from skyfurrow.functions.values import ColumnOrName, column, or_zero
 from skyfurrow.operators.cleaning import drop_incomplete, events_of_type, only_finite
 from skyfurrow.operators.distributions import exact_quantiles
-from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.hot_keys import has_crowded_group, has_hot_group
 from skyfurrow.scaling.joins import match_many
 from skyfurrow.scaling.ordered import OrderedGroups, min_before, sum_before
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
@@ -34,8 +34,8 @@ def zone_durations(events: DataFrame) -> DataFrame:
     completions = events_of_type(complete, PROCESSED).select(
         "zone_id", F.col("timestamp").alias("processed_at")
     )
-    sized_by = events_of_type(events, CLAIMED, PROCESSED)
-    return with_duration(match_many(claims, completions, ["zone_id"], sized_by))
+    split = has_crowded_group(events_of_type(events, CLAIMED, PROCESSED), ["zone_id"])
+    return with_duration(match_many(claims, completions, ["zone_id"], split))
 
 
 def with_duration(pairs: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from skyfurrow.sources.scratch import materialize
 
 _GRAPH = "_graph"
 
+# A graph may be this many times the size of an average batch before it has to be contracted.
+_LARGEST_GRAPH_BATCHES = 4
+
 
 def with_component(
     rows: DataFrame, node: str, edges: DataFrame, graph: str | None = None
@@ -30,19 +33,19 @@ def with_component(
     """
     graph_id = (F.col(graph) if graph else F.lit(0)).cast("bigint")
     edges = _simplified(edges.select(graph_id.alias(_GRAPH), "a", "b"))
-    task_edges = hot_group_rows(rows.sparkSession)
+    batch_edges = hot_group_rows(rows.sparkSession)
     merges = []
     for seed in itertools.count():
         sizes = edges.groupBy(_GRAPH).count()
         largest, total = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-        if largest <= task_edges:
+        if largest <= _LARGEST_GRAPH_BATCHES * batch_edges:
             break
         merge = materialize(_lowest_neighbours(edges, seed))
         small = fits_broadcast(merge)
         edges = _simplified(_relabel(_relabel(edges, "a", merge, small), "b", merge, small))
         merges.append(merge)
 
-    labels = materialize(_solve_small_graphs(edges, max(1, math.ceil(total / task_edges))))
+    labels = materialize(_solve_small_graphs(edges, max(1, math.ceil(total / batch_edges))))
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "label", labels))
     start = rows.withColumns({_GRAPH: graph_id, "component": F.col(node)})

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfurrow.settings import hot_group_rows, shuffle_partitions
+from skyfurrow.settings import crowded_group_rows, hot_group_rows, shuffle_partitions
 
 _BUCKETS_PER_TASK = 64
 
@@ -33,3 +33,18 @@ def heavy_buckets(rows: DataFrame, keys: Sequence[str], pieces_per_task: int) ->
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some group may be both large and more than one task's fair share of the rows."""
     return bool(heavy_buckets(rows, keys, pieces_per_task=1))
+
+
+def crowded_groups(rows: DataFrame, keys: Sequence[str], *cell: Column) -> DataFrame:
+    """The keys that have, in all or in some ``cell``, too many rows to match with each other.
+
+    Such a group can be far too small to show in a bucket, so this does count key by key.
+    """
+    sizes = rows.groupBy(*keys, *cell).count()
+    crowded = sizes.where(F.col("count") > crowded_group_rows(rows.sparkSession))
+    return crowded.select(*keys).distinct()
+
+
+def has_crowded_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether there are any `crowded_groups`."""
+    return not crowded_groups(rows, keys).isEmpty()

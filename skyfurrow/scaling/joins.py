@@ -1,6 +1,5 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -9,16 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from skyfurrow.scaling.hot_keys import bucket_of, has_hot_group, heavy_buckets
-from skyfurrow.settings import broadcast_bytes, hot_group_rows, most_pieces, shuffle_partitions
+from skyfurrow.settings import broadcast_bytes, crowded_group_rows, most_pieces, shuffle_partitions
 from skyfurrow.sources.scratch import materialize
 
 # A piece of a lookup costs only a copy of one bucket of the table, so they can be small.
 _LOOKUP_PIECES_PER_TASK = 16
 
-# Work grows with the product of both sides in a many-to-many join, so its keys are cut at a
-# fraction of the usual size. This many of the heaviest are, which bounds the list of them; any
-# other key has under a thousandth of the matches.
-_PAIR_PIECE_SHARE = 0.02
+# Only this many of the heaviest keys of a many-to-many join are tiled, which bounds the list of
+# them. Any other key has under a thousandth of the matches, and is joined as it is.
 _TILED_KEYS = 1000
 
 _FIELD_BYTES = 8
@@ -73,22 +70,18 @@ def with_group_aggregates(
 
 
 def match_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], split: bool = True
 ) -> DataFrame:
     """An inner equi-join in which a key may repeat on both sides.
 
     A hot key is cut into a grid: its left rows are scattered over the grid's rows and copied along
     its columns, and its right rows the other way about, so every match is made in one tile only.
-    ``sized_by`` is a cheaper table that has each key about as often as either side. Where it
-    shows no hot key, the sides themselves are not counted.
+    A caller who knows from `has_crowded_group` that there is none says so through ``split``.
     """
     spark = left.sparkSession
     key_hash = F.xxhash64(*keys)
-    piece_rows = math.ceil(hot_group_rows(spark) * _PAIR_PIECE_SHARE)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    pieces = None
-    if sized_by is None or _largest_group(sized_by, key_hash) > piece_rows:
-        pieces = _tiles_per_key(sides.withColumn(_HASH, key_hash), piece_rows)
+    pieces = _tiles_per_key(sides.withColumn(_HASH, key_hash)) if split else None
     if pieces is None:
         return left.join(right, list(keys))
 
@@ -125,13 +118,10 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def _largest_group(rows: DataFrame, key: Column) -> int:
-    return rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-
-
-def _tiles_per_key(sides: DataFrame, piece_rows: int) -> DataFrame | None:
+def _tiles_per_key(sides: DataFrame) -> DataFrame | None:
     """The size of the grid for each of the heaviest keys; None if all keys are light."""
     spark = sides.sparkSession
+    piece_rows = crowded_group_rows(spark)
     # A key that one side lacks still has to be shuffled on the other, so it counts as having one.
     left_rows, right_rows = (
         F.greatest(F.count_if(F.col("_left") == side), F.lit(1.0)) for side in (True, False)

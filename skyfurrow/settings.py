@@ -1,5 +1,6 @@
 """Session set-up, and the session settings that steer how work is divided."""
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -34,6 +35,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
 
 
+def crowded_group_rows(spark: SparkSession) -> int:
+    """The same for a group whose rows are matched with each other, which is far more work."""
+    return math.ceil(hot_group_rows(spark) / 50)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides shuffled rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyfurrow.scaling import ordered
 from skyfurrow.scaling.components import with_component
 from skyfurrow.scaling.expand import explode_range
-from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.hot_keys import has_crowded_group, has_hot_group
 from skyfurrow.scaling.joins import fits_broadcast, join_on, lookup, match_many
 from skyfurrow.scaling.ordered import OrderedGroups
 from skyfurrow.settings import broadcast_bytes
@@ -66,10 +66,9 @@ def test_match_many_makes_each_match_once(spark, skewed, at_any_scale):
     assert_rows(match_many(skewed, other, ["key"]), skewed.join(other, "key").collect())
 
 
-@pytest.mark.parametrize("estimated", [False, True])
-def test_match_many_divides_hot_keys(skewed, as_if_huge, estimated):
-    other, sized_by = skewed.toDF("key", "other"), skewed if estimated else None
-    assert largest_task_share(match_many(skewed, other, ["key"], sized_by)) < 0.25
+def test_match_many_divides_hot_keys(skewed, as_if_huge):
+    assert has_crowded_group(skewed, ["key"]) and not has_crowded_group(skewed, ["id"])
+    assert largest_task_share(match_many(skewed, skewed.toDF("key", "other"), ["key"])) < 0.25
 
 
 @pytest.mark.parametrize(("setting", "size"), [("10m", 10 << 20), ("2KB", 2048), ("-1", -1)])

@@ -150,7 +150,7 @@ def test_hotspots_join_by_corners_on_both_sides_of_the_axes(spark, tmp_path):
     check_against_sql(spark, tmp_path, fields.hotspot_regions, events)
 
 
-def test_near_misses_across_cell_borders(spark, tmp_path):
+def test_near_misses_across_cell_borders(spark, tmp_path, at_any_scale):
     rng = random.Random(8)
     events = [
         event(
