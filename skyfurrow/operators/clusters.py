@@ -12,7 +12,7 @@ from skyfurrow.functions.values import ROUNDING_SLACK, at_most, is_finite
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.missions import with_field
 from skyfurrow.scaling.components import with_component
-from skyfurrow.scaling.hot_keys import crowded_groups, has_hot_group
+from skyfurrow.scaling.hot_keys import crowded_groups, hot_groups
 from skyfurrow.scaling.joins import lookup, match_many, with_group_aggregates
 from skyfurrow.scaling.ordered import OrderedGroups, sum_before
 from skyfurrow.scaling.routing import route
@@ -56,7 +56,7 @@ def zone_patches(events: DataFrame, gap: float = 25) -> DataFrame:
     return with_group_aggregates(
         linked.select("mission_id", "zone_id", "component"),
         ["mission_id", "component"],
-        split=has_hot_group(zones, ["mission_id"]),
+        hot=hot_groups(zones, ["mission_id"]),
         patch_id=F.min("zone_id"),
         patch_size=F.count("*"),
     ).drop("component")

@@ -11,7 +11,7 @@ from skyfurrow.functions.telemetry import has_zone, is_type, is_worker
 from skyfurrow.functions.values import column, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.scaling.components import with_component
-from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.hot_keys import hot_groups
 from skyfurrow.scaling.joins import lookup, match_many, rows_fit_broadcast, with_group_aggregates
 from skyfurrow.schema import CLAIMED, PROCESSED
 from skyfurrow.sources.scratch import checkpoint, materialize
@@ -87,8 +87,8 @@ def _zone_roles(events: DataFrame, **per_zone: Column) -> DataFrame:
     """Each zone and working drone that touched it, whether it ``finished``, and zone aggregates."""
     work = events_of_type(events, CLAIMED, PROCESSED).where(is_worker() & has_zone())
     roles = work.groupBy("zone_id", "drone_id").agg(F.bool_or(is_type(PROCESSED)).alias("finished"))
-    split = has_hot_group(work, ["zone_id"])
-    return materialize(with_group_aggregates(roles, ["zone_id"], split, **per_zone))
+    hot = hot_groups(work, ["zone_id"])
+    return materialize(with_group_aggregates(roles, ["zone_id"], hot, **per_zone))
 
 
 def _partner_counts(shared: DataFrame, crews: DataFrame) -> DataFrame:

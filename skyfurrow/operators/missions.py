@@ -8,7 +8,7 @@ from skyfurrow.functions.telemetry import has_zone, is_type, is_worker
 from skyfurrow.functions.values import is_finite, nan_to_null, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.zones import earliest
-from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.hot_keys import hot_groups
 from skyfurrow.scaling.joins import lookup
 from skyfurrow.scaling.ordered import OrderedGroups, sum_before
 from skyfurrow.schema import DISABLED, DISCOVERED, FLIGHT, PROCESSED
@@ -90,7 +90,7 @@ def backlog_peaks(events: DataFrame) -> DataFrame:
         F.sum(F.when(is_opening, 1).otherwise(-1)).alias("change"),
         F.count_if(is_opening).alias("zones"),
         F.count_if(closed.isNull()).alias("left_open"),
-        split=has_hot_group(steps, ["mission_id"]),
+        hot=hot_groups(steps, ["mission_id"]),
     )
     backlog = moments.scan(waiting=sum_before("change")).rows
     level = (F.col("waiting") + F.col("change")).alias("level")

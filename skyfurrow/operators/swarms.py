@@ -7,7 +7,7 @@ from skyfurrow.functions.telemetry import has_valid_battery, has_zone
 from skyfurrow.functions.values import is_finite, or_zero
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.operators.zones import earliest
-from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.hot_keys import hot_groups
 from skyfurrow.scaling.ordered import OrderedGroups, group_total, sum_before
 from skyfurrow.schema import CLAIMED, IRRIGATION, PROCESSED, WEEDING
 
@@ -27,7 +27,7 @@ def workload_balance(events: DataFrame, roster: DataFrame) -> DataFrame:
         ["load"],
         F.count("*").alias("peers"),
         F.min("drone_id").alias("first_drone"),
-        split=has_hot_group(members, ["swarm_id"]),
+        hot=hot_groups(members, ["swarm_id"]),
     ).scan(below=sum_before("peers"), drones=group_total("peers"))
 
     load, peers, below, drones = map(F.col, ["load", "peers", "below", "drones"])

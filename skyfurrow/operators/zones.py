@@ -14,7 +14,7 @@ from skyfurrow.functions.telemetry import (
 from skyfurrow.functions.values import ColumnOrName, column, or_zero
 from skyfurrow.operators.cleaning import drop_incomplete, events_of_type, only_finite
 from skyfurrow.operators.distributions import exact_quantiles
-from skyfurrow.scaling.hot_keys import has_crowded_group, has_hot_group
+from skyfurrow.scaling.hot_keys import has_crowded_group, hot_groups
 from skyfurrow.scaling.joins import match_many
 from skyfurrow.scaling.ordered import OrderedGroups, min_before, sum_before
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
@@ -59,7 +59,7 @@ def mean_processing_time(events: DataFrame) -> DataFrame:
         ["timestamp"],
         F.count_if(is_type(CLAIMED)).alias("claims"),
         F.count_if(is_type(PROCESSED)).alias("completions"),
-        split=has_hot_group(work, ["zone_id"]),
+        hot=hot_groups(work, ["zone_id"]),
     )
     running = moments.scan(
         earlier_claims=sum_before(claims),
@@ -103,12 +103,13 @@ def claim_outcomes(events: DataFrame) -> DataFrame:
     # At equal times a completion comes first, so that it counts for the claim.
     backwards = ["countdown", "is_claim", "drone_id", "timestamp"]
     completion = F.when(~F.col("is_claim"), F.struct("timestamp", "drone_id"))
+    hot = hot_groups(marks, ["zone_id"])
     by_zone = OrderedGroups.merging(
-        marks.withColumn("countdown", -F.col("timestamp")), ["zone_id"], backwards
+        marks.withColumn("countdown", -F.col("timestamp")), ["zone_id"], backwards, hot=hot
     ).scan(by_anyone=min_before(completion))
-    by_drone = OrderedGroups.of(
-        by_zone.rows, ["zone_id", "drone_id"], backwards[:2], split=by_zone.split
-    ).scan(by_itself=min_before(completion))
+    by_drone = OrderedGroups.of(by_zone.rows, ["zone_id", "drone_id"], backwards[:2], hot).scan(
+        by_itself=min_before(completion)
+    )
 
     finish = F.coalesce("by_itself", "by_anyone")
     outcome = (

@@ -7,6 +7,7 @@ always makes its bucket heavy, and the few cold keys that share the bucket are t
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,18 @@ def heavy_buckets(rows: DataFrame, keys: Sequence[str], pieces_per_task: int) ->
     return {bucket: math.ceil(size / piece) for bucket, size in sizes.items() if size > piece}
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group may be both large and more than one task's fair share of the rows."""
-    return bool(heavy_buckets(rows, keys, pieces_per_task=1))
+@dataclass(frozen=True)
+class HotGroups:
+    """Whether any group is hot, and a condition on the keys that is true in all hot groups."""
+
+    exist: bool
+    contain: Column
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+    """The groups that may be both large and more than one task's fair share of the rows."""
+    heavy = heavy_buckets(rows, keys, pieces_per_task=1)
+    return HotGroups(bool(heavy), bucket_of(rows.sparkSession, keys).isin(list(heavy)))
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], *cell: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyfurrow.scaling.hot_keys import bucket_of, has_hot_group, heavy_buckets
+from skyfurrow.scaling.hot_keys import HotGroups, bucket_of, heavy_buckets, hot_groups
 from skyfurrow.settings import broadcast_bytes, crowded_group_rows, most_pieces, shuffle_partitions
 from skyfurrow.sources.scratch import materialize
 
@@ -55,14 +55,14 @@ def lookup(
 
 
 def with_group_aggregates(
-    rows: DataFrame, keys: Sequence[str], split: bool | None = None, **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], hot: HotGroups | None = None, **aggregates: Column
 ) -> DataFrame:
     """Put the named aggregates of each group on its rows.
 
-    This is a window unless a group is hot, which ``split`` can tell in advance. Then the groups
+    This is a window unless a group is hot, which ``hot`` can tell in advance. Then the groups
     are aggregated first and joined back, so that no task has to hold one.
     """
-    if not (has_hot_group(rows, keys) if split is None else split):
+    if not (hot or hot_groups(rows, keys)).exist:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
     totals = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in aggregates.items()))

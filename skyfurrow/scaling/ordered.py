@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups of any size.
 
-Spark gives a window partition to one task, however large it is. When a group is too large for
-that, `OrderedGroups` range-partitions the rows into blocks, scans each block by itself and then
-adds what the earlier blocks of the same group carry over.
+Spark gives a window partition to one task, however large it is. `OrderedGroups` therefore takes
+hot groups aside, range-partitions their rows into blocks, scans each block by itself and then adds
+what the other blocks of the same group carry over. All other groups get a plain window.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import ColumnOrName, column, or_zero
-from skyfurrow.scaling.hot_keys import has_hot_group
+from skyfurrow.scaling.hot_keys import HotGroups, hot_groups
 from skyfurrow.scaling.joins import join_on
 from skyfurrow.settings import most_pieces
 from skyfurrow.sources.scratch import materialize
@@ -87,26 +87,29 @@ def _neighbour(row: Column, edge_of_block: Aggregate, shift: Aggregate) -> Scan:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ascending by ``order``, which is unique within a group.
 
-    Both constructors look for a hot group unless told the answer through ``split``. Callers do
-    that when they can get it from `has_hot_group` on cheaper rows.
+    Both constructors look for hot groups unless given ``hot``. Callers give it when they can get
+    it from cheaper rows; it may go by some of the keys only.
     """
 
-    _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    split: bool
+    _whole_groups: DataFrame
+    _blocks: DataFrame | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], split: bool | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotGroups | None = None,
     ) -> OrderedGroups:
         """Order rows that already differ in their keys or order columns."""
-        split = has_hot_group(rows, keys) if split is None else split
-        if split:
-            ranges = rows.repartitionByRange(most_pieces(rows.sparkSession), *keys, *order)
-            # Range bounds differ between evaluations, so the blocks are written down once.
-            rows = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-        return cls(rows, keys, order, split)
+        hot = hot or hot_groups(rows, keys)
+        if not hot.exist:
+            return cls(keys, order, rows, None)
+        blocks = _in_blocks(rows.where(hot.contain), [*keys, *order])
+        return cls(keys, order, rows.where(~hot.contain), blocks)
 
     @classmethod
     def merging(
@@ -115,23 +118,29 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         *aggregates: Column,
-        split: bool | None = None,
+        hot: HotGroups | None = None,
     ) -> OrderedGroups:
         """Order rows after merging those with equal keys and order columns by ``aggregates``."""
-        split = has_hot_group(rows, keys) if split is None else split
-        if not split:
-            # One shuffle then serves the merge, the scans and any later grouping by the keys.
-            rows = rows.repartition(*keys)
-        if aggregates:
-            merged = rows.groupBy(*keys, *order).agg(*aggregates)
-        else:
-            merged = rows.select(*keys, *order).distinct()
-        return cls.of(merged, keys, order, split)
+
+        def merged(part: DataFrame) -> DataFrame:
+            if aggregates:
+                return part.groupBy(*keys, *order).agg(*aggregates)
+            return part.select(*keys, *order).distinct()
+
+        hot = hot or hot_groups(rows, keys)
+        blocks = None
+        if hot.exist:
+            blocks = _in_blocks(merged(rows.where(hot.contain)), [*keys, *order])
+            rows = rows.where(~hot.contain)
+        # This one shuffle serves both the merge and the scans.
+        return cls(keys, order, merged(rows.repartition(*keys)), blocks)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that scans have added."""
-        return self._rows.drop(_BLOCK)
+        if self._blocks is None:
+            return self._whole_groups
+        return self._whole_groups.unionByName(self._blocks.drop(_BLOCK))
 
     def with_previous(self, *columns: str) -> OrderedGroups:
         """Add ``previous``: a struct of the preceding row's order columns and ``columns``."""
@@ -143,20 +152,22 @@ class OrderedGroups:
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan, named after its keyword."""
-        if self.split:
-            window = Window.partitionBy(_BLOCK, *self.keys).orderBy(*self.order)
-            block = [_BLOCK, *self.keys]
-            rows = join_on(self._rows, F.broadcast(self._carries(scans)), block, "left")
-            carried = {name: F.col(name) for name in scans}
-        else:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            rows = self._rows
-            carried = dict.fromkeys(scans, F.lit(None))
+        nothing_carried = self._whole_groups.withColumns(dict.fromkeys(scans, F.lit(None)))
+        scanned = replace(self, _whole_groups=self._scanned(nothing_carried, self.keys, scans))
+        if self._blocks is None:
+            return scanned
+        piece = [_BLOCK, *self.keys]
+        carried = join_on(self._blocks, F.broadcast(self._carries(scans)), piece, "left")
+        return replace(scanned, _blocks=self._scanned(carried, piece, scans))
+
+    def _scanned(self, rows: DataFrame, within: Sequence[str], scans: dict[str, Scan]) -> DataFrame:
+        """Turn each scan's column from what is carried in into the scan's result."""
+        window = Window.partitionBy(*within).orderBy(*self.order)
         results = {
-            name: scan.combine(carried[name], scan.over(scan.value, window))
+            name: scan.combine(F.col(name), scan.over(scan.value, window))
             for name, scan in scans.items()
         }
-        return replace(self, _rows=rows.withColumns(results))
+        return rows.withColumns(results)
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """What each piece of a cut group inherits from its other pieces.
@@ -164,8 +175,8 @@ class OrderedGroups:
         Only the last group of a block can run on into the next, so there are at most two rows
         per block, and the number of blocks is a setting that does not depend on the data.
         """
-        last_groups = self._rows.groupBy(_BLOCK).agg(F.max(F.struct(*self.keys)).alias("_last"))
-        cut = join_on(self._rows, F.broadcast(last_groups.select("_last.*")), self.keys, "semi")
+        last_groups = self._blocks.groupBy(_BLOCK).agg(F.max(F.struct(*self.keys)).alias("_last"))
+        cut = join_on(self._blocks, F.broadcast(last_groups.select("_last.*")), self.keys, "semi")
         pieces = cut.groupBy(_BLOCK, *self.keys).agg(
             *(scan.summarize(scan.value).alias(name) for name, scan in scans.items())
         )
@@ -175,6 +186,12 @@ class OrderedGroups:
         )
 
 
+def _in_blocks(rows: DataFrame, position: Sequence[str]) -> DataFrame:
+    """Number consecutive ranges of rows. Their bounds differ on each run, so they are written."""
+    ranges = rows.repartitionByRange(most_pieces(rows.sparkSession), *position)
+    return materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows, led by their ``rank`` from 1. Each task passes on only its best k."""
     rank = F.row_number().over(Window.orderBy(*order))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyfurrow.scaling import ordered
 from skyfurrow.scaling.components import with_component
 from skyfurrow.scaling.expand import explode_range
-from skyfurrow.scaling.hot_keys import has_crowded_group, has_hot_group
+from skyfurrow.scaling.hot_keys import HotGroups, has_crowded_group, hot_groups
 from skyfurrow.scaling.joins import fits_broadcast, join_on, lookup, match_many
 from skyfurrow.scaling.ordered import OrderedGroups
 from skyfurrow.settings import broadcast_bytes
@@ -85,10 +85,11 @@ def test_broadcast_check_weighs_text_and_arrays(spark):
         assert not fits_broadcast(spark.range(10).selectExpr("array_repeat(struct(id), 500) AS a"))
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_scans_equal_plain_windows(skewed, split):
+@pytest.mark.parametrize("in_blocks", ["false", "key <=> 0", "true"])
+def test_scans_equal_plain_windows(skewed, in_blocks):
+    hot = HotGroups(in_blocks != "false", F.expr(in_blocks))
     rows = skewed.withColumn("value", F.nullif(F.hash("id") % 50, F.lit(3)))
-    scanned = OrderedGroups.of(rows, ["key"], ["id"], split).scan(
+    scanned = OrderedGroups.of(rows, ["key"], ["id"], hot).scan(
         total=ordered.group_total("value"),
         running=ordered.sum_before("value"),
         least=ordered.min_before("value"),
@@ -107,10 +108,10 @@ def test_scans_equal_plain_windows(skewed, split):
 
 
 def test_only_groups_that_are_large_and_dominant_count_as_hot(spark, skewed, request):
-    assert not has_hot_group(skewed, ["key"])
+    assert not hot_groups(skewed, ["key"]).exist
     request.getfixturevalue("as_if_huge")
-    assert has_hot_group(skewed, ["key"])
-    assert not has_hot_group(spark.range(3000).selectExpr("id % 30 AS key"), ["key"])
+    assert hot_groups(skewed, ["key"]).exist
+    assert not hot_groups(spark.range(3000).selectExpr("id % 30 AS key"), ["key"]).exist
 
 
 def test_scans_divide_a_hot_group(spark, as_if_huge):
