@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import or_zero
-from skyfurrow.scaling.joins import fits_broadcast, lookup
+from skyfurrow.scaling.joins import lookup, rows_fit_broadcast
 from skyfurrow.settings import hot_group_rows
 from skyfurrow.sources.scratch import materialize
 
@@ -27,29 +27,36 @@ def with_component(
     ``edges`` has the integer columns ``a`` and ``b``. ``graph`` names a column of both tables that
     tells independent graphs apart, such as the mission; components are numbered within it.
 
-    While some graph is too large for one task, every node merges into the neighbour with the
-    lowest hash. That removes a constant share of the nodes per pass, whatever the diameter. The
-    small graphs that remain are finished side by side, in batches of bounded size.
+    In each pass, every node merges into the neighbour with the lowest hash. That removes a
+    constant share of the nodes, whatever the diameter. A single graph is contracted until no edge
+    is left. Separate graphs, once all are small, are finished side by side in bounded batches.
     """
     graph_id = (F.col(graph) if graph else F.lit(0)).cast("bigint")
     edges = _simplified(edges.select(graph_id.alias(_GRAPH), "a", "b"))
     batch_edges = hot_group_rows(rows.sparkSession)
+    small_graph = _LARGEST_GRAPH_BATCHES * batch_edges if graph else 0
     merges = []
-    for seed in itertools.count():
+    for step in itertools.count():
         sizes = edges.groupBy(_GRAPH).count()
         largest, total = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
-        if largest <= _LARGEST_GRAPH_BATCHES * batch_edges:
+        if largest <= small_graph:
             break
-        merge = materialize(_lowest_neighbours(edges, seed))
-        small = fits_broadcast(merge)
+        # Two passes with the same hashes make a star of any size one node.
+        merge = materialize(_lowest_neighbours(edges, seed=step // 2))
+        small = rows_fit_broadcast(merge, 2 * total)
         edges = _simplified(_relabel(_relabel(edges, "a", merge, small), "b", merge, small))
-        merges.append(merge)
+        merges.append((merge, small))
+    if total:
+        solved = materialize(_solve_small_graphs(edges, math.ceil(total / batch_edges)))
+        merges.append((solved, rows_fit_broadcast(solved, 2 * total)))
 
-    labels = materialize(_solve_small_graphs(edges, max(1, math.ceil(total / batch_edges))))
-    for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "label", labels))
     start = rows.withColumns({_GRAPH: graph_id, "component": F.col(node)})
-    return _relabel(start, "component", labels).drop(_GRAPH)
+    if not merges:
+        return start.drop(_GRAPH)
+    labels, small = merges.pop()
+    for merge, merge_is_small in reversed(merges):
+        labels, small = materialize(_relabel(merge, "label", labels, small)), merge_is_small
+    return _relabel(start, "component", labels, small).drop(_GRAPH)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

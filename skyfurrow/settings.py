@@ -3,7 +3,7 @@
 import math
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +11,7 @@ HOT_GROUP_ROWS = "spark.skyfurrow.hotGroupRows"
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -57,17 +58,29 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Give streams started in the block a RocksDB state store, unless the session names its own.
 
     Spark's default store holds all state on the executors' heaps.
     """
-    if spark.conf.get(_STATE_STORE, None):
+    return _by_default(spark, _STATE_STORE, _ROCKSDB)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each action in the block free its shuffle files as it ends.
+
+    A chain of steps that each write a table then needs disk for its largest step, not for all.
+    """
+    return _by_default(spark, _SHUFFLE_CLEANUP, "true")
+
+
+@contextmanager
+def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    if spark.conf.get(setting, None):
         yield
         return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        spark.conf.unset(setting)

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,12 +52,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside the block, so that long-lived jobs leave none."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables materialized inside the block, so that long-lived jobs leave none.
+
+    The block is handed a `materialize` for its results, whose tables outlive it.
+    """
+    outside = copy_context()
     folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
