@@ -38,12 +38,15 @@ def prose_rules() -> dict[str, Column]:
     n_words = F.col("n_words")
     function_words = F.try_divide("n_function_words", n_words)
     sentence_length = n_words / F.greatest("n_sentence_ends", F.lit(1))
+    punctuated = F.try_divide("n_sentence_ends", "n_non_letters") >= 0.2
     word_length = F.try_divide("word_chars", n_words)
     unusual = F.try_divide(F.col("n_capitals") + F.col("n_non_letters"), "word_chars")
     return {
         "length": vote(bad=n_words < 20),
         "function_words": vote(function_words >= 0.1, (function_words < 0.03) & (n_words >= 50)),
-        "sentences": vote(sentence_length.between(4, 40), ~sentence_length.between(2, 100)),
+        "sentences": vote(
+            sentence_length.between(4, 40) & punctuated, ~sentence_length.between(2, 100)
+        ),
         "plain_letters": vote(unusual <= 0.12, unusual > 0.25),
         "word_length": vote(bad=~word_length.between(2.5, 12)),
         "symbols": vote(bad=F.try_divide("n_symbols", n_words) > 0.1),

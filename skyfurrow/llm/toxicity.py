@@ -118,7 +118,7 @@ def _at_most(sample: DataFrame, rows: int) -> DataFrame:
 def _telling_words(
     sample: DataFrame, sizes: dict[int, int], limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The words that best part the lowest grade from the rest, with their G-test statistics."""
+    """The words that speak most clearly against the lowest grade, with their G statistics."""
     total = sum(sizes.values())
     raised = total - sizes[min(sizes)]
     occurrences = sample.select("grade", F.explode(_word_lists(sample, None)).alias("word"))
@@ -129,7 +129,8 @@ def _telling_words(
 
     apart = log_likelihood(k, n) + log_likelihood(raised - k, total - n)
     evidence = 2 * (apart - log_likelihood(F.lit(raised), F.lit(total)))
-    best = occurrences.groupBy("word").agg(evidence.alias("evidence"))
+    rated = occurrences.groupBy("word").agg(evidence.alias("evidence"), (k / n).alias("share"))
+    best = rated.where(F.col("share") > raised / total)
     table = best.orderBy(F.desc("evidence"), "word").limit(limit).toArrow().sort_by("word")
     return table["word"].to_numpy(), table["evidence"].to_numpy()
 
