@@ -18,8 +18,6 @@ from skyfurrow.sources.scratch import checkpoint, materialize
 
 # With more drones than this, a zone is treated as a hub.
 _SMALL_ZONE = 16
-# How many hubs a drone's list of hubs can hold. Smaller hubs fall back to a salted pair join.
-_LISTED_HUBS = 1000
 
 # The kinds of node in the handover network.
 _DRONE, _HUB, _POOL = range(3)
@@ -39,8 +37,7 @@ def cooperation_groups(events: DataFrame) -> DataFrame:
         group_id=F.min("drone_id"),
         group_size=F.count("*"),
     )
-    crews = shared.where("drone_id = leader").select("zone_id", "crew")
-    partners = _partner_counts(shared.select("zone_id", "drone_id"), crews)
+    partners = _partner_counts(shared)
     return groups.join(partners, "drone_id", "left").select(
         "drone_id", or_zero("partners").alias("partners"), "group_id", "group_size"
     )
@@ -91,37 +88,36 @@ def _zone_roles(events: DataFrame, **per_zone: Column) -> DataFrame:
     return materialize(with_group_aggregates(roles, ["zone_id"], hot, **per_zone))
 
 
-def _partner_counts(shared: DataFrame, crews: DataFrame) -> DataFrame:
-    """The exact number of distinct drones with which each drone shares a zone."""
-    largest = crews.where(F.col("crew") > _SMALL_ZONE).orderBy(F.desc("crew")).take(_LISTED_HUBS)
-    at_hub = F.col("zone_id").isin([zone.zone_id for zone in largest])
-    elsewhere = shared.where(~at_hub)
-    pairs = match_many(elsewhere, elsewhere.withColumnRenamed("drone_id", "partner"), ["zone_id"])
+def _partner_counts(shared: DataFrame) -> DataFrame:
+    """The exact number of distinct drones with which each drone shares a zone.
+
+    Drones that visited the same hubs meet the same drones there. They form a class, named by a
+    128-bit digest of those hubs, and only classes are paired, however many hubs there are.
+    """
+    visits, at_hub = ["zone_id", "drone_id"], F.col("crew") > _SMALL_ZONE
+    at_hubs, elsewhere = shared.where(at_hub).select(*visits), shared.where(~at_hub).select(*visits)
+    pairs = elsewhere.join(elsewhere.toDF("zone_id", "partner"), "zone_id")
     pairs = pairs.where(F.col("drone_id") != F.col("partner")).drop("zone_id").distinct()
-    if not largest:
+    if at_hubs.isEmpty():
         return pairs.groupBy("drone_id").agg(F.count("*").alias("partners"))
 
-    hub_list = F.sort_array(F.collect_list("zone_id")).alias("hubs")
-    hubs = materialize(shared.where(at_hub).groupBy("drone_id").agg(hub_list))
-    pairs = lookup(lookup(pairs, hubs, ["drone_id"]), hubs.toDF("partner", "its_hubs"), ["partner"])
-    met_at_hub = F.coalesce(F.arrays_overlap("hubs", "its_hubs"), F.lit(False))
-    only_elsewhere = pairs.where(~met_at_hub).select("drone_id", F.lit(1).alias("partners"))
-    both = only_elsewhere.unionByName(_partners_at_hubs(hubs))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "zone_id")).alias(half) for half in ("low", "high"))
+    classes = materialize(at_hubs.groupBy("drone_id").agg(F.struct(*halves).alias("class")))
+    meetings = materialize(_class_meetings(lookup(at_hubs, classes, ["drone_id"])))
+    reach = materialize(meetings.groupBy("class").agg((F.sum("members") - 1).alias("partners")))
+    through_hubs = lookup(classes, reach, ["class"]).drop("class")
+
+    pairs = lookup(lookup(pairs, classes, ["drone_id"]), classes.toDF("partner", "other"), ["partner"])
+    only_elsewhere = lookup(materialize(pairs), meetings, ["class", "other"], "left_anti")
+    both = through_hubs.union(only_elsewhere.select("drone_id", F.lit(1)))
     return both.groupBy("drone_id").agg(F.sum("partners").alias("partners"))
 
 
-def _partners_at_hubs(hubs: DataFrame) -> DataFrame:
-    """Drones with the same list of hubs meet the same drones there, so they are counted as one."""
-    classes = materialize(
-        hubs.groupBy("hubs").agg(F.min("drone_id").alias("class"), F.count("*").alias("members"))
-    )
-    visits = classes.select(F.explode("hubs").alias("zone_id"), "class", "members")
-    meetings = match_many(
-        visits.drop("members"), visits.withColumnRenamed("class", "other"), ["zone_id"]
-    )
-    reach = meetings.drop("zone_id").distinct().groupBy("class").agg(F.sum("members").alias("met"))
-    per_list = materialize(classes.join(reach, "class").select("hubs", "met"))
-    return lookup(hubs, per_list, ["hubs"]).select("drone_id", (F.col("met") - 1).alias("partners"))
+def _class_meetings(visits: DataFrame) -> DataFrame:
+    """Each ``class`` with every ``other`` that shares a hub with it, and the other's ``members``."""
+    present = materialize(visits.groupBy("zone_id", "class").agg(F.count("*").alias("members")))
+    others = present.withColumnRenamed("class", "other")
+    return match_many(present.drop("members"), others, ["zone_id"]).drop("zone_id").distinct()
 
 
 def _node(kind: int, number: str | int = 0) -> Column:

@@ -37,7 +37,7 @@ def with_component(
     small_graph = _LARGEST_GRAPH_BATCHES * batch_edges if graph else 0
     merges = []
     for step in itertools.count():
-        sizes = edges.groupBy(_GRAPH).count()
+        sizes = edges.groupBy([_GRAPH] if graph else []).count()
         largest, total = sizes.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
         if largest <= small_graph:
             break

@@ -1,8 +1,8 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -14,14 +14,12 @@ from skyfurrow.sources.scratch import materialize
 # A piece of a lookup costs only a copy of one bucket of the table, so they can be small.
 _LOOKUP_PIECES_PER_TASK = 16
 
-# Only this many of the heaviest keys of a many-to-many join are tiled, which bounds the list of
-# them. Any other key has under a thousandth of the matches, and is joined as it is.
-_TILED_KEYS = 1000
-
 _FIELD_BYTES = 8
-_HASH = "_hash"
+_BUCKET = "_bucket"
 _SALT = "_salt"
-_OTHER_SALT = "_other_salt"
+_KEY_HASH = "_key_hash"
+_GRID_ROW = "_grid_row"
+_GRID_COLUMN = "_grid_column"
 
 
 def lookup(
@@ -48,9 +46,15 @@ def lookup(
     heavy = heavy_buckets(rows, keys, _LOOKUP_PIECES_PER_TASK)
     if not heavy:
         return join_on(rows, table, keys, how, null_safe)
-    pieces = spark.createDataFrame(pa.table({_HASH: list(heavy), _SALT: list(heavy.values())}))
-    scattered = _salt(rows, bucket_of(spark, keys), pieces, scatter=_SALT)
-    copied = _salt(_typed_like(table, rows, keys), bucket_of(spark, keys), pieces, copy=_SALT)
+    listed = F.from_json(F.lit(json.dumps(heavy)), "map<string, bigint>")
+    pieces = spark.range(0, 1, numPartitions=1).select(F.explode(listed))
+    pieces = F.broadcast(pieces.selectExpr(f"bigint(key) AS {_BUCKET}", f"value AS {_SALT}"))
+
+    def with_pieces(side: DataFrame) -> DataFrame:
+        return side.withColumn(_BUCKET, bucket_of(spark, keys)).join(pieces, _BUCKET, "left").drop(_BUCKET)
+
+    scattered = _scatter(with_pieces(rows), _SALT)
+    copied = _copy(with_pieces(_typed_like(table, rows, keys)), _SALT)
     return join_on(scattered, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
@@ -70,28 +74,37 @@ def with_group_aggregates(
 
 
 def match_many(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], split: bool = True
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    split: bool = True,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """An inner equi-join in which a key may repeat on both sides.
 
     A hot key is cut into a grid: its left rows are scattered over the grid's rows and copied along
     its columns, and its right rows the other way about, so every match is made in one tile only.
     A caller who knows from `has_crowded_group` that there is none says so through ``split``.
+    A tile has about ``tile_rows`` of each side, by default `crowded_group_rows`.
     """
     spark = left.sparkSession
     key_hash = F.xxhash64(*keys)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    pieces = _tiles_per_key(sides.withColumn(_HASH, key_hash)) if split else None
-    if pieces is None:
+    grids = _grids(sides.withColumn(_KEY_HASH, key_hash), tile_rows) if split else None
+    if grids is None or not (hot_keys := grids.count()):
         return left.join(right, list(keys))
 
-    tile = [*keys, _SALT, _OTHER_SALT]
-    left, right = _typed_like(left, sides, keys), _typed_like(right, sides, keys)
-    left_tiles = _salt(left, key_hash, pieces, scatter=_SALT, copy=_OTHER_SALT)
-    right_tiles = _salt(right, key_hash, pieces, scatter=_OTHER_SALT, copy=_SALT)
+    def with_grid(side: DataFrame) -> DataFrame:
+        hashed = _typed_like(side, sides, keys).withColumn(_KEY_HASH, key_hash)
+        small = rows_fit_broadcast(grids, hot_keys)
+        return lookup(hashed, grids, [_KEY_HASH], small=small).drop(_KEY_HASH)
+
+    tile = [*keys, _GRID_ROW, _GRID_COLUMN]
+    left_tiles = _copy(_scatter(with_grid(left), _GRID_ROW), _GRID_COLUMN)
+    right_tiles = _copy(_scatter(with_grid(right), _GRID_COLUMN), _GRID_ROW)
     # Tiles are light in bytes and heavy in work. A fixed count stops Spark from merging them.
     left_tiles = left_tiles.repartition(shuffle_partitions(spark), *tile)
-    return left_tiles.join(right_tiles.hint("merge"), tile).drop(_SALT, _OTHER_SALT)
+    return left_tiles.join(right_tiles.hint("merge"), tile).drop(_GRID_ROW, _GRID_COLUMN)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -118,22 +131,20 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def _tiles_per_key(sides: DataFrame) -> DataFrame | None:
-    """The size of the grid for each of the heaviest keys; None if all keys are light."""
+def _grids(sides: DataFrame, tile_rows: int | None) -> DataFrame:
+    """A table of all keys that need more than one tile, with the size of their grids."""
     spark = sides.sparkSession
-    piece_rows = crowded_group_rows(spark)
+    piece_rows = tile_rows or crowded_group_rows(spark)
     # A key that one side lacks still has to be shuffled on the other, so it counts as having one.
     left_rows, right_rows = (
         F.greatest(F.count_if(F.col("_left") == side), F.lit(1.0)) for side in (True, False)
     )
-    sized = sides.groupBy(_HASH).agg(
-        F.least(F.ceil(left_rows / piece_rows), F.lit(most_pieces(spark))).alias(_SALT),
-        F.least(F.ceil(right_rows / piece_rows), F.lit(most_pieces(spark))).alias(_OTHER_SALT),
-        (left_rows * right_rows).alias("matches"),
+    most = F.lit(most_pieces(spark))
+    sized = sides.groupBy(_KEY_HASH).agg(
+        F.least(F.ceil(left_rows / piece_rows), most).alias(_GRID_ROW),
+        F.least(F.ceil(right_rows / piece_rows), most).alias(_GRID_COLUMN),
     )
-    tiled = sized.where(F.col(_SALT) * F.col(_OTHER_SALT) > 1)
-    heaviest = tiled.orderBy(F.desc("matches")).limit(_TILED_KEYS).drop("matches").toArrow()
-    return spark.createDataFrame(heaviest) if heaviest.num_rows else None
+    return materialize(sized.where(F.col(_GRID_ROW) * F.col(_GRID_COLUMN) > 1))
 
 
 def _typed_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -141,24 +152,18 @@ def _typed_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataF
     return rows.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})
 
 
-def _salt(
-    rows: DataFrame,
-    key_hash: Column,
-    pieces: DataFrame,
-    scatter: str | None = None,
-    copy: str | None = None,
-) -> DataFrame:
-    """Send each row to one of its key's ``scatter`` pieces and to all of its ``copy`` pieces."""
-    salted = rows.withColumn(_HASH, key_hash).join(F.broadcast(pieces), _HASH, "left")
-    if scatter:
-        # The partition number spreads identical rows. Neither it nor the hash depends on the
-        # order of rows, so a task that is run again routes them exactly as before.
-        draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        salted = salted.withColumn(scatter, F.coalesce(F.pmod(draw, scatter), F.lit(0)))
-    if copy:
-        last = F.coalesce(copy, F.lit(1)) - 1
-        salted = salted.withColumn(copy, F.explode(F.sequence(F.lit(0), last)))
-    return salted.drop(_HASH)
+def _scatter(rows: DataFrame, pieces: str) -> DataFrame:
+    """Turn a row's number of pieces, null for one, into the piece that it goes to."""
+    # The partition number spreads identical rows. Neither it nor the hash depends on the order of
+    # rows, so a task that is run again routes them exactly as before.
+    draw = F.xxhash64(F.spark_partition_id(), "*")
+    return rows.withColumn(pieces, F.coalesce(F.pmod(draw, pieces), F.lit(0)))
+
+
+def _copy(rows: DataFrame, pieces: str) -> DataFrame:
+    """Turn a row's number of pieces, null for one, into a copy of it for each piece."""
+    last = F.coalesce(pieces, F.lit(1)) - 1
+    return rows.withColumn(pieces, F.explode(F.sequence(F.lit(0), last)))
 
 
 def _row_bytes(table: DataFrame) -> Column | int:

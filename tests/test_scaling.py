@@ -71,6 +71,14 @@ def test_match_many_divides_hot_keys(skewed, as_if_huge):
     assert largest_task_share(match_many(skewed, skewed.toDF("key", "other"), ["key"])) < 0.25
 
 
+def test_match_many_tiles_every_one_of_very_many_crowded_keys(spark, as_if_huge):
+    rows = spark.range(12_000).selectExpr("id % 1200 AS key", "id")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matches = match_many(rows, rows.toDF("key", "other"), ["key"])
+        tasks = matches.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+        assert tasks.where("count > 1").count() == 1200
+
+
 @pytest.mark.parametrize(("setting", "size"), [("10m", 10 << 20), ("2KB", 2048), ("-1", -1)])
 def test_broadcast_limit_is_read_from_the_session(spark, setting, size):
     with session_settings(spark, {BROADCAST_LIMIT: setting}):
@@ -143,13 +151,22 @@ def test_components_of_a_long_chain_a_star_and_loners(spark, at_any_scale):
     assert_rows(found.drop("component"), expected)
 
 
+def test_a_single_graph_is_contracted_without_python(spark, monkeypatch):
+    monkeypatch.delattr("skyfurrow.scaling.components._solve_small_graphs")
+    chains = spark.range(300).selectExpr("id AS a", "id + 3 AS b")
+    labelled = with_component(spark.range(305), "id", chains).groupBy("component")
+    found = labelled.agg(F.min("id"), F.count("*")).drop("component")
+    assert_rows(found, [(0, 101), (1, 101), (2, 101), (303, 1), (304, 1)])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     lasting = materialize(spark.range(3))
-    with scratch_scope():
+    with scratch_scope() as keep:
+        result = keep(lasting)
         (passing,) = materialize(spark.range(3).coalesce(1)).inputFiles()
         assert spark.conf.get("spark.checkpoint.dir") in passing
     assert not folders.exists(spark, passing)
-    assert lasting.count() == 3
+    assert lasting.count() == result.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
