@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.clock import add_seconds, from_micros, to_micros
 from skyfurrow.jobs.progress import figure, log_rows
-from skyfurrow.ml import classifier, features, forecasts
+from skyfurrow.ml import classifier, drift, features, forecasts
 from skyfurrow.ml.classifier import PREDICTION, Forest
 from skyfurrow.ml.evaluation import accuracy
 from skyfurrow.ml.features import LABEL, is_held_out
@@ -29,6 +29,7 @@ def train_event_classifier(
     Returns those events with their label and side, and on the test side the prediction.
     """
     events = features.complete_events(catalog.load_table(workspace.spark, table))
+    _show_training_rows(events)
     indexes = features.category_indexes(events)
     labelled = features.with_indexes(events, indexes, [LABEL]).toDF(*events.columns, "label")
     rows = features.with_split(labelled, events.columns)
@@ -47,8 +48,7 @@ def train_event_classifier(
 
 def score_recent_events(events: DataFrame, workspace: Workspace, days: int = 7) -> DataFrame:
     """Train on all but the last ``days`` of arrivals, and score those with the reloaded model."""
-    (start,) = events.agg(to_micros(add_seconds(F.max("received_at"), -days * 86_400))).first()
-    is_recent = F.col("received_at") > from_micros(start)
+    is_recent = _received_lately(events, days)
     path = workspace.folder(CLASSIFIER)
     earlier = features.complete_events(events.where(~is_recent))
     classifier.save_model(workspace.spark, classifier.train_classifier(earlier), path)
@@ -58,6 +58,14 @@ def score_recent_events(events: DataFrame, workspace: Workspace, days: int = 7)
     return classifier.predict(model, recent.select(LABEL, *features.FEATURES))
 
 
+def inspect_training_input(workspace: Workspace, table: str, days: int = 7) -> DataFrame:
+    """Show a catalog table's complete events before its last ``days``, and the drift since then."""
+    events = catalog.load_table(workspace.spark, table)
+    is_recent = _received_lately(events, days)
+    _show_training_rows(features.complete_events(events.where(~is_recent)))
+    return drift.input_drift(drop_incomplete(events), is_recent)
+
+
 def forecast_processing_time(events: DataFrame) -> DataFrame:
     """Forecast task durations and report the test error beside that of a constant guess."""
     scored = materialize(forecasts.processing_time_forecast(events))
@@ -76,6 +84,16 @@ def forecast_failures(events: DataFrame, missions: DataFrame, roster: DataFrame)
     return _with_ranking_logged(forecasts.failure_forecast(events, missions, roster), "failed")
 
 
+def _received_lately(events: DataFrame, days: int) -> Column:
+    (start,) = events.agg(to_micros(add_seconds(F.max("received_at"), -days * 86_400))).first()
+    return F.coalesce(F.col("received_at") > from_micros(start), F.lit(False))
+
+
+def _show_training_rows(rows: DataFrame) -> None:
+    logger.info("Schema of the training rows:\n%s", rows.schema.treeString())
+    log_rows("Sample of the training rows", rows, limit=5)
+
+
 def _with_ranking_logged(forecast: DataFrame, outcome: str) -> DataFrame:
     scored = materialize(forecast)
     area = forecasts.area_under_roc(scored, outcome)

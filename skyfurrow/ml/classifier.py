@@ -1,5 +1,6 @@
 """A random forest that tells an event's type from its telemetry."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,26 +18,35 @@ from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import DEFAULT_SEED
 from skyfurrow.ml.features import CATEGORIES, FEATURES, LABEL, category_indexes
-from skyfurrow.ml.training import bounded_sql, settled
+from skyfurrow.ml.training import (
+    MAX_CATEGORY_VALUES,
+    MAX_TRAINING_ROWS,
+    bounded_sql,
+    require_few_values,
+    settled,
+)
 from skyfurrow.sources import folders
 
 PREDICTION = "predicted_type"
 
-# A model tells this many of a column's commonest values apart. Rarer and unseen ones share one
-# more category, which keeps the model's size independent of how garbled the telemetry is.
-_KNOWN_VALUES = 63
 _DEFAULT_BINS = 32
 
 
 @dataclass(frozen=True)
 class Forest:
-    """What a classifier looks at and how large it grows."""
+    """What a classifier looks at and how large it grows.
+
+    It learns from a sample of about ``max_rows`` if there are more. ``partitions`` is how many
+    tasks share the fit; by default it follows from the rows alone, not from the cluster.
+    """
 
     features: Sequence[str] = FEATURES
     trees: int = 50
     depth: int = 10
     seed: int = DEFAULT_SEED
     one_hot: bool = False
+    max_rows: int = MAX_TRAINING_ROWS
+    partitions: int | None = None
 
     @property
     def categories(self) -> list[str]:
@@ -55,19 +65,28 @@ def train_classifier(
     """Fit a model that takes raw event columns, with its category indexes built in.
 
     ``rows`` must have no gaps in the label or the features. ``indexes`` defaults to the
-    `category_indexes` of those rows. Without any rows the model predicts null.
+    `category_indexes` of those rows. Every label and category in them is told apart. Without any
+    rows the model predicts null.
     """
-    with settled(rows.select(LABEL, *forest.features)) as training:
-        size = training.count()
-        if size == 0:
-            nothing = f"SELECT *, string(NULL) AS {PREDICTION} FROM __THIS__"
-            return PipelineModel([SQLTransformer(statement=nothing)])
-        if indexes is None:
-            indexes = category_indexes(training, [LABEL, *forest.categories])
-        known = _known_values(indexes)
-        # MLlib needs at least as many rows as a feature has categories, the shared one included.
-        known |= {name: known[name][: max(size - 1, 1)] for name in forest.categories}
-        return _fit(training if size > 1 else training.union(training), forest, known)
+    examples = rows.select(LABEL, *forest.features)
+    with settled(examples, forest.max_rows, forest.partitions) as training:
+        return fit_settled(training, forest, indexes)
+
+
+def fit_settled(training: DataFrame, forest: Forest, indexes: DataFrame | None) -> PipelineModel:
+    """`train_classifier` on rows that are `settled` already, or on a filtered part of them."""
+    size = training.count()
+    if size == 0:
+        nothing = f"SELECT *, string(NULL) AS {PREDICTION} FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=nothing)])
+    learned = [LABEL, *forest.categories]
+    known = _known_values(category_indexes(training, learned) if indexes is None else indexes, learned)
+    # MLlib needs as many rows as a feature has categories, the one for unseen values included.
+    least_rows = max([2, *(len(known[name]) + 1 for name in forest.categories)])
+    if size < least_rows:
+        copies = F.explode(F.array_repeat(F.lit(0), math.ceil(least_rows / size)))
+        training = training.withColumn("_copy", copies)
+    return _fit(training, forest, known)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -88,7 +107,7 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 def label_mapping(model: PipelineModel) -> list[str]:
     """The event types that a model knows, in the order of their labels."""
     decoder = model.stages[-1]
-    return decoder.getLabels()[:-1] if isinstance(decoder, IndexToString) else []
+    return decoder.getLabels() if isinstance(decoder, IndexToString) else []
 
 
 def feature_importances(
@@ -101,20 +120,20 @@ def feature_importances(
     return dict.fromkeys(features, 0.0)
 
 
-def _known_values(indexes: DataFrame) -> dict[str, list[str]]:
-    known: dict[str, list[str]] = {}
-    commonest = indexes.where(F.col("category_index") < _KNOWN_VALUES).collect()
-    for entry in sorted(commonest, key=lambda entry: entry.category_index):
-        known.setdefault(entry.column_name, []).append(entry.value)
+def _known_values(indexes: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    known: dict[str, list[str]] = {name: [] for name in columns}
+    wanted = F.col("column_name").isin(*columns) & (F.col("category_index") <= MAX_CATEGORY_VALUES)
+    for entry in sorted(indexes.where(wanted).collect(), key=lambda entry: entry.category_index):
+        require_few_values(entry.column_name, entry.category_index + 1)
+        known[entry.column_name].append(entry.value)
     return known
 
 
 def _fit(training: DataFrame, forest: Forest, known: dict[str, list[str]]) -> PipelineModel:
     encoders = _encoders(training, forest, known)
     labeller = StringIndexerModel.from_labels(known[LABEL], LABEL, "_label", "keep")
-    # Every class costs time, so the one for rare types exists only where it may be needed. With
-    # under three, MLlib ties the model to the session, which then cannot always be sent to tasks.
-    classes = max(len(known[LABEL]) + (len(known[LABEL]) == _KNOWN_VALUES), 3)
+    # With under three classes, MLlib ties the model to the session, which tasks cannot be sent.
+    classes = max(len(known[LABEL]), 3)
     examples = PipelineModel([*encoders, labeller]).transform(training)
     fitted = RandomForestClassifier(
         featuresCol="_features",
@@ -128,9 +147,7 @@ def _fit(training: DataFrame, forest: Forest, known: dict[str, list[str]]) -> Pi
         cacheNodeIds=True,
         seed=forest.seed,
     ).fit(examples.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": classes}}))
-    # Should the class of all rare types ever win, the commonest type is the best that can be said.
-    names = [*known[LABEL], known[LABEL][0]]
-    decoder = IndexToString(inputCol="_prediction", outputCol=PREDICTION, labels=names)
+    decoder = IndexToString(inputCol="_prediction", outputCol=PREDICTION, labels=known[LABEL])
     return PipelineModel([*encoders, fitted, decoder])
 
 

@@ -17,6 +17,7 @@ from skyfurrow.ml.classifier import (
     PREDICTION,
     Forest,
     feature_importances,
+    fit_settled,
     predict,
     train_classifier,
 )
@@ -29,6 +30,7 @@ from skyfurrow.ml.features import (
     with_fold,
     with_split,
 )
+from skyfurrow.ml.training import settled
 from skyfurrow.scaling.concurrent import run_together
 from skyfurrow.sources.tables import literal_table
 
@@ -87,13 +89,15 @@ def cross_validate_depth(
     def trial(setting: tuple[int, int]) -> tuple:
         depth, fold = setting
         held_out = F.col("fold") == fold
-        model = train_classifier(rows.where(~held_out), replace(forest, depth=depth), indexes)
+        model = fit_settled(training.where(~held_out), replace(forest, depth=depth), indexes)
         return (*setting, *accuracy(predict(model, rows.where(held_out))).first())
 
     def mean_accuracy(depth: int) -> float:
         return fmean([s for d, _, _, s in trials if d == depth and s is not None] or [0.0])
 
-    trials = run_together(spark, trial, product(depths, range(1, folds + 1)), width=folds)
+    examples = rows.select("fold", LABEL, *forest.features)
+    with settled(examples, forest.max_rows, forest.partitions) as training:
+        trials = run_together(spark, trial, product(depths, range(1, folds + 1)), width=folds)
     best = max(sorted(depths), key=mean_accuracy)
     return literal_table(
         spark,

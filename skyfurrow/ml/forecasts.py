@@ -4,7 +4,6 @@ Each model sees only what is known at the moment of the forecast, is fitted on t
 of a repeatable split and scores both sides.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -17,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.telemetry import in_flight, is_type, is_worker
-from skyfurrow.functions.values import DEFAULT_SEED, is_finite
+from skyfurrow.functions.values import DEFAULT_SEED, finite_or_null, is_finite
 from skyfurrow.ml.features import is_held_out, with_split
-from skyfurrow.ml.training import bounded_sql, settled
+from skyfurrow.ml.training import MAX_CATEGORY_VALUES, bounded_sql, require_few_values, settled
 from skyfurrow.operators.cleaning import drop_incomplete, events_of_type
 from skyfurrow.scaling.joins import lookup
 from skyfurrow.scaling.ordered import OrderedGroups, sum_before
@@ -35,9 +34,6 @@ _TYPICAL_AGE_YEARS = 2
 _TYPICAL_FAILURE_RATE = 0.04
 _DILUTING_FLIGHTS = 10
 
-# Airframes are hashed to this many indicators, so a new one needs no change to the model.
-_AIRFRAME_SLOTS = 16
-
 
 def processing_time_forecast(events: DataFrame) -> DataFrame:
     """Each finished task with its actual duration and the one forecast at its claim."""
@@ -51,13 +47,14 @@ def processing_time_forecast(events: DataFrame) -> DataFrame:
     )
     tasks = materialize(with_split(durations, ["zone_id"]))
 
-    # Broken clocks give durations of years. Clipped and on a logarithmic scale, they cannot drag
-    # a leaf's mean away from the typical task.
+    # Broken clocks give durations of years. The forest learns the arctangent of the logarithm of
+    # a duration over the median, on which scale those cannot drag a leaf's mean far.
     training = tasks.where(~is_held_out() & is_finite("actual_sec"))
-    low, high = map(math.log, training.approxQuantile("actual_sec", [0.01, 0.99], 1e-4) or [1, 1])
-    target = F.greatest(F.least(F.log("actual_sec"), F.lit(high)), F.lit(low))
+    (median,) = training.approxQuantile("actual_sec", [0.5], 1e-4) or [1.0]
+    target = F.atan(F.log("actual_sec") - F.log(F.lit(median)))
     scored = _forecast(tasks, _CLAIM_FEATURES, target, depth=8, leaf_rows=20)
-    return scored.select(*_TASK, "actual_sec", "split", F.exp("forecast").alias("predicted_sec"))
+    predicted = F.coalesce(finite_or_null(median * F.exp(F.tan("forecast"))), F.lit(median))
+    return scored.select(*_TASK, "actual_sec", "split", predicted.alias("predicted_sec"))
 
 
 def abandonment_forecast(events: DataFrame) -> DataFrame:
@@ -79,17 +76,26 @@ def failure_forecast(events: DataFrame, missions: DataFrame, roster: DataFrame)
     record = (F.col("past_failures") / _TYPICAL_FAILURE_RATE + _DILUTING_FLIGHTS) / (
         F.col("past_flights") + _DILUTING_FLIGHTS
     )
-    airframe = F.pmod(F.xxhash64("model"), F.lit(_AIRFRAME_SLOTS))
+    training = flights.where(~is_held_out())
     inputs = [
         F.coalesce(F.col("age_days") / 365, F.lit(_TYPICAL_AGE_YEARS)),
         F.log(record),
         F.coalesce("borrowed", F.lit(False)),
-        *(airframe == slot for slot in range(_AIRFRAME_SLOTS)),
+        *airframe_indicators(training),
     ]
-    risk = _logistic_risk(flights.where(~is_held_out()), [i.cast("double") for i in inputs])
+    risk = _logistic_risk(training, [value.cast("double") for value in inputs])
     return flights.select(*FLIGHT, "failed", "split", risk.alias("risk"))
 
 
+def airframe_indicators(training: DataFrame) -> list[Column]:
+    """A condition for each ``model`` of the training rows, and a last one for any other or none."""
+    seen = training.select("model").dropna().distinct().take(MAX_CATEGORY_VALUES + 1)
+    require_few_values("model", len(seen))
+    names = sorted(name for (name,) in seen)
+    is_other = ~F.coalesce(F.col("model").isin(names), F.lit(False))
+    return [*(F.col("model").eqNullSafe(name) for name in names), is_other]
+
+
 def preflight_features(events: DataFrame, missions: DataFrame, roster: DataFrame) -> DataFrame:
     """Each flight with its outcome and what had been received about its drone when it started."""
     reported = events.where(in_flight() & is_worker()).groupBy(*FLIGHT).agg(

@@ -5,9 +5,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skyfurrow.scaling.expand import explode_range
+from skyfurrow.functions.values import DEFAULT_SEED, uniform_draw
+
+MAX_TRAINING_ROWS = 20_000_000
+
+# A model holds every value of a category, and its tree nodes a count for each. Beyond this many
+# values a column is free text, and training stops rather than treat different ones alike.
+MAX_CATEGORY_VALUES = 2000
 
 # Trees only compare values, so this stands in for the infinities, which MLlib rejects.
 _LARGEST_FEATURE = "1e300D"
@@ -19,18 +24,30 @@ def bounded_sql(name: str) -> str:
     return f"greatest(least(double(`{name}`), {_LARGEST_FEATURE}), -{_LARGEST_FEATURE})"
 
 
+def require_few_values(name: str, count: int) -> None:
+    """Stop if a category has more values than a model can tell apart."""
+    if count > MAX_CATEGORY_VALUES:
+        raise ValueError(
+            f"{name} has over {MAX_CATEGORY_VALUES} distinct values, too many for a model. "
+            "Clean the column, or leave it out of the features."
+        )
+
+
 @contextmanager
-def settled(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows in an even layout that depends on their values alone.
+def settled(
+    rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, partitions: int | None = None
+) -> Iterator[DataFrame]:
+    """Cache the rows, or a sample of about ``max_rows``, in a layout that their values decide.
 
     A forest draws its bootstrap samples by partition and row number. Fixing both makes a seeded
     fit repeatable on any cluster, also when a lost executor's partitions are computed again.
-    Copies of a row are numbered first, so that they do not all hash to one partition.
     """
-    copies = rows.groupBy(*rows.columns).count()
-    numbered = explode_range(copies, F.lit(1), F.col("count"), "_copy").drop("count")
-    spread = numbered.repartition(_partitions_for(rows.count()), *numbered.columns)
-    cached = spread.sortWithinPartitions(F.xxhash64(*rows.columns)).drop("_copy").persist()
+    count = rows.count()
+    # Another seed than that of the splits, or the sample would lean to one side of them.
+    draw = uniform_draw(*rows.columns, seed=DEFAULT_SEED + 1)
+    sample = rows.where(draw < max_rows / count) if count > max_rows else rows
+    spread = sample.repartition(partitions or _partitions_for(min(count, max_rows)), draw)
+    cached = spread.sortWithinPartitions(draw).persist()
     try:
         yield cached
     finally:

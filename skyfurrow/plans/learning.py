@@ -74,6 +74,52 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_split(features.complete_events(read_events(spark, data_dir)))
 
 
+def classifier_input_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show the classifier's training rows, and how far the last week has drifted from them."""
+    workspace = Workspace.at(spark, output_dir)
+    table = batch.serve_parquet_events(table_path(spark, data_dir, "drone_events"), workspace)
+    return models.inspect_training_input(workspace, table)
+
+
+CLASSIFIER_INPUT_DRIFT_SQL = f"""
+WITH {sql.COMPLETE},
+names AS (SELECT ['event_type', 'state', 'mode', 'x', 'y', 'battery', 'mission_time'] AS names),
+sided AS (
+    SELECT *, received_at > (SELECT max(received_at) FROM drone_events) - INTERVAL 7 DAY AS recent
+    FROM complete
+),
+entries AS (
+    SELECT recent, unnest((FROM names)) AS column_name,
+        unnest([event_type, state, mode::VARCHAR]) AS category,
+        unnest([NULL, NULL, NULL, x, y, battery, mission_time]) AS number
+    FROM sided
+),
+cuts AS (
+    SELECT column_name,
+        list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]) AS cuts
+    FROM (
+        SELECT column_name, list(number ORDER BY number) AS sorted
+        FROM entries WHERE NOT recent GROUP BY column_name
+    )
+),
+bins AS (
+    SELECT column_name, count(*) FILTER (NOT recent) AS earlier, count(*) FILTER (recent) AS later,
+        greatest(earlier / sum(earlier) OVER (PARTITION BY column_name), 0.0001) AS t,
+        greatest(later / sum(later) OVER (PARTITION BY column_name), 0.0001) AS r
+    FROM entries LEFT JOIN cuts USING (column_name)
+    GROUP BY column_name, category, len(list_filter(cuts, lambda cut: cut < number))
+)
+SELECT column_name, coalesce(sum(earlier), 0)::BIGINT AS training_rows,
+    coalesce(sum(later), 0)::BIGINT AS recent_rows,
+    coalesce(sum(later) FILTER (earlier = 0), 0)::BIGINT AS unseen_rows,
+    CASE WHEN training_rows > 0 AND recent_rows > 0 THEN sum((r - t) * ln(r / t)) END AS psi
+FROM (SELECT unnest(names) AS column_name FROM names) LEFT JOIN bins USING (column_name)
+GROUP BY column_name
+"""
+
+
 def train_event_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from skyfurrow.jobs import models
 from skyfurrow.ml import classifier, evaluation, features, forecasts
 from skyfurrow.ml.classifier import Forest
+from skyfurrow.ml.training import MAX_CATEGORY_VALUES, settled
 from skyfurrow.plans import learning, live, quality, shared_sql
 from skyfurrow.plans.index import equivalent_sql, named_queries
 from skyfurrow.schema import CLAIMED, DISABLED, DISCOVERED, KNOWN_TYPES, PROCESSED, STATES_BY_TYPE
 from skyfurrow.sources.tables import read_events
 from tests import made_up_tables
-from tests.support import after, assert_matches_sql, assert_rows, event, events_table, table
+from tests.support import after, assert_matches_sql, assert_rows, event, events_table, plan_of, table
 
 SMALL = {"trees": 8, "depth": 5}
 TYPE_BY_STATE = {state: kind for kind, states in STATES_BY_TYPE.items() for state in states}
@@ -60,6 +61,7 @@ def test_training_reports_and_saves_an_accurate_model(spark, sample_dir, tmp_pat
     tested = result.where(features.is_held_out())
     share_right = evaluation.accuracy(tested).first().accuracy
     assert share_right > 0.98 and f"Test accuracy: {share_right:.4f}" in caplog.text
+    assert "|-- battery: double" in caplog.text and "Sample of the training rows" in caplog.text
 
     saved = classifier.load_model(spark, str(tmp_path / models.CLASSIFIER))
     assert classifier.label_mapping(saved)[:4] == list(KNOWN_TYPES)
@@ -79,6 +81,54 @@ def test_odd_and_unseen_values_are_scored(spark, one_hot):
     assert second.predicted_type in classifier.label_mapping(model)
 
 
+def test_a_hundred_types_and_states_are_all_told_apart(spark):
+    common = [event(f"type {n}", state=f"state {n}") for n in range(99)] * 21
+    rare = [event("rare", state="rare", battery=1.0)] * 20
+    forest = Forest(features=["state", "battery"], trees=8, depth=8)
+    model = classifier.train_classifier(events_table(spark, common + rare), forest)
+    assert len(set(classifier.label_mapping(model))) == 100
+    assert classifier.predict(model, events_table(spark, rare)).first().predicted_type == "rare"
+
+
+def test_a_category_of_free_text_stops_the_training(spark):
+    events = [event(state=f"fault {n}") for n in range(MAX_CATEGORY_VALUES + 1)]
+    with pytest.raises(ValueError, match="state has over"):
+        classifier.train_classifier(events_table(spark, events), Forest(**SMALL))
+
+
+def test_training_rows_are_bounded_and_laid_out_by_one_shuffle(spark, capsys):
+    with settled(spark.range(10_000), max_rows=1000, partitions=5) as training:
+        assert plan_of(training, capsys).count(") Exchange") == 1
+        assert 900 < training.count() < 1100
+        assert training.select(F.spark_partition_id()).distinct().count() == 5
+
+
+def test_every_airframe_has_an_input_of_its_own(spark):
+    names = [f"QX-{n}" for n in range(40)]
+    roster = table(spark, "drone_roster", [{"model": name} for name in [*names, "new", None]])
+    indicators = forecasts.airframe_indicators(roster.where("model LIKE 'QX%'"))
+    slots = [row.index(True) for row in roster.select(*indicators).collect() if sum(row) == 1]
+    assert sorted(slots[:40]) == list(range(40)) and slots[40:] == [40, 40]
+
+
+def test_every_fold_reaches_the_floor_and_the_confusions_add_up(spark, sample_dir, data_root):
+    trials = learning.classifier_cross_validation(spark, sample_dir).collect()
+    assert len(trials) == 6 and all(trial.accuracy > 0.43 for trial in trials)
+
+    small_dir = str(data_root / "sf0.001")
+    matrix = learning.classifier_confusion_matrix(spark, small_dir)
+    zones = features.with_split(features.complete_events(read_events(spark, small_dir)), ["zone_id"])
+    held_out = zones.where(features.is_held_out()).groupBy("event_type").count()
+    assert_rows(matrix.groupBy("event_type").sum("test_rows"), held_out.collect())
+
+
+def test_saved_and_streamed_models_follow_the_state(spark, sample_dir):
+    for query, floor in ((learning.score_events_saved_model, 0.97), (live.stream_event_scoring, 0.9)):
+        scored = [row for row in query(spark, sample_dir).collect() if row.state in TYPE_BY_STATE]
+        right = sum(row.predicted_type == TYPE_BY_STATE[row.state] for row in scored)
+        assert len(scored) >= 50 and right >= floor * len(scored)
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_a_model_can_be_fitted_to_very_few_rows(spark, size):
     events = events_table(spark, [event(state=f"state {n}", mode=n) for n in range(size)])
