@@ -19,6 +19,9 @@ MEDIUM_PRIORITY_RADIUS = 400
 # Below this charge, in percent, a battery is critical.
 CRITICAL_BATTERY = 30
 
+# From this many processed zones on, a drone is in the top class.
+HIGHLY_EFFECTIVE_ZONES = 5
+
 
 def is_type(*event_types: str) -> Column:
     """True for events of one of the given types, spelled exactly so."""
@@ -73,7 +76,9 @@ def battery_status(
     return F.when(value > high, "High").when(value >= low, "Medium").otherwise("Critical")
 
 
-def drone_efficiency(processed_zones: ColumnOrName, high: int = 5, mid: int = 2) -> Column:
+def drone_efficiency(
+    processed_zones: ColumnOrName, high: int = HIGHLY_EFFECTIVE_ZONES, mid: int = 2
+) -> Column:
     """A drone's class by the number of zones that it processed."""
     value = column(processed_zones)
     return (

@@ -1,12 +1,15 @@
 """Queries that keep a stored table current. A call takes in what is new and returns the table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfurrow.plans import shared_sql as sql
 from skyfurrow.plans.fleet import DRONE_LEADERBOARD_SQL
 from skyfurrow.sources.tables import read_events, read_table, stream_table
 from skyfurrow.sources.workspace import Workspace
-from skyfurrow.streaming import activity, drones, ingest, scoring, zones
+from skyfurrow.streaming import activity, archive, drones, ingest, scoring, zones
+from skyfurrow.streaming.live import CurrentTable
 
 
 def stream_file_ingest(
@@ -56,7 +59,7 @@ def stream_window_activity(
 ) -> DataFrame:
     """Follow the telemetry and total it per field and ten minutes of event time."""
     folder = _folder(spark, output_dir, "field_activity")
-    periods = activity.FieldActivity(spark, folder, read_table(spark, data_dir, "missions"))
+    periods = activity.FieldActivity(spark, folder, _missions(spark, data_dir))
     return periods.catch_up(_telemetry(spark, data_dir))
 
 
@@ -117,7 +120,7 @@ def stream_drone_status(
 ) -> DataFrame:
     """Follow the telemetry and keep where each drone last was and how much charge it had."""
     folder = _folder(spark, output_dir, "drone_status")
-    status = drones.DroneStatus(spark, folder, read_table(spark, data_dir, "missions"))
+    status = drones.DroneStatus(spark, folder, _missions(spark, data_dir))
     return status.catch_up(_telemetry(spark, data_dir))
 
 
@@ -187,7 +190,7 @@ def merge_zone_lifecycle(
 ) -> DataFrame:
     """Fold the events received since the last run into the table of each zone's progress."""
     lifecycle = zones.ZoneLifecycle(spark, _folder(spark, output_dir, "zone_lifecycle"))
-    return lifecycle.load_new(read_events(spark, data_dir))
+    return lifecycle.catch_up(_telemetry(spark, data_dir))
 
 
 MERGE_ZONE_LIFECYCLE_SQL = f"""
@@ -209,7 +212,7 @@ def incremental_efficiency_history(
 ) -> DataFrame:
     """Extend the record of when each drone rose to which class by the days received since."""
     history = drones.EfficiencyHistory(spark, _folder(spark, output_dir, "efficiency_history"))
-    return history.load_new(read_events(spark, data_dir))
+    return history.catch_up(_telemetry(spark, data_dir))
 
 
 INCREMENTAL_EFFICIENCY_HISTORY_SQL = f"""
@@ -226,6 +229,26 @@ FROM (SELECT *, {sql.EFFICIENCY} AS drone_efficiency FROM days) GROUP BY 1, 2
 """
 
 
+def archive_events_by_day(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """File the newly received events under the days on which they happened, and compact those."""
+    days = archive.EventArchive(spark, _folder(spark, output_dir, "archive"), _missions(spark, data_dir))
+    days.follow(_telemetry(spark, data_dir)).awaitTermination()
+    days.compact()
+    return days.read()
+
+
+ARCHIVE_EVENTS_BY_DAY_SQL = f"""
+WITH {sql.TIMED}
+SELECT event_time::DATE AS event_date, {sql.TEN_COLUMNS}, mission_id, received_at FROM timed
+"""
+
+
+def _missions(spark: SparkSession, data_dir: str) -> CurrentTable:
+    return partial(read_table, spark, data_dir, "missions")
+
+
 def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "drone_events")
 

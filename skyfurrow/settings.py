@@ -3,14 +3,12 @@
 import math
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS = "spark.skyfurrow.hotGroupRows"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SESSION_DEFAULTS = {
@@ -58,29 +56,17 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give streams started in the block a RocksDB state store, unless the session names its own.
-
-    Spark's default store holds all state on the executors' heaps.
-    """
-    return _by_default(spark, _STATE_STORE, _ROCKSDB)
-
-
-def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have each action in the block free its shuffle files as it ends.
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files as it ends, unless the session objects.
 
     A chain of steps that each write a table then needs disk for its largest step, not for all.
     """
-    return _by_default(spark, _SHUFFLE_CLEANUP, "true")
-
-
-@contextmanager
-def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    if spark.conf.get(setting, None):
+    if spark.conf.get(_SHUFFLE_CLEANUP, None):
         yield
         return
-    spark.conf.set(setting, value)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        spark.conf.unset(_SHUFFLE_CLEANUP)

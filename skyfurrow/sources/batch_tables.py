@@ -8,7 +8,8 @@ does nothing. No table format beyond Parquet is needed.
 import math
 import re
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,15 +21,27 @@ from skyfurrow.sources.scratch import materialize
 from skyfurrow.sources.tables import empty_table
 
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_TIERS = 5
+
+
+class Partition(NamedTuple):
+    """Where one batch keeps its rows with one value of the partitioning column."""
+
+    batch_id: int
+    value: str
+    folder: str
 
 
 class BatchLog:
     """A table that only grows: the rows of every finished batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._partition_by = partition_by
         self._own_folders: dict[int, folders.OwnFolder] = {}
 
     def batches(self, before: float = math.inf) -> list[int]:
@@ -52,7 +65,23 @@ class BatchLog:
         typed = rows.selectExpr(
             *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
         )
-        typed.write.mode("overwrite").options(**_MARK_FINISHED).parquet(folder)
+        writer = typed.write.mode("overwrite").options(**_MARK_FINISHED)
+        writer.parquet(folder, partitionBy=self._partition_by)
+
+    def partitions(self, value: str = "*") -> list[Partition]:
+        """The partitions of all finished batches, or only those with one value."""
+        pattern = f"{folders.literal(self._path)}/batch=*/{self._partition_by}={value}"
+        finished = set(self.batches())
+        found = (
+            re.search(r"batch=(-?\d+)/\w+=([^/]*)$", folder)
+            for folder in folders.matching(self._spark, pattern)
+        )
+        return [Partition(int(m[1]), m[2], m.string) for m in found if int(m[1]) in finished]
+
+    def release_partition(self, batch_id: int, value: str) -> None:
+        """Remove one partition of a batch, if this object created the batch's folder."""
+        if batch_id in self._own_folders:
+            self._own_folders[batch_id].remove(f"{self._partition_by}={value}")
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all that are finished."""
@@ -79,6 +108,54 @@ class BatchLog:
         return f"{self._path}/batch={batch_id}"
 
 
+class TieredLog:
+    """A `BatchLog` whose whole history can be read from a few folders, however long it has run.
+
+    Every ``fan_in`` batches are merged into a run sorted by one column, as many runs into a longer
+    one, and so on. A row is rewritten once per tier, and a filter on that column skips most files.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, sorted_by: str, fan_in: int = 16
+    ) -> None:
+        paths = [path, *(f"{path}_tier_{n}" for n in range(1, _TIERS))]
+        self._tiers = [BatchLog(spark, tier_path, schema) for tier_path in paths]
+        self._sorted_by = sorted_by
+        self._fan_in = fan_in
+
+    def is_empty(self, before: float) -> bool:
+        """Whether no batch below an id is finished."""
+        return not any(self._parts(before))
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The rows of the finished batches below an id, by default of all."""
+        runs = (tier.read(ids) for tier, ids in zip(self._tiers, self._parts(before)))
+        return reduce(DataFrame.union, runs)
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows of the batch that was just written."""
+        return self._tiers[0].read([batch_id])
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Store the rows of a batch, unless that has been done, and merge what is due before it."""
+        self._tiers[0].write(batch_id, rows.sortWithinPartitions(self._sorted_by))
+        for level, (tier, above) in enumerate(zip(self._tiers, self._tiers[1:])):
+            ids = self._parts(batch_id)[level]
+            if len(ids) < self._fan_in:
+                break
+            above.write(ids[-1], tier.read(ids).orderBy(self._sorted_by))
+            # Readers may still be on the folders that were just merged, but on none before them.
+            tier.release(before=ids[0])
+
+    def _parts(self, before: float) -> list[list[int]]:
+        """For each tier, the folders that no higher tier covers. A run has its last batch's id."""
+        parts, covered = [], -math.inf
+        for tier in reversed(self._tiers):
+            parts.insert(0, [last for last in tier.batches(before) if last > covered])
+            covered = max(parts[0], default=covered)
+        return parts
+
+
 class KeyedTable:
     """A table with one row per key, to which a batch writes only the rows that it changes.
 

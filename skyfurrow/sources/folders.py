@@ -34,13 +34,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def base_folder(spark: SparkSession, path: str) -> str:
+    """The folder itself, or the nearest one above a file or a glob pattern, `qualified`."""
+    file_system, location = _resolve(spark, qualified(spark, path))
+    while not file_system.isDirectory(location):
+        location = location.getParent()
+    return location.toString().rstrip("/")
+
+
 def literal(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name on the same file system."""
+    """Give a file or folder another name on the same file system."""
     file_system, location = _resolve(spark, path)
     if not file_system.rename(location, _resolve(spark, new_path)[1]):
         raise OSError(f"Could not rename {path} to {new_path}")
@@ -78,9 +86,9 @@ class OwnFolder:
             raise FileExistsError(path)
         self._file_system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._file_system.delete(self._location, True)
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder now, or only one of its subfolders."""
+        self._file_system.delete(self._location.suffix(f"/{subfolder}"), True)
 
     def remove_on_exit(self) -> None:
         """Remove the folder when the application ends."""

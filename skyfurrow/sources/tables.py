@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from skyfurrow.schema import TABLE_SCHEMAS
 from skyfurrow.sources import folders
 
+# Spark passes over files that are a week older than the newest, such as a backfill. Never do so.
+_ANY_AGE = "1000000d"
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies. Raises `MissingInputError` if it is not there."""
@@ -33,11 +36,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """Follow a table as a stream of the files that are added to it."""
+    """Follow a table as a stream of the files that are added to it, however they are dated."""
     table_path(spark, data_dir, name)
     # A stream must start from a folder or a pattern. The braces let it take a single file too.
     pattern = f"{folders.literal(str(data_dir))}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

@@ -11,7 +11,7 @@ from skyfurrow.functions.values import nan_to_null, or_zero
 from skyfurrow.operators.missions import with_wall_clock
 from skyfurrow.schema import PROCESSED, ddl
 from skyfurrow.sources.batch_tables import KeyedTable, in_range_of
-from skyfurrow.streaming.live import LiveTable
+from skyfurrow.streaming.live import CurrentTable, LiveTable
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ class FieldActivity(LiveTable):
     }
 
     def __init__(
-        self, spark: SparkSession, folder: str, missions: DataFrame, period_seconds: int = 600
+        self, spark: SparkSession, folder: str, missions: CurrentTable, period_seconds: int = 600
     ) -> None:
         super().__init__(folder)
         self._missions = missions
@@ -50,7 +50,7 @@ class FieldActivity(LiveTable):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.select("mission_id", "timestamp", "received_at", "event_type", "battery")
-        missions = in_range_of(self._missions, batch, "mission_id")
+        missions = in_range_of(self._missions(), batch, "mission_id")
         battery = nan_to_null("battery")
         gains = with_wall_clock(events, missions, "field_id").select(
             period_start("event_time", self._period_seconds).alias("period_start"),

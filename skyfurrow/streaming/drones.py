@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyfurrow.functions.clock import MICROS_PER_SECOND, from_micros, to_micros
 from skyfurrow.functions.telemetry import (
     CRITICAL_BATTERY,
+    HIGHLY_EFFECTIVE_ZONES,
     battery_status,
     drone_efficiency,
     is_priority_work,
@@ -19,9 +20,9 @@ from skyfurrow.operators.missions import with_wall_clock
 from skyfurrow.scaling.joins import join_on
 from skyfurrow.scaling.ordered import OrderedGroups, max_before, sum_before, top_ranked
 from skyfurrow.schema import CLAIMED, FLIGHT, PROCESSED
-from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, in_range_of, restrict
+from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, TieredLog, in_range_of, restrict
 from skyfurrow.sources.scratch import materialize
-from skyfurrow.streaming.live import LiveTable, ScheduledTable
+from skyfurrow.streaming.live import CurrentTable, LiveTable
 
 
 class Leaderboard(LiveTable):
@@ -47,7 +48,9 @@ class Leaderboard(LiveTable):
         super().__init__(folder)
         totals = ", ".join(["drone_id bigint", *map(" ".join, self._SUMS.items())])
         self._k = k
-        self._handled = BatchLog(spark, f"{folder}/handled", "zone_id bigint, drone_id bigint")
+        self._handled = TieredLog(
+            spark, f"{folder}/handled", "zone_id bigint, drone_id bigint", sorted_by="zone_id"
+        )
         self._totals = KeyedTable(spark, f"{folder}/totals", totals, ["drone_id"])
         self._boards = BatchLog(spark, f"{folder}/board", self._BOARD)
 
@@ -57,8 +60,8 @@ class Leaderboard(LiveTable):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         is_work = is_priority_work()
         handled = batch.where(is_work & F.isnotnull("zone_id")).select(*self._PAIR).distinct()
-        if earlier := self._handled.batches(before=batch_id):
-            credited = restrict(self._handled.read(earlier), handled)
+        if not self._handled.is_empty(before=batch_id):
+            credited = restrict(self._handled.read(batch_id), handled)
             handled = join_on(handled, credited, self._PAIR, "left_anti")
         self._handled.write(batch_id, handled)
 
@@ -70,7 +73,7 @@ class Leaderboard(LiveTable):
             battery.alias("charge"),
             battery.isNotNull().cast("int").alias("readings"),
         )
-        new_zones = self._handled.read([batch_id]).withColumn("unique_zones_handled", F.lit(1))
+        new_zones = self._handled.written_by(batch_id).withColumn("unique_zones_handled", F.lit(1))
         self._totals.merge(
             batch_id,
             gains.unionByName(new_zones, allowMissingColumns=True),
@@ -98,7 +101,7 @@ class DroneStatus(LiveTable):
         "battery double, battery_status string"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, missions: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, missions: CurrentTable) -> None:
         super().__init__(folder)
         self._missions = missions
         self._status = KeyedTable(spark, f"{folder}/status", self._SCHEMA, ["drone_id"])
@@ -110,7 +113,7 @@ class DroneStatus(LiveTable):
         reports = without_nan(batch.where(F.isnotnull("drone_id"))).select(
             *FLIGHT, "timestamp", "received_at", *self._TIE_BREAKERS
         )
-        missions = in_range_of(self._missions, batch, "mission_id")
+        missions = in_range_of(self._missions(), batch, "mission_id")
         timed = with_wall_clock(reports, missions).where(F.isnotnull("event_time"))
 
         nulls_last = [part for name in self._TIE_BREAKERS for part in (F.isnull(name), F.col(name))]
@@ -214,50 +217,52 @@ class DroneSessions(LiveTable):
         return sessions.agg(*ends, *sums).drop("number")
 
 
-class EfficiencyHistory(ScheduledTable):
-    """The dates between which each drone held each efficiency class. Batches come oldest first.
+class EfficiencyHistory(LiveTable):
+    """The dates between which each drone held each efficiency class, in whatever order days come.
 
-    A drone's open row carries its running total, so that row is all a batch needs of the past.
+    A late day can only bring a promotion forward. So all that a batch needs of the past is each
+    drone's first day and the few on which it gained zones before it reached the top class.
     """
 
-    _SCHEMA = (
+    _DAY = "drone_id bigint, day date, gain bigint, total bigint"
+    _PERIOD = (
         "drone_id bigint, drone_efficiency string, valid_from date, valid_to date, "
-        "processed_zones bigint, running_total bigint"
+        "processed_zones bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        keys = ["drone_id", "drone_efficiency"]
-        table = KeyedTable(spark, f"{folder}/history", self._SCHEMA, keys)
-        super().__init__(folder, table, ["drone_id", "event_type", "received_at"])
+        super().__init__(folder)
+        self._days = KeyedTable(spark, f"{folder}/days", self._DAY, ["drone_id", "day"])
+        self._periods = KeyedTable(
+            spark, f"{folder}/history", self._PERIOD, ["drone_id", "drone_efficiency"]
+        )
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("running_total")
+        return self._periods.read()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.where(F.isnotnull("drone_id")).select(
-            "drone_id",
-            F.to_date("received_at").alias("day"),
-            F.when(is_type(PROCESSED), 1).otherwise(0).alias("gain"),
-        )
-        stored = self._table.read(batch_id, among=arrivals.select("drone_id"))
-        open_rows = stored.where(F.isnull("valid_to"))
-        # The open row re-enters as its first day, and as the day after for what it gained since.
-        # That later gain left the class as it was, so its true dates make no difference.
-        gained_since = F.col("running_total") - F.col("processed_zones")
-        replayed = open_rows.select("drone_id", "valid_from", "processed_zones").union(
-            open_rows.where(gained_since > 0).select(
-                "drone_id", F.date_add("valid_from", 1), gained_since
-            )
-        )
-        days = arrivals.union(replayed).groupBy("drone_id", "day").agg(F.sum("gain").alias("gain"))
+        heard = batch.where(F.isnotnull("drone_id")).withColumn("day", F.to_date("received_at"))
+        gain = F.count_if(is_type(PROCESSED)).alias("gain")
+        arrivals = materialize(heard.groupBy("drone_id", "day").agg(gain))
+        drones = arrivals.select("drone_id")
+        known = self._days.read(batch_id, among=drones)
+        days = arrivals.union(known.drop("total")).groupBy("drone_id", "day")
 
         # A drone has at most one row per calendar day here, and three further down.
-        total = F.sum("gain").over(Window.partitionBy("drone_id").orderBy("day"))
-        classed = days.withColumn("total", total).withColumn("class", drone_efficiency("total"))
-        periods = classed.groupBy("drone_id", F.col("class").alias("drone_efficiency")).agg(
-            F.min("day").alias("valid_from"),
-            F.min("total").alias("processed_zones"),
-            F.max("total").alias("running_total"),
+        by_day = Window.partitionBy("drone_id").orderBy("day")
+        days = days.agg(F.sum("gain").alias("gain")).withColumns(
+            {"total": F.sum("gain").over(by_day), "day_no": F.row_number().over(by_day)}
+        )
+        climbs = (F.col("gain") > 0) & (F.col("total") - F.col("gain") < HIGHLY_EFFECTIVE_ZONES)
+        telling = days.where((F.col("day_no") == 1) | climbs).drop("day_no")
+        self._days.replace(batch_id, known, telling)
+
+        periods = telling.groupBy("drone_id", drone_efficiency("total").alias("drone_efficiency")).agg(
+            F.min("day").alias("valid_from"), F.min("total").alias("processed_zones")
         )
         successor = F.lead("valid_from").over(Window.partitionBy("drone_id").orderBy("valid_from"))
-        self._table.replace(batch_id, open_rows, periods.withColumn("valid_to", successor))
+        self._periods.replace(
+            batch_id,
+            old=self._periods.read(batch_id, among=drones),
+            new=periods.withColumn("valid_to", successor),
+        )

@@ -7,7 +7,7 @@ from skyfurrow.functions.telemetry import is_type
 from skyfurrow.operators.cleaning import without_nan
 from skyfurrow.scaling.joins import join_on
 from skyfurrow.schema import EVENT_COLUMNS, PROCESSED, TABLE_SCHEMAS
-from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, restrict
+from skyfurrow.sources.batch_tables import KeyedTable, TieredLog, restrict
 from skyfurrow.sources.raw_logs import (
     LOGGED_EVENT_SCHEMA,
     VERSION_SCHEMA,
@@ -48,7 +48,11 @@ class UploadTotals(LiveTable):
         replaced = known.join(versions, "file_name", "left_semi").select("upload_id")
 
         withdrawn = self._events.read(batch_id, among=replaced)
-        self._events.replace(batch_id, withdrawn, logged_events(batch, versions))
+        # Lines of different uploads never share a key, so there is nothing to compare.
+        changes = logged_events(batch, versions).unionByName(
+            withdrawn.withColumn("withdrawn", F.lit(True)), allowMissingColumns=True
+        )
+        self._events.upsert(batch_id, changes, deleted=F.isnotnull("withdrawn"))
         landed = self._events.written_by(batch_id)
         self._totals.merge(
             batch_id,
@@ -73,7 +77,8 @@ class DistinctEvents(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
-        self._events = BatchLog(spark, f"{folder}/events", TABLE_SCHEMAS["drone_events"])
+        schema = TABLE_SCHEMAS["drone_events"]
+        self._events = TieredLog(spark, f"{folder}/events", schema, sorted_by="mission_id")
 
     def read(self) -> DataFrame:
         return self._events.read()
@@ -82,8 +87,7 @@ class DistinctEvents(LiveTable):
         # Grouping also turns -0.0 into 0.0, and merges copies before they are shuffled.
         copies = without_nan(batch).groupBy(*self._IDENTITY)
         unseen = copies.agg(F.min("received_at").alias("received_at"))
-        if earlier := self._events.batches(before=batch_id):
-            stored = restrict(self._events.read(earlier), batch.select("mission_id", "zone_id"))
+        if not self._events.is_empty(before=batch_id):
+            stored = restrict(self._events.read(batch_id), batch.select("mission_id", "zone_id"))
             unseen = join_on(unseen, stored.select(*self._IDENTITY), self._IDENTITY, "left_anti")
-        # Sorted, the few events without a mission do not make every page worth reading later.
-        self._events.write(batch_id, unseen.sortWithinPartitions("mission_id"))
+        self._events.write(batch_id, unseen)

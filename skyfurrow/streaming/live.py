@@ -5,19 +5,16 @@ never expire belongs in the stored tables, and each batch reads only the part th
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyfurrow.functions.clock import from_micros, to_micros
 from skyfurrow.sources import folders
-from skyfurrow.sources.batch_tables import KeyedTable
-from skyfurrow.sources.scratch import materialize, scratch_scope
+from skyfurrow.sources.scratch import scratch_scope
 
-# In days since 1970, so that batches of whole weeks begin on Mondays.
-_FIRST_MONDAY = 4
+# Scans a table as it is now. A DataFrame would keep the list of files that it was made with.
+CurrentTable = Callable[[], DataFrame]
 
 
 class LiveTable(ABC):
@@ -62,34 +59,6 @@ class LiveTable(ABC):
         return stream.writeStream.foreachBatch(self.apply)
 
 
-class ScheduledTable(LiveTable):
-    """A `LiveTable` in a single keyed table, which a scheduled job can feed without a stream."""
-
-    def __init__(self, folder: str, table: KeyedTable, reads: Sequence[str]) -> None:
-        super().__init__(folder)
-        self._table = table
-        self._reads = reads
-
-    def load_new(self, events: DataFrame, days_per_batch: int = 14) -> DataFrame:
-        """Work in the events received since the last run, oldest first, and return the result.
-
-        A batch's id is the latest arrival time in it, which makes the table its own bookmark: rows
-        must not turn up later with an earlier ``received_at``. The new events are set aside by
-        batch in one pass, so no batch reads another's rows.
-        """
-        if folders.exists(events.sparkSession, self._checkpoint):
-            raise RuntimeError(f"{self.folder} is fed by a stream")
-        if (bookmark := self._table.last_batch()) is not None:
-            events = events.where(F.col("received_at") > from_micros(bookmark))
-        period = F.floor((F.unix_date(F.to_date("received_at")) - _FIRST_MONDAY) / days_per_batch)
-        with scratch_scope():
-            new = materialize(events.select(*self._reads, period.alias("period")), "period")
-            ends = new.groupBy("period").agg(to_micros(F.max("received_at")))
-            for number, end in sorted(ends.collect()):
-                self.apply(new.where(F.col("period") == number), end)
-        return self.read()
-
-
 def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Poll at an interval, or for None take what is there and stop."""
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -2,22 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyfurrow.functions.clock import MICROS_PER_SECOND, add_seconds, from_micros, to_micros
 from skyfurrow.functions.telemetry import has_zone, is_type
 from skyfurrow.functions.values import nan_to_null
 from skyfurrow.operators.cleaning import drop_incomplete, events_of_type
-from skyfurrow.operators.zones import earliest, with_duration
+from skyfurrow.operators.zones import with_duration
 from skyfurrow.scaling.joins import match_many
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
-from skyfurrow.settings import state_on_disk
-from skyfurrow.sources.batch_tables import BatchLog, KeyedTable
-from skyfurrow.sources.scratch import materialize
-from skyfurrow.streaming.live import LiveTable, ScheduledTable
+from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, TieredLog
+from skyfurrow.streaming.live import LiveTable
 
 
-class ZoneLifecycle(ScheduledTable):
+class ZoneLifecycle(LiveTable):
     """How far each zone has come, and when it first reached each stage."""
 
     _STAGES = {"discovered": DISCOVERED, "claimed": CLAIMED, "processed": PROCESSED}
@@ -27,8 +24,8 @@ class ZoneLifecycle(ScheduledTable):
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        table = KeyedTable(spark, f"{folder}/zones", self._SCHEMA, ["zone_id"])
-        super().__init__(folder, table, ["zone_id", "event_type", "timestamp", "received_at"])
+        super().__init__(folder)
+        self._table = KeyedTable(spark, f"{folder}/zones", self._SCHEMA, ["zone_id"])
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -73,8 +70,8 @@ class ZoneDurations(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, within_seconds: int = 3600) -> None:
         super().__init__(folder)
         self._within = within_seconds * MICROS_PER_SECOND
-        self._marks = BatchLog(spark, f"{folder}/marks", self._MARK)
-        self._pairs = BatchLog(spark, f"{folder}/pairs", self._PAIR)
+        self._marks = TieredLog(spark, f"{folder}/marks", self._MARK, sorted_by="arrival")
+        self._pairs = TieredLog(spark, f"{folder}/pairs", self._PAIR, sorted_by="zone_id")
 
     def read(self) -> DataFrame:
         return self._pairs.read()
@@ -82,12 +79,12 @@ class ZoneDurations(LiveTable):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         work = events_of_type(drop_incomplete(batch), CLAIMED, PROCESSED)
         self._marks.write(batch_id, work.withColumn("arrival", to_micros("received_at")))
-        new = self._marks.read([batch_id])
+        new = self._marks.written_by(batch_id)
         pairs = self._paired(new, new)
-        if (earlier := self._marks.batches(before=batch_id)) and not new.isEmpty():
+        if not (self._marks.is_empty(before=batch_id) or new.isEmpty()):
             first, last = new.agg(F.min("arrival"), F.max("arrival")).first()
             in_reach = F.col("arrival").between(first - self._within, last + self._within)
-            old = self._marks.read(earlier).where(in_reach)
+            old = self._marks.read(batch_id).where(in_reach)
             pairs = pairs.union(self._paired(new, old)).union(self._paired(old, new))
         self._pairs.write(batch_id, pairs)
 
@@ -113,11 +110,12 @@ class ZoneDurations(LiveTable):
 class StalledClaims(LiveTable):
     """Alerts for zones not reported processed within ``patience_seconds`` of their first claim.
 
-    Spark's streaming aggregation keeps each zone's first claim and completion. The clock is the
-    latest arrival seen, and a claim waits in a pending table until the clock passes its deadline.
+    A stored table keeps each zone's first claim and completion. The clock is the latest arrival
+    seen, and a claim waits in a pending table until the clock passes its deadline.
     Should files be read out of order, an alert that they disprove is corrected or taken back.
     """
 
+    _ZONE = "zone_id bigint, drone_id bigint, claimed_at timestamp_ntz, done_at timestamp_ntz"
     _ALERT = (
         "zone_id bigint, drone_id bigint, claim_received_at timestamp_ntz, deadline timestamp_ntz"
     )
@@ -125,6 +123,7 @@ class StalledClaims(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, patience_seconds: int = 60) -> None:
         super().__init__(folder)
         self._patience = patience_seconds
+        self._zones = KeyedTable(spark, f"{folder}/zones", self._ZONE, ["zone_id"])
         self._clock = BatchLog(spark, f"{folder}/clock", "now timestamp_ntz")
         self._pending = BatchLog(spark, f"{folder}/pending", self._ALERT)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", self._ALERT, ["zone_id"])
@@ -132,35 +131,28 @@ class StalledClaims(LiveTable):
     def read(self) -> DataFrame:
         return self._alerts.read()
 
-    def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        with state_on_disk(stream.sparkSession):
-            return super().follow(stream, every)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # All other events fall into the null group, where they only move the clock.
-        zone = F.when(has_zone() & is_type(CLAIMED, PROCESSED), F.col("zone_id"))
-        claim = F.struct("received_at", F.isnull("drone_id"), "drone_id")
-        zones = stream.groupBy(zone.alias("zone_id")).agg(
-            earliest(CLAIMED, claim).alias("claim"),
-            earliest(PROCESSED, "received_at").alias("done_at"),
-            F.max("received_at").alias("now"),
-        )
-        return super()._writer(zones).outputMode("update")
-
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        updates = materialize(batch)
-        times = updates.select("now").union(self._clock.latest(before=batch_id))
+        times = self._clock.latest(before=batch_id).union(batch.select("received_at"))
         self._clock.write(batch_id, times.agg(F.max("now").alias("now")))
         (now,) = self._clock.read([batch_id]).select(to_micros("now")).first()
 
-        changed = updates.where(F.isnotnull("zone_id"))
-        deadline = add_seconds("claim.received_at", self._patience)
-        is_unanswered = F.isnotnull("claim") & (F.isnull("done_at") | (F.col("done_at") > deadline))
+        reports = events_of_type(batch, CLAIMED, PROCESSED).where(has_zone()).select(
+            "zone_id",
+            "drone_id",
+            F.when(is_type(CLAIMED), F.col("received_at")).alias("claimed_at"),
+            F.when(is_type(PROCESSED), F.col("received_at")).alias("done_at"),
+        )
+        is_claimed = F.isnotnull("claimed_at")
+        claim = F.min(F.when(is_claimed, F.struct("claimed_at", F.isnull("drone_id"), "drone_id")))
+        firsts = (F.min(name).alias(name) for name in ("claimed_at", "done_at"))
+        self._zones.merge(batch_id, reports, claim["drone_id"].alias("drone_id"), *firsts)
+
+        changed = self._zones.written_by(batch_id)
+        deadline = add_seconds("claimed_at", self._patience)
+        is_unanswered = is_claimed & (F.isnull("done_at") | (F.col("done_at") > deadline))
         untouched = self._pending.latest(before=batch_id).join(changed, "zone_id", "left_anti")
         waiting = untouched.union(
-            changed.where(is_unanswered).select(
-                "zone_id", "claim.drone_id", "claim.received_at", deadline
-            )
+            changed.where(is_unanswered).select("zone_id", "drone_id", "claimed_at", deadline)
         )
         is_overdue = F.col("deadline") < from_micros(now)
         self._pending.write(batch_id, waiting.where(~is_overdue))

@@ -1,5 +1,10 @@
 """Live tables end up right however rows are batched, and wherever a run is stopped."""
 
+import logging
+import os
+import time
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,10 +15,11 @@ from pyspark.sql import functions as F
 from skyfurrow.plans import live
 from skyfurrow.plans.index import equivalent_sql
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
-from skyfurrow.sources.batch_tables import BatchLog, KeyedTable
-from skyfurrow.sources.tables import read_events, stream_table
+from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, TieredLog
+from skyfurrow.sources.tables import read_events, read_table, stream_table
 from skyfurrow.streaming.activity import FieldActivity
-from skyfurrow.streaming.drones import BatteryAlerts, DroneSessions, Leaderboard
+from skyfurrow.streaming.archive import UNDATED, EventArchive
+from skyfurrow.streaming.drones import BatteryAlerts, DroneSessions, DroneStatus, Leaderboard
 from skyfurrow.streaming.ingest import UploadTotals
 from skyfurrow.streaming.zones import ZoneLifecycle
 from tests import made_up_tables
@@ -41,6 +47,7 @@ STREAMS = [
     live.stream_drone_status,
     live.stream_battery_alerts,
     live.stream_drone_sessions,
+    live.archive_events_by_day,
 ]
 SCHEDULED = [live.merge_zone_lifecycle, live.incremental_efficiency_history]
 
@@ -51,11 +58,12 @@ class Inbox:
     def __init__(self, folder: Path) -> None:
         self.path = str(folder)
 
-    def add(self, name: str, rows: list[dict]) -> None:
+    def add(self, name: str, rows: list[dict], days_old: int = 0) -> Path:
         parts = Path(self.path, f"{name}.parquet")
         parts.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(name, rows), parts / "_unfinished")
-        (parts / "_unfinished").rename(parts / f"{len(list(parts.iterdir()))}.parquet")
+        os.utime(parts / "_unfinished", (time.time() - days_old * 86_400,) * 2)
+        return (parts / "_unfinished").rename(parts / f"{len(list(parts.iterdir()))}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +84,7 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-@pytest.mark.parametrize("query", STREAMS)
+@pytest.mark.parametrize("query", STREAMS + SCHEDULED)
 def test_streams_survive_disorder_and_stops(spark, tables, inbox, output, query):
     for part in range(3):
         inbox.add("drone_events", tables["drone_events"][part::3])
@@ -102,7 +110,7 @@ def test_scheduled_tables_resume_and_take_only_what_is_new(spark, tables, inbox,
     inbox.add("drone_events", [e for e in tables["drone_events"] if e["received_at"] <= cut])
     query(spark, inbox.path, output)
     inbox.add("drone_events", [e for e in tables["drone_events"] if e["received_at"] > cut])
-    with stop_after_writes(1), pytest.raises(Stopped):
+    with stop_after_writes(1), pytest.raises(StreamingQueryException, match="Stopped"):
         query(spark, inbox.path, output)
     query(spark, inbox.path, output)
     assert_matches_sql(query(spark, inbox.path, output), inbox.path, equivalent_sql(query))
@@ -116,15 +124,37 @@ def test_a_batch_delivered_twice_counts_once(spark, output):
     assert_rows(lifecycle.read(), [(1, "processed", None, 0.0, 5.0, 3, START)])
 
 
-def test_a_table_is_fed_either_by_a_stream_or_by_a_schedule(spark, inbox, output):
+def test_tied_and_backdated_files_count_and_none_is_read_twice(spark, inbox, output):
+    first = inbox.add("drone_events", [event(CLAIMED)])
+    live.merge_zone_lifecycle(spark, inbox.path, output)
+    # The damage is made up for the test: reading this file again would fail.
+    first.write_bytes(b"no longer Parquet")
+    inbox.add("drone_events", [event(PROCESSED, timestamp=5.0)])
+    inbox.add("drone_events", [event(DISCOVERED, received_at=after(-9))], days_old=30)
+    zones = live.merge_zone_lifecycle(spark, inbox.path, output)
+    assert_rows(zones, [(1, "processed", 0.0, 0.0, 5.0, 3, START)])
+
+
+def test_a_table_fed_by_hand_is_not_taken_over_by_a_stream(spark, inbox, output):
     inbox.add("drone_events", [event()])
-    events, stream = read_events(spark, inbox.path), stream_table(spark, inbox.path, "drone_events")
-    streamed, scheduled = (ZoneLifecycle(spark, f"{output}/{name}") for name in "ab")
-    assert_rows(streamed.catch_up(stream), scheduled.load_new(events).collect())
-    with pytest.raises(RuntimeError, match="fed by a stream"):
-        streamed.load_new(events)
+    lifecycle = ZoneLifecycle(spark, output)
+    lifecycle.apply(read_events(spark, inbox.path), 0)
     with pytest.raises(RuntimeError, match="no stream checkpoint"):
-        scheduled.follow(stream)
+        lifecycle.follow(stream_table(spark, inbox.path, "drone_events"))
+
+
+@pytest.mark.parametrize("kind", [DroneStatus, FieldActivity])
+def test_a_running_stream_sees_missions_registered_after_its_start(spark, inbox, output, kind):
+    live_table = kind(spark, output, partial(read_table, spark, inbox.path, "missions"))
+    query = live_table.follow(stream_table(spark, inbox.path, "drone_events"), every="1 second")
+    try:
+        query.processAllAvailable()
+        inbox.add("missions", [{"mission_id": 9999, "field_id": 1, "started_at": START}])
+        inbox.add("drone_events", [event(mission_id=9999)])
+        query.processAllAvailable()
+        assert live_table.read().count() == 1
+    finally:
+        query.stop()
 
 
 def test_a_running_stream_takes_files_as_they_come(spark, inbox, output):
@@ -185,7 +215,7 @@ def test_an_emptied_file_takes_its_drones_away_and_its_older_copy_stays_out(spar
 
 def test_events_without_a_time_are_counted(spark, output):
     missions = table(spark, "missions", [{"mission_id": 1, "field_id": 4, "started_at": START}])
-    activity = FieldActivity(spark, output, missions)
+    activity = FieldActivity(spark, output, lambda: missions)
     activity.apply(events_table(spark, [event(), event(mission_id=2), event(timestamp=-1.0)]), 0)
     assert activity.untimed_events() == 2
     assert_rows(activity.read(), [(START, 4, 1, 0, 0, 80.0)])
@@ -220,3 +250,31 @@ def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, output):
     restarted.write(0, spark.range(2))
     restarted.release(before=1)
     assert restarted.read().count() == 2
+
+
+def test_a_tiered_log_opens_few_folders_after_many_separate_runs(spark, output):
+    for batch_id in range(14):
+        log = TieredLog(spark, f"{output}/log", "id bigint", sorted_by="id", fan_in=3)
+        log.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert_rows(log.read(), [(n,) for n in range(14)])
+    assert_rows(log.read(before=13), [(n,) for n in range(13)])
+    assert len({Path(file).parent for file in log.read().inputFiles()}) == 4
+
+
+def test_the_archive_compacts_split_days_only_and_survives_a_stop(spark, output, caplog):
+    caplog.set_level(logging.INFO, "skyfurrow")
+    starts = [{"mission_id": n, "started_at": after(n * 86_400)} for n in (0, 1)]
+    archive = EventArchive(spark, output, lambda: table(spark, "missions", starts))
+    for batch_id, missions in [(0, [0, 1, 7]), (1, [0]), (1, [0])]:
+        archive.apply(events_table(spark, [event(mission_id=n) for n in missions]), batch_id)
+    (untouched,) = archive.read(date(2025, 3, 10)).inputFiles()
+
+    with stop_after_writes(1), pytest.raises(Stopped):
+        archive.compact()
+    assert archive.read().count() == 4
+    archive.apply(events_table(spark, [event(mission_id=0)]), 2)
+    archive.compact()
+    counts = [day[:3] for day in archive.days()]
+    assert counts == [("2025-03-09", 3, 1), ("2025-03-10", 1, 1), (UNDATED, 1, 1)]
+    assert untouched in archive.read().inputFiles()
+    assert "2025-03-09: 3 rows in 2 files, after compaction 3 in 1" in caplog.messages
