@@ -13,7 +13,8 @@ from skyfurrow.settings import build_session
 from skyfurrow.sources.catalog import DEFAULT_DATABASE
 from skyfurrow.sources.csv_files import read_event_csv, report_file
 from skyfurrow.sources.folders import MissingInputError, qualified
-from skyfurrow.sources.headed_files import read_file_folder
+from skyfurrow.sources.headed_files import WHOLE_FILE_BYTES, read_file_folder
+from skyfurrow.sources.large_csv import read_large_csv
 from skyfurrow.sources.raw_logs import LOG_ENCODING, read_upload_folder
 from skyfurrow.sources.workspace import Workspace
 
@@ -67,7 +68,8 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     except MissingInputError as error:
         logging.getLogger(__name__).warning("Skipping the event panels. %s", error)
         return panels
-    from_events = dashboard.refresh_event_panels(files, workspace)
+    large = read_large_csv(spark, options.files, larger_than=WHOLE_FILE_BYTES)
+    from_events = dashboard.refresh_event_panels(files, workspace, large)
     return from_events.unionByName(panels, allowMissingColumns=True)
 
 

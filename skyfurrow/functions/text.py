@@ -55,6 +55,12 @@ def csv_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(unmarked, F.lit(_CSV_RECORD), 0)
 
 
+def ends_in_quotes(line: ColumnOrName) -> Column:
+    """Whether a line that begins a CSV record ends inside a quoted field, which thus goes on."""
+    closed = r'(?:"[^"]*+")*+'
+    return column(line).rlike(rf'\A(?:{closed}(?!")[^,]*+,)*+{closed}"[^"]*+\z')
+
+
 def csv_fields(record: ColumnOrName) -> Column:
     """The fields of one CSV record, without their quoting."""
     text = column(record)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyfurrow.functions.labels import to_report_decimal
 from skyfurrow.functions.values import ColumnOrName, column
+from skyfurrow.jobs.progress import log_rows
 from skyfurrow.operators import reports
 from skyfurrow.operators.cleaning import preview
 from skyfurrow.operators.fleet import MEAN_BATTERY
@@ -20,24 +21,39 @@ from skyfurrow.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+_RECORD = ["file_id", "record_no"]
+_CHARTED = sorted({name for chart in reports.EVENT_CHARTS.values() for name in chart.needs})
+
 _EMPTY_REPORT = (
     f"drone_id bigint, drone_efficiency string, processed_zones bigint, {MEAN_BATTERY} double"
 )
 
 
-def refresh_event_panels(files: DataFrame, workspace: Workspace) -> DataFrame:
+def refresh_event_panels(
+    files: DataFrame, workspace: Workspace, more_events: DataFrame | None = None
+) -> DataFrame:
     """Parse raw CSV files once and replace the table ``dashboard_<panel>`` of every event panel.
 
-    Returns the headline figure of each item of the stored panels.
+    ``more_events`` are those of files too large to be rows, from `read_large_csv`. A chart for
+    which the files have no data is stored empty, with a warning. Returns the headline figure of
+    each item of the stored panels.
     """
     warn_of_unreadable(files)
-    builders = {
-        **{name: chart.build for name, chart in reports.EVENT_CHARTS.items()},
-        "kpis": reports.fleet_kpis,
-        "preview": lambda rows: preview(rows, order_by=["file_id", "record_no"]),
-    }
+
+    def parsed(among: Column = F.lit(True)) -> DataFrame:
+        events = events_by_header(files.where(among))
+        return events if more_events is None else events.unionByName(more_events.where(among))
+
+    def first_records(events: DataFrame) -> DataFrame:
+        # Long notes are shown here only, so just these few files are parsed again to get them.
+        file_ids = [row.file_id for row in preview(events, order_by=_RECORD).collect()]
+        return preview(parsed(F.col("file_id").isin(file_ids)), order_by=_RECORD)
+
+    builders = {name: chart.build for name, chart in reports.EVENT_CHARTS.items()}
+    builders |= {"kpis": reports.fleet_kpis, "preview": first_records}
     with scratch_scope():
-        events = materialize(events_by_header(files))
+        events = materialize(parsed().select(*_RECORD, *_CHARTED))
+        _warn_of_empty_charts(events)
 
         def store(name: str) -> DataFrame:
             return workspace.replace_table(f"dashboard_{name}", builders[name](events))
@@ -54,6 +70,16 @@ def refresh_event_panels(files: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+def publish_panel_warnings(files: DataFrame, workspace: Workspace) -> DataFrame:
+    """Judge each file's charts, store every warning in ``dashboard_warnings`` and log the first."""
+    statuses = materialize(reports.panel_statuses(files))
+    warnings = workspace.replace_table("dashboard_warnings", statuses.where("warned").drop("warned"))
+    if count := warnings.count():
+        logger.warning("%d panels cannot be shown; see the table dashboard_warnings", count)
+        log_rows("Skipped panels", warnings)
+    return statuses
+
+
 def report_panels(spark: SparkSession, report_file: str) -> DataFrame:
     """The KPIs, efficiency bars and scatter points of an exported drone report.
 
@@ -75,6 +101,14 @@ def report_panels(spark: SparkSession, report_file: str) -> DataFrame:
     )
 
 
+def _warn_of_empty_charts(events: DataFrame) -> None:
+    filled = events.agg(*(F.count(name).alias(name) for name in _CHARTED)).first()
+    with_data = events.select(*(name for name in _CHARTED if filled[name]))
+    for name in reports.EVENT_CHARTS.keys() - reports.drawable(with_data, reports.EVENT_CHARTS):
+        needs = ", ".join(reports.EVENT_CHARTS[name].needs)
+        logger.warning("The panel %s has no data: it needs values of %s", name, needs)
+
+
 def _panel(rows: DataFrame, name: str, item: ColumnOrName, value: str, *extra: Column) -> DataFrame:
     return rows.select(
         F.lit(name).alias("panel"),

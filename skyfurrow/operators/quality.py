@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyfurrow.functions.telemetry import has_valid_battery, is_type
 from skyfurrow.functions.values import finite_or_null, or_zero
 from skyfurrow.operators.cleaning import event_columns, without_nan
+from skyfurrow.scaling.joins import lookup
 from skyfurrow.scaling.ordered import OrderedGroups
 from skyfurrow.schema import (
     DISABLED,
@@ -20,6 +21,7 @@ from skyfurrow.schema import (
     SCOUT_ID,
     STATES_BY_TYPE,
 )
+from skyfurrow.sources.scratch import materialize
 from skyfurrow.sources.tables import literal_table
 
 
@@ -127,9 +129,12 @@ def reupload_changes(uploads: DataFrame) -> DataFrame:
         F.col("previous.upload_id").alias("replaced_upload_id"),
         F.isnull("next").alias("is_current"),
     )
-    contents = uploads.select("upload_id", F.coalesce("content", F.lit(b"")))
-    compared = successions.join(contents.toDF("upload_id", "new"), "upload_id").join(
-        contents.toDF("replaced_upload_id", "old"), "replaced_upload_id"
+    both_ids = F.explode(F.array("upload_id", "replaced_upload_id")).alias("id")
+    contents = uploads.select("upload_id", F.coalesce("content", F.lit(b""))).toDF("id", "content")
+    sides = lookup(contents, materialize(successions.select("*", both_ids)), ["id"], "inner")
+    compared = sides.groupBy(*successions.columns).agg(
+        F.max(F.when(F.col("id") == F.col("upload_id"), F.col("content"))).alias("new"),
+        F.max(F.when(F.col("id") == F.col("replaced_upload_id"), F.col("content"))).alias("old"),
     )
     change = (
         F.when(F.col("new") == F.col("old"), "unchanged")

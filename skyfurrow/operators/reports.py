@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.geometry import Point
@@ -189,6 +189,44 @@ def reports_per_file(files: DataFrame) -> DataFrame:
     )
 
 
+def panel_statuses(files: DataFrame) -> DataFrame:
+    """For each CSV file and event chart, whether it is ``shown`` or why not, and whether to warn.
+
+    Most charts are left out quietly. The two about batteries are what the dashboard is watched
+    for, so their absence is ``warned`` of, as is a file that cannot be read at all.
+    """
+    is_header = F.col("record_no") == 0
+    has_battery = ~is_header & parse_value(named_field("battery"), "double").isNotNull()
+    has_drone = parse_value(named_field("drone_id"), "bigint").isNotNull()
+    watched = {"active_drones": has_battery, "battery_tiers": has_battery & has_drone}
+    needed = sorted({name for chart in EVENT_CHARTS.values() for name in chart.needs})
+    contents = file_records(files).groupBy("file_id").agg(
+        F.bool_or(is_header).alias("readable"),
+        *(F.bool_or(is_header & F.array_contains("header", name)).alias(name) for name in needed),
+        *(F.bool_or(has_data).alias(panel) for panel, has_data in watched.items()),
+    )
+
+    def verdict(panel: str, chart: Chart) -> Column:
+        missing = F.array_compact(F.array(*(F.when(~F.col(name), name) for name in chart.needs)))
+        status = (
+            F.when(~F.col("readable"), "unreadable")
+            .when(F.size(missing) > 0, "missing_columns")
+            .when(F.col(panel) if panel in watched else F.lit(True), "shown")
+            .otherwise("no_data")
+        )
+        warned = status != "shown" if panel in watched else ~F.col("readable")
+        fields = {"panel": F.lit(panel), "status": status, "missing_columns": missing, "warned": warned}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    verdicts = F.array(*(verdict(*item) for item in EVENT_CHARTS.items()))
+    every_file = files.select("file_id").join(contents, "file_id", "left").fillna(False)
+    return every_file.select("file_id", F.inline(verdicts))
+
+
+def drawable(rows: DataFrame, charts: dict[str, Chart]) -> list[str]:
+    """The names of the charts for which a table has all columns."""
+    return [name for name, chart in charts.items() if set(rows.columns).issuperset(chart.needs)]
+
+
 def _possible_charts(rows: DataFrame, charts: dict[str, Chart]) -> dict[str, DataFrame]:
-    has_all = set(rows.columns).issuperset
-    return {name: chart.build(rows) for name, chart in charts.items() if has_all(chart.needs)}
+    return {name: charts[name].build(rows) for name in drawable(rows, charts)}

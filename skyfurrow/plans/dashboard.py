@@ -185,6 +185,46 @@ FROM contents
 """
 
 
+def dashboard_panel_warnings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell for each dashboard file which charts must be skipped and why, and store the warnings."""
+    files = read_table(spark, data_dir, "dashboard_files")
+    return dashboard.publish_panel_warnings(files, Workspace.at(spark, output_dir))
+
+
+DASHBOARD_PANEL_WARNINGS_SQL = f"""
+WITH {sql.HEADED},
+readings AS (
+    SELECT file_id, count(battery) AS batteries, count(battery + drone_id) AS owned_batteries
+    FROM telemetry GROUP BY file_id
+),
+judged AS (
+    SELECT *, list_filter(needs, lambda name: NOT coalesce(list_contains(header, name), false))
+        AS missing_columns
+    FROM (
+        SELECT file_id,
+            unnest(['event_types', 'active_drones', 'battery_tiers', 'density', 'priority_battery'])
+                AS panel,
+            unnest([['event_type'], ['drone_id', 'battery'], ['drone_id', 'battery'], ['x', 'y'],
+                ['x', 'y', 'battery']]) AS needs
+        FROM dashboard_files
+    )
+        LEFT JOIN (SELECT file_id, header FROM file_records WHERE record_no = 0) USING (file_id)
+        LEFT JOIN readings USING (file_id)
+)
+SELECT file_id, panel,
+    CASE WHEN header IS NULL THEN 'unreadable'
+        WHEN len(missing_columns) > 0 THEN 'missing_columns'
+        WHEN panel = 'active_drones' AND coalesce(batteries, 0) = 0 THEN 'no_data'
+        WHEN panel = 'battery_tiers' AND coalesce(owned_batteries, 0) = 0 THEN 'no_data'
+        ELSE 'shown' END AS status,
+    missing_columns,
+    header IS NULL OR (panel IN ('active_drones', 'battery_tiers') AND status <> 'shown') AS warned
+FROM judged
+"""
+
+
 def raw_dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """Turning one row into very many without leaving all of them to one task."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.settings import hot_group_rows, shuffle_partitions
 
-_CHUNK_ITEMS = 2000
+CHUNK_NO = "chunk_no"
+
+_CHUNK_BYTES = 256 << 10
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
@@ -29,20 +29,29 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     return short.select(*rows.columns, F.explode(F.sequence("_first", "_last")).alias(name))
 
 
-def explode_spread(
-    rows: DataFrame, items: str, spread_by: Sequence[str], position: str, item: str
-) -> DataFrame:
-    """Replace the array column ``items`` by one row per element, numbered from 0.
+def chunk_numbers(content: str) -> Column:
+    """0, 1 and so on, for as many chunks as it takes to share out a file's content evenly."""
+    last = F.floor(F.coalesce(F.octet_length(content), F.lit(0)) / _CHUNK_BYTES)
+    return F.sequence(F.lit(0), last.cast("int"))
+
 
-    Arrays are cut into chunks that are dealt out by ``spread_by`` and chunk number, so the lines
-    of one huge file are worked on by many tasks.
+def in_chunks(rows: DataFrame, items: str, numbers: str) -> DataFrame:
+    """Cut the array ``items`` into equal slices, with a row for each `CHUNK_NO` in ``numbers``.
+
+    Shuffled by that number, the lines of one huge file are then worked on by many tasks.
     """
-    others = [name for name in rows.columns if name != items]
-    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(_CHUNK_ITEMS))
-    cut = F.transform(starts, lambda start: F.slice(items, start, _CHUNK_ITEMS))
-    chunks = rows.select(*others, F.posexplode(cut).alias("_chunk_no", "_chunk"))
-    elements = chunks.hint("rebalance", *spread_by, "_chunk_no").select(
-        *others, "_chunk_no", F.posexplode("_chunk").alias("_offset", item)
-    )
-    number = F.col("_chunk_no").cast("bigint") * _CHUNK_ITEMS + F.col("_offset")
-    return elements.select(*others, number.alias(position), item)
+    length = F.ceil(F.size(items) / F.size(numbers)).cast("int")
+
+    def chunk(number: Column) -> Column:
+        start = number * length
+        content = F.slice(items, start + 1, length)
+        return F.struct(number.alias(CHUNK_NO), start.alias("_start"), content.alias("_chunk"))
+
+    return rows.select("*", F.inline(F.transform(numbers, chunk))).drop(items, numbers)
+
+
+def explode_chunks(chunks: DataFrame, position: str, item: str) -> DataFrame:
+    """One row per element of the arrays that `in_chunks` cut, numbered from 0 in each."""
+    elements = chunks.select("*", F.posexplode("_chunk").alias(position, item))
+    placed = elements.withColumn(position, F.col("_start").cast("bigint") + F.col(position))
+    return placed.drop(CHUNK_NO, "_start", "_chunk")

@@ -135,6 +135,14 @@ class OrderedGroups:
         # This one shuffle serves both the merge and the scans.
         return cls(keys, order, merged(rows.repartition(*keys)), blocks)
 
+    @classmethod
+    def in_blocks(
+        cls, rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[str]
+    ) -> OrderedGroups:
+        """Order rows that come in blocks already, such as a file's splits, first by ``block``."""
+        blocks = rows.withColumn(_BLOCK, F.struct(*keys, block))
+        return cls(keys, [block, *order], rows.where(F.lit(False)), blocks)
+
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns that scans have added."""

@@ -1,11 +1,15 @@
 """Databases and tables in the session's catalog, be it in memory or a Hive metastore."""
 
+import logging
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfurrow.sources import folders
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_DATABASE = "drone_db"
 
 
@@ -68,17 +72,22 @@ def register_external(
 
 
 def replace_table(rows: DataFrame, database: str, name: str) -> DataFrame:
-    """Store rows as a managed Parquet table, in place of its earlier content, and scan it."""
+    """Store rows as a managed Parquet table, in place of its earlier content, and scan it.
+
+    The rows go to a staging table first, so a write that fails leaves the earlier ones readable.
+    """
     spark = rows.sparkSession
-    table = f"{database}.{name}"
-    writer = rows.write.mode("overwrite").format("parquet")
-    drop_table(spark, table)
-    # A stopped write, or a catalog that ended with its session, leaves the table's folder behind.
-    # Spark refuses to create a managed table there, but will write to it when it is named.
+    run = uuid.uuid4().hex
+    table, staging = f"{database}.{name}", f"{database}.{name}_staging_{run}"
     location = folders.as_output(spark, managed_location(spark, database, name))
+    rows.write.format("parquet").saveAsTable(staging)
+    drop_table(spark, table)
+    # A catalog that ended with its session leaves the folder behind, and Spark will not put a
+    # managed table there. The files are another run's, so they are kept and only moved aside.
     if folders.exists(spark, location):
-        writer = writer.option("path", location)
-    writer.saveAsTable(table)
+        folders.rename(spark, location, aside := f"{location}.superseded-{run}")
+        logger.warning("The files that an earlier session left of %s are now in %s", table, aside)
+    spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(staging)}) RENAME TO `{database}`.`{name}`")
     return spark.table(table)
 
 

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfurrow.functions.text import BYTE_CHARSET, BYTE_ORDER_MARK, from_code_page
+from skyfurrow.functions.text import BYTE_CHARSET, BYTE_ORDER_MARK, from_code_page, parse_value
 from skyfurrow.operators.cleaning import event_columns, without_nan
-from skyfurrow.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from skyfurrow.schema import EVENT_COLUMNS, EVENT_SCHEMA, ddl
 from skyfurrow.sources import catalog, folders
 
 logger = logging.getLogger(__name__)
@@ -37,15 +37,15 @@ def read_event_csv(
 ) -> DataFrame:
     """Scan event files of any size by column position; Spark splits large ones between tasks.
 
-    Short lines are padded, extra fields dropped, and malformed numbers and NaN become null.
+    Short lines are padded, extra fields dropped, and numbers read as strictly as in an upload.
     Text is UTF-8 unless ``code_page`` names a single-byte encoding such as ``cp1251``.
     """
     options = {**_CSV_OPTIONS, **(_HIVE_TEXT_OPTIONS if hive_text else {}), "header": header}
-    reader = spark.read.schema(EVENT_SCHEMA).options(**options)
+    reader = spark.read.schema(ddl(dict.fromkeys(EVENT_COLUMNS, "string"))).options(**options)
     events = reader.csv(folders.require(spark, path), encoding=BYTE_CHARSET if code_page else None)
     if code_page:
         events = events.withColumns({c: from_code_page(c, code_page) for c in _TEXT_COLUMNS})
-    return without_nan(events)
+    return events.withColumns({name: parse_value(name, kind) for name, kind in EVENT_COLUMNS.items()})
 
 
 def write_event_csv(events: DataFrame, path: str) -> None:
@@ -90,7 +90,7 @@ def try_read_csv(spark: SparkSession, path: str, max_rows: int | None = None) ->
     except folders.MissingInputError:
         logger.warning("Skipping %s: no such file", path)
         return None
-    rows = spark.read.options(**_CSV_OPTIONS).csv(path, inferSchema=True)
+    rows = spark.read.options(**_CSV_OPTIONS).csv(path, inferSchema=True, multiLine=True)
     rows = without_nan(rows.toDF(*(name.removeprefix(BYTE_ORDER_MARK) for name in rows.columns)))
     return rows if max_rows is None else rows.limit(max_rows)
 

@@ -15,21 +15,25 @@ from skyfurrow.functions.text import (
     looks_like_number,
     parse_value,
 )
-from skyfurrow.scaling.expand import explode_spread
+from skyfurrow.scaling.expand import CHUNK_NO, chunk_numbers, explode_chunks, in_chunks
 from skyfurrow.schema import EVENT_COLUMNS
 from skyfurrow.sources import folders
 from skyfurrow.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-_READ_COLUMNS = {**EVENT_COLUMNS, "note": "string"}
+READ_COLUMNS = {**EVENT_COLUMNS, "note": "string"}
+
+# A file of more bytes than this is better read in splits, by `large_csv`, than as one value.
+WHOLE_FILE_BYTES = 16 << 20
+
 _NAMED_IN_WARNING = 10
 
 
-def read_file_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Present the files under a folder as rows. One that is not UTF-8 has null content."""
+def read_file_folder(spark: SparkSession, path: str, up_to: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """Present a folder's files of ``up_to`` bytes as rows. One not in UTF-8 has null content."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load(folders.require(spark, path)).select(
+    return reader.load(folders.require(spark, path)).where(F.col("length") <= up_to).select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
@@ -54,9 +58,12 @@ def warn_of_unreadable(files: DataFrame) -> int:
 
 def file_records(files: DataFrame) -> DataFrame:
     """One row per record, with its ``fields`` and its file's ``header``, which is record 0."""
-    split = files.select("file_id", csv_records("content").alias("records"))
+    split = files.select(
+        "file_id", csv_records("content").alias("records"), chunk_numbers("content").alias("numbers")
+    )
     headed = split.withColumn("header", csv_fields(F.get("records", 0)))
-    records = explode_spread(headed, "records", ["file_id"], position="record_no", item="record")
+    chunks = in_chunks(headed, "records", "numbers").hint("rebalance", "file_id", CHUNK_NO)
+    records = explode_chunks(chunks, position="record_no", item="record")
     return records.select("file_id", "record_no", "header", csv_fields("record").alias("fields"))
 
 
@@ -67,9 +74,14 @@ def named_field(name: str) -> Column:
 
 def events_by_header(files: DataFrame) -> DataFrame:
     """The records of all files as typed events, with their free-text ``note``."""
-    records = file_records(files).where(F.col("record_no") > 0)
-    texts = records.withColumns({name: named_field(name) for name in _READ_COLUMNS})
-    values = [parse_value(name, kind).alias(name) for name, kind in _READ_COLUMNS.items()]
+    return typed_events(file_records(files))
+
+
+def typed_events(records: DataFrame) -> DataFrame:
+    """`events_by_header` for rows in the shape of `file_records`."""
+    body = records.where(F.col("record_no") > 0)
+    texts = body.withColumns({name: named_field(name) for name in READ_COLUMNS})
+    values = [parse_value(name, kind).alias(name) for name, kind in READ_COLUMNS.items()]
     return texts.select("file_id", "record_no", *values)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyfurrow.functions.clock import from_micros
 from skyfurrow.functions.text import BYTE_CHARSET, from_code_page, parse_value
-from skyfurrow.scaling.expand import explode_spread
+from skyfurrow.scaling.expand import CHUNK_NO, chunk_numbers, explode_chunks, in_chunks
+from skyfurrow.scaling.joins import fits_broadcast
 from skyfurrow.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from skyfurrow.sources import folders
 
@@ -17,11 +18,16 @@ LOGGED_EVENT_SCHEMA = f"file_name string, line_no bigint, {EVENT_SCHEMA}, upload
 
 
 def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Present the files under a folder as uploads, each as new as its modification time."""
+    """Present the files under a folder as uploads, each as new as its modification time.
+
+    A file's name is its path below that folder, so logs in different subfolders stay apart.
+    """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return reader.load(folders.require(spark, path)).select(
+    files = reader.load(folders.require(spark, path))
+    depth = folders.base_folder(spark, path).count("/") + 1
+    return files.select(
         F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.regexp_replace("path", f"^(?:[^/]*/){{{depth}}}", "").alias("file_name"),
         from_micros(F.unix_micros("modificationTime")).alias("uploaded_at"),
         "content",
     )
@@ -45,9 +51,7 @@ def logged_events(uploads: DataFrame, versions: DataFrame) -> DataFrame:
 
     Nothing is rejected: a missing or malformed field is null, and extra fields are ignored.
     """
-    chosen = uploads.join(versions, "upload_id", "left_semi")
-    files = chosen.withColumn("uploaded_on", F.to_date("uploaded_at"))
-    lines = _body_lines(_split_lines(files), spread_by="uploaded_on")
+    lines = _body_lines(_chosen_chunks(uploads, versions.select("upload_id")))
     values = [
         _field_value(index, kind).alias(name)
         for index, (name, kind) in enumerate(EVENT_COLUMNS.items())
@@ -57,8 +61,8 @@ def logged_events(uploads: DataFrame, versions: DataFrame) -> DataFrame:
 
 def checked_lines(uploads: DataFrame) -> DataFrame:
     """Every body line of every upload, with the ``reason`` why it is faulty, or null if sound."""
-    files = _split_lines(uploads.select("upload_id", "content"))
-    lines = _body_lines(files.withColumn("header", F.get("lines", 0)), spread_by="upload_id")
+    chunks = _chunks(uploads.select("upload_id", "content"))
+    lines = _body_lines(chunks.hint("rebalance", "upload_id", CHUNK_NO))
     first_bad_number = F.coalesce(
         *(
             F.when(_is_filled(index) & F.isnull(_field_value(index, kind)), index + 1)
@@ -80,14 +84,28 @@ def checked_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def _split_lines(files: DataFrame) -> DataFrame:
+def _chosen_chunks(uploads: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `_chunks` of the uploads with the given ids, dealt out by a single shuffle of content."""
+    dated = uploads.withColumn("uploaded_on", F.to_date("uploaded_at"))
+    if fits_broadcast(ids):
+        chosen = dated.join(F.broadcast(ids), "upload_id", "left_semi")
+        return _chunks(chosen).hint("rebalance", "uploaded_on", CHUNK_NO)
+    # Choosing takes a shuffle now. Going by chunk, that same shuffle also spreads large files.
+    numbers = uploads.select("upload_id", F.explode(chunk_numbers("content")).alias(CHUNK_NO))
+    wanted = numbers.join(ids, "upload_id").hint("shuffle_hash")
+    return _chunks(dated).join(wanted, ["upload_id", CHUNK_NO], "left_semi")
+
+
+def _chunks(files: DataFrame) -> DataFrame:
+    """Each file's lines in chunks of bounded size, beside its ``header``."""
     lines = F.split(F.decode("content", BYTE_CHARSET), r"\r?\n")
-    return files.withColumn("lines", lines).drop("content")
+    split = files.withColumns({"lines": lines, "numbers": chunk_numbers("content")}).drop("content")
+    return in_chunks(split.withColumn("header", F.get("lines", 0)), "lines", "numbers")
 
 
-def _body_lines(files: DataFrame, spread_by: str) -> DataFrame:
+def _body_lines(chunks: DataFrame) -> DataFrame:
     """The non-empty lines after the first, numbered from the top of the file and split."""
-    lines = explode_spread(files, "lines", [spread_by], position="line_no", item="line")
+    lines = explode_chunks(chunks, position="line_no", item="line")
     body = lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
     return body.withColumns({"line_no": F.col("line_no") + 1, "fields": F.split("line", ",")})
 

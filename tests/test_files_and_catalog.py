@@ -3,19 +3,32 @@
 import codecs
 import logging
 import random
+import re
 from itertools import pairwise
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyfurrow.jobs import batch, dashboard
 from skyfurrow.plans import files
 from skyfurrow.schema import PROCESSED
-from skyfurrow.sources import catalog, csv_files, headed_files
+from skyfurrow.sources import catalog, csv_files, headed_files, raw_logs
 from skyfurrow.sources.folders import MissingInputError, as_output
 from skyfurrow.sources.landing import LandingZone
+from skyfurrow.sources.large_csv import read_large_csv
 from skyfurrow.sources.tables import read_table
-from tests.support import Stopped, after, assert_rows, event, events_table, stop_after_writes, table
+from tests.support import (
+    Stopped,
+    after,
+    assert_rows,
+    event,
+    events_table,
+    plan_of,
+    session_settings,
+    stop_after_writes,
+    table,
+)
 
 
 def upload(upload_id: int, name: str, day: int, *drones: int) -> dict:
@@ -137,7 +150,83 @@ def test_the_enriched_table_is_managed_and_replaced(spark, workspace, caplog):
 def test_a_table_is_rebuilt_over_the_files_of_a_stopped_run(spark, workspace):
     spark.range(5).write.parquet(as_output(spark, workspace.folder("tables/left_over")))
     assert spark.table(workspace.find_table("left_over")).count() == 5
-    assert workspace.replace_table("left_over", spark.range(2)).count() == 2
+    for size in (2, 3):
+        assert workspace.replace_table("left_over", spark.range(size)).count() == size
+        assert spark.catalog.getTable(workspace.table("left_over")).tableType == "MANAGED"
+
+
+def test_a_failed_rebuild_leaves_the_earlier_rows(spark, workspace):
+    workspace.replace_table("kept", spark.range(3))
+    with pytest.raises(Exception, match="broken input"):
+        workspace.replace_table("kept", spark.range(1).selectExpr("int(raise_error('broken input')) id"))
+    assert spark.table(workspace.table("kept")).count() == 3
+
+
+def test_logs_of_one_name_in_two_subfolders_both_land(spark, workspace, tmp_path):
+    for drone in (1, 2):
+        (tmp_path / "my logs" / f"field {drone}").mkdir(parents=True)
+        (tmp_path / "my logs" / f"field {drone}" / "log.csv").write_text(f"h\n1,x,{drone}")
+    for path in ("my logs", "my logs/*/log.csv"):
+        landed = batch.ingest_uploads(raw_logs.read_upload_folder(spark, f"{tmp_path}/{path}"), workspace)
+        assert_rows(landed.select("file_name", "drone_id"), [(f"field {n}/log.csv", n) for n in (1, 2)])
+
+
+def test_both_log_readers_agree_on_dirty_numbers(spark, tmp_path):
+    # The damaged numbers are made up for the test.
+    numbers = [" 800", ".5", "Infinity", "1d", "1e999", "+2.5e1"]
+    (tmp_path / "a.csv").write_text("\n".join(["h", *(f"{n},,{n},,{n}" for n in numbers)]))
+    direct = csv_files.read_event_csv(spark, str(tmp_path), code_page="cp1251", hive_text=True)
+    uploads = raw_logs.read_upload_folder(spark, str(tmp_path))
+    assert_rows(raw_logs.logged_events(uploads, uploads).select(direct.columns), direct.collect())
+    assert [row.x for row in direct.collect()] == [None] * 5 + [25.0]
+
+
+def test_a_large_log_is_shuffled_once_and_parsed_by_several_tasks(spark, at_any_scale, capsys):
+    uploads = table(spark, "event_files", [upload(1, "a", 0, 7), upload(2, "a", 1, *range(50_000))])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        events = raw_logs.logged_events(uploads, raw_logs.newest_versions(uploads))
+        carried = re.findall(r"\) Exchange\nInput .*", plan_of(events, capsys))
+        in_place = events.where("line_no = drone_id + 2").groupBy(F.spark_partition_id()).count()
+        lines_per_task = [count for _, count in in_place.collect()]
+    assert sum(bool(re.search("content|lines|_chunk#", columns)) for columns in carried) == 1
+    assert sum(lines_per_task) == 50_000 and len(lines_per_task) >= 3
+
+
+def test_a_quoted_line_break_stays_in_its_record(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('drone_id,note\n1,"two\nlines"\n2,one\n')
+    assert_rows(csv_files.try_read_csv(spark, str(tmp_path)), [(1, "two\nlines"), (2, "one")])
+
+
+def test_files_read_in_splits_give_the_records_of_whole_files(spark, tmp_path, caplog):
+    rng = random.Random(3)
+    notes = ['"a\r\n\n""b"",\n"', '"\n"', '5" nozzle', '"x\n","\ny"', '"\n,7,8\n"', "", "поле", '""']
+    notes.append('"' + "long\n" * 200 + '"')
+    for name, header in (("a.csv", '\ufeff"x",note,state'), ("b.csv", "\n\ny,state,note")):
+        records = [f"{n},{rng.choice(notes)}" + rng.choice(["\n", "\r\n", "\n\r\n"]) for n in range(90)]
+        (tmp_path / name).write_bytes("".join([header, "\r\n", *records, "90"]).encode())
+    (tmp_path / "photo.csv").write_bytes(b"x\n1\n\xff\xd8")
+
+    expected = headed_files.events_by_header(headed_files.read_file_folder(spark, str(tmp_path)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = read_large_csv(spark, str(tmp_path))
+    assert_rows(found.drop("file_id"), expected.drop("file_id").collect())
+    assert found.count() == 182 and "photo.csv" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["missing.csv", "damaged.csv.gz"])
+def test_a_large_file_that_cannot_be_read_is_only_reported(spark, tmp_path, caplog, name):
+    # The damage is made up for the test.
+    (tmp_path / "damaged.csv.gz").write_text("not compressed")
+    assert read_large_csv(spark, str(tmp_path / name)).count() == 0
+    assert "missing or unreadable" in caplog.text
+
+
+def test_a_refresh_warns_of_panels_without_data_and_previews_notes(spark, workspace, caplog):
+    files = table(spark, "dashboard_files", [{"file_id": 1, "content": "x,y,note\n1,2,windy"}])
+    dashboard.refresh_event_panels(files, workspace)
+    warned = re.findall(r"The panel (\w+) has no data", caplog.text)
+    assert sorted(warned) == ["active_drones", "battery_tiers", "event_types", "priority_battery"]
+    assert spark.table(workspace.table("dashboard_preview")).first().note == "windy"
 
 
 def test_a_reupload_replaces_its_own_rows_only(workspace, tmp_path):
