@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.jobs.progress import figure, log_count, log_rows
-from skyfurrow.operators import fleet, sketches, zones
-from skyfurrow.schema import EVENT_SCHEMA
+from skyfurrow.operators import fleet, repair, sketches, zones
+from skyfurrow.schema import TABLE_SCHEMAS
 from skyfurrow.sources import catalog, csv_files, folders
 from skyfurrow.sources.landing import LandingZone
 from skyfurrow.sources.raw_logs import checked_lines
@@ -46,7 +46,7 @@ def land_as_csv(events: DataFrame, workspace: Workspace) -> DataFrame:
 def serve_parquet_events(path: str, workspace: Workspace) -> str:
     """Register Parquet events where they lie, and return the name of that table."""
     table = workspace.table("received_events")
-    catalog.register_external(workspace.spark, table, path, EVENT_SCHEMA)
+    catalog.register_external(workspace.spark, table, path, TABLE_SCHEMAS["drone_events"])
     return table
 
 
@@ -107,6 +107,18 @@ def quarantine_bad_lines(uploads: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.spark.read.schema(lines.schema).parquet(folder)
 
 
+def store_repaired_events(events: DataFrame, workspace: Workspace) -> DataFrame:
+    """Replace the table ``repaired_events``, and report what the repair gained."""
+    repaired = workspace.replace_table("repaired_events", repair.repair_events(events))
+    tally = repaired.agg(
+        *(F.count_if(F.array_contains("filled", name)).alias(name) for name in repair.FILLED_FROM),
+        F.count_if(F.col("complete") & (F.size("filled") == 0)).alias("complete_before"),
+        F.count_if("complete").alias("complete_after"),
+    )
+    log_rows("Values filled and complete rows", tally)
+    return repaired
+
+
 def report_processing_time(workspace: Workspace, table: str) -> DataFrame:
     """Log and return the mean time from claim to completion over a catalog table of events."""
     summary = zones.mean_processing_time(catalog.load_table(workspace.spark, table))

@@ -26,7 +26,6 @@ SIGNALS = {
 # Most flights have none of some faults, which leaves no spread to measure by. This floor, on the
 # logarithmic scale, makes a first such fault worth a little more than the 95th percentile.
 _LEAST_SPREAD = 0.5
-_HIGHEST_LEVEL = 50.0
 
 # Drift is counted in steps of this many units, so that the jitter of a sound receiver is no fault.
 _DRIFT_UNIT = 10
@@ -53,7 +52,7 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
     names = [name for aspect in SIGNALS.values() for name in aspect]
     signals = flights.unpivot([*FLIGHT, "events", *peers], names, "signal", "value")
     # Levels go in steps of a hundredth, which keeps their distribution small.
-    level = F.least(F.log1p(F.greatest("value", F.lit(0.0))), F.lit(_HIGHEST_LEVEL))
+    level = F.log1p(F.greatest("value", F.lit(0.0)))
     levels = materialize(signals.withColumn("level", F.floor(level * 100) / 100).drop("value"))
 
     norms = exact_quantiles(levels, [*peers, "signal"], "level", {"usual": 0.5, "high": 0.95})

@@ -1,6 +1,6 @@
 """Reports per field. An event's field is that of its mission."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.geometry import (
@@ -22,6 +22,7 @@ from skyfurrow.sources.tables import literal_table
 
 # A position this close to a field's outline is on it.
 _ON_OUTLINE = 1e-9
+_INSIDE, _ON_EDGE, _OUTSIDE = range(3)
 
 # The names of the rollup's levels, by the grouping id of (field_id, mode).
 _ROLLUP_LEVELS = ["field_mode", "field", "mode", "all"]
@@ -105,10 +106,14 @@ def daily_throughput(events: DataFrame, missions: DataFrame) -> DataFrame:
 def geofence_breaches(events: DataFrame, missions: DataFrame, fields: DataFrame) -> DataFrame:
     """The missions that treated ground on or beyond their field's outline, and how far beyond."""
     treatments = _treatments(events, missions)
-    places = _with_overshoot(treatments.groupBy(*treatments.columns).count(), fields)
-    per_mission = places.groupBy("mission_id", "field_id").agg(
+    places = _with_side(treatments.groupBy(*treatments.columns).count(), fields)
+    # Only the few places beyond the outline are measured against all of its edges.
+    edges = _outline_edges(fields).withColumn("side", F.lit(_OUTSIDE))
+    gap = or_zero(F.min(distance_to_edge(POSITION, F.col("edge")))).alias("overshoot")
+    measured = lookup(places, edges, ["field_id", "side"]).groupBy(*places.columns).agg(gap)
+    per_mission = measured.groupBy("mission_id", "field_id").agg(
         F.sum("count").alias("treatments"),
-        F.sum(F.when(F.isnotnull("overshoot"), F.col("count"))).alias("outside"),
+        F.sum(F.when(F.col("side") != _INSIDE, F.col("count"))).alias("outside"),
         F.max("overshoot").alias("max_distance"),
     )
     return per_mission.where(F.col("outside") > 0)
@@ -120,18 +125,18 @@ def treated_coverage(
     """Each outlined field's area and the share of it that has been treated at least once.
 
     A treatment covers the square cell that it lies in, and a cell belongs to the field if its
-    middle does.
+    middle does. Cells overhang the outline, so a field hardly larger than one can exceed 1.
     """
     middles = [((grid_cell(axis, side) + 0.5) * side).alias(axis) for axis in POSITION]
     cells = _treatments(events, missions).select("field_id", *middles).distinct()
-    inside = _with_overshoot(cells, fields).where(F.isnull("overshoot"))
+    inside = _with_side(cells, fields).where(F.col("side") == _INSIDE)
     treated = inside.groupBy("field_id").agg((F.count("*") * float(side**2)).alias("treated_area"))
 
     edge = F.col("edge")
     shoelace = F.abs(F.sum(edge.x1 * edge.y2 - edge.x2 * edge.y1)) / 2
     areas = _outline_edges(fields).groupBy("field_id").agg(shoelace.alias("area"))
     covered = areas.join(treated, "field_id", "left").fillna(0, "treated_area")
-    return covered.withColumn("coverage", F.try_divide(F.least("treated_area", "area"), "area"))
+    return covered.withColumn("coverage", F.try_divide("treated_area", "area"))
 
 
 def _treatments(events: DataFrame, missions: DataFrame) -> DataFrame:
@@ -144,14 +149,29 @@ def _outline_edges(fields: DataFrame) -> DataFrame:
     return outlined.select("field_id", F.explode(polygon_edges("boundary")).alias("edge"))
 
 
-def _with_overshoot(places: DataFrame, fields: DataFrame) -> DataFrame:
-    """Distinct places of outlined fields, with how far outside they lie; null for those inside.
+def _with_side(places: DataFrame, fields: DataFrame) -> DataFrame:
+    """Distinct places of outlined fields, with the ``side`` of the outline on which they lie.
 
-    Each place is set against the edges of its field and folded back into one row within the same
-    task, so those combinations are never shuffled.
+    A field is cut into as many horizontal bands as it has vertices. A place meets only the edges
+    that reach its band, usually a handful, and is folded back into one row within the same task.
     """
+    south, north = F.array_min("boundary.y"), F.array_max("boundary.y")
+    frames = fields.where(is_polygon("boundary")).withColumn(
+        "frame", F.struct(south.alias("south"), north.alias("north"), F.size("boundary").alias("n"))
+    )
+
+    def band(y: Column) -> Column:
+        number = F.width_bucket(y, "frame.south", "frame.north", "frame.n")
+        return F.least(F.greatest(number, F.lit(1)), F.col("frame.n"))
+
+    ends = F.col("edge.y1"), F.col("edge.y2")
+    reached = F.sequence(band(F.least(*ends) - _ON_OUTLINE), band(F.greatest(*ends) + _ON_OUTLINE))
+    edges = frames.withColumn("edge", F.explode(polygon_edges("boundary")))
+    edges = edges.select("field_id", "edge", F.explode(reached).alias("band"))
+    framed = lookup(places, frames.select("field_id", "frame"), ["field_id"], "inner")
+    nearby = lookup(framed.withColumn("band", band(F.col("y"))), edges, ["field_id", "band"])
+
     gap = F.min(distance_to_edge(POSITION, F.col("edge")))
     crossings = F.count_if(ray_crosses(POSITION, F.col("edge")))
-    overshoot = F.when(gap <= _ON_OUTLINE, 0.0).when(crossings % 2 == 0, gap)
-    against_edges = lookup(places, _outline_edges(fields), ["field_id"], "inner")
-    return against_edges.groupBy(*places.columns).agg(overshoot.alias("overshoot"))
+    side = F.when(gap <= _ON_OUTLINE, _ON_EDGE).when(crossings % 2 == 1, _INSIDE).otherwise(_OUTSIDE)
+    return nearby.groupBy(*places.columns).agg(side.alias("side"))

@@ -5,8 +5,6 @@ points themselves are written once and only scanned again, so a busy field costs
 share of each task.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from skyfurrow.scaling.joins import fits_broadcast, lookup, rows_fit_broadcast
 from skyfurrow.schema import DISCOVERED, PROCESSED
 from skyfurrow.sources.scratch import checkpoint, materialize
 
-logger = logging.getLogger(__name__)
-
 # The multiples of each kind of step that an iteration of the median search tries side by side.
 _WEISZFELD_LENGTHS = (1, 2, 16)
 _NEWTON_LENGTHS = (1, 0.5, 0.125)
@@ -90,6 +86,7 @@ def geometric_medians(
     progress, and the nearest point, where neither converges, and keeps the best. A key is done
     once its ``pull``, the length of the mean unit vector to its points, proves it close enough:
     by convexity, mean distance over least mean distance is at most (1 + pull) / (1 - pull).
+    Raises `ArithmeticError` if some key has no such proof after ``max_iterations``.
     """
     # Coordinates so large that their distances overflow give NaN, and cannot be improved on.
     is_open = (F.col("pull") > tolerance / (2 + tolerance)) & ~F.isnan("pull")
@@ -99,21 +96,18 @@ def geometric_medians(
     offsets, measures, next_trials = _median_search_columns()
 
     finished = None
-    for iteration in range(1, max_iterations + 1):
+    for _ in range(max_iterations):
         tried = lookup(points, trials, [key], "inner", small=small)
         measured = tried.withColumns(offsets).groupBy(key, "trial_x", "trial_y").agg(*measures)
         winner = F.min_by(F.struct(*measured.columns), "mean_distance").alias("winner")
         best = checkpoint(measured.groupBy(key).agg(winner).select("winner.*"))
 
-        all_done = best.where(is_open).isEmpty()
-        done = best if all_done or iteration == max_iterations else best.where(~is_open)
+        done = best.where(~is_open)
         finished = done if finished is None else finished.unionByName(done)
-        if all_done:
-            break
+        if best.where(is_open).isEmpty():
+            return finished.selectExpr(key, "points", "trial_x x", "trial_y y", "mean_distance")
         trials = best.where(is_open).select(key, F.inline(next_trials))
-    else:
-        logger.warning("Some medians are not proven within tolerance after %d steps", iteration)
-    return finished.selectExpr(key, "points", "trial_x AS x", "trial_y AS y", "mean_distance")
+    raise ArithmeticError(f"Some medians are not within tolerance after {max_iterations} steps")
 
 
 def _field_points(events: DataFrame, missions: DataFrame, event_type: str) -> DataFrame:

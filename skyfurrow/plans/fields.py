@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfurrow.operators import clusters, fields, siting
+from skyfurrow.operators import clusters, fields, recurrence, siting
 from skyfurrow.plans import shared_sql as sql
 from skyfurrow.sources.tables import read_tables
 
@@ -137,7 +137,7 @@ WITH places AS (
 inside AS (SELECT * FROM places JOIN overshoots USING (place) WHERE overshoot IS NULL),
 areas AS (SELECT field_id, abs(sum(dx * (ay + end_y) / 2)) AS area FROM edges GROUP BY field_id)
 SELECT field_id, area, 400 * count(x)::DOUBLE AS treated_area,
-    least(treated_area, area) / nullif(area, 0) AS coverage
+    treated_area / nullif(area, 0) AS coverage
 FROM areas LEFT JOIN inside USING (field_id) GROUP BY field_id, area
 """
 
@@ -176,6 +176,36 @@ FROM cells JOIN (SELECT cell, min(origin) AS region FROM reached GROUP BY cell)
 """
 
 
+def treatment_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each treatment lasted before another mission found work at the same spot."""
+    return recurrence.treatment_recurrence(*read_tables(spark, data_dir, *_WITH_MISSIONS))
+
+
+TREATMENT_RECURRENCE_SQL = f"""
+WITH {sql.TIMED},
+marks AS (
+    SELECT * FROM timed
+    WHERE field_id IS NOT NULL AND event_time IS NOT NULL AND isfinite(x) AND isfinite(y)
+        AND zone_id <> -1
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY mission_id, zone_id, event_type ORDER BY event_time, x, y
+    )
+),
+treatments AS (SELECT * FROM marks WHERE event_type = 'zone_processed'),
+recurrences AS (
+    SELECT t.mission_id, t.zone_id, min(d.event_time) AS recurred_at,
+        first(d.zone_id ORDER BY d.event_time, d.zone_id) AS next_zone_id
+    FROM treatments t JOIN marks d USING (field_id)
+    WHERE d.event_type = 'zone_discovered' AND d.mission_id <> t.mission_id
+        AND d.event_time > t.event_time AND round({sql.apart("t", "d")}, 6) <= 5
+    GROUP BY t.mission_id, t.zone_id
+)
+SELECT mission_id, zone_id, field_id, event_time AS treated_at, recurred_at, next_zone_id,
+    (epoch_us(recurred_at) - epoch_us(event_time)) / 1e6 AS lasted_sec
+FROM treatments LEFT JOIN recurrences USING (mission_id, zone_id)
+"""
+
+
 def charging_site_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest four charging sites on each field that keep the trips from work short."""
     return siting.charging_sites(*read_tables(spark, data_dir, *_WITH_MISSIONS))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfurrow.jobs import batch
-from skyfurrow.operators import cooperation, fleet, reports, swarms
+from skyfurrow.operators import cooperation, fleet, reports, survival, swarms
 from skyfurrow.plans import shared_sql as sql
 from skyfurrow.sources.tables import read_events, read_tables
 from skyfurrow.sources.workspace import Workspace
@@ -162,6 +162,34 @@ FROM tasks LEFT JOIN drone_roster USING (drone_id) GROUP BY model, mode
 """
 
 
+def drone_survival_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate per airframe the share of drones that get through so many flights unfailed."""
+    tables = read_tables(spark, data_dir, "drone_events", "missions", "drone_roster")
+    return survival.survival_by_model(*tables)
+
+
+DRONE_SURVIVAL_BY_MODEL_SQL = """
+WITH flights AS (
+    SELECT drone_id, count(*) FILTER (event_type = 'drone_disabled') > 0 AS failed,
+        row_number() OVER (PARTITION BY drone_id ORDER BY started_at, mission_id) AS n
+    FROM drone_events JOIN missions USING (mission_id)
+    WHERE drone_id <> -1 AND started_at IS NOT NULL GROUP BY drone_id, mission_id, started_at
+),
+fates AS (
+    SELECT drone_id, coalesce(min(n) FILTER (failed), max(n)) AS flight_no, bool_or(failed) AS lost
+    FROM flights GROUP BY drone_id
+),
+steps AS (
+    SELECT model, flight_no,
+        (sum(count(*)) OVER (PARTITION BY model ORDER BY flight_no DESC))::BIGINT AS at_risk,
+        count(*) FILTER (lost) AS failures, count(*) FILTER (NOT lost) AS censored
+    FROM fates LEFT JOIN drone_roster USING (drone_id) GROUP BY model, flight_no
+)
+SELECT *, product(1 - failures / at_risk) OVER (PARTITION BY model ORDER BY flight_no) AS survival
+FROM steps
+"""
+
+
 def drone_cooperation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the teams that exist in practice: drones linked by the zones they both worked on."""
     return cooperation.cooperation_groups(read_events(spark, data_dir))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyfurrow.functions.geometry import Polygon
 from skyfurrow.functions.telemetry import FIELD_OUTLINE
+from skyfurrow.jobs import batch
 from skyfurrow.operators import anomalies, positions, quality
 from skyfurrow.operators.cleaning import drop_incomplete, event_columns, preview, without_nan
 from skyfurrow.operators.missions import with_wall_clock
 from skyfurrow.plans import shared_sql as sql
 from skyfurrow.schema import EVENT_COLUMNS
 from skyfurrow.sources.tables import read_events, read_table, read_tables
+from skyfurrow.sources.workspace import Workspace
 
 
 def event_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,55 @@ def complete_events(
 COMPLETE_EVENTS_SQL = f"WITH {sql.COMPLETE} SELECT {sql.TEN_COLUMNS} FROM complete"
 
 
+def repair_incomplete_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a copy of the events in which gaps are filled from the zone, mission and flight."""
+    events = read_events(spark, data_dir)
+    return batch.store_repaired_events(events, Workspace.at(spark, output_dir))
+
+
+_REPAIRS = {
+    "timestamp": "t.mission_time",
+    "x": "z.x",
+    "y": "z.y",
+    "battery": """CASE WHEN a.timestamp = t.timestamp THEN a.battery ELSE a.battery
+        + (b.battery - a.battery) * (t.timestamp - a.timestamp) / (b.timestamp - a.timestamp) END""",
+    "mode": "m.mode",
+    "mission_time": "t.timestamp",
+}
+_REPAIRED = ", ".join(f"coalesce(t.{name}, {by}) AS {name}" for name, by in _REPAIRS.items())
+_FILLED = ", ".join(
+    f"CASE WHEN t.{name} IS NULL AND {by} IS NOT NULL THEN '{name}' END"
+    for name, by in _REPAIRS.items()
+)
+
+REPAIR_INCOMPLETE_EVENTS_SQL = f"""
+WITH {sql.READINGS},
+zones AS (
+    SELECT zone_id, list(x ORDER BY x)[(count(x) + 1) // 2] AS x,
+        list(y ORDER BY y)[(count(y) + 1) // 2] AS y
+    FROM telemetry WHERE zone_id <> -1 GROUP BY zone_id
+),
+modes AS (
+    SELECT mission_id, mode FROM telemetry WHERE mode IS NOT NULL GROUP BY mission_id, mode
+    QUALIFY row_number() OVER (PARTITION BY mission_id ORDER BY count(*) DESC, mode) = 1
+),
+repaired AS (
+    SELECT t.* REPLACE ({_REPAIRED}),
+        list_filter([{_FILLED}], lambda name: name IS NOT NULL) AS filled
+    FROM telemetry t
+        LEFT JOIN zones z ON z.zone_id = t.zone_id
+        LEFT JOIN modes m ON m.mission_id = t.mission_id
+        ASOF LEFT JOIN readings a ON a.mission_id = t.mission_id AND a.drone_id = t.drone_id
+            AND t.timestamp >= a.timestamp
+        ASOF LEFT JOIN readings b ON b.mission_id = t.mission_id AND b.drone_id = t.drone_id
+            AND t.timestamp < b.timestamp
+)
+SELECT *, {" AND ".join(f"{name} IS NOT NULL" for name in EVENT_COLUMNS)} AS complete FROM repaired
+"""
+
+
 def geofence_events(
     spark: SparkSession, data_dir: str, polygon: Polygon = FIELD_OUTLINE
 ) -> DataFrame:
