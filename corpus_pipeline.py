@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfurrow.llm import bpe, mixing
-from skyfurrow.llm.columns import packed, unpacked
+from skyfurrow.llm.columns import packed, text_or_empty, unpacked
 from skyfurrow.llm.jaccard import drop_near_duplicates
 from skyfurrow.llm.language import train_identifier
 from skyfurrow.llm.queries import MIX_OPTIONS, SOURCE_WEIGHTS, read_corpus_table
@@ -40,10 +40,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row of the mix into its token ids."""
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.load_vocabulary(spark))
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids")
+    """Turn each row of the mix into its token ids, and tell whether those decode to its text."""
+    vocabulary = bpe.load_vocabulary(spark)
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    return bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        "lang",
+        "source",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "token_ids",
+        (F.col("decoded") == text_or_empty("text")).alias("lossless"),
+    )
 
 
 STAGES = [

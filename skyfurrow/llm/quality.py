@@ -47,7 +47,7 @@ def prose_rules() -> dict[str, Column]:
         "sentences": vote(
             sentence_length.between(4, 40) & punctuated, ~sentence_length.between(2, 100)
         ),
-        "plain_letters": vote(unusual <= 0.12, unusual > 0.25),
+        "plain_letters": vote(unusual.between(0.005, 0.12), unusual > 0.25),
         "word_length": vote(bad=~word_length.between(2.5, 12)),
         "symbols": vote(bad=F.try_divide("n_symbols", n_words) > 0.1),
         "non_letters": vote(bad=F.try_divide("n_non_letters", n_words) > 0.5),
