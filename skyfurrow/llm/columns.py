@@ -49,7 +49,7 @@ def indexes(count: Column) -> Column:
 
 
 def count_leading(items: Column, length: int, holds: Callable[[Column], Column]) -> Column:
-    """By binary search, how many of ``length`` items meet a condition that is true up to a point."""
+    """By binary search, how many of ``length`` items meet a condition that holds up to a point."""
     steps = F.lit([2**bit for bit in reversed(range(max(length, 1).bit_length()))])
 
     def advance(found: Column, step: Column) -> Column:

@@ -36,7 +36,8 @@ def symbol_table() -> np.ndarray:
     for point in range(len(table)):
         kind = unicodedata.category(chr(point))[0]
         if kind in "LM":
-            table[point] = 1 + ord(chr(point).lower()[0]) % (_SYMBOLS - 1) + _IS_LETTER * (kind == "L")
+            symbol = 1 + ord(chr(point).lower()[0]) % (_SYMBOLS - 1)
+            table[point] = symbol + _IS_LETTER * (kind == "L")
     return table
 
 
@@ -46,7 +47,8 @@ class Symbols:
     def __init__(self, texts: pa.Array, table: np.ndarray) -> None:
         points = utf8_bytes(texts, suffix=b" ")[0].tobytes().decode().encode("utf-32-le")
         flagged = table[np.frombuffer(points, np.uint32)]
-        owner = np.repeat(np.arange(len(texts), dtype=np.int32), pc.utf8_length(texts).to_numpy() + 1)
+        sizes = pc.utf8_length(texts).to_numpy() + 1
+        owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
         kept = flagged != _GAP
         kept[1:] |= flagged[:-1] != _GAP
         self._symbols, self._owner = flagged[kept] & (_SYMBOLS - 1), owner[kept]
@@ -145,7 +147,8 @@ def _discounts_and_floors(grams: DataFrame, max_ngrams: int) -> DataFrame | None
     """For each level its discount, and the count up to which it is pruned to fit its share."""
     ceiling = F.pow(F.lit(2), F.ceil(F.log2("count"))).cast("bigint")
     histograms = defaultdict(dict)
-    for language, length, up_to, n in grams.groupBy("language", "length", ceiling).count().collect():
+    counted = grams.groupBy("language", "length", ceiling).count()
+    for language, length, up_to, n in counted.collect():
         histograms[language, length][up_to] = n
     settings, room = [], max_ngrams
     # Small levels go first, and leave what they do not need of their share to the large ones.

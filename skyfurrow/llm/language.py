@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from skyfurrow.llm.batches import SLICE_LENGTH, batch_function, slices, struct_of
 from skyfurrow.llm.columns import unicode_text, with_fields
-from skyfurrow.llm.kneser_ney import CharacterModel, Symbols, cross_entropies, estimate, symbol_table
+from skyfurrow.llm.kneser_ney import (
+    CharacterModel,
+    Symbols,
+    cross_entropies,
+    estimate,
+    symbol_table,
+)
 from skyfurrow.sources.scratch import materialize, scratch_scope
 
 # For each language, its usual cross-entropy and the limit on the excess over that.
@@ -85,7 +91,7 @@ def train_identifier(
     with scratch_scope():
         counts = materialize(_ngram_counts(labelled))
         if counts.select("language").distinct().count() > MAX_LANGUAGES:
-            raise ValueError(f"Column {label_col} has over {MAX_LANGUAGES} values; is it a language?")
+            raise ValueError(f"Column {label_col} names over {MAX_LANGUAGES} languages")
         models = estimate(counts.drop("count_without"), max_ngrams)
         without = counts.select("language", "gram", F.col("count_without").alias("count")).dropna()
         unbiased = LanguageIdentifier(estimate(without, max_ngrams))
@@ -124,7 +130,7 @@ def _ngram_counts(labelled: DataFrame) -> DataFrame:
                 for texts in slices(batch["text"].take(rows), 2 * SLICE_LENGTH):
                     for grams, _ in Symbols(texts, table).ngrams():
                         distinct, counts = np.unique(grams, return_counts=True)
-                        group = (pa.repeat(key, len(counts)) for key in (language, bool(calibrates)))
+                        group = (pa.repeat(k, len(counts)) for k in (language, bool(calibrates)))
                         yield pa.record_batch([*group, distinct, counts], [*keys, "gram", "count"])
 
     schema = "language string, calibrates boolean, gram bigint, count bigint"

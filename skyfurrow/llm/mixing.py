@@ -118,7 +118,7 @@ def _with_source(rows: DataFrame, sources: DataFrame, how: str = "left") -> Data
 
 
 def _ranked(units: DataFrame) -> DataFrame:
-    """Add ``inclusion`` and ``rank``: the odds ratio Q as Q / (1 + Q), which stays within 0 to 1."""
+    """Add ``inclusion`` and ``rank``, the odds ratio Q scaled to Q / (1 + Q) to lie from 0 to 1."""
     share = F.try_divide(F.col("rest") * F.col("importance"), "mass")
     chance, draw = F.col("inclusion"), F.col("draw")
     against, in_favour = draw * (1 - chance), (1 - draw) * chance

@@ -18,12 +18,16 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    rows: np.ndarray, features: np.ndarray, levels: np.ndarray, prior_scales: np.ndarray
+    rows: np.ndarray,
+    features: np.ndarray,
+    values: np.ndarray,
+    levels: np.ndarray,
+    prior_scales: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The most probable feature weights and ascending thresholds.
 
-    ``rows`` and ``features`` list the ones of a binary matrix. ``levels`` numbers each row's grade
-    from 0, and every level occurs. A weight has a normal prior with its scale as the deviation.
+    The first three arguments list the entries of a sparse matrix. ``levels`` numbers each row's
+    grade from 0, and every level occurs. A weight's prior is normal, with its scale as deviation.
     """
     n_features, n_thresholds = len(prior_scales), levels.max()
     own = np.arange(len(levels))
@@ -35,13 +39,13 @@ def fit_cumulative_link(
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps = unpacked(point)
-        scores = np.bincount(rows, weights[features], len(levels))
+        scores = np.bincount(rows, values * weights[features], len(levels))
         above = exceedance(scores, np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]]))
         reaches, exceeds = above[own, levels], above[own, levels + 1]
         likelihood = np.maximum(reaches - exceeds, 1e-15)
         pull_up = reaches * (1 - reaches) / likelihood
         pull_down = exceeds * (1 - exceeds) / likelihood
-        by_weight = np.bincount(features, (pull_down - pull_up)[rows], n_features)
+        by_weight = np.bincount(features, values * (pull_down - pull_up)[rows], n_features)
         by_threshold = np.bincount(levels, pull_up)[1:] - np.bincount(levels, pull_down)[:-1]
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, -np.expm1(-gaps[1:]))
         standard = point[:n_features]

@@ -113,7 +113,7 @@ def fit_label_model(rows: DataFrame, rules: Mapping[str, Column]) -> LabelModel:
 def _reestimated(
     patterns: Sequence[tuple[Sequence[int], int]], good_share: float, *accuracies: float
 ) -> list[float]:
-    """One step of expectation and maximisation. A rule may prove worthless but is never inverted."""
+    """One step of expectation-maximisation. A rule may prove worthless but is never inverted."""
     weights = [_logit(accuracy) for accuracy in accuracies]
     # The good share is estimated as the accuracy of one more rule, which always votes good.
     right = [_BELIEF * _BELIEF_WEIGHT] * (1 + len(weights))

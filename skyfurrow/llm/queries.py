@@ -20,8 +20,8 @@ SHARD_DIMENSIONS = ("lang", "source", "size")
 
 SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
-# Where no site rule fits: gambling, adult, drug, spam and advertising hosts, and pages without prose.
-UNWANTED_HOST_WORDS = "casino poker bets betting adult porn xxx pills viagra spam ads adserver".split()
+# Where no site rule fits: gambling, adult, drug, spam and advertising hosts, and service pages.
+UNWANTED_HOST_WORDS = "casino poker bets betting adult porn xxx pills spam ads adserver".split()
 UNWANTED_PATHS = ("*/wp-admin/", "*/wp-login.php^", "*/cgi-bin/", "*/cart/", "*/checkout/")
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -40,10 +40,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document's toxicity, learning from those that have labels.
 
-    The labels make three grades: not toxic, toxic within a sound text, and toxic without any merit.
+    The labels make three grades: not toxic, toxic but garbled, and toxic in readable prose.
     """
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    grade = F.col("toxic") * (1 + or_zero((F.col("quality") == 0).cast("int")))
+    grade = F.col("toxic") * (2 - or_zero((F.col("quality") == 0).cast("int")))
     grades = read_corpus_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return train_severity_model(docs, grades).score(docs).drop("text")
 
@@ -71,7 +71,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page: by a site ``rule`` if one fits, or else by a general ``pattern``."""
+    """Allow or block every page, by a site ``rule`` if one fits and else by a ``pattern``."""
     patterns = [*(f"*^{word}^*" for word in UNWANTED_HOST_WORDS), *UNWANTED_PATHS]
     rules = [(*site, 1) for site in SITE_RULES.items()] + [(p, BLOCK, 0) for p in patterns]
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
@@ -153,7 +153,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", "lang")
     docs = docs.withColumn("held_out", fold == 0)
     identified = train_identifier(docs.where(~F.col("held_out"))).identify(docs)
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy")
+    return identified.select(
+        "doc_id", "held_out", "lang_pred", "score", "rejected", "cross_entropy"
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

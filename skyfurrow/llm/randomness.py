@@ -48,7 +48,8 @@ def chance_if_ordinary(token: str) -> float | None:
         return None
     p_values = battery(token, ENCODINGS[encoding]).values()
     structure = -2 * sum(math.log(max(p, 1e-300)) for p in p_values)
-    return 1 - _chi_squared_tail(structure, 2 * len(p_values), _STRUCTURE_PER_CHARACTER * len(token))
+    expected_excess = _STRUCTURE_PER_CHARACTER * len(token)
+    return 1 - _chi_squared_tail(structure, 2 * len(p_values), expected_excess)
 
 
 def infer_encoding(token: str) -> str | None:
@@ -61,7 +62,7 @@ def infer_encoding(token: str) -> str | None:
 
 
 def battery(token: str, classes: Sequence[str]) -> dict[str, float]:
-    """Each test's p-value for the hypothesis that the token was drawn uniformly from an alphabet."""
+    """Each test's p-value for the token having been drawn uniformly from an alphabet."""
     alphabet = "".join(classes)
     class_of = {character: n for n, members in enumerate(classes) for character in members}
     values, kinds = [alphabet.index(c) for c in token], [class_of[c] for c in token]

@@ -21,7 +21,8 @@ MIN_TOKEN_LENGTH = 20
 # The known kinds: a pattern whose group is the secret, and the secret's least length.
 KNOWN_KINDS = {
     "assign": (
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -70,7 +71,8 @@ def redact_secrets(
 
     redactor = batch_function(docs.sparkSession, redact, "cleaned string, n_secrets bigint")
     rows = with_fields(packed(docs, given=F.col(text_col)), redactor(unicode_text("given")))
-    return unpacked(rows.withColumn(text_col, F.coalesce("cleaned", "given")), text_col, "n_secrets")
+    redacted = rows.withColumn(text_col, F.coalesce("cleaned", "given"))
+    return unpacked(redacted, text_col, "n_secrets")
 
 
 def span_list(spans: ColumnOrName) -> Column:

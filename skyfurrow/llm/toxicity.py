@@ -22,18 +22,25 @@ _NO_LETTER_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
 _IN_WORDS = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _SPACES_BETWEEN_WORDS = bytes(byte if byte in _IN_WORDS else 0x20 for byte in range(256))
 
-# A word's prior deviation nears the first value as the evidence for it outgrows the second.
-_WIDEST_PRIOR = 6.0
+# A word's strength runs from 0 to 1, and is one half at this G statistic.
 _FAIR_EVIDENCE = 15.0
 
+# The prior deviation of the weight of a word of full strength.
+_WIDEST_PRIOR = 15.0
+
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Ascending ``grades``, the ``thresholds`` between them, and sorted word hashes with weights."""
+    """Ascending ``grades``, the ``thresholds`` between them, and the sorted hashes of ``words``.
+
+    A text's features are the known words in it, over one plus the sum of their squared
+    ``strengths``. Two clear words thus say nearly as much as twenty, at any length of text.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
     words: np.ndarray
+    strengths: np.ndarray
     weights: np.ndarray
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -42,11 +49,12 @@ class SeverityModel:
         A text is toxic if a grade above 0 is more likely than not. A word counts wherever in the
         text it stands, and only once. Null and empty texts get the verdict for no telling word.
         """
-        grades, thresholds, words, weights = astuple(self)
+        grades, thresholds, words, strengths, weights = astuple(self)
 
         def grade(texts: pa.Array) -> pa.Array:
             rows, features = _known_words(texts, words)
-            scores = np.bincount(rows, weights[features], len(texts))
+            terms = _feature_values(rows, strengths[features]) * weights[features]
+            scores = np.bincount(rows, terms, len(texts))
             above = exceedance(scores, thresholds)
             chances = -np.diff(above, axis=1, prepend=1.0, append=0.0)
             p_toxic = chances @ (grades > 0)
@@ -91,21 +99,27 @@ def train_severity_model(
         sizes = dict(sample.groupBy("grade").count().collect())
         scale = np.array(sorted(sizes) or [0], np.int32)
         if len(scale) > MAX_GRADES:
-            raise ValueError(f"There are {len(scale)} grades, and at most {MAX_GRADES} can be fitted")
+            raise ValueError(f"At most {MAX_GRADES} grades can be fitted, not {len(scale)}")
         if len(scale) == 1:
-            return SeverityModel(scale, np.empty(0), np.empty(0, np.int64), np.empty(0))
+            return SeverityModel(scale, *[np.empty(0, np.int64)] * 4)
         words, evidence = _telling_words(sample, sizes, max_words)
         matrix = sample.select("grade", _word_lists(sample, words).alias("features")).toArrow()
 
-    features = matrix["features"].combine_chunks()
-    levels = np.searchsorted(scale, matrix["grade"].to_numpy())
+    lists = matrix["features"].combine_chunks()
+    rows, features = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    strengths = evidence**2 / (evidence**2 + _FAIR_EVIDENCE**2)
     weights, thresholds = fit_cumulative_link(
-        pc.list_parent_indices(features).to_numpy(),
-        features.flatten().to_numpy(),
-        levels,
-        _WIDEST_PRIOR * evidence**2 / (evidence**2 + _FAIR_EVIDENCE**2),
+        rows,
+        features,
+        _feature_values(rows, strengths[features]),
+        np.searchsorted(scale, matrix["grade"].to_numpy()),
+        _WIDEST_PRIOR * strengths,
     )
-    return SeverityModel(scale, thresholds, words, weights)
+    return SeverityModel(scale, thresholds, words, strengths, weights)
+
+
+def _feature_values(rows: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.bincount(rows, strengths**2))[rows]
 
 
 def _at_most(sample: DataFrame, rows: int) -> DataFrame:

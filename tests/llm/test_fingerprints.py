@@ -37,7 +37,8 @@ def test_resemblance_and_containment_are_near_the_truth(spark):
         {"a": SKETCHES.sketch("one"), "b": SKETCHES.sketch("other")}
     )
     estimates = SKETCHES.resemblance("a", "b"), SKETCHES.containment("a", "b")
-    for one, other, resemblance, containment in sketched.select("one", "other", *estimates).collect():
+    estimated = sketched.select("one", "other", *estimates)
+    for one, other, resemblance, containment in estimated.collect():
         a, b = shingles(one), shingles(other)
         error = 0.1 if len(a | b) > SKETCHES.k else 1e-12
         assert resemblance == pytest.approx(len(a & b) / len(a | b) if a | b else 1, abs=error)

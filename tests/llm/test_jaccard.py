@@ -59,7 +59,8 @@ def hard_corpus() -> list[tuple]:
         texts += [" ".join(words), " ".join(words[:length])]
     texts += ["One two", "one\tTWO ", "two one", "one two three", "É a", "é a", "a " * 9, "a " * 5]
     rng.shuffle(texts)
-    return odd_documents() + [document(n, text) for n, text in enumerate(texts)] + [document(None, template)]
+    numbered = [document(n, text) for n, text in enumerate(texts)]
+    return [*odd_documents(), *numbered, document(None, template)]
 
 
 def test_classes_are_those_of_comparing_all_pairs(spark):

@@ -17,7 +17,9 @@ from tests.llm.corpus import document, frame, odd_documents, prose, with_clashes
 def labelled(seed: int, count: int) -> list[tuple]:
     rng = random.Random(seed)
     languages = rng.choices(["en", "de"], k=count)
-    return [document(n, prose(rng, rng.randint(3, 60), lang), lang) for n, lang in enumerate(languages)]
+    return [
+        document(n, prose(rng, rng.randint(3, 60), lang), lang) for n, lang in enumerate(languages)
+    ]
 
 
 TRAINING = labelled(13, 300) + [row for row in odd_documents() if len(row[1] or "") < 1000]
@@ -48,7 +50,8 @@ def textbook_entropy(training: list[str], text: str) -> float:
         alike = [count for other, count in own.items() if other[:-1] == gram[:-1]]
         if not alike:
             return probability(gram[1:])
-        return (max(own[gram] - discount, 0) + discount * len(alike) * probability(gram[1:])) / sum(alike)
+        backed_off = discount * len(alike) * probability(gram[1:])
+        return (max(own[gram] - discount, 0) + backed_off) / sum(alike)
 
     return -sum(math.log2(probability(gram)) for gram in four_grams(text)) / len(four_grams(text))
 
@@ -59,7 +62,9 @@ def test_cross_entropies_follow_the_formula_across_windows(identifier, monkeypat
     symbols = kneser_ney.Symbols(pa.array(texts), kneser_ney.symbol_table())
     found = kneser_ney.cross_entropies(symbols, list(identifier.models.values()))
     known = [[row[1] for row in TRAINING if row[2] == lang] for lang in identifier.models]
-    assert found == pytest.approx(np.array([[textbook_entropy(k, t) for k in known] for t in texts]))
+    assert found == pytest.approx(
+        np.array([[textbook_entropy(k, t) for k in known] for t in texts])
+    )
 
 
 def test_new_texts_are_identified_and_foreign_ones_rejected(spark, identifier):

@@ -18,7 +18,9 @@ def weight_table(spark, **weights):
 def test_the_sample_is_the_head_of_the_pareto_order(spark, at_any_scale):
     rng = random.Random(3)
     rows = [document(n, "w " * rng.randint(1, 40), source="big") for n in range(1500)]
-    rows += [document(-n, "w " * 10, source=name) for n in range(1, 11) for name in ("small", "none")]
+    rows += [
+        document(-n, "w " * 10, source=name) for n in range(1, 11) for name in ("small", "none")
+    ]
     importance = F.col("doc_id") % 3 * 2 + 1
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(7), "doc_id", "text"), 12) + 0.5) / 2**52
     docs = frame(spark, rows).withColumn("draw", draw)
@@ -46,7 +48,9 @@ def test_the_sample_is_the_head_of_the_pareto_order(spark, at_any_scale):
 def test_odd_rows_are_mixed_alike_in_any_layout(spark):
     rows = odd_documents() + [document(n, "a b c", source="other") for n in range(20)]
     docs = with_clashes(frame(spark, rows), "rank", "draw", "whole", "size", "Copies")
-    weights = spark.createDataFrame([(None, 1.0), ("web", 900.0), ("other", 1.0)], ["source", "weight"])
+    weights = spark.createDataFrame(
+        [(None, 1.0), ("web", 900.0), ("other", 1.0)], ["source", "weight"]
+    )
     plan = mixing.plan_mix(docs, weights, budget=1.2).collect()
 
     assert_rows([(*r[:5], r.size) for r in plan], [(*r, len(words_of(r[1]))) for r in rows])

@@ -46,7 +46,9 @@ QUERIES = [
 def side_by_side(spark, data_dir: str, chosen: list) -> dict:
     """Each query's rows, or its error once asked for. On so few rows each needs one core."""
     with ThreadPoolExecutor(4) as pool:
-        return {query: pool.submit(lambda q: q(spark, data_dir).collect(), query) for query in chosen}
+        return {
+            query: pool.submit(lambda q: q(spark, data_dir).collect(), query) for query in chosen
+        }
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +83,9 @@ def test_empty_tables_give_no_rows(on_empty_tables, query):
 
 
 def test_toxicity_is_right_on_documents_whose_labels_were_withheld(spark, data_root, tmp_path):
-    known = [tuple(row.values()) for row in pq.read_table(data_root / "sf0.1/labels.parquet").to_pylist()]
+    known = [
+        tuple(row.values()) for row in pq.read_table(data_root / "sf0.1/labels.parquet").to_pylist()
+    ]
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1/documents.parquet")
     folder = write_tables(tmp_path, labels=[row for row in known if row[0] % 4])
     flagged = dict(queries.toxicity_severity(spark, folder).select("doc_id", "toxic").collect())
@@ -91,7 +95,8 @@ def test_toxicity_is_right_on_documents_whose_labels_were_withheld(spark, data_r
 
 
 def test_every_document_gets_a_severity(on_sample, docs):
-    assert [row.doc_id for row in on_sample(queries.toxicity_severity)] == [d["doc_id"] for d in docs]
+    graded = on_sample(queries.toxicity_severity)
+    assert [row.doc_id for row in graded] == [doc["doc_id"] for doc in docs]
 
 
 def test_shards_are_even_and_gapless(on_sample, docs):
@@ -140,7 +145,9 @@ def test_quality_agrees_with_labels_that_it_never_saw(on_sample, docs, labels):
 def test_token_digests_are_those_of_the_library(on_sample, docs):
     texts = [doc["text"] for doc in docs]
     encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
-    expected = [(len(e), sha256(",".join(map(str, e.ids))), sha256(t)) for e, t in zip(encoded, texts)]
+    expected = [
+        (len(e), sha256(",".join(map(str, e.ids))), sha256(t)) for e, t in zip(encoded, texts)
+    ]
     assert [row[1:] for row in on_sample(queries.token_round_trip)] == expected
 
 
@@ -152,7 +159,9 @@ def test_near_duplicate_classes_are_those_of_all_pairs(on_sample, docs):
 def test_held_out_languages_are_recognised(on_sample, docs):
     judged = on_sample(queries.language_predictions)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in judged)
-    right = [row.lang_pred == doc["lang"] for row, doc in zip(judged, docs, strict=True) if row.held_out]
+    right = [
+        row.lang_pred == doc["lang"] for row, doc in zip(judged, docs, strict=True) if row.held_out
+    ]
     assert sum(right) > 0.97 * len(right) and sum(row.rejected for row in judged) < 0.02 * len(docs)
 
 
@@ -181,7 +190,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         document(102, prose(rng, 80) + " password=hunter22", source="site 0"),
     ]
     odd = [row for row in odd_documents() if row[0] not in (-7, -9)]
-    docs = with_clashes(frame(spark, sound + planted + odd), "rejected", "n_secrets", "copies", "size")
+    docs = with_clashes(
+        frame(spark, sound + planted + odd), "rejected", "n_secrets", "copies", "size"
+    )
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, str(tmp_path))

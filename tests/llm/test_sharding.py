@@ -18,7 +18,9 @@ def test_the_curve_visits_every_cell_once_in_unit_steps(spark, dimensions, bits)
     coordinates = [f"(id >> {bits * n}) % {2**bits} AS {axis}" for n, axis in enumerate(axes)]
     cells = spark.range(2 ** (bits * dimensions)).selectExpr(*coordinates)
     cells = cells.selectExpr("*", "array(*) AS cell")
-    path = sorted(sharding.with_curve_index(cells, axes, bits).collect(), key=lambda r: r.curve_index)
+    path = sorted(
+        sharding.with_curve_index(cells, axes, bits).collect(), key=lambda r: r.curve_index
+    )
     assert [step.curve_index for step in path] == list(range(len(path)))
     assert {tuple(step.cell) for step in path} == set(product(range(2**bits), repeat=dimensions))
     assert all(sum(abs(p - q) for p, q in zip(a.cell, b.cell)) == 1 for a, b in pairwise(path))
@@ -43,7 +45,9 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path)
     rng = random.Random(1)
     points = [(n, rng.lognormvariate(0, 3), f"site{rng.randrange(900):03}") for n in range(3200)]
     rows = spark.createDataFrame(points, "doc_id bigint, score double, site string")
-    sharding.write_shards(sharding.assign_shards(rows, ["score", "site"], 32), str(tmp_path / "out"))
+    sharding.write_shards(
+        sharding.assign_shards(rows, ["score", "site"], 32), str(tmp_path / "out")
+    )
 
     written = spark.read.parquet(str(tmp_path / "out"))
     bounds = sharding.shard_bounds(written, ["score", "site"]).collect()

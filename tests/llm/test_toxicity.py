@@ -28,7 +28,7 @@ def test_the_fit_recovers_weights_and_thresholds():
     present = rng.random((30_000, 4)) < 0.3
     weights, thresholds = np.array([2.0, -1.0, 0.0, 3.0]), np.array([-0.5, 1.0, 3.0])
     levels = np.searchsorted(thresholds, present @ weights + rng.logistic(size=len(present)))
-    fitted = fit_cumulative_link(*np.nonzero(present), levels, np.full(4, 10.0))
+    fitted = fit_cumulative_link(*np.nonzero(present), present[present], levels, np.full(4, 10.0))
     assert np.concatenate(fitted) == pytest.approx(np.concatenate([weights, thresholds]), abs=0.1)
 
 
@@ -36,7 +36,9 @@ def test_held_out_texts_get_their_grades_from_a_bounded_sample(spark):
     rows, grades = graded(18, 600)
     docs = with_clashes(frame(spark, rows + odd_documents()), "id", "grade", "word")
     odd_grades = [(None, 4), (-1, 0), (-2, None), (-5, 0), (-5, 0), (10**9, 4)]
-    model = train_severity_model(docs, grade_table(spark, grades + odd_grades), max_training_rows=400)
+    model = train_severity_model(
+        docs, grade_table(spark, grades + odd_grades), max_training_rows=400
+    )
 
     rows, grades = graded(19, 100)
     buried = document(0, prose(random.Random(20), 50_000) + " GROBNAK")
