@@ -73,7 +73,8 @@ def refresh_event_panels(
 def publish_panel_warnings(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Judge each file's charts, store every warning in ``dashboard_warnings`` and log the first."""
     statuses = materialize(reports.panel_statuses(files))
-    warnings = workspace.replace_table("dashboard_warnings", statuses.where("warned").drop("warned"))
+    warned = statuses.where("warned").drop("warned")
+    warnings = workspace.replace_table("dashboard_warnings", warned)
     if count := warnings.count():
         logger.warning("%d panels cannot be shown; see the table dashboard_warnings", count)
         log_rows("Skipped panels", warnings)

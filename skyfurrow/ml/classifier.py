@@ -80,7 +80,9 @@ def fit_settled(training: DataFrame, forest: Forest, indexes: DataFrame | None)
         nothing = f"SELECT *, string(NULL) AS {PREDICTION} FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=nothing)])
     learned = [LABEL, *forest.categories]
-    known = _known_values(category_indexes(training, learned) if indexes is None else indexes, learned)
+    if indexes is None:
+        indexes = category_indexes(training, learned)
+    known = _known_values(indexes, learned)
     # MLlib needs as many rows as a feature has categories, the one for unseen values included.
     least_rows = max([2, *(len(known[name]) + 1 for name in forest.categories)])
     if size < least_rows:

@@ -31,7 +31,8 @@ def input_drift(
     n_training, n_recent = rows.agg(F.count_if(~is_recent), F.count_if(is_recent)).first()
 
     def entry(name: str) -> Column:
-        category, number = (F.col(name), F.lit(None)) if name in categories else (F.lit(None), F.col(name))
+        value, nothing = F.col(name), F.lit(None)
+        category, number = (value, nothing) if name in categories else (nothing, value)
         values = category.cast("string").alias("category"), number.cast("double").alias("number")
         return F.struct(F.lit(name).alias("column_name"), *values)
 
@@ -56,7 +57,7 @@ def input_drift(
         F.sum(F.when(F.col("training") == 0, F.col("recent"))).alias("unseen_rows"),
         F.sum((now - before) * F.log(now / before)).alias("psi"),
     )
-    columns = literal_table(rows.sparkSession, [[name] for name in names], {"column_name": "string"})
+    columns = literal_table(rows.sparkSession, list(zip(names)), {"column_name": "string"})
     return columns.join(drift, "column_name", "left").select(
         "column_name",
         F.lit(n_training).cast("bigint").alias("training_rows"),

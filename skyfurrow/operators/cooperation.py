@@ -107,14 +107,15 @@ def _partner_counts(shared: DataFrame) -> DataFrame:
     reach = materialize(meetings.groupBy("class").agg((F.sum("members") - 1).alias("partners")))
     through_hubs = lookup(classes, reach, ["class"]).drop("class")
 
-    pairs = lookup(lookup(pairs, classes, ["drone_id"]), classes.toDF("partner", "other"), ["partner"])
+    pairs = lookup(pairs, classes, ["drone_id"])
+    pairs = lookup(pairs, classes.toDF("partner", "other"), ["partner"])
     only_elsewhere = lookup(materialize(pairs), meetings, ["class", "other"], "left_anti")
     both = through_hubs.union(only_elsewhere.select("drone_id", F.lit(1)))
     return both.groupBy("drone_id").agg(F.sum("partners").alias("partners"))
 
 
 def _class_meetings(visits: DataFrame) -> DataFrame:
-    """Each ``class`` with every ``other`` that shares a hub with it, and the other's ``members``."""
+    """Each ``class`` with every ``other`` that shares a hub with it, and that one's ``members``."""
     present = materialize(visits.groupBy("zone_id", "class").agg(F.count("*").alias("members")))
     others = present.withColumnRenamed("class", "other")
     return match_many(present.drop("members"), others, ["zone_id"]).drop("zone_id").distinct()

@@ -173,5 +173,6 @@ def _with_side(places: DataFrame, fields: DataFrame) -> DataFrame:
 
     gap = F.min(distance_to_edge(POSITION, F.col("edge")))
     crossings = F.count_if(ray_crosses(POSITION, F.col("edge")))
-    side = F.when(gap <= _ON_OUTLINE, _ON_EDGE).when(crossings % 2 == 1, _INSIDE).otherwise(_OUTSIDE)
+    by_parity = F.when(crossings % 2 == 1, _INSIDE).otherwise(_OUTSIDE)
+    side = F.when(gap <= _ON_OUTLINE, _ON_EDGE).otherwise(by_parity)
     return nearby.groupBy(*places.columns).agg(side.alias("side"))

@@ -51,7 +51,8 @@ def treatment_recurrence(events: DataFrame, missions: DataFrame, radius: float =
         nearest = met.where(is_recurrence).groupBy(*_ZONE).agg(F.min("next").alias("next"))
         found.append(materialize(nearest))
         unread = searching.withColumn("rank", (own_page + 2) * page).where("rank < total")
-        searching, page = materialize(unread.join(found[-1], _ZONE, "left_anti")), page * _PAGE_GROWTH
+        searching = materialize(unread.join(found[-1], _ZONE, "left_anti"))
+        page *= _PAGE_GROWTH
 
     return marks.where("treats").join(reduce(DataFrame.union, found), _ZONE, "left").select(
         *_ZONE,
@@ -67,7 +68,8 @@ def _first_reports(events: DataFrame, missions: DataFrame) -> DataFrame:
     """When and where each mission first discovered each zone, and where it first ``treats`` it."""
     reports = events_of_type(events, DISCOVERED, PROCESSED).where(has_zone() & is_finite(*POSITION))
     flown = missions.select("mission_id", "field_id", "started_at").dropna()
-    placed = lookup(reports.select(*_ZONE, *POSITION, "event_type", "timestamp"), flown, ["mission_id"])
+    reports = reports.select(*_ZONE, *POSITION, "event_type", "timestamp")
+    placed = lookup(reports, flown, ["mission_id"])
     timed = placed.withColumn("at", event_time()).where(F.isnotnull("at"))
     kinds = timed.groupBy(*_ZONE, "field_id", is_type(PROCESSED).alias("treats"))
     firsts = kinds.agg(F.min(F.struct("at", *POSITION)).alias("first"))

@@ -29,7 +29,7 @@ FILLED_FROM = {
 
 
 def repair_events(events: DataFrame) -> DataFrame:
-    """Every event with its gaps closed where possible, what was ``filled``, and if it is ``complete``.
+    """Every event with its gaps closed, what was ``filled``, and whether it is now ``complete``.
 
     The two clocks stand in for each other. A position is its zone's lower median, a mode its
     mission's commonest, and a charge is read off its flight's readings, on a straight line between
@@ -66,7 +66,9 @@ def _zone_positions(rows: DataFrame) -> DataFrame:
         F.count("value").alias("n"),
         hot=hot_groups(located, ["zone_id"]),
     ).scan(
-        below=sum_before("n"), total=group_total("n"), gaps=group_total(F.isnull("value").cast("int"))
+        below=sum_before("n"),
+        total=group_total("n"),
+        gaps=group_total(F.isnull("value").cast("int")),
     )
     medians = values.rows.where("gaps > 0 AND 2 * below < total AND total <= 2 * (below + n)")
     return medians.groupBy("zone_id").agg(

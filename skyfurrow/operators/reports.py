@@ -215,7 +215,7 @@ def panel_statuses(files: DataFrame) -> DataFrame:
             .otherwise("no_data")
         )
         warned = status != "shown" if panel in watched else ~F.col("readable")
-        fields = {"panel": F.lit(panel), "status": status, "missing_columns": missing, "warned": warned}
+        fields = dict(panel=F.lit(panel), status=status, missing_columns=missing, warned=warned)
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     verdicts = F.array(*(verdict(*item) for item in EVENT_CHARTS.items()))

@@ -23,7 +23,8 @@ def survival_by_model(events: DataFrame, missions: DataFrame, roster: DataFrame)
 
     take_off, failure = F.struct("started_at", "mission_id"), F.col("failure")
     first_failure = F.min(F.when(F.col("failed"), take_off))
-    fates = with_group_aggregates(flights, ["drone_id"], failure=first_failure).groupBy("drone_id").agg(
+    followed = with_group_aggregates(flights, ["drone_id"], failure=first_failure)
+    fates = followed.groupBy("drone_id").agg(
         F.count_if(failure.isNull() | (take_off <= failure)).alias("flight_no"),
         F.bool_or("failed").alias("failed"),
     )

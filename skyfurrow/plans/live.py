@@ -233,7 +233,8 @@ def archive_events_by_day(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """File the newly received events under the days on which they happened, and compact those."""
-    days = archive.EventArchive(spark, _folder(spark, output_dir, "archive"), _missions(spark, data_dir))
+    folder = _folder(spark, output_dir, "archive")
+    days = archive.EventArchive(spark, folder, _missions(spark, data_dir))
     days.follow(_telemetry(spark, data_dir)).awaitTermination()
     days.compact()
     return days.read()

@@ -51,7 +51,8 @@ _REPAIRS = {
     "x": "z.x",
     "y": "z.y",
     "battery": """CASE WHEN a.timestamp = t.timestamp THEN a.battery ELSE a.battery
-        + (b.battery - a.battery) * (t.timestamp - a.timestamp) / (b.timestamp - a.timestamp) END""",
+        + (b.battery - a.battery) * (t.timestamp - a.timestamp) / (b.timestamp - a.timestamp)
+        END""",
     "mode": "m.mode",
     "mission_time": "t.timestamp",
 }

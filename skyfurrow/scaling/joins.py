@@ -51,7 +51,8 @@ def lookup(
     pieces = F.broadcast(pieces.selectExpr(f"bigint(key) AS {_BUCKET}", f"value AS {_SALT}"))
 
     def with_pieces(side: DataFrame) -> DataFrame:
-        return side.withColumn(_BUCKET, bucket_of(spark, keys)).join(pieces, _BUCKET, "left").drop(_BUCKET)
+        bucketed = side.withColumn(_BUCKET, bucket_of(spark, keys))
+        return bucketed.join(pieces, _BUCKET, "left").drop(_BUCKET)
 
     scattered = _scatter(with_pieces(rows), _SALT)
     copied = _copy(with_pieces(_typed_like(table, rows, keys)), _SALT)

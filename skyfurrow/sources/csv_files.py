@@ -45,7 +45,7 @@ def read_event_csv(
     events = reader.csv(folders.require(spark, path), encoding=BYTE_CHARSET if code_page else None)
     if code_page:
         events = events.withColumns({c: from_code_page(c, code_page) for c in _TEXT_COLUMNS})
-    return events.withColumns({name: parse_value(name, kind) for name, kind in EVENT_COLUMNS.items()})
+    return events.withColumns({c: parse_value(c, kind) for c, kind in EVENT_COLUMNS.items()})
 
 
 def write_event_csv(events: DataFrame, path: str) -> None:

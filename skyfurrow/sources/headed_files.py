@@ -59,7 +59,9 @@ def warn_of_unreadable(files: DataFrame) -> int:
 def file_records(files: DataFrame) -> DataFrame:
     """One row per record, with its ``fields`` and its file's ``header``, which is record 0."""
     split = files.select(
-        "file_id", csv_records("content").alias("records"), chunk_numbers("content").alias("numbers")
+        "file_id",
+        csv_records("content").alias("records"),
+        chunk_numbers("content").alias("numbers"),
     )
     headed = split.withColumn("header", csv_fields(F.get("records", 0)))
     chunks = in_chunks(headed, "records", "numbers").hint("rebalance", "file_id", CHUNK_NO)

@@ -89,4 +89,5 @@ def _records(lines: DataFrame) -> DataFrame:
     single = numbered.where((starts == 1) & ~opens).select(*record, "line")
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
     joined = numbered.where(continues | opens).groupBy(*record).agg(F.array_join(pieces, "\n"))
-    return single.union(joined).select(*record, F.regexp_replace("line", r"\r\z", "").alias("record"))
+    without_line_end = F.regexp_replace("line", r"\r\z", "")
+    return single.union(joined).select(*record, without_line_end.alias("record"))

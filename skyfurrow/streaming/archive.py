@@ -44,9 +44,10 @@ class EventArchive(LiveTable):
         """Each ``day`` with its numbers of ``rows``, ``files`` and ``bytes``."""
         if not (parts := self._current()):
             return []
-        files = self._scan(parts).groupBy(_day(), "_metadata.file_path", "_metadata.file_size").count()
+        files = self._scan(parts).groupBy(_day(), "_metadata.file_path", "_metadata.file_size")
         totals = F.sum("count"), F.count("*"), F.sum("file_size")
-        return sorted(files.groupBy("day").agg(*totals).toDF("day", "rows", "files", "bytes").collect())
+        days = files.count().groupBy("day").agg(*totals)
+        return sorted(days.toDF("day", "rows", "files", "bytes").collect())
 
     def compact(self, file_bytes: int = 32 << 20) -> None:
         """Rewrite the days that have at least twice the files that they need, and no others."""
@@ -65,7 +66,8 @@ class EventArchive(LiveTable):
             logger.info("%s: %d rows in %d files, after compaction %d in %d", old.day, *counts)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        timed = with_wall_clock(without_nan(batch), in_range_of(self._missions(), batch, "mission_id"))
+        missions = in_range_of(self._missions(), batch, "mission_id")
+        timed = with_wall_clock(without_nan(batch), missions)
         dated = timed.withColumn("event_date", F.to_date("event_time"))
         self._loads.write(batch_id, _by_day(dated))
 

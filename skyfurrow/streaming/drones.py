@@ -257,7 +257,8 @@ class EfficiencyHistory(LiveTable):
         telling = days.where((F.col("day_no") == 1) | climbs).drop("day_no")
         self._days.replace(batch_id, known, telling)
 
-        periods = telling.groupBy("drone_id", drone_efficiency("total").alias("drone_efficiency")).agg(
+        classed = telling.withColumn("drone_efficiency", drone_efficiency("total"))
+        periods = classed.groupBy("drone_id", "drone_efficiency").agg(
             F.min("day").alias("valid_from"), F.min("total").alias("processed_zones")
         )
         successor = F.lead("valid_from").over(Window.partitionBy("drone_id").orderBy("valid_from"))

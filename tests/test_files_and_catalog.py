@@ -158,7 +158,9 @@ def test_a_table_is_rebuilt_over_the_files_of_a_stopped_run(spark, workspace):
 def test_a_failed_rebuild_leaves_the_earlier_rows(spark, workspace):
     workspace.replace_table("kept", spark.range(3))
     with pytest.raises(Exception, match="broken input"):
-        workspace.replace_table("kept", spark.range(1).selectExpr("int(raise_error('broken input')) id"))
+        workspace.replace_table(
+            "kept", spark.range(1).selectExpr("int(raise_error('broken input')) id")
+        )
     assert spark.table(workspace.table("kept")).count() == 3
 
 
@@ -167,8 +169,12 @@ def test_logs_of_one_name_in_two_subfolders_both_land(spark, workspace, tmp_path
         (tmp_path / "my logs" / f"field {drone}").mkdir(parents=True)
         (tmp_path / "my logs" / f"field {drone}" / "log.csv").write_text(f"h\n1,x,{drone}")
     for path in ("my logs", "my logs/*/log.csv"):
-        landed = batch.ingest_uploads(raw_logs.read_upload_folder(spark, f"{tmp_path}/{path}"), workspace)
-        assert_rows(landed.select("file_name", "drone_id"), [(f"field {n}/log.csv", n) for n in (1, 2)])
+        landed = batch.ingest_uploads(
+            raw_logs.read_upload_folder(spark, f"{tmp_path}/{path}"), workspace
+        )
+        assert_rows(
+            landed.select("file_name", "drone_id"), [(f"field {n}/log.csv", n) for n in (1, 2)]
+        )
 
 
 def test_both_log_readers_agree_on_dirty_numbers(spark, tmp_path):
@@ -199,10 +205,13 @@ def test_a_quoted_line_break_stays_in_its_record(spark, tmp_path):
 
 def test_files_read_in_splits_give_the_records_of_whole_files(spark, tmp_path, caplog):
     rng = random.Random(3)
-    notes = ['"a\r\n\n""b"",\n"', '"\n"', '5" nozzle', '"x\n","\ny"', '"\n,7,8\n"', "", "поле", '""']
+    notes = ['"a\r\n\n""b"",\n"', '"\n"', '5" nozzle', '"x\n","\ny"', '"\n,7,8\n"']
+    notes += ["", "поле", '""']
     notes.append('"' + "long\n" * 200 + '"')
     for name, header in (("a.csv", '\ufeff"x",note,state'), ("b.csv", "\n\ny,state,note")):
-        records = [f"{n},{rng.choice(notes)}" + rng.choice(["\n", "\r\n", "\n\r\n"]) for n in range(90)]
+        records = [
+            f"{n},{rng.choice(notes)}" + rng.choice(["\n", "\r\n", "\n\r\n"]) for n in range(90)
+        ]
         (tmp_path / name).write_bytes("".join([header, "\r\n", *records, "90"]).encode())
     (tmp_path / "photo.csv").write_bytes(b"x\n1\n\xff\xd8")
 

@@ -17,7 +17,15 @@ from skyfurrow.plans.index import equivalent_sql, named_queries
 from skyfurrow.schema import CLAIMED, DISABLED, DISCOVERED, KNOWN_TYPES, PROCESSED, STATES_BY_TYPE
 from skyfurrow.sources.tables import read_events
 from tests import made_up_tables
-from tests.support import after, assert_matches_sql, assert_rows, event, events_table, plan_of, table
+from tests.support import (
+    after,
+    assert_matches_sql,
+    assert_rows,
+    event,
+    events_table,
+    plan_of,
+    table,
+)
 
 SMALL = {"trees": 8, "depth": 5}
 TYPE_BY_STATE = {state: kind for kind, states in STATES_BY_TYPE.items() for state in states}
@@ -117,13 +125,16 @@ def test_every_fold_reaches_the_floor_and_the_confusions_add_up(spark, sample_di
 
     small_dir = str(data_root / "sf0.001")
     matrix = learning.classifier_confusion_matrix(spark, small_dir)
-    zones = features.with_split(features.complete_events(read_events(spark, small_dir)), ["zone_id"])
+    zones = features.with_split(
+        features.complete_events(read_events(spark, small_dir)), ["zone_id"]
+    )
     held_out = zones.where(features.is_held_out()).groupBy("event_type").count()
     assert_rows(matrix.groupBy("event_type").sum("test_rows"), held_out.collect())
 
 
 def test_saved_and_streamed_models_follow_the_state(spark, sample_dir):
-    for query, floor in ((learning.score_events_saved_model, 0.97), (live.stream_event_scoring, 0.9)):
+    floors = {learning.score_events_saved_model: 0.97, live.stream_event_scoring: 0.9}
+    for query, floor in floors.items():
         scored = [row for row in query(spark, sample_dir).collect() if row.state in TYPE_BY_STATE]
         right = sum(row.predicted_type == TYPE_BY_STATE[row.state] for row in scored)
         assert len(scored) >= 50 and right >= floor * len(scored)

@@ -41,7 +41,8 @@ CORNER_FIELD = outline(1, (0, 0), (100, 0), (100, 40), (40, 40), (40, 100), (0,
 
 
 def test_claim_outcomes(answer):
-    claims = [(1, 1, 10.0), (1, 1, 10.0), (1, 2, 20.0), (1, 3, 31.0), (-1, 1, 0.0), (1, 9, math.nan)]
+    claims = [(1, 1, 10.0), (1, 1, 10.0), (1, 2, 20.0), (1, 3, 31.0)]
+    claims += [(-1, 1, 0.0), (1, 9, math.nan)]
     completions = [(1, 5, 20.0), (1, 4, 20.0), (1, 1, 30.0), (1, 2, 19.0), (1, None, 40.0)]
     events = [report(CLAIMED, *c) for c in claims] + [report(PROCESSED, *c) for c in completions]
     assert_rows(
@@ -60,7 +61,8 @@ def test_contested_zones(answer):
     completions = [(1, 7), (1, 7), (1, 8), (2, 4)]
     events = [report(CLAIMED, *c) for c in claims] + [report(PROCESSED, *c) for c in completions]
     assert_rows(
-        answer("contested_zones", events), [(1, [-1, 7, 2], 0.0, 2, False), (2, [4, 3], 2.5, 1, True)]
+        answer("contested_zones", events),
+        [(1, [-1, 7, 2], 0.0, 2, False), (2, [4, 3], 2.5, 1, True)],
     )
 
 
@@ -118,7 +120,9 @@ def test_two_thousand_crowded_zones_are_not_spelled_out_as_pairs(spark, monkeypa
     monkeypatch.setattr(cooperation, "match_many", measured)
     # Drones 0 to 29 share the even zones, and 20 to 49 the odd ones.
     events = spark.range(60_000).selectExpr(
-        "id DIV 30 AS zone_id", "id % 30 + id DIV 30 % 2 * 20 AS drone_id", f"'{CLAIMED}' event_type"
+        "id DIV 30 AS zone_id",
+        "id % 30 + id DIV 30 % 2 * 20 AS drone_id",
+        f"'{CLAIMED}' AS event_type",
     )
     expected = [(drone, 49 if 20 <= drone < 30 else 29, 0, 50) for drone in range(50)]
     assert_rows(cooperation.cooperation_groups(events), expected)
@@ -129,7 +133,9 @@ def test_swarm_workload_balance(answer):
     homes = {1: 1, 2: 1, 3: 1, 4: 2, 5: None}
     roster = [{"drone_id": drone, "swarm_id": swarm} for drone, swarm in homes.items()]
     work = [(1, 3), (2, 3), (2, 3), (1, 2), (3, 2), (-1, 1), (None, 4), (1, 5), (1, 99)]
-    balance = answer("swarm_workload_balance", [report(PROCESSED, *w) for w in work], drone_roster=roster)
+    balance = answer(
+        "swarm_workload_balance", [report(PROCESSED, *w) for w in work], drone_roster=roster
+    )
     assert_rows(balance, [(1, 3, 1, 4, 2, 1 / 3), (2, 1, 1, 0, None, None)])
 
 
@@ -149,7 +155,9 @@ def test_battery_use_by_model(answer):
 
 
 def test_field_daily_throughput(answer):
-    missions = [mission(1), mission(2), mission(3, start=7 * DAY), mission(4, None), mission(5, 2, None)]
+    missions = [
+        mission(1), mission(2), mission(3, start=7 * DAY), mission(4, None), mission(5, 2, None)
+    ]
     work = [(1, zone) for zone in range(-1, 7)] + [(2, 0), (3, 0), (4, 50), (5, 51)]
     events = [report(PROCESSED, zone, 1, mission_id=number) for number, zone in work]
     idle = [(1, date(2025, 3, 9 + n), 0, 0, 7 / (n + 1), 7) for n in range(1, 7)]
@@ -235,8 +243,9 @@ def test_drone_survival_by_model(answer):
     flights |= {5: [DISABLED], -1: [DISABLED]}
     events = [event(k, drone_id=d, mission_id=n) for d in flights for n, k in enumerate(flights[d])]
     roster = [{"drone_id": drone, "model": "QX"} for drone in (1, 2, 3, 4)]
+    missions = [mission(0), mission(1)]
     assert_rows(
-        answer("drone_survival_by_model", events, missions=[mission(0), mission(1)], drone_roster=roster),
+        answer("drone_survival_by_model", events, missions=missions, drone_roster=roster),
         [("QX", 1, 4, 1, 1, 0.75), ("QX", 2, 2, 1, 1, 0.375), (None, 1, 1, 1, 0, 0.0)],
     )
 
