@@ -163,15 +163,9 @@ def _encoders(
     prepared += [f"{bounded_sql(name)} AS _{name}" for name in forest.magnitudes]
     stages = [SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__")]
     encoded = {name: f"_{name}_index" for name in categories}
-    if categories:
-        stages.append(
-            StringIndexerModel.from_arrays_of_labels(
-                [[f"={value}" for value in known[name]] for name in categories],
-                inputCols=[f"_{name}" for name in categories],
-                outputCols=list(encoded.values()),
-                handleInvalid="keep",
-            )
-        )
+    for name, index in encoded.items():
+        values = [f"={value}" for value in known[name]]
+        stages.append(StringIndexerModel.from_labels(values, f"_{name}", index, "keep"))
     if categories and forest.one_hot:
         vectors = {name: f"_{name}_vector" for name in categories}
         encoder = OneHotEncoder(inputCols=list(encoded.values()), outputCols=list(vectors.values()))
