@@ -92,15 +92,20 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    texts: pa.Array, translation: bytes, stem_bytes: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word of the texts, and the number of words in each.
 
-    Words are what lies between spaces once every byte has gone through ``translation``.
+    Words are what lies between spaces once every byte has gone through ``translation``. With
+    ``stem_bytes``, words that begin with the same so many bytes have the same hash.
     """
     original, offsets = utf8_bytes(texts, suffix=b" ")
     data = original.tobytes().translate(translation) + b" " * 8
     edges = np.flatnonzero(np.diff(np.frombuffer(data, np.uint8) != ord(" "), prepend=False))
     starts, ends = edges[::2], edges[1::2]
+    if stem_bytes:
+        ends = np.minimum(ends, starts + stem_bytes)
 
     # Words are read eight bytes at a time, shifting out whatever follows their end.
     eight_bytes_at = np.ndarray(len(original), "<u8", data, strides=(1,))

@@ -18,6 +18,7 @@ from skyfurrow.sources.scratch import materialize, scratch_scope
 MAX_GRADES = 100
 
 _FEATURE_BITS = 31
+_STEM_BYTES = 6
 _NO_LETTER_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
 _IN_WORDS = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _SPACES_BETWEEN_WORDS = bytes(byte if byte in _IN_WORDS else 0x20 for byte in range(256))
@@ -166,9 +167,16 @@ def _known_words(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text's row and the hash of a word in it: a run of letters and digits, any case."""
+    """Pairs of a text's row and the hash of a word in it, or of a word's stem.
+
+    A word is a run of letters and digits in any case. Stems let inflected forms share evidence.
+    """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NO_LETTER_BEYOND_ASCII, " ")
-    hashes, counts = word_hashes(plain, _SPACES_BETWEEN_WORDS)
-    words = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
-    pairs = np.sort(np.repeat(np.arange(len(texts)), counts) << _FEATURE_BITS | words)
+
+    def paired(stem_bytes: int | None) -> np.ndarray:
+        hashes, counts = word_hashes(plain, _SPACES_BETWEEN_WORDS, stem_bytes)
+        words = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+        return np.repeat(np.arange(len(texts)), counts) << _FEATURE_BITS | words
+
+    pairs = np.sort(np.concatenate([paired(None), paired(_STEM_BYTES)]))
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << _FEATURE_BITS)
