@@ -29,13 +29,15 @@ _LOWER_CASE_AND_SPACES = bytes.maketrans(
 )
 
 # A task sorts the shingles of about this much text at a time, both to send and to compare them.
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_AT_ONCE = 8 << 20
+_BUCKETS_PER_TALLY = 4
 
 # Sent in place of a shingle that the sender already knows to be shared.
 _KNOWN_SHARED = 0
 
-# One text's part of a parcel: who it is, the size of its set, and how many of the shingles it sent.
-_SENDER = np.dtype([("text_key", "<i8"), ("size", "<i4"), ("sent", "<i4")])
+# One text's entry in a parcel: who it is, the size of its set, and a count of its shingles.
+_SENDER = np.dtype([("text_key", "<i8"), ("size", "<i4"), ("count", "<i4")])
+_PARCEL = "bucket int, senders binary, shingles binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,33 +91,45 @@ def overlapping_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     Any other text has nothing but shingles of its own in its prefix, and so has no candidates.
     Shingles travel in parcels to the bucket named by one half of their hash, and only the other
-    half is sent. A collision makes a shingle look shared, so it can never screen a text out.
+    half is sent. A collision makes a shingle look shared, so it can never screen a text out. The
+    counts of shared shingles come back in parcels too. There are as many buckets, one to a task,
+    as it takes to keep each small, and no more entries in either direction than there are shingles.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_AT_ONCE), shuffle_partitions(texts.sparkSession))
+    buckets = max(math.ceil(text_bytes / _TEXT_AT_ONCE), shuffle_partitions(texts.sparkSession))
+    tallies = math.ceil(buckets / _BUCKETS_PER_TALLY)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, _TEXT_BYTES_AT_ONCE):
-                yield _parcels(rows, width, buckets)
+            for rows in slices(batch, _TEXT_AT_ONCE):
+                yield _shingle_parcels(rows, width, buckets)
 
-    parcels = texts.select("text", "text_key").mapInArrow(
-        send, "bucket bigint, senders binary, shingles binary"
-    )
-    shared = parcels.groupBy("bucket").applyInArrow(
-        _count_shared, "text_key bigint, size int, shared bigint"
-    )
-    enough = (100 * F.sum("shared") >= percent * F.min("size").cast("bigint")).alias("enough")
-    return shared.groupBy("text_key").agg(enough).where("enough").select("text_key")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sharing = _sharing(*_opened(batches))
+        sharing = sharing[np.argsort(sharing["text_key"] % tallies)]
+        yield _parcels(sharing["text_key"] % tallies, sharing, np.empty(0, np.uint32))
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sharing, _ = _opened(batches)
+        keys, first, text = np.unique(sharing["text_key"], return_index=True, return_inverse=True)
+        shared = np.bincount(text, sharing["count"])
+        enough = 100 * shared >= float(percent) * sharing["size"][first]
+        yield pa.record_batch([keys[enough]], ["text_key"])
 
-def _parcels(rows: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+    # In a fixed order, a task that is run again sends the very same parcels.
+    in_order = texts.select("text", "text_key").sortWithinPartitions("text_key")
+    sent = in_order.mapInArrow(send, _PARCEL).repartitionById(buckets, "bucket")
+    returned = sent.mapInArrow(compare, _PARCEL).repartitionById(tallies, "bucket")
+    return returned.mapInArrow(tally, "text_key bigint")
+
+
+def _shingle_parcels(rows: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     """The shingles of the distinct texts among some rows, packed by bucket."""
     text_keys, firsts = np.unique(rows["text_key"].to_numpy(), return_index=True)
-    sets = [shingle_sets(texts, width) for texts in slices(rows["text"].take(firsts))]
+    sets = (shingle_sets(texts, width) for texts in slices(rows["text"].take(firsts)))
     hashes, sizes = map(np.concatenate, zip(*sets))
     order = np.argsort(hashes)
-    hashes, owner = hashes[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    hashes, owner = hashes[order], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
     sent = hashes.astype(np.uint32)
 
@@ -124,30 +138,42 @@ def _parcels(rows: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     sent[surplus], bucket[surplus] = _KNOWN_SHARED, text_keys[owner[surplus]] % buckets
 
     address = bucket * len(sizes) + owner
-    sent = sent[np.argsort(address)]
     addresses, counts = np.unique(address, return_counts=True)
     bucket, owner = np.divmod(addresses, len(sizes))
     senders = np.rec.fromarrays([text_keys[owner], sizes[owner], counts], dtype=_SENDER)
+    return _parcels(bucket, senders, sent[np.argsort(address)])
+
+
+def _sharing(senders: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """The senders of one bucket that share shingles with another text, with the count of those."""
+    order = np.argsort(shingles)
+    shingles, sender = shingles[order], np.repeat(np.arange(len(senders)), senders["count"])[order]
+    text_keys = senders["text_key"][sender]
+    same = shingles[1:] == shingles[:-1]
+    run = offsets_of(~same)[: len(shingles)]
+    is_shared = np.zeros(len(shingles), bool)
+    is_shared[run[1:][same & (text_keys[1:] != text_keys[:-1])]] = True
+    shared = is_shared[run] | (shingles == _KNOWN_SHARED)
+    which, counts = np.unique(sender[shared], return_counts=True)
+    sharing = senders[which]
+    sharing["count"] = counts
+    return sharing
+
+
+def _parcels(bucket: np.ndarray, senders: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, from senders in the order of their buckets and the shingles they send."""
     used, starts = np.unique(bucket, return_index=True)
 
     def cut(values: np.ndarray, at: np.ndarray) -> pa.Array:
         return pa.array([part.tobytes() for part in np.split(values, at)[1:]], pa.binary())
 
-    columns = [used, cut(senders, starts), cut(sent, offsets_of(counts)[starts])]
-    return pa.record_batch(columns, ["bucket", "senders", "shingles"])
+    contents = cut(senders, starts), cut(shingles, offsets_of(senders["count"])[starts])
+    return pa.record_batch([used.astype(np.int32), *contents], ["bucket", "senders", "shingles"])
 
 
-def _count_shared(parcels: pa.Table) -> pa.Table:
-    """How many of each sender's shingles in one bucket another text has too."""
-    senders = np.frombuffer(b"".join(parcels["senders"].to_pylist()), _SENDER)
-    shingles = np.frombuffer(b"".join(parcels["shingles"].to_pylist()), np.uint32)
-    order = np.argsort(shingles)
-    shingles, sender = shingles[order], np.repeat(np.arange(len(senders)), senders["sent"])[order]
-    text_keys = senders["text_key"][sender]
-    same = shingles[1:] == shingles[:-1]
-    run = offsets_of(~same)
-    is_shared = np.zeros(run[-1] + 1, bool)
-    is_shared[run[1:][same & (text_keys[1:] != text_keys[:-1])]] = True
-    is_shared[0] |= shingles[0] == _KNOWN_SHARED
-    sharing, counts = np.unique(sender[is_shared[run]], return_counts=True)
-    return pa.table({name: senders[name][sharing] for name in ("text_key", "size")} | {"shared": counts})
+def _opened(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    senders, shingles = bytearray(), bytearray()
+    for batch in batches:
+        senders += b"".join(batch["senders"].to_pylist())
+        shingles += b"".join(batch["shingles"].to_pylist())
+    return np.frombuffer(senders, _SENDER), np.frombuffer(shingles, np.uint32)
