@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyfurrow.functions.values import uniform_draw
 from skyfurrow.llm.columns import packed, unicode_text, unpacked
 from skyfurrow.llm.prefixes import PrefixFilter, leader_candidates, meetings
 from skyfurrow.llm.shingles import overlapping_texts, with_shingles
@@ -111,14 +112,16 @@ def _links(sets: DataFrame, prefix_filter: PrefixFilter, every_link: bool) -> Da
     found, before = [], math.inf
     for attempt in itertools.count():
         # The most typical set of a list leads first. Later attempts draw their leaders.
-        precedence = F.xxhash64(F.lit(attempt), "node") if attempt else F.col("typical")
+        precedence = uniform_draw("node", seed=attempt) if attempt else F.col("typical")
         contested = materialize(prefix_filter.contested(postings, precedence))
         if every_link or not entries < (pairs := meetings(contested)) < before / 2:
             break
         before = pairs
-        found.append(_verified(leader_candidates(contested), sets, prefix_filter.percent))
-        grouped = with_component(contested, "node", reduce(DataFrame.union, found))
-        postings = materialize(grouped.withColumn("group", F.col("component")).select(*columns))
+        joined = _verified(leader_candidates(contested), sets, prefix_filter.percent)
+        found.append(joined.drop("home"))
+        homes = joined.selectExpr("a AS node", "home")
+        moved = contested.select(*columns).join(homes, "node", "left")
+        postings = materialize(moved.withColumn("group", F.coalesce("home", "group")).drop("home"))
     found.append(_verified(prefix_filter.candidates(contested), sets, prefix_filter.percent))
     return reduce(DataFrame.union, found)
 
@@ -137,8 +140,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     union = F.col("set_a.size") + F.col("set_b.size") - F.col("shared")
     return materialize(
         measured.where(F.col("shared") * 100 >= union * percent).select(
-            "a",
-            "b",
+            *pairs.columns,
             F.least("set_a.first", "set_b.first")["doc_id"].alias("left_id"),
             F.greatest("set_a.first", "set_b.first")["doc_id"].alias("right_id"),
             (F.col("shared") / union).alias("similarity"),

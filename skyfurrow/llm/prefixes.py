@@ -21,6 +21,9 @@ from skyfurrow.sources.scratch import materialize
 # What verifying a candidate costs per shingle, where meeting one entry of a list costs 1.
 _VERIFICATION_COST = 0.25
 
+# The shingles of one passage all have long lists at once, so lists are cut finely.
+_TILE_ROWS = 100
+
 _POSTING = ("node", "group", "size", "position", "matches")
 
 
@@ -37,7 +40,7 @@ class PrefixFilter:
     def postings(self, sets: DataFrame) -> DataFrame:
         """One row for each shared ``shingle`` in the prefix of each set, at its ``position``.
 
-        ``sets`` has ``node``, ``size`` and ``shingles``. Every row also has the ``matches`` that its
+        ``sets`` has ``node``, ``size`` and ``shingles``. Each row also has the ``matches`` that its
         set chose, how ``typical`` the set is, and a ``group``, at first the node itself.
         """
         members = sets.select("node", "size", F.explode("shingles").alias("shingle"))
@@ -58,54 +61,58 @@ class PrefixFilter:
     def contested(self, postings: DataFrame, precedence: Column) -> DataFrame:
         """The postings that might still pair two groups, each with its part in its shingle's list.
 
-        A posting ``probes`` for smaller sets, or is ``indexed`` for larger ones, or both. It is a
-        ``stray`` unless its group is the list's largest. The list's ``leader`` is the indexed
-        posting of the highest ``precedence``.
+        A posting ``probes`` for smaller sets, or is ``indexed`` for larger ones, or both. A list's
+        ``home`` is its largest group with an indexed posting, and all others are ``stray``. Its
+        ``leader`` is the indexed posting at home with the highest ``precedence``, from 0 to 1.
         """
         size = F.col("size")
         may_be_indexed = self._within_prefix(F.struct(*_POSTING), size, F.lit(self.max_matches))
         by_group = postings.groupBy("shingle", "group").agg(
-            F.count("*").alias("n"),
             F.max("matches").alias("most_matches"),
             F.min(F.when(may_be_indexed, size)).alias("least_size"),
             F.max_by("node", F.when(may_be_indexed, precedence)).alias("leader"),
-            F.max(F.when(may_be_indexed, precedence)).alias("precedence"),
+            (F.count("*") + F.max(F.when(may_be_indexed, precedence))).alias("standing"),
         )
+        strongest = F.max(F.struct("standing", "group", "leader"))
         lists = by_group.groupBy("shingle").agg(
             F.count("*").alias("groups"),
-            F.max_by("group", "n").alias("largest_group"),
             F.max("most_matches").alias("most_matches"),
             F.min("least_size").alias("least_size"),
-            F.max_by("leader", "precedence").alias("leader"),
+            strongest["group"].alias("home"),
+            strongest["leader"].alias("leader"),
         )
         lists = materialize(lists.where("groups > 1 AND least_size IS NOT NULL"))
 
         posting, least_size = F.struct(*_POSTING), F.col("least_size")
         smallest_partner = F.greatest(least_size, F.ceil(size * self.percent / 100))
-        probes = (least_size <= size) & self._within_prefix(posting, smallest_partner, F.col("matches"))
+        can_match = self._within_prefix(posting, smallest_partner, F.col("matches"))
+        probes = (least_size <= size) & can_match
         roles = postings.join(lists, "shingle").select(
             *postings.columns,
+            "home",
             "leader",
             probes.alias("probes"),
             self._within_prefix(posting, size, F.col("most_matches")).alias("indexed"),
-            (F.col("group") != F.col("largest_group")).alias("stray"),
+            (F.col("group") != F.col("home")).alias("stray"),
         )
         return roles.where("probes OR indexed")
 
     def candidates(self, contested: DataFrame) -> DataFrame:
         """Every pair (``a``, ``b``) from two groups whose prefixes share enough shingles.
 
-        Members of a list's largest group meet only its strays, never each other. A long list is
-        cut into tiles that are joined by different tasks.
+        Postings at home meet only their list's strays, never each other. A long list is cut into
+        tiles that are joined by different tasks.
         """
         lanes = F.when(F.col("stray"), F.lit([True, False])).otherwise(F.lit([True]))
         probes = contested.where("probes").select(
             "shingle", F.explode(lanes).alias("stray"), F.struct(*_POSTING).alias("probe")
         )
-        index = contested.where("indexed").select("shingle", "stray", F.struct(*_POSTING).alias("entry"))
+        index = contested.where("indexed").select(
+            "shingle", "stray", F.struct(*_POSTING).alias("entry")
+        )
         probe, entry = F.col("probe"), F.col("entry")
         tied = (entry["size"] == probe["size"]) & (entry["node"] < probe["node"])
-        met = match_many(probes, index, ["shingle", "stray"]).where(
+        met = match_many(probes, index, ["shingle", "stray"], tile_rows=_TILE_ROWS).where(
             (probe["group"] != entry["group"])
             & ((entry["size"] < probe["size"]) | tied)
             & (entry["size"] * 100 >= probe["size"] * self.percent)
@@ -129,7 +136,7 @@ def _prefixes(percent: int, max_matches: int, sets: pa.StructArray) -> pa.Array:
         overlap = -(-size * percent // 100)
         shortest, most = len(counts) - overlap + 1, min(max_matches, overlap)
         matches.append(cheapest_matches(counts[order], shortest, most, size))
-        typical.append(np.log(counts[order]).sum() / size)
+        typical.append(1 - size / (size + np.log(counts[order]).sum()))
         prefixes.append(shingles[order[: shortest + max_matches - 1]])
     lengths = np.fromiter(map(len, prefixes), np.int64)
     prefix = lists_of(np.concatenate(prefixes), lengths)
@@ -151,7 +158,8 @@ def cheapest_matches(frequencies: np.ndarray, shortest: int, most: int, size: in
         shingles = np.bincount(passage[:length])
         entries = np.bincount(passage[:length], others[:length])
         enough = shingles >= matches
-        return entries.sum() + (entries[enough] / shingles[enough]).sum() * size * _VERIFICATION_COST
+        candidates = (entries[enough] / shingles[enough]).sum()
+        return entries.sum() + candidates * size * _VERIFICATION_COST
 
     return min(range(1, most + 1), key=cost)
 
@@ -165,9 +173,8 @@ def meetings(contested: DataFrame) -> int:
 
 
 def leader_candidates(contested: DataFrame) -> DataFrame:
-    """Each set ``a`` with the leader ``b`` that it shares most prefix shingles with, if enough."""
-    groups = contested.select(F.col("node").alias("leader"), F.col("group").alias("led")).distinct()
-    shared = contested.groupBy("node", "group", "matches", "leader").count()
-    shared = materialize(shared.where("count >= matches AND node != leader"))
-    apart = shared.join(materialize(groups), "leader").where("group != led")
-    return apart.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", "count").alias("b"))
+    """Each stray ``a`` with the leader ``b`` that has most of its prefix, if that is enough."""
+    shared = contested.where("stray").groupBy("node", "matches", "leader", "home").count()
+    best = F.max(F.struct("count", "leader", "home"))
+    strays = shared.where("count >= matches").groupBy(F.col("node").alias("a"))
+    return strays.agg(best["leader"].alias("b"), best["home"].alias("home"))
