@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes all that the one before it kept, and all but the last return the columns that they
-were given. What a stage does with nulls, repeated rows and empty tables is stated by its operator.
+were given, extra ones included. Texts are processed whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +17,38 @@ from skyfurrow.sources.scratch import materialize, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that fit none."""
+    """Learn the languages from the labelled documents, and drop the texts that fit none.
+
+    Texts that are null or have no letter go too. A null ``lang`` is no reason to, nor is a repeat.
+    """
     identified = train_identifier(docs).identify(packed(docs, text=F.col("text")))
     return unpacked(identified.where(~F.col("rejected")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the smallest id."""
+    """Of each group of exact and near copies, keep the document with the smallest id.
+
+    A null id comes last. Texts without words resemble nothing and stay; repeated rows stay once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mark, and bring ``n_chars`` of those documents up to date."""
+    """Replace every secret by a mark, and bring ``n_chars`` of those documents up to date.
+
+    No row is dropped, and one without a secret is unchanged, whatever is null in it.
+    """
     redacted = redact_secrets(packed(docs, text=F.col("text"), n_chars=F.col("n_chars")))
     n_chars = F.when(F.col("n_secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return unpacked(redacted.withColumn("n_chars", n_chars), "text", "n_chars").to(docs.schema)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until the sources have their target weights."""
+    """Repeat and sample documents until the sources have their target weights.
+
+    A document taken twice becomes two equal rows. Null is the last source, and a text without
+    words is repeated only as often as its whole source is.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), **MIX_OPTIONS)
 
 

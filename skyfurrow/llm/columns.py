@@ -80,8 +80,13 @@ def unpacked(rows: DataFrame, *results: str) -> DataFrame:
     return _renamed(rows.select(f"{ROW}.*", *kept), aliases)
 
 
+def unused_name(stem: str) -> str:
+    """A column name that no input has."""
+    return f"{stem}_{uuid.uuid4().hex[:8]}"
+
+
 def _unused_names(names: Sequence[str]) -> dict[str, str]:
-    return {f"{name}_{uuid.uuid4().hex[:8]}": name for name in names}
+    return {unused_name(name): name for name in names}
 
 
 def _renamed(rows: DataFrame, aliases: dict[str, str]) -> DataFrame:

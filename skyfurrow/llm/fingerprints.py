@@ -34,7 +34,10 @@ class BottomK:
             raise ValueError("A sketch needs at least two hashes, and a shingle one word")
 
     def fingerprint(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add each whole text's ``sketch`` and its estimated ``distinct_shingles``."""
+        """Add each whole text's ``sketch`` and its estimated ``distinct_shingles``.
+
+        Both replace columns of those names. Every row gets its own, so no rows give none.
+        """
         sketched = with_fields(docs, F.struct(self.sketch(text_col).alias("sketch")))
         return sketched.withColumn("distinct_shingles", self.distinct_count("sketch"))
 

@@ -54,7 +54,8 @@ def jaccard_join(
 
     A text with fewer words than a shingle is one shingle. One that is null or has no word is linked
     with nothing. Rows are documents of their own even if they share an id, and a null id counts as
-    larger than any other. Input columns other than the two named are left out.
+    larger than any other. Input columns other than the two named are left out, and an empty table
+    gives empty results.
     """
     if width < 1 or max_matches < 1 or not 0 < percent <= 100:
         raise ValueError("width and max_matches must be positive, and percent from 1 to 100")

@@ -53,7 +53,8 @@ class LanguageIdentifier:
         score, from 0 to 1, is its lead over the other languages, halved at the limit.
 
         A text that is null or has no letter is `UNDETERMINED`, scores 0 and is rejected. If no
-        language was learned, other texts are undetermined too, but not rejected.
+        language was learned, other texts are undetermined too, but not rejected. Each row is
+        judged by itself, repeated or not, and the new columns replace any of the same names.
         """
         table, models, calibration = symbol_table(), self.models, self.calibration
         judge = batch_function(

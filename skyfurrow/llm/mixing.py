@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import or_zero
-from skyfurrow.llm.columns import indexes, packed, unpacked, word_count
+from skyfurrow.llm.columns import indexes, packed, unpacked, unused_name, word_count
 from skyfurrow.llm.ordering import numbered
 from skyfurrow.scaling.joins import join_on, lookup
 from skyfurrow.settings import shuffle_partitions
@@ -42,7 +42,8 @@ def plan_mix(
     Null is a source like any other, and one without a positive weight gets nothing. Null text has
     size 0. A document whose importance is not a positive, finite number gets whole copies only.
     The draw is a hash of ``seed``, id and text, so reruns agree however the rows are partitioned,
-    and repeated rows are sampled together, as if they were one larger document.
+    and repeated rows are sampled together, as if they were one larger document. An empty table
+    gives no rows, and the new columns replace any of the same names.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("The budget cannot be negative, and max_copies must be at least 1")
@@ -69,7 +70,7 @@ def plan_mix(
 
 def mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The documents with their own columns, each as often as `plan_mix` takes it."""
-    original = "_" * (1 + max(map(len, docs.columns)))
+    original = unused_name("original")
     planned = plan_mix(docs.withColumn(original, F.struct("*")), weights, **options)
     return planned.select(original, F.explode(indexes(F.col("copies")))).select(f"{original}.*")
 

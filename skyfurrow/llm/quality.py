@@ -84,7 +84,8 @@ def judge_quality(
     The model is fitted on all of ``docs``, and a document passes with a posterior of ``threshold``
     or more. Texts are measured once, into a table; without ``keep_text`` it leaves them out.
     ``rules`` are the `prose_rules` unless given, by which null and empty texts fail. A rule's
-    null is an abstention. Repeated rows each count in the fit and get the same verdict.
+    null is an abstention. Repeated rows each count in the fit and get the same verdict. An empty
+    table gives no rows, and the new columns replace any of the same names.
     """
     rules = prose_rules() if rules is None else rules
     measured = with_fields(docs, text_signals(text_col))

@@ -45,6 +45,7 @@ def scan_secrets(docs: DataFrame, *, text_col: str = "text", fdr: float = 0.01)
     false-discovery rate within the document; those that pass are of kind `RANDOM`, unless a known
     kind covers them. Positions count code points from 0 with the end excluded. Spans of different
     kinds may overlap, and are ordered by start and then by kind. Null and empty texts have none.
+    Each row is scanned by itself, repeated or not, and the column replaces one of that name.
     """
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -33,7 +33,8 @@ def assign_shards(
 
     Null falls into a dimension's first cell and NaN ranks last. Rows of one cell follow ``id_col``,
     null first, and then a hash of the row; repeated rows get neighbouring places. With fewer rows
-    than shards, some shards stay empty.
+    than shards, some shards stay empty, and an empty table gives no rows. The new columns replace
+    any of the same names.
     """
     if shards < 1 or not 1 <= bits <= _MOST_BITS or not 0 < bits * len(dimensions) <= _INDEX_BITS:
         raise ValueError(

@@ -49,6 +49,7 @@ class SeverityModel:
 
         A text is toxic if a grade above 0 is more likely than not. A word counts wherever in the
         text it stands, and only once. Null and empty texts get the verdict for no telling word.
+        Each row is graded by itself, repeated or not, and the new columns replace any namesakes.
         """
         grades, thresholds, words, strengths, weights = astuple(self)
 

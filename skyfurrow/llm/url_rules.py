@@ -62,6 +62,8 @@ def judge_urls(
     then the last in code-point order. A rule with null text or verdict is ignored. Where none
     fits, rule and priority are null and the verdict is ``default``. That includes a URL that is
     null or has no ``://``, whose host and path are empty, unless a rule is all wildcards.
+    Repeated rows are each judged, an empty table gives no rows, and the new columns replace any
+    of the same names.
     """
     located = packed(pages, host=url_host(url_col), path=url_path(url_col))
     places = materialize(located.select("host", "path").distinct())
@@ -106,9 +108,9 @@ def index_rules(rules: DataFrame, places: DataFrame) -> DataFrame:
 def candidate_rules(places: DataFrame, index: DataFrame) -> DataFrame:
     """Each (host, path) beside every indexed rule whose token it has.
 
-    Spark broadcasts the index if its files are small, and otherwise splits crowded tokens.
+    The index is broadcast if it measures small. Otherwise crowded tokens are salted.
     """
-    return _with_tokens(places).join(index, "token")
+    return lookup(_with_tokens(places), index, ["token"], "inner")
 
 
 def _with_tokens(places: DataFrame) -> DataFrame:
