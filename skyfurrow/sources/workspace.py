@@ -24,11 +24,12 @@ class Workspace:
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> Workspace:
-        """The lasting workspace in ``output_dir``, or a new one in the shared folder for None."""
+        """The lasting workspace in ``output_dir``, or for None one that ends with the session."""
         if output_dir is not None:
             return cls(spark, folders.qualified(spark, output_dir))
         run = uuid.uuid4().hex
         root = folders.qualified(spark, f"{shared_folder(spark)}/skyfurrow-run-{run}")
+        folders.OwnFolder(spark, root).remove_on_exit()
         return cls(spark, root, f"{catalog.DEFAULT_DATABASE}_{run}")
 
     def folder(self, name: str) -> str:
