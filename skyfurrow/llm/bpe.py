@@ -1,6 +1,7 @@
 """Byte-level BPE encoding by speculation and verification, and decoding."""
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -85,7 +86,7 @@ class _Encoder:
         self._vocabulary = vocabulary
         self._words = regex.compile(WORD_PATTERN)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._special_ids = {text: np.int32(n).tobytes() for text, n in vocabulary.special.items()}
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -114,7 +115,7 @@ class _Encoder:
     def _split(self, phrase: str) -> list[str]:
         words = []
         for n, piece in enumerate(self._special.split(phrase)):
-            words += [piece] if n % 2 else self._words.findall(piece)
+            words += [piece] if n % 2 else self._words.findall(piece, concurrent=False)
         return words
 
 

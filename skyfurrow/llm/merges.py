@@ -9,11 +9,15 @@ import json
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 
-from skyfurrow.llm.batches import offsets_of
+from skyfurrow.llm.batches import offsets_of, ranges
 
 _NEVER = np.iinfo(np.int32).max
 
+# Words of up to this many bytes are merged side by side, and longer ones with a heap each.
+_SHORT_WORD = 31
+
 # The bytes that a byte-level vocabulary file writes as themselves. The rest follow from U+0100.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -46,16 +50,16 @@ class Vocabulary:
         keys = self._pair_key(self._left, self._right)
         self._ranks = _Table(keys, ranks, missing=_NEVER)
         self._rank_of_pair = dict(zip(keys.tolist(), ranks.tolist()))
-        self._made = made.tolist()
+        self._made = made
         self._build_trie()
 
     def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         """The ids of each word as 32-bit integers: the proposed ones, unless they are refuted."""
         tokens, offsets = self.propose(words)
-        proposed, cuts = tokens.astype(np.int32).tobytes(), (4 * offsets).tolist()
-        encoded = [proposed[start:end] for start, end in zip(cuts, cuts[1:])]
-        for n in self.refuted(tokens, offsets).tolist():
-            encoded[n] = np.array(self.merge_exactly(words[n]), np.int32).tobytes()
+        encoded = _packed(tokens, offsets)
+        refuted = self.refuted(tokens, offsets).tolist()
+        for n, ids in zip(refuted, self.merge_exactly([words[n] for n in refuted])):
+            encoded[n] = ids
         return encoded
 
     def propose(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +95,36 @@ class Vocabulary:
         seams = np.flatnonzero(word[:-1] == word[1:])
         return np.unique(word[seams[self._merge_across(tokens[seams], tokens[seams + 1], _NEVER)]])
 
-    def merge_exactly(self, word: bytes) -> list[int]:
-        """Apply the merges by rank, leftmost first, in O(n log n) for a word of n bytes."""
+    def merge_exactly(self, words: Sequence[bytes]) -> list[bytes]:
+        """Apply the merges to each word by rank, leftmost first. Gives ids as 32-bit integers."""
+        short = iter(self._merge_short([word for word in words if len(word) <= _SHORT_WORD]))
+        return [next(short) if len(w) <= _SHORT_WORD else self._merge_long(w) for w in words]
+
+    def _merge_short(self, words: Sequence[bytes]) -> list[bytes]:
+        """Lay the words out as the rows of a matrix, and make one merge in every row per pass."""
+        gone, width = len(self.spellings), _SHORT_WORD + 1
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        at = ranges(np.arange(len(words)) * width, lengths)
+        tokens = np.full(len(words) * width, gone, np.int32)
+        tokens[at] = np.array(self._byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        ranks = np.full(len(tokens), _NEVER, np.int32)
+        ranks[at] = self._ranks[self._pair_key(tokens[at], tokens[at + 1])]
+        after, before = (np.arange(len(tokens), dtype=np.int32) + step for step in (1, -1))
+        rows = np.arange(len(words))
+        while len(rows):
+            at = rows * width + ranks.reshape(-1, width)[rows].argmin(axis=1)
+            at = at[ranks[at] < _NEVER]
+            partner, rows = after[at], at // width
+            tokens[at], tokens[partner], ranks[partner] = self._made[ranks[at]], gone, _NEVER
+            after[at] = after[partner]
+            before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                ranks[left] = self._ranks[self._pair_key(tokens[left], tokens[right])]
+        remains = tokens != gone
+        return _packed(tokens[remains], offsets_of(remains.reshape(-1, width).sum(axis=1)))
+
+    def _merge_long(self, word: bytes) -> bytes:
+        """Merge a word of n bytes in O(n log n)."""
         rank_of, size = self._rank_of_pair.get, len(self.spellings) + 1
         gone = size - 1
         tokens = [*map(self._byte_ids.__getitem__, word), gone]
@@ -104,13 +136,13 @@ class Vocabulary:
             partner = after[at]
             if rank_of(tokens[at] * size + tokens[partner]) != rank:
                 continue
-            tokens[at], tokens[partner] = self._made[rank], gone
+            tokens[at], tokens[partner] = int(self._made[rank]), gone
             after[at] = after[partner]
             before[after[at]] = at
             for left, right in ((before[at], at), (at, after[at])):
                 if (rank := rank_of(tokens[left] * size + tokens[right])) is not None:
                     heapq.heappush(queue, (rank, left))
-        return [token for token in tokens if token != gone]
+        return np.array([token for token in tokens if token != gone], np.int32).tobytes()
 
     def _merge_across(self, left: np.ndarray, right: np.ndarray, until: int) -> np.ndarray:
         """Whether a merge would cross the seam of each pair before both tokens are complete.
@@ -153,20 +185,23 @@ class Vocabulary:
         self._token_at[list(ends)] = list(ends.values())
 
     def _pair_key(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left * (len(self.spellings) + 1) + right
+        return left.astype(np.int64) * (len(self.spellings) + 1) + right
 
 
 class _Table:
     """A mapping between integers that is read a whole array at a time."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, missing: int) -> None:
-        order = np.argsort(keys)
-        self._keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self._values = np.append(values[order], missing)
+        self._keys = pd.Index(keys)
+        self._values = np.append(values, missing)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self._keys, keys)
-        return self._values[np.where(self._keys[at] == keys, at, -1)]
+        return self._values[self._keys.get_indexer(keys)]
+
+
+def _packed(tokens: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    data, cuts = tokens.astype(np.int32).tobytes(), (4 * offsets).tolist()
+    return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
 def _require_plain_byte_level(file: dict) -> None:
@@ -182,4 +217,4 @@ def _require_plain_byte_level(file: dict) -> None:
         or any(token.get(option) for token in file["added_tokens"] for option in token_options)
         or any(" " in token["content"] for token in file["added_tokens"])
     ):
-        raise ValueError("Only plain byte-level BPE tokenizers, without a normalizer, are supported")
+        raise ValueError("Only plain byte-level BPE tokenizers without a normalizer are supported")
