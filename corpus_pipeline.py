@@ -54,9 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row of the mix into its token ids, and tell whether those decode to its text."""
-    vocabulary = bpe.load_vocabulary(spark)
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    rows = docs.select("doc_id", "lang", "source", "text")
+    return bpe.round_trip(rows, bpe.load_vocabulary(spark)).select(
         "doc_id",
         "lang",
         "source",

@@ -1,13 +1,11 @@
 """Byte-level BPE encoding by speculation and verification, and decoding."""
 
 import os
-import re
-from itertools import chain
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +13,18 @@ from skyfurrow.llm.batches import (
     batch_function,
     lists_of,
     offsets_of,
-    ranges,
+    slices,
     struct_of,
     utf8_bytes,
 )
 from skyfurrow.llm.columns import unicode_text, with_fields
 from skyfurrow.llm.merges import Vocabulary
+from skyfurrow.llm.pretokens import character_classes, split_words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The pattern by which byte-level tokenizers cut a text into words.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-# A task forgets the phrases that it has encoded once they take about this many bytes.
-_MEMORY_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 140
-
-_IDS_PER_SLICE = 1 << 18
+# Within this many bytes of text, each distinct word is encoded only once.
+_TEXT_AT_ONCE = 8 << 20
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
@@ -48,12 +41,19 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``: those that the tokenizers library gives for the whole text.
 
-    Greedy longest match proposes the tokens of all new words of a batch, array operations test
+    Greedy longest match proposes the tokens of all distinct words of a batch, array operations test
     every adjacent pair, and only the words that fail are merged step by step. A special token's
-    string becomes its id, but none is added. Null and empty texts have no tokens.
+    string becomes its id, but none is added. Null and empty texts have no tokens. Repeated rows are
+    each encoded, an empty table gives no rows, and the column replaces one of that name.
     """
-    encoder = batch_function(docs.sparkSession, _Encoder(vocabulary), "token_ids array<int>")
-    return with_fields(docs, encoder(unicode_text(text_col)))
+    to_ids = _encoder(vocabulary)
+    encoded = batch_function(
+        docs.sparkSession,
+        lambda texts: struct_of(token_ids=to_ids(texts)),
+        "token_ids array<int>",
+        _TEXT_AT_ONCE,
+    )
+    return with_fields(docs, encoded(unicode_text(text_col)))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -62,74 +62,51 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     Null and unknown ids are skipped, bytes that are not UTF-8 become U+FFFD, and a null list
     gives the empty text.
     """
-    letters = np.frombuffer(b"".join(vocabulary.spellings), np.uint8)
-    unknown = len(vocabulary.lengths)
-    starts, lengths = offsets_of(vocabulary.lengths), np.append(vocabulary.lengths, 0)
+    to_texts = _decoder(vocabulary)
+    decoded = batch_function(
+        rows.sparkSession, lambda ids: struct_of(decoded=to_texts(ids)), "decoded string"
+    )
+    return with_fields(rows, decoded(F.col(ids_col)))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two."""
+    to_ids, to_texts = _encoder(vocabulary), _decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return struct_of(token_ids=ids, decoded=pa.concat_arrays(map(to_texts, slices(ids))))
+
+    result_type = "token_ids array<int>, decoded string"
+    both = batch_function(docs.sparkSession, there_and_back, result_type, _TEXT_AT_ONCE)
+    return with_fields(docs, both(unicode_text(text_col)))
+
 
-    def spell(lists: pa.Array) -> pa.Array:
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.ListArray]:
+    classes = character_classes()
+
+    def to_ids(texts: pa.Array) -> pa.ListArray:
+        parts = (split_words(part, classes, vocabulary.special) for part in slices(texts))
+        words, word_counts = zip(*parts)
+        coded = pc.dictionary_encode(pa.concat_arrays(words))
+        known = [vocabulary.encode_words(part) for part in slices(coded.dictionary)]
+        ids = pa.chunked_array(known, pa.list_(pa.int32())).combine_chunks().take(coded.indices)
+        text_starts = ids.offsets.to_numpy()[offsets_of(np.concatenate(word_counts))]
+        return lists_of(ids.values, np.diff(text_starts))
+
+    return to_ids
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
+    spellings = pa.array([*vocabulary.spellings, b""], pa.binary())
+    unknown = len(spellings) - 1
+
+    def to_texts(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-        data = letters[ranges(starts[ids], lengths[ids])].tobytes()
-        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-        cuts = offsets_of(lengths[ids])[offsets_of(counts)].tolist()
-        texts = [data[start:end].decode(errors="replace") for start, end in zip(cuts, cuts[1:])]
-        return struct_of(decoded=texts)
-
-    decoder = batch_function(rows.sparkSession, spell, "decoded string", _IDS_PER_SLICE)
-    return with_fields(rows, decoder(F.col(ids_col)))
-
-
-class _Encoder:
-    """Encodes batches of texts, and each distinct phrase only once while it is remembered."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._words = regex.compile(WORD_PATTERN)
-        longest_first = sorted(vocabulary.special, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._special_ids = {text: np.int32(n).tobytes() for text, n in vocabulary.special.items()}
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        phrases, offsets = _phrases(texts)
-        coded = pc.dictionary_encode(phrases)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([phrase for phrase in distinct if phrase not in self._known])
-        ids = pa.array(map(self._known.get, distinct), pa.large_binary()).take(coded.indices)
-        ends = offsets_of(pc.binary_length(ids).to_numpy() // 4)
-        flat = np.frombuffer(ids.buffers()[2], np.int32, ends[-1])
-        return struct_of(token_ids=lists_of(flat, np.diff(ends[offsets])))
-
-    def _learn(self, phrases: list[str]) -> None:
-        split = [self._split(phrase) for phrase in phrases]
-        words = list(set(chain.from_iterable(split)))
-        encoded = self._vocabulary.encode_words([word.encode() for word in words])
-        ids_of = dict(zip(words, encoded)) | self._special_ids
-        ids = [b"".join(map(ids_of.get, own)) for own in split]
-        self._known.update(zip(phrases, ids))
-        self._known_bytes += _BYTES_PER_ENTRY * len(ids) + sum(map(len, chain(phrases, ids)))
-
-    def _split(self, phrase: str) -> list[str]:
-        words = []
-        for n, piece in enumerate(self._special.split(phrase)):
-            words += [piece] if n % 2 else self._words.findall(piece, concurrent=False)
-        return words
-
-
-def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts into pieces of whole words. Gives all pieces, and each text's offset in them.
-
-    `WORD_PATTERN` always starts a word at a space beside a visible ASCII character. Finding those
-    takes no regular expression, which then has to run only on the distinct pieces.
-    """
-    data, text_starts = utf8_bytes(texts)
-    visible = (data > 0x20) & (data < 0x7F)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1 : len(data) - 1] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pieces, np.searchsorted(cuts, text_starts)
+        known_ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, offsets = utf8_bytes(spellings.take(known_ids))
+        cuts = offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        texts = (text.tobytes().decode(errors="replace") for text in np.split(data, cuts[1:-1]))
+        return pa.array(texts, pa.string())
+
+    return to_texts

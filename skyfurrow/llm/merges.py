@@ -6,12 +6,13 @@ own, stay those two tokens (Berglund and van der Merwe, 2023). A guess can thus
 
 import heapq
 import json
-from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from skyfurrow.llm.batches import offsets_of, ranges
+from skyfurrow.llm.batches import lists_of, ranges, utf8_bytes
 
 _NEVER = np.iinfo(np.int32).max
 
@@ -53,24 +54,23 @@ class Vocabulary:
         self._made = made
         self._build_trie()
 
-    def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
-        """The ids of each word as 32-bit integers: the proposed ones, unless they are refuted."""
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word's bytes: the proposed ones, unless they are refuted."""
         tokens, offsets = self.propose(words)
-        encoded = _packed(tokens, offsets)
-        refuted = self.refuted(tokens, offsets).tolist()
-        for n, ids in zip(refuted, self.merge_exactly([words[n] for n in refuted])):
-            encoded[n] = ids
-        return encoded
-
-    def propose(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        refuted = self.refuted(tokens, offsets)
+        merged = self.merge_exactly(words.take(refuted))
+        encoded = _replaced(lists_of(tokens, np.diff(offsets)), refuted, merged)
+        places = pc.index_in(pa.array(list(self.special), words.type), words)
+        special = pa.array([[token] for token in self.special.values()], encoded.type)
+        return _replaced(encoded, places.drop_null().to_numpy(), special.filter(places.is_valid()))
+
+    def propose(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Cut words greedily into longest tokens. Gives all ids, and each word's offset in them."""
-        data = np.frombuffer(b"".join(words), np.uint8)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        offsets = offsets_of(lengths)
-        word_end = np.repeat(offsets[1:], lengths)
+        data, offsets = utf8_bytes(words)
+        word_end = np.repeat(offsets[1:], np.diff(offsets))
 
         # Walk down the trie from all positions at once.
-        longest = np.zeros(len(data), np.int64)
+        longest = np.zeros(len(data), np.int32)
         start, node, depth = np.arange(len(data)), np.zeros(len(data), np.int64), 0
         while len(start):
             node = self._children[256 * node + data[start + depth]]
@@ -95,18 +95,20 @@ class Vocabulary:
         seams = np.flatnonzero(word[:-1] == word[1:])
         return np.unique(word[seams[self._merge_across(tokens[seams], tokens[seams + 1], _NEVER)]])
 
-    def merge_exactly(self, words: Sequence[bytes]) -> list[bytes]:
-        """Apply the merges to each word by rank, leftmost first. Gives ids as 32-bit integers."""
-        short = iter(self._merge_short([word for word in words if len(word) <= _SHORT_WORD]))
-        return [next(short) if len(w) <= _SHORT_WORD else self._merge_long(w) for w in words]
+    def merge_exactly(self, words: pa.Array) -> pa.ListArray:
+        """Apply the merges to each word by rank, leftmost first."""
+        is_long = pc.binary_length(words).to_numpy() > _SHORT_WORD
+        short = self._merge_short(pc.if_else(is_long, b"", words))
+        long = pa.array(map(self._merge_long, words.filter(is_long).to_pylist()), short.type)
+        return _replaced(short, np.flatnonzero(is_long), long)
 
-    def _merge_short(self, words: Sequence[bytes]) -> list[bytes]:
+    def _merge_short(self, words: pa.Array) -> pa.ListArray:
         """Lay the words out as the rows of a matrix, and make one merge in every row per pass."""
         gone, width = len(self.spellings), _SHORT_WORD + 1
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        at = ranges(np.arange(len(words)) * width, lengths)
+        data, offsets = utf8_bytes(words)
+        at = ranges(np.arange(len(words)) * width, np.diff(offsets))
         tokens = np.full(len(words) * width, gone, np.int32)
-        tokens[at] = np.array(self._byte_ids)[np.frombuffer(b"".join(words), np.uint8)]
+        tokens[at] = np.array(self._byte_ids)[data]
         ranks = np.full(len(tokens), _NEVER, np.int32)
         ranks[at] = self._ranks[self._pair_key(tokens[at], tokens[at + 1])]
         after, before = (np.arange(len(tokens), dtype=np.int32) + step for step in (1, -1))
@@ -121,9 +123,9 @@ class Vocabulary:
             for left, right in ((before[at], at), (at, after[at])):
                 ranks[left] = self._ranks[self._pair_key(tokens[left], tokens[right])]
         remains = tokens != gone
-        return _packed(tokens[remains], offsets_of(remains.reshape(-1, width).sum(axis=1)))
+        return lists_of(tokens[remains], remains.reshape(-1, width).sum(axis=1))
 
-    def _merge_long(self, word: bytes) -> bytes:
+    def _merge_long(self, word: bytes) -> list[int]:
         """Merge a word of n bytes in O(n log n)."""
         rank_of, size = self._rank_of_pair.get, len(self.spellings) + 1
         gone = size - 1
@@ -142,7 +144,7 @@ class Vocabulary:
             for left, right in ((before[at], at), (at, after[at])):
                 if (rank := rank_of(tokens[left] * size + tokens[right])) is not None:
                     heapq.heappush(queue, (rank, left))
-        return np.array([token for token in tokens if token != gone], np.int32).tobytes()
+        return [token for token in tokens if token != gone]
 
     def _merge_across(self, left: np.ndarray, right: np.ndarray, until: int) -> np.ndarray:
         """Whether a merge would cross the seam of each pair before both tokens are complete.
@@ -199,9 +201,10 @@ class _Table:
         return self._values[self._keys.get_indexer(keys)]
 
 
-def _packed(tokens: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    data, cuts = tokens.astype(np.int32).tobytes(), (4 * offsets).tolist()
-    return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+def _replaced(lists: pa.ListArray, places: np.ndarray, others: pa.ListArray) -> pa.ListArray:
+    chosen = np.arange(len(lists))
+    chosen[places] = len(lists) + np.arange(len(others))
+    return pa.concat_arrays([lists, others]).take(chosen)
 
 
 def _require_plain_byte_level(file: dict) -> None:
@@ -215,6 +218,5 @@ def _require_plain_byte_level(file: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, model_options))
         or any(token.get(option) for token in file["added_tokens"] for option in token_options)
-        or any(" " in token["content"] for token in file["added_tokens"])
     ):
         raise ValueError("Only plain byte-level BPE tokenizers without a normalizer are supported")

@@ -133,7 +133,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = bpe.load_vocabulary(spark)
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     id_list = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(id_list, 256).alias("ids_sha256"),

@@ -5,6 +5,7 @@ import os
 import random
 from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -40,13 +41,21 @@ def test_any_text_gets_the_ids_of_the_library_and_decodes_back(spark, vocabulary
         assert row.decoded == (row.text or "") and row.row == "mine"
 
 
+@pytest.mark.parametrize("texts", [[None, ""], ["'"], ["<|endof", "text|>", "a'", "s ", "b"]])
+def test_tiny_texts_side_by_side_stay_apart(spark, vocabulary, library, texts):
+    docs = frame(spark, [document(1, text) for text in texts]).coalesce(1)
+    found = bpe.round_trip(docs, vocabulary).select("token_ids", "decoded").collect()
+    assert found == [(library.encode(text or "").ids, text or "") for text in texts]
+
+
 def test_exactly_the_wrong_proposals_are_refuted(vocabulary):
     rng = random.Random(9)
     words = [bytes(rng.choices(b"aaeehnrst", k=rng.randint(1, 12))) for _ in range(4000)]
     words += [letter * n for letter in (b"a", b"=", b"0") for n in range(1, 70)]
-    tokens, offsets = vocabulary.propose(words)
-    proposals = [tokens[start:end].astype("int32").tobytes() for start, end in pairwise(offsets)]
-    wrong = [n for n, ids in enumerate(vocabulary.merge_exactly(words)) if proposals[n] != ids]
+    tokens, offsets = vocabulary.propose(pa.array(words))
+    proposals = [tokens[start:end].tolist() for start, end in pairwise(offsets)]
+    exact = vocabulary.merge_exactly(pa.array(words)).to_pylist()
+    wrong = [n for n, ids in enumerate(exact) if proposals[n] != ids]
     assert vocabulary.refuted(tokens, offsets).tolist() == wrong
     assert 0 < len(wrong) < 0.7 * len(words)
 
@@ -59,9 +68,9 @@ def test_a_token_that_merging_cannot_reach_is_never_proposed(library):
     file["model"] |= {"vocab": letters | made, "merges": merges}
     content = json.dumps(file | {"added_tokens": []})
     words = ["".join(word) for n in range(1, 6) for word in product("abc", repeat=n)]
-    encoded = Vocabulary(content).encode_words([word.encode() for word in words])
+    encoded = Vocabulary(content).encode_words(pa.array(words, pa.binary()))
     expected = Tokenizer.from_str(content).encode_batch(words)
-    assert [list(memoryview(ids).cast("i")) for ids in encoded] == [e.ids for e in expected]
+    assert encoded.to_pylist() == [e.ids for e in expected]
 
 
 def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark, vocabulary, library):
