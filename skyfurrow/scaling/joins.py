@@ -45,7 +45,8 @@ def lookup(
     spark = rows.sparkSession
     heavy = heavy_buckets(rows, keys, _LOOKUP_PIECES_PER_TASK)
     if not heavy:
-        return join_on(rows, table, keys, how, null_safe)
+        # Going by its compressed size, Spark might broadcast the table after all.
+        return join_on(rows, table.hint("merge"), keys, how, null_safe)
     listed = F.from_json(F.lit(json.dumps(heavy)), "map<string, bigint>")
     pieces = spark.range(0, 1, numPartitions=1).select(F.explode(listed))
     pieces = F.broadcast(pieces.selectExpr(f"bigint(key) AS {_BUCKET}", f"value AS {_SALT}"))
@@ -56,7 +57,7 @@ def lookup(
 
     scattered = _scatter(with_pieces(rows), _SALT)
     copied = _copy(with_pieces(_typed_like(table, rows, keys)), _SALT)
-    return join_on(scattered, copied, [*keys, _SALT], how, null_safe).drop(_SALT)
+    return join_on(scattered, copied.hint("merge"), [*keys, _SALT], how, null_safe).drop(_SALT)
 
 
 def with_group_aggregates(
