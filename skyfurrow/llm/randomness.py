@@ -25,8 +25,8 @@ ENCODINGS = {
     "base64url": (ascii_uppercase, ascii_lowercase, digits, "-_"),
 }
 
-# The structure that each character of an ordinary token is taken to add. Identifiers in camel
-# case, the hardest to tell from keys, show about this much, and plain words over twice as much.
+# The structure that each character of an ordinary token is taken to add. It is set low on
+# purpose: identifiers in camel case typically show twice as much, and plain words three times.
 _STRUCTURE_PER_CHARACTER = 1.0
 
 
