@@ -3,6 +3,9 @@
 A batch writes to a folder of its own, which counts once Spark has marked the write as finished.
 A stopped write is therefore invisible, and a batch that is delivered again finds its folder and
 does nothing. No table format beyond Parquet is needed.
+
+A run removes the folders that it made and no longer needs. Those of earlier runs it only marks
+with a `SUPERSEDED` file, which tells whoever keeps the storage that they can go.
 """
 
 import math
@@ -20,6 +23,8 @@ from skyfurrow.sources import folders
 from skyfurrow.sources.scratch import materialize
 from skyfurrow.sources.tables import empty_table
 
+SUPERSEDED = "_SUPERSEDED"
+
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _TIERS = 5
 
@@ -46,9 +51,7 @@ class BatchLog:
 
     def batches(self, before: float = math.inf) -> list[int]:
         """The ids of the finished batches, oldest first."""
-        marks = folders.matching(self._spark, f"{folders.literal(self._path)}/batch=*/_SUCCESS")
-        ids = (int(re.search(r"batch=(-?\d+)/_SUCCESS$", mark)[1]) for mark in marks)
-        return sorted(batch_id for batch_id in ids if batch_id < before)
+        return [batch_id for batch_id in self._marked("_SUCCESS") if batch_id < before]
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch is finished."""
@@ -79,9 +82,12 @@ class BatchLog:
         return [Partition(int(m[1]), m[2], m.string) for m in found if int(m[1]) in finished]
 
     def release_partition(self, batch_id: int, value: str) -> None:
-        """Remove one partition of a batch, if this object created the batch's folder."""
+        """`release` one partition of a batch."""
+        name = f"{self._partition_by}={value}"
         if batch_id in self._own_folders:
-            self._own_folders[batch_id].remove(f"{self._partition_by}={value}")
+            self._own_folders[batch_id].remove(name)
+        elif folders.exists(self._spark, folder := f"{self._folder(batch_id)}/{name}"):
+            folders.touch(self._spark, f"{folder}/{SUPERSEDED}")
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all that are finished."""
@@ -95,15 +101,21 @@ class BatchLog:
         return self.read(self.batches(before)[-1:])
 
     def release(self, before: int) -> None:
-        """Remove the batches below an id, as far as this object created their folders."""
+        """Give up the batches below an id: remove those this object made, and mark the others."""
         for batch_id in [own for own in self._own_folders if own < before]:
             self._own_folders.pop(batch_id).remove()
+        for batch_id in set(self.batches(before)).difference(self._marked(SUPERSEDED)):
+            folders.touch(self._spark, f"{self._folder(batch_id)}/{SUPERSEDED}")
 
     def release_old(self, keep: int = 10) -> None:
         """`release` all but the last few batches, which slow readers may still be on."""
         if batches := self.batches():
             self.release(before=batches[-keep:][0])
 
+    def _marked(self, mark: str) -> list[int]:
+        files = folders.matching(self._spark, f"{folders.literal(self._path)}/batch=*/{mark}")
+        return sorted(int(re.search(rf"batch=(-?\d+)/{mark}$", file)[1]) for file in files)
+
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/batch={batch_id}"
 

@@ -230,12 +230,14 @@ def test_a_large_file_that_cannot_be_read_is_only_reported(spark, tmp_path, capl
     assert "missing or unreadable" in caplog.text
 
 
-def test_a_refresh_warns_of_panels_without_data_and_previews_notes(spark, workspace, caplog):
+def test_a_refresh_takes_large_files_and_warns_of_empty_panels(spark, workspace, tmp_path, caplog):
     files = table(spark, "dashboard_files", [{"file_id": 1, "content": "x,y,note\n1,2,windy"}])
-    dashboard.refresh_event_panels(files, workspace)
+    (tmp_path / "large.csv").write_text("note,x\ncalm,3\n")
+    dashboard.refresh_event_panels(files, workspace, read_large_csv(spark, f"{tmp_path}/large.csv"))
     warned = re.findall(r"The panel (\w+) has no data", caplog.text)
     assert sorted(warned) == ["active_drones", "battery_tiers", "event_types", "priority_battery"]
-    assert spark.table(workspace.table("dashboard_preview")).first().note == "windy"
+    preview = spark.table(workspace.table("dashboard_preview"))
+    assert_rows(preview.select("x", "note"), [(1.0, "windy"), (3.0, "calm")])
 
 
 def test_a_reupload_replaces_its_own_rows_only(workspace, tmp_path):

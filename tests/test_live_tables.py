@@ -2,6 +2,7 @@
 
 import logging
 import os
+import shutil
 import time
 from datetime import date
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from skyfurrow.plans import live
 from skyfurrow.plans.index import equivalent_sql
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
-from skyfurrow.sources.batch_tables import BatchLog, KeyedTable, TieredLog
+from skyfurrow.sources.batch_tables import SUPERSEDED, BatchLog, KeyedTable, TieredLog
 from skyfurrow.sources.tables import read_events, read_table, stream_table
 from skyfurrow.streaming.activity import FieldActivity
 from skyfurrow.streaming.archive import UNDATED, EventArchive
@@ -233,6 +234,17 @@ def test_keyed_table_keeps_its_rows_through_snapshots(spark, output):
     assert not Path(output, "changes", "batch=0").exists()
 
 
+def test_separate_runs_mark_all_but_two_snapshots_as_no_longer_needed(spark, output):
+    for batch_id in range(6):
+        keys = KeyedTable(spark, output, "id bigint", ["id"], snapshot_every=1)
+        keys.upsert(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    marked = {mark.parent for mark in Path(output).rglob(SUPERSEDED)}
+    assert len(set(Path(output).glob("snapshots/batch=*")) - marked) == 2
+    for folder in marked:
+        shutil.rmtree(folder)
+    assert_rows(keys.read(), [(n,) for n in range(6)])
+
+
 def test_reading_for_a_batch_pushes_its_key_range_to_the_scan(spark, output, capsys):
     stored = KeyedTable(spark, output, "id bigint", ["id"])
     stored.upsert(0, spark.range(100))
