@@ -14,11 +14,14 @@ from skyfurrow.llm.prefixes import PrefixFilter, leader_candidates, meetings
 from skyfurrow.llm.shingles import overlapping_texts, with_shingles
 from skyfurrow.scaling.components import with_component
 from skyfurrow.scaling.joins import lookup
-from skyfurrow.settings import shuffles_released
+from skyfurrow.settings import broadcast_bytes, shuffles_released
 from skyfurrow.sources.scratch import materialize, scratch_scope
 
 _DOCUMENT = ["doc_id", "text_key"]
 
+# Broadcasting a list of keys saves a shuffle of all texts, so it is worth up to this many of them.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -66,7 +69,8 @@ def jaccard_join(
     )
     with scratch_scope() as keep, shuffles_released(docs.sparkSession):
         wanted = materialize(overlapping_texts(texts, width, percent))
-        flagged = lookup(texts, wanted.withColumn("wanted", F.lit(True)), ["text_key"])
+        flags = wanted.withColumn("wanted", F.lit(True))
+        flagged = lookup(texts, flags, ["text_key"], small=_are_few(wanted))
         rows = materialize(with_shingles(flagged, width))
         rows = rows.withColumn("rank", F.struct(F.isnull("doc_id").alias("unnamed"), *_DOCUMENT))
         sets = rows.where("size > 0").groupBy("set_key", "size")
@@ -89,7 +93,7 @@ def drop_near_duplicates(
     counted = members.groupBy(*_DOCUMENT, "leads").count()
     affected = materialize(counted.where("NOT leads OR count > 1").drop("count"))
     rows = packed(docs, doc_id=F.col(id_col), text_key=_text_key(text_col))
-    kept = lookup(rows, affected, _DOCUMENT, "left_anti", null_safe=True)
+    kept = lookup(rows, affected, _DOCUMENT, "left_anti", null_safe=True, small=_are_few(affected))
     repeated = affected.where("leads")
     if not repeated.isEmpty():
         copies = lookup(rows, repeated, _DOCUMENT, "left_semi", null_safe=True)
@@ -101,6 +105,10 @@ def _text_key(text_col: str) -> Column:
     return F.xxhash64(text_col)
 
 
+def _are_few(keys: DataFrame) -> bool:
+    return broadcast_bytes(keys.sparkSession) >= 0 and keys.count() <= MAX_BROADCAST_KEYS
+
+
 def _links(sets: DataFrame, prefix_filter: PrefixFilter, every_link: bool) -> DataFrame:
     """Verified pairs of nodes, enough to connect all that the full join would.
 

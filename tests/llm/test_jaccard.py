@@ -83,7 +83,7 @@ def test_every_link_is_found_among_texts_of_few_words(spark, as_if_huge):
     assert_rows(links, expected)
 
 
-def test_one_of_a_large_group_stays_after_few_verifications(spark):
+def test_one_of_a_large_group_stays_after_few_verifications(spark, as_if_huge):
     rng = random.Random(12)
     template, verified, verify = prose(rng, 150), [], jaccard._verified
     copies = [document(n, edited(rng, template, n % 3)) for n in range(900)]
