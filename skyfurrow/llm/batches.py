@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Value = TypeVar("Value")
@@ -16,6 +16,10 @@ SLICE_LENGTH = 1 << 20
 
 _ROW_OVERHEAD = 16
 
+# Each task holds several copies of a batch outside the heap, so Spark's 64 MB are too many.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
@@ -38,10 +42,28 @@ def batch_function(
         own = cloudpickle.loads(shipped.value)
         for batch in batches:
             yield from map(own, slices(batch, slice_length))
+            pa.default_memory_pool().release_unused()
 
+    _keep_batches_small(spark)
     return F.arrow_udf(in_slices, result_type)
 
 
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` in batches of a few megabytes."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Set the session's batch size unless it has one. Plans run later, so the setting stays."""
+    if not spark.conf.get(_BATCH_BYTES_SETTING, None):
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def slices(values: Value, length: int = SLICE_LENGTH) -> Iterator[Value]:
     """Cut texts or lists into runs of about ``length`` bytes or items, never inside a value.
 

@@ -23,7 +23,7 @@ from skyfurrow.llm.pretokens import character_classes, split_words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Within this many bytes of text, each distinct word is encoded only once.
+# Within a batch of up to this many bytes of text, each distinct word is encoded only once.
 _TEXT_AT_ONCE = 8 << 20
 
 

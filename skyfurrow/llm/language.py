@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfurrow.llm.batches import SLICE_LENGTH, batch_function, slices, struct_of
+from skyfurrow.llm.batches import SLICE_LENGTH, batch_function, map_batches, slices, struct_of
 from skyfurrow.llm.columns import unicode_text, with_fields
 from skyfurrow.llm.kneser_ney import (
     CharacterModel,
@@ -136,7 +136,7 @@ def _ngram_counts(labelled: DataFrame) -> DataFrame:
 
     schema = "language string, calibrates boolean, gram bigint, count bigint"
     return (
-        labelled.mapInArrow(count_batches, schema)
+        map_batches(labelled, count_batches, schema)
         .groupBy("language", "gram")
         .agg(
             F.sum("count").alias("count"),

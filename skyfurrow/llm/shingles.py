@@ -14,6 +14,7 @@ from skyfurrow.llm.batches import (
     GOLDEN,
     batch_function,
     lists_of,
+    map_batches,
     offsets_of,
     ranges,
     scramble,
@@ -28,7 +29,7 @@ _LOWER_CASE_AND_SPACES = bytes.maketrans(
     (string.ascii_uppercase + "\t\n\v\f\r").encode(), (string.ascii_lowercase + " " * 5).encode()
 )
 
-# A task sorts the shingles of about this much text at a time, both to send and to compare them.
+# A task sorts the shingles of at most this much text at a time, both to send and to compare them.
 _TEXT_AT_ONCE = 8 << 20
 _BUCKETS_PER_TALLY = 4
 
@@ -118,9 +119,9 @@ def overlapping_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
 
     # In a fixed order, a task that is run again sends the very same parcels.
     in_order = texts.select("text", "text_key").sortWithinPartitions("text_key")
-    sent = in_order.mapInArrow(send, _PARCEL).repartitionById(buckets, "bucket")
-    returned = sent.mapInArrow(compare, _PARCEL).repartitionById(tallies, "bucket")
-    return returned.mapInArrow(tally, "text_key bigint")
+    sent = map_batches(in_order, send, _PARCEL).repartitionById(buckets, "bucket")
+    returned = map_batches(sent, compare, _PARCEL).repartitionById(tallies, "bucket")
+    return map_batches(returned, tally, "text_key bigint")
 
 
 def _shingle_parcels(rows: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
