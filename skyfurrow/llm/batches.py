@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 Value = TypeVar("Value")
 
-SLICE_LENGTH = 1 << 20
+# Working arrays take some fifty bytes for each byte of a slice.
+SLICE_LENGTH = 1 << 18
 
 _ROW_OVERHEAD = 16
 
@@ -40,9 +41,8 @@ def batch_function(
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = cloudpickle.loads(shipped.value)
-        for batch in batches:
+        for batch in _releasing(batches):
             yield from map(own, slices(batch, slice_length))
-            pa.default_memory_pool().release_unused()
 
     _keep_batches_small(spark)
     return F.arrow_udf(in_slices, result_type)
@@ -55,7 +55,15 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` in batches of a few megabytes."""
     _keep_batches_small(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(lambda batches: transform(_releasing(batches)), schema)
+
+
+def _releasing(batches: Iterator[Value]) -> Iterator[Value]:
+    """After each batch, give back what Arrow and NumPy have freed. Workers outlive their tasks."""
+    for batch in batches:
+        yield batch
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def _keep_batches_small(spark: SparkSession) -> None:

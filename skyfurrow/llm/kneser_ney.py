@@ -17,11 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyfurrow.llm.batches import SLICE_LENGTH, utf8_bytes
+from skyfurrow.llm.batches import utf8_bytes
 from skyfurrow.sources.scratch import materialize, scratch_scope
 
 ORDER = 4
 
+# Among this many symbols, each distinct n-gram is counted or scored only once.
+SYMBOLS_AT_ONCE = 1 << 20
+
 _BITS = 15
 _SYMBOLS = 1 << _BITS
 _GAP = 0
@@ -57,9 +60,9 @@ class Symbols:
 
     def ngrams(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In windows of bounded size, the n-gram that ends at each symbol and the text it is in."""
-        for start in range(0, len(self._symbols), 2 * SLICE_LENGTH):
+        for start in range(0, len(self._symbols), SYMBOLS_AT_ONCE):
             lead = min(start, ORDER - 1)
-            window = slice(start - lead, start + 2 * SLICE_LENGTH)
+            window = slice(start - lead, start + SYMBOLS_AT_ONCE)
             symbols, owner = self._symbols[window], self._owner[window]
             grams = symbols.astype(np.int64)
             for back in range(1, ORDER):

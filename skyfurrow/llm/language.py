@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfurrow.llm.batches import SLICE_LENGTH, batch_function, map_batches, slices, struct_of
+from skyfurrow.llm.batches import batch_function, map_batches, slices, struct_of
 from skyfurrow.llm.columns import unicode_text, with_fields
 from skyfurrow.llm.kneser_ney import (
+    SYMBOLS_AT_ONCE,
     CharacterModel,
     Symbols,
     cross_entropies,
@@ -62,7 +63,7 @@ class LanguageIdentifier:
             lambda texts: _verdicts(Symbols(texts, table), models, calibration),
             "lang_pred string, score double, rejected boolean, "
             "cross_entropy double, scored_length bigint",
-            2 * SLICE_LENGTH,
+            SYMBOLS_AT_ONCE,
         )
         return with_fields(docs, judge(unicode_text(text_col)))
 
@@ -128,7 +129,7 @@ def _ngram_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             keys = batch.drop_columns("text").to_pandas()
             for (language, calibrates), rows in keys.groupby(list(keys)).indices.items():
-                for texts in slices(batch["text"].take(rows), 2 * SLICE_LENGTH):
+                for texts in slices(batch["text"].take(rows), SYMBOLS_AT_ONCE):
                     for grams, _ in Symbols(texts, table).ngrams():
                         distinct, counts = np.unique(grams, return_counts=True)
                         group = (pa.repeat(k, len(counts)) for k in (language, bool(calibrates)))

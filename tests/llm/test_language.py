@@ -57,7 +57,7 @@ def textbook_entropy(training: list[str], text: str) -> float:
 
 
 def test_cross_entropies_follow_the_formula_across_windows(identifier, monkeypatch):
-    monkeypatch.setattr(kneser_ney, "SLICE_LENGTH", 4)
+    monkeypatch.setattr(kneser_ney, "SYMBOLS_AT_ONCE", 8)
     texts = ["Theron, and 12 ingtion!", "a", "schöung der XYZ"]
     symbols = kneser_ney.Symbols(pa.array(texts), kneser_ney.symbol_table())
     found = kneser_ney.cross_entropies(symbols, list(identifier.models.values()))
