@@ -31,6 +31,9 @@ KNOWN_KINDS = {
 
 _TOKEN = f"[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
 
+# The words of a path or a name would hide a key among them, so its parts are tested too.
+_TOKEN_PART = f"[A-Za-z0-9]{{{MIN_TOKEN_LENGTH},}}"
+
 # Every secret is an assigned value or lies in a long token, so other texts need no closer look.
 _SUSPICIOUS = f"{KNOWN_KINDS['assign'][0]}|{_TOKEN}"
 
@@ -41,11 +44,13 @@ def scan_secrets(docs: DataFrame, *, text_col: str = "text", fdr: float = 0.01)
     """Add ``secrets``: the (``kind``, ``start``, ``end``) of every secret in the whole text.
 
     Matches of each of the `KNOWN_KINDS` are taken leftmost and without overlap, and then dropped if
-    too short. Besides, every long token goes through the tests of `randomness`, with ``fdr`` as the
-    false-discovery rate within the document; those that pass are of kind `RANDOM`, unless a known
-    kind covers them. Positions count code points from 0 with the end excluded. Spans of different
-    kinds may overlap, and are ordered by start and then by kind. Null and empty texts have none.
-    Each row is scanned by itself, repeated or not, and the column replaces one of that name.
+    too short. Besides, every long token and every long part between its separators goes through the
+    tests of `randomness`, with ``fdr`` as the false-discovery rate within the document; those that
+    pass are of kind `RANDOM`, unless another span covers them.
+
+    Positions count code points from 0 with the end excluded. Spans of different kinds may overlap,
+    and are ordered by start and then by kind. Null and empty texts have none. Each row is scanned
+    by itself, repeated or not, and the column replaces one of that name.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -95,16 +100,22 @@ def _spans(text: str, fdr: float) -> list[Span]:
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
     ]
-    tokens = list(re.finditer(_TOKEN, text))
-    random = [(RANDOM, *tokens[n].span()) for n in discoveries([t[0] for t in tokens], fdr)]
     spans, covered = [], 0
-    for kind, start, end in sorted(known + random, key=lambda span: span[1]):
+    for kind, start, end in sorted(known + _random_spans(text, fdr), key=lambda span: span[1]):
         if kind != RANDOM or end > covered:
             spans.append((kind, start, end))
         covered = max(covered, end)
     return spans
 
 
+def _random_spans(text: str, fdr: float) -> list[Span]:
+    """The tokens and parts of tokens that look random, each token before its parts."""
+    matches = (match for pattern in (_TOKEN, _TOKEN_PART) for match in re.finditer(pattern, text))
+    places = list(dict.fromkeys(match.span() for match in matches))
+    found = discoveries([text[start:end] for start, end in places], fdr)
+    return [(RANDOM, *places[n]) for n in sorted(found)]
+
+
 def _without(text: str, spans: list[Span], mark: str) -> str:
     pieces, done = [], 0
     for _, start, end in spans:

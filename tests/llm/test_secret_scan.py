@@ -33,6 +33,25 @@ def test_spans_in_hand_made_and_odd_texts(spark):
     assert found == [expected.get(row[1], "") for row in rows]
 
 
+def test_a_key_is_found_inside_a_path_or_a_name(spark):
+    frames = [
+        "GET https://example.com/accounts/settings/integrations/webhooks/{}/deliveries/latest",
+        "export the_billing_service_production_signing_{} first",
+        "saved as nightly-backup-of-the-customer-database-{}-before-the-migration",
+    ]
+    ordinary = [text.format("getElementsByTagNameNamespace") for text in frames]
+    docs = frame(spark, [document(1, text) for text in [t.format(KEY) for t in frames] + ordinary])
+    redacted = [row.text for row in secret_scan.redact_secrets(docs).collect()]
+    assert redacted == [text.format("[SECRET]") for text in frames] + ordinary
+
+
+def test_a_key_with_a_separator_of_its_own_is_one_span(spark):
+    keys = [f"{KEY[:at]}/{KEY[at:]}" for at in range(1, len(KEY))]
+    scanned = secret_scan.scan_secrets(frame(spark, [document(1, key) for key in keys]))
+    found = {spans for (spans,) in scanned.select(secret_scan.span_list("secrets")).collect()}
+    assert found == {f"random:0:{len(KEY) + 1}"}
+
+
 def test_redaction_leaves_everything_but_the_secrets(spark):
     texts = [f"é token: {HEX}x, {KEY}!", "nothing here", "", None]
     docs = with_clashes(frame(spark, [document(1, text) for text in texts]), "cleaned", "given")
