@@ -38,6 +38,10 @@ _STEADY_LENGTH = 200
 _LEAST_LIMIT = 1.0
 _LEAST_DOCUMENTS = 3
 
+# A text whose excess is this many times the upper quartile's is taken to be wrongly labelled.
+# Even with an exponential tail, fewer than one in 100,000 true ones would stray so far.
+_FENCE_QUARTILES = 16
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -79,8 +83,9 @@ def train_identifier(
     """Learn a language from every label, counting the n-grams of all labelled texts.
 
     A tenth of the texts is also scored by models that have not seen it. Each language's limit is
-    set so that at most the share ``false_rejections`` of those would be rejected. The models hold
-    up to ``max_ngrams`` n-grams in all, which bounds their broadcast at 32 bytes each.
+    set so that at most the share ``false_rejections`` of those would be rejected. Far outliers are
+    left out of that share, so that junk under a label does not make room for more junk. The models
+    hold up to ``max_ngrams`` n-grams in all, which bounds their broadcast at 32 bytes each.
 
     Rows without a label or a letter teach nothing. Repeated rows count each time, but copies are
     never on both sides of the calibration.
@@ -159,7 +164,10 @@ def _calibration(held_out: DataFrame, false_rejections: float) -> Calibration:
         entropy, length, count = (cells[name].to_numpy() for name in ("entropy", "length", "count"))
         if count.sum() >= _LEAST_DOCUMENTS:
             usual = _quantile(entropy, count, 0.5)
-            limit = _quantile(_excess(entropy, usual, length), count, 1 - false_rejections)
+            excess = _excess(entropy, usual, length)
+            fence = max(_FENCE_QUARTILES * _quantile(excess, count, 0.75), _LEAST_LIMIT)
+            credible = excess <= fence
+            limit = _quantile(excess[credible], count[credible], 1 - false_rejections)
             calibration[language] = usual, max(limit, _LEAST_LIMIT)
     return calibration
 

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,15 @@ def test_new_texts_are_identified_and_foreign_ones_rejected(spark, identifier):
         assert has_letter or (row.rejected and row.score == 0)
 
 
+def test_junk_under_a_label_does_not_loosen_the_limit(spark):
+    rng = random.Random(18)
+    # Random letters, made up for the test, that are wrongly labelled as English.
+    junk = [document(-1, "".join(rng.choices(ascii_lowercase + "    ", k=300))) for _ in range(200)]
+    misled = train_identifier(frame(spark, labelled(19, 2000) + junk[:100]))
+    judged = misled.identify(frame(spark, labelled(20, 200) + junk[100:])).collect()
+    assert [row.rejected for row in judged] == [False] * 200 + [True] * 100
+
+
 def test_a_pruned_model_keeps_its_bound_and_sums_to_one(spark):
     models = train_identifier(frame(spark, labelled(15, 40)), max_ngrams=600).models
     assert sum(len(level.grams) for m in models.values() for level in m.levels.values()) <= 600
