@@ -1,6 +1,7 @@
 """Sets of word shingles, and an exact screen for the texts that cannot resemble any other."""
 
 import hashlib
+import itertools
 import math
 import string
 from collections.abc import Iterator
@@ -33,6 +34,9 @@ _LOWER_CASE_AND_SPACES = bytes.maketrans(
 _TEXT_AT_ONCE = 8 << 20
 _BUCKETS_PER_TALLY = 4
 
+# Up to this many tasks for each of the session's shuffle partitions, every bucket has its own.
+_TASKS_PER_PARTITION = 16
+
 # Sent in place of a shingle that the sender already knows to be shared.
 _KNOWN_SHARED = 0
 
@@ -93,8 +97,8 @@ def overlapping_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
     Any other text has nothing but shingles of its own in its prefix, and so has no candidates.
     Shingles travel in parcels to the bucket named by one half of their hash, and only the other
     half is sent. A collision makes a shingle look shared, so it can never screen a text out. The
-    counts of shared shingles come back in parcels too. There are as many buckets, one to a task,
-    as it takes to keep each small, and no more entries in either direction than there are shingles.
+    counts of shared shingles come back in parcels too, once for all copies of a text. There are as
+    many buckets as it takes to keep each small, and a task holds only one of them at a time.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / _TEXT_AT_ONCE), shuffle_partitions(texts.sparkSession))
@@ -106,24 +110,29 @@ def overlapping_texts(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 yield _shingle_parcels(rows, width, buckets)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sharing = _sharing(*_opened(batches))
-        sharing = sharing[np.argsort(sharing["text_key"] % tallies)]
-        yield _parcels(sharing["text_key"] % tallies, sharing, np.empty(0, np.uint32))
+        for senders, shingles in _opened(batches):
+            sharing = _sharing(senders, shingles)
+            sharing = sharing[np.argsort(sharing["text_key"] % tallies)]
+            yield _parcels(sharing["text_key"] % tallies, sharing, np.empty(0, np.uint32))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sharing, _ = _opened(batches)
-        keys, first, text = np.unique(sharing["text_key"], return_index=True, return_inverse=True)
-        shared = np.bincount(text, sharing["count"])
-        enough = 100 * shared >= float(percent) * sharing["size"][first]
-        yield pa.record_batch([keys[enough]], ["text_key"])
+        for sharing, _ in _opened(batches):
+            yield pa.record_batch([_sharing_enough(sharing, percent)], ["text_key"])
 
     # In a fixed order, a task that is run again sends the very same parcels.
     in_order = texts.select("text", "text_key").sortWithinPartitions("text_key")
-    sent = map_batches(in_order, send, _PARCEL).repartitionById(buckets, "bucket")
-    returned = map_batches(sent, compare, _PARCEL).repartitionById(tallies, "bucket")
+    sent = _delivered(map_batches(in_order, send, _PARCEL), buckets)
+    returned = _delivered(map_batches(sent, compare, _PARCEL), tallies)
     return map_batches(returned, tally, "text_key bigint")
 
 
+def _delivered(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Bring each bucket's parcels together. Only tasks with several buckets need a sort."""
+    tasks = min(buckets, _TASKS_PER_PARTITION * shuffle_partitions(parcels.sparkSession))
+    delivered = parcels.repartitionById(tasks, F.col("bucket") % tasks)
+    return delivered if tasks == buckets else delivered.sortWithinPartitions("bucket")
+
+
 def _shingle_parcels(rows: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
     """The shingles of the distinct texts among some rows, packed by bucket."""
     text_keys, firsts = np.unique(rows["text_key"].to_numpy(), return_index=True)
@@ -146,7 +155,10 @@ def _shingle_parcels(rows: pa.RecordBatch, width: int, buckets: int) -> pa.Recor
 
 
 def _sharing(senders: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """The senders of one bucket that share shingles with another text, with the count of those."""
+    """The texts of one bucket that share shingles with another text, with the count of those.
+
+    Copies of a text arrive from many tasks, and the one with the highest count stands for them all.
+    """
     order = np.argsort(shingles)
     shingles, sender = shingles[order], np.repeat(np.arange(len(senders)), senders["count"])[order]
     text_keys = senders["text_key"][sender]
@@ -158,7 +170,15 @@ def _sharing(senders: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     which, counts = np.unique(sender[shared], return_counts=True)
     sharing = senders[which]
     sharing["count"] = counts
-    return sharing
+    sharing = sharing[np.argsort(-counts)]
+    return sharing[np.unique(sharing["text_key"], return_index=True)[1]]
+
+
+def _sharing_enough(sharing: np.ndarray, percent: int) -> np.ndarray:
+    """The keys of the texts whose counts from all buckets add up to ``percent`` of their size."""
+    keys, first, text = np.unique(sharing["text_key"], return_index=True, return_inverse=True)
+    shared = np.bincount(text, sharing["count"])
+    return keys[100 * shared >= float(percent) * sharing["size"][first]]
 
 
 def _parcels(bucket: np.ndarray, senders: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
@@ -172,9 +192,12 @@ def _parcels(bucket: np.ndarray, senders: np.ndarray, shingles: np.ndarray) -> p
     return pa.record_batch([used.astype(np.int32), *contents], ["bucket", "senders", "shingles"])
 
 
-def _opened(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    senders, shingles = bytearray(), bytearray()
-    for batch in batches:
-        senders += b"".join(batch["senders"].to_pylist())
-        shingles += b"".join(batch["shingles"].to_pylist())
-    return np.frombuffer(senders, _SENDER), np.frombuffer(shingles, np.uint32)
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The senders and the shingles of one `_delivered` bucket after another."""
+    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
+    for _, of_bucket in itertools.groupby(parcels, lambda parcel: parcel["bucket"]):
+        senders, shingles = bytearray(), bytearray()
+        for parcel in of_bucket:
+            senders += parcel["senders"]
+            shingles += parcel["shingles"]
+        yield np.frombuffer(senders, _SENDER), np.frombuffer(shingles, np.uint32)
