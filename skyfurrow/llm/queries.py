@@ -160,7 +160,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document's secrets, with counts by kind and a digest of those of known kinds."""
-    scanned = secret_scan.scan_secrets(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    scanned = secret_scan.scan_secrets(docs, whole_matches=True)
 
     def of_kind(*kinds: str):
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -40,13 +40,16 @@ _SUSPICIOUS = f"{KNOWN_KINDS['assign'][0]}|{_TOKEN}"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
-def scan_secrets(docs: DataFrame, *, text_col: str = "text", fdr: float = 0.01) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, *, text_col: str = "text", fdr: float = 0.01, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: the (``kind``, ``start``, ``end``) of every secret in the whole text.
 
     Matches of each of the `KNOWN_KINDS` are taken leftmost and without overlap, and then dropped if
     too short. Besides, every long token and every long part between its separators goes through the
     tests of `randomness`, with ``fdr`` as the false-discovery rate within the document; those that
-    pass are of kind `RANDOM`, unless another span covers them.
+    pass are of kind `RANDOM`, unless another span covers them. The span of an assignment is its
+    value, or with ``whole_matches`` everything from its keyword to the end of the value.
 
     Positions count code points from 0 with the end excluded. Spans of different kinds may overlap,
     and are ordered by start and then by kind. Null and empty texts have none. Each row is scanned
@@ -54,7 +57,8 @@ def scan_secrets(docs: DataFrame, *, text_col: str = "text", fdr: float = 0.01)
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        return struct_of(secrets=pa.array((spans for _, spans in _scanned(texts, fdr)), _SPANS))
+        found = (spans for _, spans in _scanned(texts, fdr, whole_matches))
+        return struct_of(secrets=pa.array(found, _SPANS))
 
     result_type = "secrets array<struct<kind: string, start: int, end: int>>"
     scanner = batch_function(docs.sparkSession, scan, result_type)
@@ -70,7 +74,7 @@ def redact_secrets(
     """
 
     def redact(texts: pa.Array) -> pa.Array:
-        found = list(_scanned(texts, fdr))
+        found = list(_scanned(texts, fdr, whole_matches=False))
         cleaned = [_without(text, spans, mark) if spans else None for text, spans in found]
         counts = [len(spans) for _, spans in found]
         return struct_of(cleaned=pa.array(cleaned, pa.string()), n_secrets=counts)
@@ -87,15 +91,15 @@ def span_list(spans: ColumnOrName) -> Column:
     return F.array_join(written, ",")
 
 
-def _scanned(texts: pa.Array, fdr: float) -> Iterator[tuple[str, list[Span]]]:
+def _scanned(texts: pa.Array, fdr: float, whole_matches: bool) -> Iterator[tuple[str, list[Span]]]:
     for value, suspicious in zip(texts, pc.match_substring_regex(texts, _SUSPICIOUS).to_pylist()):
         text = value.as_py() if suspicious else ""
-        yield text, _spans(text, fdr) if text else []
+        yield text, _spans(text, fdr, whole_matches) if text else []
 
 
-def _spans(text: str, fdr: float) -> list[Span]:
+def _spans(text: str, fdr: float, whole_matches: bool) -> list[Span]:
     known = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if whole_matches else 1))
         for kind, (pattern, least) in KNOWN_KINDS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least

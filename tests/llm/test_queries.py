@@ -175,6 +175,23 @@ def test_known_secrets_are_counted_and_digested(on_sample, docs):
     assert any(row.n_assign for row in scanned) and not any(row.n_random for row in scanned)
 
 
+def test_a_listed_assignment_spans_its_whole_match(spark, tmp_path):
+    # The passwords and keys are made up for the test.
+    expected = {
+        '\U0001f681 PassWord" : "hunter22" apikey=short': (1, 0, 0, "assign:2:23"),
+        f"token={'ab' * 12}": (1, 0, 1, "assign:0:30,hex:6:30"),
+        f"my_secret: AKIA{'B' * 16}": (1, 1, 0, "assign:3:31,access:11:31"),
+        "password = short": (0, 0, 0, ""),
+    }
+    docs = frame(spark, [document(n, text) for n, text in enumerate(expected)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scanned = queries.secret_spans(spark, str(tmp_path))
+    assert_rows(
+        scanned.select("doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256"),
+        [(n, *found, sha256(found[-1])) for n, found in enumerate(expected.values())],
+    )
+
+
 def test_the_scan_for_secrets_is_one_pass_without_a_shuffle(spark, sample_dir, capsys):
     plan = plan_of(queries.secret_spans(spark, sample_dir), capsys)
     assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan
