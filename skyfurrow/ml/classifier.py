@@ -18,13 +18,9 @@ from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import DEFAULT_SEED
 from skyfurrow.ml.features import CATEGORIES, FEATURES, LABEL, category_indexes
-from skyfurrow.ml.training import (
-    MAX_CATEGORY_VALUES,
-    MAX_TRAINING_ROWS,
-    bounded_sql,
-    require_few_values,
-    settled,
-)
+from skyfurrow.ml.large_forest import GrownForest, fit_large_forest
+from skyfurrow.ml.training import MAX_CATEGORY_VALUES, bounded_sql, require_few_values, settled
+from skyfurrow.settings import large_forest_rows
 from skyfurrow.sources import folders
 
 PREDICTION = "predicted_type"
@@ -36,8 +32,8 @@ _DEFAULT_BINS = 32
 class Forest:
     """What a classifier looks at and how large it grows.
 
-    It learns from a sample of about ``max_rows`` if there are more. ``partitions`` is how many
-    tasks share the fit; by default it follows from the rows alone, not from the cluster.
+    It learns from every row, unless ``max_rows`` asks for a sample. ``partitions`` is how many
+    parts the rows are laid out in; by default it follows from the rows alone, not from the cluster.
     """
 
     features: Sequence[str] = FEATURES
@@ -45,7 +41,7 @@ class Forest:
     depth: int = 10
     seed: int = DEFAULT_SEED
     one_hot: bool = False
-    max_rows: int = MAX_TRAINING_ROWS
+    max_rows: int | None = None
     partitions: int | None = None
 
     @property
@@ -75,10 +71,21 @@ def train_classifier(
 
 def fit_settled(training: DataFrame, forest: Forest, indexes: DataFrame | None) -> PipelineModel:
     """`train_classifier` on rows that are `settled` already, or on a filtered part of them."""
+    (model,) = fit_depths(training, forest, indexes, [forest.depth])
+    spark = training.sparkSession
+    return PipelineModel(
+        [s.to_mllib(spark) if isinstance(s, GrownForest) else s for s in model.stages]
+    )
+
+
+def fit_depths(
+    training: DataFrame, forest: Forest, indexes: DataFrame | None, depths: Sequence[int]
+) -> list[PipelineModel]:
+    """`fit_settled` at each of several depths, for models that only have to `predict`."""
     size = training.count()
     if size == 0:
         nothing = f"SELECT *, string(NULL) AS {PREDICTION} FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=nothing)])
+        return [PipelineModel([SQLTransformer(statement=nothing)]) for _ in depths]
     learned = [LABEL, *forest.categories]
     if indexes is None:
         indexes = category_indexes(training, learned)
@@ -88,7 +95,7 @@ def fit_settled(training: DataFrame, forest: Forest, indexes: DataFrame | None)
     if size < least_rows:
         copies = F.explode(F.array_repeat(F.lit(0), math.ceil(least_rows / size)))
         training = training.withColumn("_copy", copies)
-    return _fit(training, forest, known)
+    return _fit(training, size, forest, known, depths)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -131,26 +138,39 @@ def _known_values(indexes: DataFrame, columns: Sequence[str]) -> dict[str, list[
     return known
 
 
-def _fit(training: DataFrame, forest: Forest, known: dict[str, list[str]]) -> PipelineModel:
+def _fit(
+    training: DataFrame,
+    size: int,
+    forest: Forest,
+    known: dict[str, list[str]],
+    depths: Sequence[int],
+) -> list[PipelineModel]:
     encoders = _encoders(training, forest, known)
     labeller = StringIndexerModel.from_labels(known[LABEL], LABEL, "_label", "keep")
     # With under three classes, MLlib ties the model to the session, which tasks cannot be sent.
     classes = max(len(known[LABEL]), 3)
     examples = PipelineModel([*encoders, labeller]).transform(training)
-    fitted = RandomForestClassifier(
+    estimator = RandomForestClassifier(
         featuresCol="_features",
         labelCol="_label",
         predictionCol="_prediction",
         rawPredictionCol="_votes",
         probabilityCol="_probability",
         numTrees=forest.trees,
-        maxDepth=forest.depth,
+        maxDepth=max(depths),
         maxBins=max([_DEFAULT_BINS, *(len(known[name]) + 1 for name in forest.categories)]),
         cacheNodeIds=True,
         seed=forest.seed,
-    ).fit(examples.withMetadata("_label", {"ml_attr": {"type": "nominal", "num_vals": classes}}))
+    )
+    if size > large_forest_rows(training.sparkSession):
+        deepest = fit_large_forest(estimator, examples, size, classes)
+        fitted = [deepest.cut(depth) for depth in depths]
+    else:
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+        examples = examples.withMetadata("_label", nominal)
+        fitted = [estimator.fit(examples, {estimator.maxDepth: depth}) for depth in depths]
     decoder = IndexToString(inputCol="_prediction", outputCol=PREDICTION, labels=known[LABEL])
-    return PipelineModel([*encoders, fitted, decoder])
+    return [PipelineModel([*encoders, trees, decoder]) for trees in fitted]
 
 
 def _encoders(

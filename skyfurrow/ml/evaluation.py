@@ -5,8 +5,6 @@ otherwise vouch for each other.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
-from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -17,7 +15,7 @@ from skyfurrow.ml.classifier import (
     PREDICTION,
     Forest,
     feature_importances,
-    fit_settled,
+    fit_depths,
     predict,
     train_classifier,
 )
@@ -86,18 +84,21 @@ def cross_validate_depth(
     rows = with_fold(complete_events(events), ["zone_id"], folds)
     indexes = category_indexes(rows, [LABEL, *forest.categories])
 
-    def trial(setting: tuple[int, int]) -> tuple:
-        depth, fold = setting
+    def try_depths(fold: int) -> list[tuple]:
         held_out = F.col("fold") == fold
-        model = fit_settled(training.where(~held_out), replace(forest, depth=depth), indexes)
-        return (*setting, *accuracy(predict(model, rows.where(held_out))).first())
+        models = fit_depths(training.where(~held_out), forest, indexes, depths)
+        return [
+            (depth, fold, *accuracy(predict(model, rows.where(held_out))).first())
+            for depth, model in zip(depths, models)
+        ]
 
     def mean_accuracy(depth: int) -> float:
         return fmean([s for d, _, _, s in trials if d == depth and s is not None] or [0.0])
 
     examples = rows.select("fold", LABEL, *forest.features)
     with settled(examples, forest.max_rows, forest.partitions) as training:
-        trials = run_together(spark, trial, product(depths, range(1, folds + 1)), width=folds)
+        by_fold = run_together(spark, try_depths, range(1, folds + 1), width=folds)
+    trials = [outcome for of_depth in zip(*by_fold) for outcome in of_depth]
     best = max(sorted(depths), key=mean_accuracy)
     return literal_table(
         spark,

@@ -35,7 +35,7 @@ def require_few_values(name: str, count: int) -> None:
 
 @contextmanager
 def settled(
-    rows: DataFrame, max_rows: int = MAX_TRAINING_ROWS, partitions: int | None = None
+    rows: DataFrame, max_rows: int | None = MAX_TRAINING_ROWS, partitions: int | None = None
 ) -> Iterator[DataFrame]:
     """Cache the rows, or a sample of about ``max_rows``, in a layout that their values decide.
 
@@ -43,10 +43,11 @@ def settled(
     fit repeatable on any cluster, also when a lost executor's partitions are computed again.
     """
     count = rows.count()
+    kept = count if max_rows is None else min(count, max_rows)
     # Another seed than that of the splits, or the sample would lean to one side of them.
     draw = uniform_draw(*rows.columns, seed=DEFAULT_SEED + 1)
-    sample = rows.where(draw < max_rows / count) if count > max_rows else rows
-    spread = sample.repartition(partitions or _partitions_for(min(count, max_rows)), draw)
+    sample = rows.where(draw < kept / count) if count > kept else rows
+    spread = sample.repartition(partitions or _partitions_for(kept), draw)
     cached = spread.sortWithinPartitions(draw).persist()
     try:
         yield cached

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS = "spark.skyfurrow.hotGroupRows"
+LARGE_FOREST_ROWS = "spark.skyfurrow.largeForestRows"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -40,6 +41,11 @@ def crowded_group_rows(spark: SparkSession) -> int:
     return math.ceil(hot_group_rows(spark) / 50)
 
 
+def large_forest_rows(spark: SparkSession) -> int:
+    """The number of training rows up to which a fit can afford a record per row and tree."""
+    return int(spark.conf.get(LARGE_FOREST_ROWS, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides shuffled rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
