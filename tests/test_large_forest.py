@@ -10,9 +10,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from skyfurrow.ml import classifier, evaluation, large_forest
 from skyfurrow.ml.classifier import Forest
 from skyfurrow.ml.training import settled
+from skyfurrow.plans import learning, live
 from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
 from skyfurrow.settings import LARGE_FOREST_ROWS
-from tests.support import assert_rows, event, events_table, session_settings
+from tests import made_up_tables
+from tests.support import after, assert_rows, event, events_table, session_settings
 from tests.test_models import learnable_events
 
 SMALL = Forest(trees=6, depth=3)
@@ -78,3 +80,56 @@ def test_a_level_with_too_many_counters_takes_several_passes(spark, monkeypatch)
     events = events_table(spark, [event(f"type {n}", mode=n) for n in range(4)] * 50)
     model = classifier.train_classifier(events, replace(SMALL, features=["mode"]))
     assert evaluation.accuracy(classifier.predict(model, events)).first() == (200, 1.0)
+
+
+def test_the_class_report_covers_every_type(spark, tmp_path):
+    data_dir = made_up_tables.write(tmp_path, {"drone_events": learnable_events()})
+    report = learning.classifier_without_state(spark, data_dir).toPandas()
+    assert len(report) == 3 and report.events.sum() == 600
+    assert report.test_rows.sum() == report.predicted_rows.sum()
+    assert report.correct_rows.sum() > 0.9 * report.test_rows.sum()
+
+
+def test_a_saved_model_scores_recent_events_of_unseen_modes(spark, tmp_path):
+    earlier = learnable_events()
+    recent = [row | {"received_at": after(8 * 86_400), "mode": 99} for row in earlier[:40]]
+    data_dir = made_up_tables.write(tmp_path, {"drone_events": earlier + recent})
+    scored = learning.score_events_saved_model(spark, data_dir)
+    expected = [(row["zone_id"], row["event_type"]) for row in recent]
+    assert_rows(scored.select("zone_id", "predicted_type"), expected)
+
+
+def test_a_rare_type_that_looks_like_another_is_confused_with_it(spark):
+    looks = [(CLAIMED, 60.0)] * 3 + [(PROCESSED, 60.0), (DISCOVERED, 90.0)]
+    rows = [event(kind, zone_id=n, battery=battery) for n in range(100) for kind, battery in looks]
+    forest = replace(SMALL, features=["battery"])
+    matrix = evaluation.confusion_matrix(events_table(spark, rows), forest)
+    zones = min(row.test_rows for row in matrix.collect())
+    confused = [(CLAIMED, CLAIMED, 3 * zones), (PROCESSED, CLAIMED, zones)]
+    assert_rows(matrix, [*confused, (DISCOVERED, DISCOVERED, zones)])
+
+
+def test_a_stream_is_scored_by_the_loaded_model(spark, tmp_path):
+    sound = learnable_events()
+    untyped = [row | {"event_type": None} for row in sound[:30]]
+    data_dir = made_up_tables.write(tmp_path, {"drone_events": sound + untyped})
+    scored = live.stream_event_scoring(spark, data_dir)
+    expected = [(row["zone_id"], row["event_type"]) for row in sound[:30]]
+    assert_rows(scored.select("zone_id", "predicted_type"), expected)
+
+
+def test_training_returns_every_event_and_predicts_the_test_side(spark, tmp_path):
+    data_dir = made_up_tables.write(tmp_path, {"drone_events": learnable_events()})
+    rows = learning.train_event_classifier(spark, data_dir).collect()
+    assert len(rows) == 600 and {row.split for row in rows} == {"train", "test"}
+    expected = [row.event_type if row.split == "test" else None for row in rows]
+    assert [row.predicted_type for row in rows] == expected
+
+
+def test_importances_are_shares_of_the_impurity_removed(spark):
+    # Of an impurity of 5/8, the state removes 3/8 and the battery the other 2/8.
+    rows = [event(DISCOVERED, state="a", battery=battery) for battery in (10.0, 20.0)]
+    rows += [event(CLAIMED, state="b", battery=10.0), event(PROCESSED, state="b", battery=20.0)]
+    ranking = evaluation.importance_ranking(events_table(spark, rows * 1000), Forest(trees=1))
+    shares = {row.feature: row.importance for row in ranking.collect() if row.importance}
+    assert shares == pytest.approx({"state": 0.6, "battery": 0.4}, abs=0.02)
