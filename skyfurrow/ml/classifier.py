@@ -69,6 +69,16 @@ def train_classifier(
         return fit_settled(training, forest, indexes)
 
 
+def train_scorer(
+    rows: DataFrame, forest: Forest = Forest(), indexes: DataFrame | None = None
+) -> PipelineModel:
+    """`train_classifier` with the same verdicts, but a large forest will `predict` in batches."""
+    examples = rows.select(LABEL, *forest.features)
+    with settled(examples, forest.max_rows, forest.partitions) as training:
+        (model,) = fit_depths(training, forest, indexes, [forest.depth])
+    return model
+
+
 def fit_settled(training: DataFrame, forest: Forest, indexes: DataFrame | None) -> PipelineModel:
     """`train_classifier` on rows that are `settled` already, or on a filtered part of them."""
     (model,) = fit_depths(training, forest, indexes, [forest.depth])

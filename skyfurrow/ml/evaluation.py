@@ -18,6 +18,7 @@ from skyfurrow.ml.classifier import (
     fit_depths,
     predict,
     train_classifier,
+    train_scorer,
 )
 from skyfurrow.ml.features import (
     FEATURES_WITHOUT_STATE,
@@ -44,7 +45,7 @@ def accuracy(scored: DataFrame) -> DataFrame:
 def confusion_matrix(events: DataFrame, forest: Forest = WITHOUT_STATE) -> DataFrame:
     """Held-out events counted by their true and their predicted type."""
     rows = with_split(complete_events(events), ["zone_id"])
-    model = train_classifier(rows.where(~is_held_out()), forest)
+    model = train_scorer(rows.where(~is_held_out()), forest)
     scored = predict(model, rows.where(is_held_out()))
     return scored.groupBy(LABEL, PREDICTION).agg(F.count("*").alias("test_rows"))
 

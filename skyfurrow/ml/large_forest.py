@@ -15,7 +15,7 @@ from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Transformer
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfurrow.ml.trees import Node, as_model, pruned
@@ -41,6 +41,7 @@ _TIMES_DRAWN = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]),
     (np.arange(2**16) + 0.5) / 2**16,
 ).astype(np.uint8)
+_LEAST_DRAWN_BITS = int(_TIMES_DRAWN.searchsorted(1))
 
 
 class GrownForest(Transformer):
@@ -70,6 +71,7 @@ class GrownForest(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         edges, features, bins = self._edges, len(self._arities), self._estimator.getMaxBins()
+        classes = len(self._trees[0][0].counts)
         shipped = dataset.sparkSession.sparkContext.broadcast(
             [(_outline(nodes, bins), _class_shares(nodes)) for nodes in self._pruned()]
         )
@@ -77,12 +79,14 @@ class GrownForest(Transformer):
         def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             trees = [(_router(outline), shares) for outline, shares in shipped.value]
             for batch in batches:
-                block = np.column_stack(_binned(batch, edges, features)).astype(np.uint16)
-                starts = np.arange(len(block)) * features
-                votes = sum(shares.take(route(block, starts), axis=0) for route, shares in trees)
+                flat = np.column_stack(_binned(batch, edges, features)).astype(np.uint16).ravel()
+                starts = np.arange(len(batch)) * features
+                votes = np.zeros((len(batch), classes))
+                for route, shares in trees:
+                    votes += _pick(shares, route(flat, starts))
                 yield pa.array(votes.argmax(axis=1).astype(float))
 
-        values = vector_to_array(F.col(self._estimator.getFeaturesCol()))
+        values = _slot_values(dataset, self._estimator.getFeaturesCol())
         verdicts = F.arrow_udf(score, "double")(values)
         return dataset.withColumn(self._estimator.getPredictionCol(), verdicts)
 
@@ -98,7 +102,7 @@ def fit_large_forest(
     """
     arities = _arities(examples.schema[estimator.getFeaturesCol()].metadata["ml_attr"])
     rows = examples.select(
-        vector_to_array(F.col(estimator.getFeaturesCol())).alias("values"),
+        _slot_values(examples, estimator.getFeaturesCol()).alias("values"),
         F.col(estimator.getLabelCol()).alias("label"),
     )
     edges = _bin_edges(rows, size, arities, estimator.getMaxBins(), estimator.getSeed())
@@ -111,6 +115,17 @@ def fit_large_forest(
     return GrownForest(estimator, trees, arities, edges)
 
 
+def _slot_values(rows: DataFrame, vector: str) -> Column:
+    """An assembled vector as an array. If each slot is a column, the vector is never built."""
+    attributes = rows.schema[vector].metadata["ml_attr"]
+    kinds = attributes["attrs"].values()
+    named = {slot["idx"]: slot.get("name") for slots in kinds for slot in slots}
+    names = [named.get(feature) for feature in range(attributes["num_attrs"])]
+    if set(names) <= set(rows.columns):
+        return F.array(*(F.col(name).cast("double") for name in names))
+    return vector_to_array(F.col(vector))
+
+
 def _arities(attributes: dict) -> list[int]:
     """The number of categories in each slot of a feature vector, 0 for a number."""
     kinds = attributes["attrs"]
@@ -124,8 +139,8 @@ def _bin_edges(
 ) -> dict[int, np.ndarray]:
     """For each numeric feature, the thresholds between bins of about equally many rows."""
     numeric = [feature for feature, arity in enumerate(arities) if not arity]
-    sample = rows.sample(min(_QUANTILE_ROWS / size, 1.0), seed)
-    columns = sample.select(*(F.col("values")[feature] for feature in numeric)).toArrow().columns
+    numbers = rows.select(*(F.col("values")[feature] for feature in numeric))
+    columns = numbers.sample(min(_QUANTILE_ROWS / size, 1.0), seed).toArrow().columns
     edges = {}
     for feature, column in zip(numeric, columns):
         values, counts = np.unique(column.to_numpy(), return_counts=True)
@@ -211,16 +226,26 @@ def _class_shares(nodes: list[Node]) -> np.ndarray:
     return counts / counts.sum(axis=1, keepdims=True).clip(1)
 
 
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for places known to be in range. Wrapping is cheaper than checking."""
+    return table.take(places, axis=0, mode="wrap")
+
+
 def _router(outline: dict) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function from a block and where some of its rows start to the nodes that they end in."""
+    """A function from flattened rows and where some start to the nodes that those end in."""
     feature, bins = outline["feature"], outline["goes_right"].shape[1]
     next_node = (outline["left"][:, None] + outline["goes_right"]).ravel()
+    next_feature = feature[next_node]
+    next_turns = (next_node * bins).astype(np.min_scalar_type(len(next_node)))
 
-    def route(block: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        node = next_node.take(block.take(starts + feature[0]))
+    def route(flat: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        # A turn is a node and the row's bin of that node's feature, as one number.
+        turn = _pick(flat[feature[0] :], starts).astype(np.intp)
         for _ in range(1, outline["depth"]):
-            node = next_node.take(node * bins + block.take(starts + feature.take(node)))
-        return node
+            places = _pick(next_feature, turn)
+            places += starts
+            turn[:] = _pick(next_turns, turn) + _pick(flat, places)
+        return _pick(next_node, turn)
 
     return route
 
@@ -260,24 +285,34 @@ def _histograms(
     slots, tried = outline["tried"].shape
     route = _router(outline)
     # Rows that end in any other node are counted in a spare slot.
-    slot_start = np.full(nodes, slots * classes * bins)
+    slot_start = np.full(nodes, slots * classes * bins, np.int32)
     slot_start[outline["open"]] = np.arange(slots) * classes * bins
     tried_at = np.zeros((tried, nodes), np.intp)
     tried_at[:, outline["open"]] = outline["tried"].T
 
     totals = np.zeros((tried, (slots + 1) * classes * bins), np.int32)
-    for key, block in blocks:
-        bits = np.random.default_rng([*seed, *key]).integers(2**16, size=len(block), dtype="uint16")
-        times = _TIMES_DRAWN.take(bits)
-        drawn = np.flatnonzero(times > 0)
-        weights, starts = times.take(drawn).astype(np.int32), drawn * block.shape[1]
-        node = route(block, starts)
-        cells = slot_start.take(node) + block[:, -1].take(drawn).astype(np.intp) * bins
+    generators = [np.random.PCG64([*seed, *key]) for key, _ in blocks]
+    for generator, (_, block) in zip(generators, blocks):
+        flat, width = block.ravel(), block.shape[1]
+        starts, weights = _bootstrap(len(block), generator)
+        starts *= width
+        node = route(flat, starts)
+        cells = _pick(slot_start, node)
+        cells += _pick(flat[width - 1 :], starts) * np.int32(bins)
         for counters, features in zip(totals, tried_at):
-            np.add.at(counters, cells + block.take(starts + features.take(node)), weights)
+            places = _pick(features, node)
+            places += starts
+            np.add.at(counters, cells + _pick(flat, places), weights)
     return totals.reshape(tried, -1, classes, bins).swapaxes(0, 1)[:slots]
 
 
+def _bootstrap(rows: int, generator: np.random.BitGenerator) -> tuple[np.ndarray, np.ndarray]:
+    """Which of so many rows a bootstrap sample takes, and how often it takes each of those."""
+    bits = generator.random_raw(math.ceil(rows / 4)).view(np.uint16)[:rows]
+    drawn = np.flatnonzero(bits >= _LEAST_DRAWN_BITS)
+    return drawn, _pick(_TIMES_DRAWN, _pick(bits, drawn)).astype(np.int32)
+
+
 def _best_split(histograms: np.ndarray, tried: list[int], arities: list[int]) -> tuple:
     """A node's class counts, and the split that leaves least Gini impurity, if any lowers it.
 

@@ -4,8 +4,9 @@ import math
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
 from skyfurrow.ml import classifier, evaluation, large_forest
 from skyfurrow.ml.classifier import Forest
@@ -133,3 +134,51 @@ def test_importances_are_shares_of_the_impurity_removed(spark):
     ranking = evaluation.importance_ranking(events_table(spark, rows * 1000), Forest(trees=1))
     shares = {row.feature: row.importance for row in ranking.collect() if row.importance}
     assert shares == pytest.approx({"state": 0.6, "battery": 0.4}, abs=0.02)
+
+
+@pytest.fixture
+def without_vectors(monkeypatch):
+    """Fail a fit or a scoring that builds a vector for each row only to take it apart again."""
+    monkeypatch.setattr(large_forest, "vector_to_array", lambda *_: pytest.fail("built vectors"))
+
+
+@pytest.fixture
+def in_batches(monkeypatch):
+    """Fail a scoring that walks the trees for one row at a time."""
+    monkeypatch.setattr(
+        RandomForestClassificationModel, "transform", lambda *_: pytest.fail("scored row by row")
+    )
+
+
+def test_the_class_report_scores_held_out_zones_in_batches(spark, in_batches):
+    events = events_table(spark, learnable_events())
+    report = evaluation.class_report(events, replace(SMALL, features=["state"])).toPandas()
+    assert report.events.sum() == 600 and report.test_rows.min() > 0
+    assert list(report.test_rows) == list(report.predicted_rows) == list(report.correct_rows)
+
+
+@pytest.mark.parametrize(("depth", "bins"), [(0, 32), (2, 32), (3, 32), (7, 300)])
+def test_histograms_equal_a_count_row_by_row(depth, bins):
+    rng, classes, seed, key = np.random.default_rng(depth), 9, (42, 1), (3, 4)
+    block = rng.integers([bins] * 4 + [classes], size=(1001, 5)).astype(np.min_scalar_type(bins))
+    nodes = np.arange(2 ** (depth + 1) - 1)
+    is_split = nodes < 2**depth - 1
+    outline = {
+        "depth": depth,
+        "feature": rng.integers(4, size=len(nodes)),
+        "left": np.where(is_split, 2 * nodes + 1, nodes),
+        "goes_right": (rng.random((len(nodes), bins)) < 0.5) & is_split[:, None],
+        "open": nodes[~is_split],
+        "tried": rng.integers(4, size=(2**depth, 2)),
+    }
+    bits = np.random.default_rng([*seed, *key]).integers(2**16, size=len(block), dtype="uint16")
+    expected = np.zeros((2**depth, 2, classes, bins), int)
+    for row, times in zip(block, large_forest._TIMES_DRAWN[bits]):
+        node = 0
+        while is_split[node]:
+            side = outline["goes_right"][node, row[outline["feature"][node]]]
+            node = outline["left"][node] + side
+        slot = node - outline["open"][0]
+        expected[slot, [0, 1], row[-1], row[outline["tried"][slot]]] += times
+    counted = large_forest._histograms([(key, block)], outline, classes, seed)
+    assert np.array_equal(counted, expected)
