@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
+from skyfurrow.jobs import models
 from skyfurrow.ml import classifier, evaluation, large_forest
 from skyfurrow.ml.classifier import Forest
 from skyfurrow.ml.training import settled
@@ -182,3 +183,11 @@ def test_histograms_equal_a_count_row_by_row(depth, bins):
         expected[slot, [0, 1], row[-1], row[outline["tried"][slot]]] += times
     counted = large_forest._histograms([(key, block)], outline, classes, seed)
     assert np.array_equal(counted, expected)
+
+
+def test_the_model_for_recent_events_learns_from_plain_columns(spark, workspace, without_vectors):
+    earlier = [event(CLAIMED, x=1.0, battery=60.0), event(PROCESSED, x=2.0, battery=30.0)]
+    recent = [row | {"received_at": after(8 * 86_400)} for row in earlier]
+    scored = models.score_recent_events(events_table(spark, earlier * 50 + recent * 2), workspace)
+    expected = [(CLAIMED, CLAIMED), (PROCESSED, PROCESSED)] * 2
+    assert_rows(scored.select("event_type", "predicted_type"), expected)
