@@ -191,3 +191,12 @@ def test_the_model_for_recent_events_learns_from_plain_columns(spark, workspace,
     scored = models.score_recent_events(events_table(spark, earlier * 50 + recent * 2), workspace)
     expected = [(CLAIMED, CLAIMED), (PROCESSED, PROCESSED)] * 2
     assert_rows(scored.select("event_type", "predicted_type"), expected)
+
+
+def test_confusions_are_counted_from_plain_columns(spark, without_vectors, in_batches):
+    modes = {CLAIMED: 1, PROCESSED: 2}
+    rows = [event(kind, zone_id=n, mode=mode) for n in range(100) for kind, mode in modes.items()]
+    forest = replace(SMALL, features=["mode", "x"])
+    matrix = evaluation.confusion_matrix(events_table(spark, rows), forest)
+    zones = matrix.first().test_rows
+    assert_rows(matrix, [(CLAIMED, CLAIMED, zones), (PROCESSED, PROCESSED, zones)])
