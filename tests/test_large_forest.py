@@ -200,3 +200,11 @@ def test_confusions_are_counted_from_plain_columns(spark, without_vectors, in_ba
     matrix = evaluation.confusion_matrix(events_table(spark, rows), forest)
     zones = matrix.first().test_rows
     assert_rows(matrix, [(CLAIMED, CLAIMED, zones), (PROCESSED, PROCESSED, zones)])
+
+
+def test_the_model_for_a_stream_learns_from_plain_columns(spark, tmp_path, without_vectors):
+    sound = [event(CLAIMED, x=1.0, battery=60.0), event(PROCESSED, x=2.0, battery=30.0)]
+    untyped = [row | {"event_type": None} for row in sound]
+    data_dir = made_up_tables.write(tmp_path, {"drone_events": sound * 50 + untyped})
+    scored = live.stream_event_scoring(spark, data_dir)
+    assert_rows(scored.select("battery", "predicted_type"), [(60.0, CLAIMED), (30.0, PROCESSED)])
