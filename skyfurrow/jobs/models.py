@@ -35,7 +35,7 @@ def train_event_classifier(
     rows = features.with_split(labelled, events.columns)
 
     training = rows.where(~is_held_out())
-    model = classifier.train_classifier(training, forest, indexes)
+    model = classifier.train_scorer(training, forest, indexes)
     classifier.save_model(workspace.spark, model, workspace.folder(CLASSIFIER))
 
     tested = materialize(classifier.predict(model, rows.where(is_held_out())))

@@ -82,10 +82,7 @@ def train_scorer(
 def fit_settled(training: DataFrame, forest: Forest, indexes: DataFrame | None) -> PipelineModel:
     """`train_classifier` on rows that are `settled` already, or on a filtered part of them."""
     (model,) = fit_depths(training, forest, indexes, [forest.depth])
-    spark = training.sparkSession
-    return PipelineModel(
-        [s.to_mllib(spark) if isinstance(s, GrownForest) else s for s in model.stages]
-    )
+    return _as_mllib(training.sparkSession, model)
 
 
 def fit_depths(
@@ -115,7 +112,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store a model in place of an earlier one."""
-    model.write().overwrite().save(folders.as_output(spark, path))
+    _as_mllib(spark, model).write().overwrite().save(folders.as_output(spark, path))
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
@@ -139,6 +136,14 @@ def feature_importances(
     return dict.fromkeys(features, 0.0)
 
 
+def _as_mllib(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    if not any(isinstance(stage, GrownForest) for stage in model.stages):
+        return model
+    return PipelineModel(
+        [s.to_mllib(spark) if isinstance(s, GrownForest) else s for s in model.stages]
+    )
+
+
 def _known_values(indexes: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     known: dict[str, list[str]] = {name: [] for name in columns}
     wanted = F.col("column_name").isin(*columns) & (F.col("category_index") <= MAX_CATEGORY_VALUES)

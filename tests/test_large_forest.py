@@ -208,3 +208,13 @@ def test_the_model_for_a_stream_learns_from_plain_columns(spark, tmp_path, witho
     data_dir = made_up_tables.write(tmp_path, {"drone_events": sound * 50 + untyped})
     scored = live.stream_event_scoring(spark, data_dir)
     assert_rows(scored.select("battery", "predicted_type"), [(60.0, CLAIMED), (30.0, PROCESSED)])
+
+
+def test_training_scores_in_batches_and_saves_an_mllib_model(spark, tmp_path, in_batches):
+    looks = [event(CLAIMED, x=1.0, battery=60.0), event(PROCESSED, x=2.0, battery=30.0)]
+    rows = [row | {"timestamp": float(n)} for n in range(100) for row in looks]
+    data_dir = made_up_tables.write(tmp_path, {"drone_events": rows})
+    result = learning.train_event_classifier(spark, data_dir, str(tmp_path / "output"))
+    assert evaluation.accuracy(result.where("split = 'test'")).first().accuracy == 1.0
+    saved = classifier.load_model(spark, str(tmp_path / "output" / models.CLASSIFIER))
+    assert sum(classifier.feature_importances(saved).values()) == pytest.approx(1)
