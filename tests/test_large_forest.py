@@ -218,3 +218,10 @@ def test_training_scores_in_batches_and_saves_an_mllib_model(spark, tmp_path, in
     assert evaluation.accuracy(result.where("split = 'test'")).first().accuracy == 1.0
     saved = classifier.load_model(spark, str(tmp_path / "output" / models.CLASSIFIER))
     assert sum(classifier.feature_importances(saved).values()) == pytest.approx(1)
+
+
+def test_plain_columns_keep_their_places_among_the_importances(spark, without_vectors):
+    # The mode is a category that stands between two numbers, and alone tells the types apart.
+    rows = [event(CLAIMED, state="a", mode=1), event(PROCESSED, state="a", mode=2)]
+    ranking = evaluation.importance_ranking(events_table(spark, rows * 100), Forest(trees=1))
+    assert_rows(ranking.where("importance > 0"), [("mode", 1.0, 1)])
