@@ -54,7 +54,7 @@ def score_recent_events(events: DataFrame, workspace: Workspace, days: int = 7)
     classifier.save_model(workspace.spark, classifier.train_classifier(earlier), path)
 
     recent = drop_incomplete(events.where(is_recent), features.FEATURES)
-    model = classifier.load_model(workspace.spark, path)
+    model = classifier.load_scorer(workspace.spark, path)
     return classifier.predict(model, recent.select(LABEL, *features.FEATURES))
 
 

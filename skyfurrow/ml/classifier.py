@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyfurrow.functions.values import DEFAULT_SEED
 from skyfurrow.ml.features import CATEGORIES, FEATURES, LABEL, category_indexes
-from skyfurrow.ml.large_forest import GrownForest, fit_large_forest
+from skyfurrow.ml.large_forest import GrownForest, fit_large_forest, load_forest
 from skyfurrow.ml.training import MAX_CATEGORY_VALUES, bounded_sql, require_few_values, settled
 from skyfurrow.settings import large_forest_rows
 from skyfurrow.sources import folders
@@ -120,6 +120,18 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(folders.require(spark, path))
 
 
+def load_scorer(spark: SparkSession, path: str) -> PipelineModel:
+    """`load_model` with the same verdicts, but its forest will `predict` in batches."""
+    return PipelineModel(
+        [
+            load_forest(spark, stage, f"{path}/stages/*_{stage.uid}")
+            if isinstance(stage, RandomForestClassificationModel)
+            else stage
+            for stage in load_model(spark, path).stages
+        ]
+    )
+
+
 def label_mapping(model: PipelineModel) -> list[str]:
     """The event types that a model knows, in the order of their labels."""
     decoder = model.stages[-1]

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfurrow.ml.trees import Node, as_model, pruned
+from skyfurrow.ml.trees import Node, as_model, pruned, read_trees
 
 # Tasks carry this module's code with them, so it need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -115,6 +115,15 @@ def fit_large_forest(
     return GrownForest(estimator, trees, arities, edges)
 
 
+def load_forest(
+    spark: SparkSession, model: RandomForestClassificationModel, path: str
+) -> GrownForest:
+    """The forest of an MLlib model that is saved at ``path``, whichever way it was fitted."""
+    params = {param.name: value for param, value in model.extractParamMap().items()}
+    saved = read_trees(spark, path, model.numFeatures, model.getMaxBins())
+    return GrownForest(RandomForestClassifier(**params), *saved)
+
+
 def _slot_values(rows: DataFrame, vector: str) -> Column:
     """An assembled vector as an array. If each slot is a column, the vector is never built."""
     attributes = rows.schema[vector].metadata["ml_attr"]

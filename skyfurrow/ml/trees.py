@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,41 @@ def as_model(
         folder.remove()
 
 
+def read_trees(
+    spark: SparkSession, path: str, features: int, bins: int
+) -> tuple[list[list[Node]], list[int], dict[int, np.ndarray]]:
+    """The trees, arities and bin edges of a saved MLlib forest. Its thresholds are the edges."""
+    table = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+    saved = {(row["treeID"], row["id"]): row for row in table.drop("split").toArrow().to_pylist()}
+    arities, thresholds = [0] * features, [set() for _ in range(features)]
+    for row in saved.values():
+        if row["numCategories"] > 0:
+            arities[row["featureIndex"]] = row["numCategories"]
+        elif row["leftChild"] >= 0:
+            thresholds[row["featureIndex"]].update(row["leftCategoriesOrThreshold"])
+    edges = {n: np.array(sorted(thresholds[n])) for n in range(features) if not arities[n]}
+
+    @cache
+    def goes_right(feature: int, *bound: float) -> bytes:
+        if arities[feature]:
+            return np.isin(np.arange(bins), bound, invert=True).tobytes()
+        return (np.arange(bins) > edges[feature].searchsorted(bound[0])).tobytes()
+
+    def level_by_level(tree: int) -> list[Node]:
+        nodes, found = [], [(0, 0)]
+        for saved_id, depth in found:
+            row = saved[tree, saved_id]
+            node = Node(depth, row["impurityStats"], is_open=False)
+            if row["leftChild"] >= 0:
+                node.feature, node.left = row["featureIndex"], len(found)
+                node.goes_right = goes_right(node.feature, *row["leftCategoriesOrThreshold"])
+                found += [(row["leftChild"], depth + 1), (row["rightChild"], depth + 1)]
+            nodes.append(node)
+        return nodes
+
+    return [level_by_level(tree) for tree in sorted({tree for tree, _ in saved})], arities, edges
+
+
 def _saved_nodes(
     nodes: list[Node], arities: list[int], edges: dict[int, np.ndarray]
 ) -> list[tuple]:

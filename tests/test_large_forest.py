@@ -225,3 +225,10 @@ def test_plain_columns_keep_their_places_among_the_importances(spark, without_ve
     rows = [event(CLAIMED, state="a", mode=1), event(PROCESSED, state="a", mode=2)]
     ranking = evaluation.importance_ranking(events_table(spark, rows * 100), Forest(trees=1))
     assert_rows(ranking.where("importance > 0"), [("mode", 1.0, 1)])
+
+
+def test_recent_events_are_scored_in_batches_by_the_loaded_model(spark, workspace, in_batches):
+    earlier = [event(CLAIMED, x=1.0, battery=60.0), event(PROCESSED, x=2.0, battery=30.0)]
+    recent = [row | {"received_at": after(8 * 86_400), "event_type": None} for row in earlier]
+    scored = models.score_recent_events(events_table(spark, earlier * 50 + recent), workspace)
+    assert_rows(scored.select("battery", "predicted_type"), [(60.0, CLAIMED), (30.0, PROCESSED)])

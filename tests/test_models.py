@@ -171,6 +171,27 @@ def test_recent_events_are_scored_by_a_model_that_never_saw_them(spark, workspac
     )
 
 
+@pytest.mark.parametrize("one_hot", [False, True])
+def test_a_loaded_scorer_agrees_with_mllib_also_on_the_thresholds(spark, tmp_path, one_hot):
+    rng, path = random.Random(1), str(tmp_path / "model")
+    looks = [
+        {"state": f"state {state}", "mode": mode, "x": half / 2}
+        for state in range(9)
+        for mode in range(3)
+        for half in range(20)
+    ]
+    seen = [look for look in looks if look["x"].is_integer() and look["mode"] < 2]
+    training = events_table(spark, [event(rng.choice(KNOWN_TYPES), **look) for look in seen * 3])
+    forest = Forest(one_hot=one_hot, **SMALL)
+    classifier.save_model(spark, classifier.train_classifier(training, forest), path)
+
+    odd = [event(state="new", x=math.inf, drone_id=10**12), event(x=-math.inf)]
+    tested = events_table(spark, [event(**look) for look in looks] + odd)
+    expected = classifier.predict(classifier.load_model(spark, path), tested).collect()
+    assert len({row.predicted_type for row in expected}) > 1
+    assert_rows(classifier.predict(classifier.load_scorer(spark, path), tested), expected)
+
+
 def test_without_state_the_forest_still_beats_guessing(spark, sample_dir):
     report = learning.classifier_without_state(spark, sample_dir).toPandas()
     held_out = report.test_rows.sum()
