@@ -10,13 +10,16 @@ from skyfurrow.functions.geometry import POSITION, cells_between, distance, grid
 from skyfurrow.functions.telemetry import has_zone, is_type
 from skyfurrow.functions.values import ROUNDING_SLACK, at_most, is_finite
 from skyfurrow.operators.cleaning import events_of_type
+from skyfurrow.scaling.hot_keys import has_crowded_group
 from skyfurrow.scaling.joins import lookup, match_many
 from skyfurrow.scaling.ordered import OrderedGroups, group_total, sum_before
 from skyfurrow.schema import DISCOVERED, PROCESSED
+from skyfurrow.settings import crowded_group_rows
 from skyfurrow.sources.scratch import materialize
 
 _ZONE = ["mission_id", "zone_id"]
 _CELL = ["field_id", "cell_x", "cell_y"]
+_PAGE = [*_CELL, "page"]
 
 _FIRST_PAGE = 32
 _PAGE_GROWTH = 8
@@ -40,18 +43,23 @@ def treatment_recurrence(events: DataFrame, missions: DataFrame, radius: float =
         & at_most(distance(POSITION, ("next.x", "next.y")), radius)
     )
 
-    searching, found, page = timeline.where("treats AND rank < total"), [], _FIRST_PAGE
+    searching, found, page = timeline.where("treats"), [], _FIRST_PAGE
     while not (found and searching.isEmpty()):
         own_page = F.floor(F.col("rank") / page)
+        readers = searching.withColumn("page", F.explode(F.array(own_page, own_page + 1)))
+        readers = readers.where(F.col("page") * page < F.col("total"))
         met = match_many(
-            searching.withColumn("page", F.explode(F.array(own_page, own_page + 1))),
+            readers.drop("treated"),
             discoveries.withColumn("page", F.floor(F.col("next.rank") / page)),
-            [*_CELL, "page"],
+            _PAGE,
+            split=_may_be_crowded(readers, page),
         )
-        nearest = met.where(is_recurrence).groupBy(*_ZONE).agg(F.min("next").alias("next"))
-        found.append(materialize(nearest))
+        hits = met.where(is_recurrence).withColumn("next", F.col("next").dropFields(*POSITION))
+        found.append(materialize(hits.groupBy(*_ZONE).agg(F.min("next").alias("next"))))
         unread = searching.withColumn("rank", (own_page + 2) * page).where("rank < total")
         searching = materialize(unread.join(found[-1], _ZONE, "left_anti"))
+        # Every treatment that reads on is past the first two pages of its cell.
+        discoveries = discoveries.where(F.col("next.rank") >= 2 * page)
         page *= _PAGE_GROWTH
 
     return marks.where("treats").join(reduce(DataFrame.union, found), _ZONE, "left").select(
@@ -79,7 +87,9 @@ def _first_reports(events: DataFrame, missions: DataFrame) -> DataFrame:
 def _timeline(marks: DataFrame, radius: float) -> DataFrame:
     """Treatments in their own cell and discoveries in all within reach, in the order of time.
 
-    Each has the number of discoveries before it as its ``rank``, and that of all as ``total``.
+    Each has the number of discoveries before it as its ``rank``, that of all as ``total``, and that
+    of the treatments before it as ``treated``. Treatments that no discovery follows are left out,
+    and so are discoveries that follow no treatment.
     """
     reach = radius + 2 * ROUNDING_SLACK
     side = 2 * (reach + ROUNDING_SLACK)
@@ -89,4 +99,19 @@ def _timeline(marks: DataFrame, radius: float) -> DataFrame:
         marks = marks.withColumn(f"cell_{axis}", F.explode(cells))
     is_discovery = (~F.col("treats")).cast("int")
     ordered = OrderedGroups.of(marks, _CELL, ["at", "treats", "zone_id", "mission_id"])
-    return ordered.scan(rank=sum_before(is_discovery), total=group_total(is_discovery)).rows
+    numbered = ordered.scan(
+        place=sum_before(1), rank=sum_before(is_discovery), total=group_total(is_discovery)
+    )
+    rows = numbered.rows.withColumn("treated", F.col("place") - F.col("rank")).drop("place")
+    return rows.where("if(treats, rank < total, treated > 0)")
+
+
+def _may_be_crowded(readers: DataFrame, page: int) -> bool:
+    """Whether some page and its readers may form more pairs than one tile of `match_many` holds.
+
+    A page's length is known, so the discoveries need not be counted. Nor need the first treatments
+    of a cell, which fill at most half a tile on a short page.
+    """
+    tile_rows = crowded_group_rows(readers.sparkSession)
+    later_readers = readers.where(F.col("treated") >= tile_rows)
+    return 2 * page > tile_rows or has_crowded_group(later_readers, _PAGE)
