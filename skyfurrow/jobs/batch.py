repair_incomplete_events: find the gaps once and work from those

Symptom: The repair read 30.4M rows and shuffled 165 MB for 2.5M events, of which 70,000 have a gap.
Evidence: The events were scanned ten times, four of them to look for hot keys, and the last of those ran the earlier joins again. Medians were taken for every zone, and every battery reading was shuffled twice.
Fix: The rows with a gap are stored once, and the joins, the zone medians and the second battery pass work from them. Hot keys of several groupings are counted in one scan by the new bucket_sizes, whose counts lookup and hot_groups accept. The report is totalled while the table is written.
Effect: at 1 GB of input CPU 540 -> 547 s, shuffle 1.48 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.28 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 2206 -> 1781 s, shuffle 9.56 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 28.32 -> 19.71 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1611 -> 839 MB; with hot keys, at 1 GB of input CPU 695 -> 687 s, shuffle 1.69 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.75 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 638 -> 403 MB.

@@ -5,7 +5,7 @@ Every step replaces its own earlier output, so a stopped run is simply started a
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skyfurrow.jobs.progress import figure, log_count, log_rows
@@ -109,12 +109,16 @@ def quarantine_bad_lines(uploads: DataFrame, workspace: Workspace) -> DataFrame:
 
 def store_repaired_events(events: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the table ``repaired_events``, and report what the repair gained."""
-    repaired = workspace.replace_table("repaired_events", repair.repair_events(events))
-    tally = repaired.agg(
+    gains = Observation()
+    counted = repair.repair_events(events).observe(
+        gains,
         *(F.count_if(F.array_contains("filled", name)).alias(name) for name in repair.FILLED_FROM),
         F.count_if(F.col("complete") & (F.size("filled") == 0)).alias("complete_before"),
         F.count_if("complete").alias("complete_after"),
     )
+    repaired = workspace.replace_table("repaired_events", counted)
+    counts = gains.get
+    tally = literal_table(workspace.spark, [list(counts.values())], dict.fromkeys(counts, "bigint"))
     log_rows("Values filled and complete rows", tally)
     return repaired
 

@@ -1,7 +1,7 @@
 """Filling the gaps in events from their zone, mission and flight, so that fewer are dropped."""
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from skyfurrow.functions.telemetry import has_zone, in_flight
 from skyfurrow.operators.cleaning import only_finite
 from skyfurrow.operators.flights import battery_reports
 from skyfurrow.scaling.concurrent import run_together
-from skyfurrow.scaling.hot_keys import hot_groups
-from skyfurrow.scaling.joins import lookup
-from skyfurrow.scaling.ordered import OrderedGroups, group_total, max_before, sum_before
+from skyfurrow.scaling.hot_keys import BucketSizes, bucket_sizes, hot_groups
+from skyfurrow.scaling.joins import fits_broadcast, lookup, rows_fit_broadcast
+from skyfurrow.scaling.ordered import OrderedGroups, group_total, max_before, min_before, sum_before
 from skyfurrow.schema import EVENT_COLUMNS, FLIGHT
 from skyfurrow.sources.scratch import materialize
 
@@ -34,19 +34,23 @@ def repair_events(events: DataFrame) -> DataFrame:
     The two clocks stand in for each other. A position is its zone's lower median, a mode its
     mission's commonest, and a charge is read off its flight's readings, on a straight line between
     two if need be. Non-finite numbers count as gaps, and nothing is filled from a filled value.
-    Only the few rows with a gap are joined; all others pass through without a shuffle.
+    Only the few rows with a gap are set aside and joined; all others pass without a shuffle.
     """
     rows = only_finite(events, *(name for name, kind in EVENT_COLUMNS.items() if kind == "double"))
     has_gap = reduce(operator.or_, map(F.isnull, FILLED_FROM))
+    gapped = materialize(rows.where(has_gap))
+    zone_sizes, flight_sizes = bucket_sizes(rows, (["zone_id"], has_zone()), (FLIGHT, in_flight()))
     sources = [
-        (_zone_positions, ["zone_id"]),
-        (_mission_modes, ["mission_id"]),
-        (_flight_batteries, [*FLIGHT, "timestamp"]),
+        (partial(_zone_positions, rows, gapped, zone_sizes), ["zone_id"]),
+        (partial(_mission_modes, rows), ["mission_id"]),
+        (partial(_flight_batteries, rows, gapped, flight_sizes), [*FLIGHT, "timestamp"]),
     ]
-    tables = run_together(rows.sparkSession, lambda source: materialize(source[0](rows)), sources)
-    gapped = rows.where(has_gap)
-    for table, (_, keys) in zip(tables, sources):
-        gapped = lookup(gapped, table, keys)
+    tables = run_together(rows.sparkSession, lambda source: materialize(source[0]()), sources)
+    gap_sizes = bucket_sizes(gapped, *((keys, F.lit(True)) for _, keys in sources))
+    for table, (_, keys), sizes in zip(tables, sources, gap_sizes):
+        # A table has at most one row per event with a gap, so it need not always be measured.
+        small = rows_fit_broadcast(table, sum(sizes.values())) or fits_broadcast(table)
+        gapped = lookup(gapped, table, keys, small=small, sizes=sizes)
 
     names = (F.when(F.isnull(name) & F.isnotnull(by), name) for name, by in FILLED_FROM.items())
     values = {name: F.coalesce(name, by) for name, by in FILLED_FROM.items()}
@@ -56,15 +60,18 @@ def repair_events(events: DataFrame) -> DataFrame:
     return sound.union(mended.select(*sound.columns)).withColumn("complete", complete)
 
 
-def _zone_positions(rows: DataFrame) -> DataFrame:
+def _zone_positions(rows: DataFrame, gapped: DataFrame, sizes: BucketSizes) -> DataFrame:
     """The lower median of each coordinate that some report of a zone lacks."""
-    located = rows.where(has_zone())
+    wanted = gapped.where(F.isnull("x") | F.isnull("y")).select("zone_id")
+    reports = rows.where(has_zone()).select("zone_id", *POSITION)
+    small = fits_broadcast(wanted)
+    located = lookup(reports, wanted.distinct(), ["zone_id"], "left_semi", small=small, sizes=sizes)
     values = OrderedGroups.merging(
         located.unpivot("zone_id", list(POSITION), "axis", "value"),
         ["zone_id", "axis"],
         ["value"],
         F.count("value").alias("n"),
-        hot=hot_groups(located, ["zone_id"]),
+        hot=hot_groups(reports, ["zone_id"], sizes),
     ).scan(
         below=sum_before("n"),
         total=group_total("n"),
@@ -86,20 +93,36 @@ def _mission_modes(rows: DataFrame) -> DataFrame:
     return missions.where("has_gap").drop("has_gap")
 
 
-def _flight_batteries(rows: DataFrame) -> DataFrame:
-    """The charge at each moment of a flight for which some report lacks it."""
-    hot = hot_groups(rows.where(in_flight()), FLIGHT)
-    lowest = F.min("battery").alias("battery")
-    readings = OrderedGroups.merging(battery_reports(rows), FLIGHT, ["timestamp"], lowest, hot=hot)
-    gaps = rows.where(F.isnull("battery")).select(*FLIGHT, "timestamp").dropna().distinct()
-    moments = readings.with_next("battery").rows.unionByName(gaps, allowMissingColumns=True)
-    moments = moments.withColumn("is_gap", F.isnull("battery"))
-    reading = F.when(~F.col("is_gap"), F.struct("timestamp", "battery", "next"))
-    timeline = OrderedGroups.of(moments, FLIGHT, ["timestamp", "is_gap"], hot)
-
-    last, elapsed = F.col("last"), F.col("timestamp") - F.col("last.timestamp")
-    share = elapsed / (last["next"]["timestamp"] - last["timestamp"])
-    between = last["battery"] + (last["next"]["battery"] - last["battery"]) * share
+def _flight_batteries(rows: DataFrame, gapped: DataFrame, sizes: BucketSizes) -> DataFrame:
+    """The charge at each moment of a flight for which some report lacks it.
+
+    A pass over all moments gives each gap the reading before it and the moment after it. As that
+    may be another gap, a backward pass over the gaps alone hands on the reading that ends them.
+    """
+    hot = hot_groups(rows.where(in_flight()), FLIGHT, sizes)
+    missing = gapped.where(F.isnull("battery")).select(*FLIGHT, "timestamp").dropna()
+    moments = OrderedGroups.merging(
+        battery_reports(rows).unionByName(missing, allowMissingColumns=True),
+        FLIGHT,
+        ["timestamp"],
+        F.min(F.when(F.isnotnull("battery"), F.struct("timestamp", "battery"))).alias("reading"),
+        F.bool_or(F.isnull("battery")).alias("is_gap"),
+        hot=hot,
+    )
+    timeline = moments.with_next("reading").scan(earlier=max_before("reading")).rows
+    gaps = timeline.where("is_gap").select(
+        *FLIGHT,
+        "timestamp",
+        (-F.col("timestamp")).alias("countdown"),
+        F.coalesce("reading", "earlier").alias("last"),
+        F.col("next.reading").alias("next"),
+    )
+    backwards = OrderedGroups.of(materialize(gaps), FLIGHT, ["countdown"], hot)
+    found = backwards.scan(later=min_before("next")).rows
+
+    last, following = F.col("last"), F.coalesce("next", "later")
+    elapsed = F.col("timestamp") - last["timestamp"]
+    share = elapsed / (following["timestamp"] - last["timestamp"])
+    between = last["battery"] + (following["battery"] - last["battery"]) * share
     charge = F.when(elapsed == 0, last["battery"]).otherwise(between).alias("flight_battery")
-    found = timeline.scan(last=max_before(reading)).rows.where("is_gap")
     return found.select(*FLIGHT, "timestamp", charge)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from skyfurrow.settings import crowded_group_rows, hot_group_rows, shuffle_partitions
 
+BucketSizes = dict[int, int]
+
 _BUCKETS_PER_TASK = 64
 
 
@@ -22,10 +24,27 @@ def bucket_of(spark: SparkSession, keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_TASK * shuffle_partitions(spark)))
 
 
-def heavy_buckets(rows: DataFrame, keys: Sequence[str], pieces_per_task: int) -> dict[int, int]:
+def bucket_sizes(rows: DataFrame, *groupings: tuple[Sequence[str], Column]) -> list[BucketSizes]:
+    """For each pair of keys and a condition, how many rows of each bucket meet the condition.
+
+    One scan serves all pairs. A step that is handed such ``sizes`` need not count its own rows.
+    """
+    spark = rows.sparkSession
+    buckets = F.array(*(F.when(condition, bucket_of(spark, keys)) for keys, condition in groupings))
+    members = rows.select(F.posexplode(buckets).alias("pair", "bucket")).dropna()
+    sizes: list[BucketSizes] = [{} for _ in groupings]
+    for pair, bucket, size in members.groupBy("pair", "bucket").count().collect():
+        sizes[pair][bucket] = size
+    return sizes
+
+
+def heavy_buckets(
+    rows: DataFrame, keys: Sequence[str], pieces_per_task: int, sizes: BucketSizes | None = None
+) -> dict[int, int]:
     """The buckets larger than one piece of a task's fair share, with their sizes in pieces."""
     spark = rows.sparkSession
-    sizes = dict(rows.groupBy(bucket_of(spark, keys)).count().collect())
+    if sizes is None:
+        sizes = dict(rows.groupBy(bucket_of(spark, keys)).count().collect())
     fair_share = sum(sizes.values()) / shuffle_partitions(spark)
     piece = max(hot_group_rows(spark), fair_share / pieces_per_task)
     return {bucket: math.ceil(size / piece) for bucket, size in sizes.items() if size > piece}
@@ -39,9 +58,9 @@ class HotGroups:
     contain: Column
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+def hot_groups(rows: DataFrame, keys: Sequence[str], sizes: BucketSizes | None = None) -> HotGroups:
     """The groups that may be both large and more than one task's fair share of the rows."""
-    heavy = heavy_buckets(rows, keys, pieces_per_task=1)
+    heavy = heavy_buckets(rows, keys, pieces_per_task=1, sizes=sizes)
     return HotGroups(bool(heavy), bucket_of(rows.sparkSession, keys).isin(list(heavy)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skyfurrow.scaling.hot_keys import HotGroups, bucket_of, heavy_buckets, hot_groups
+from skyfurrow.scaling.hot_keys import BucketSizes, HotGroups, bucket_of, heavy_buckets, hot_groups
 from skyfurrow.settings import broadcast_bytes, crowded_group_rows, most_pieces, shuffle_partitions
 from skyfurrow.sources.scratch import materialize
 
@@ -30,6 +30,7 @@ def lookup(
     *,
     null_safe: bool = False,
     small: bool | None = None,
+    sizes: BucketSizes | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key, or a bounded number.
 
@@ -39,11 +40,12 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. With ``null_safe``, null is a
     key like any other. A loop can call `fits_broadcast` once and pass the answer as ``small``.
+    Finding hot keys runs the plan of ``rows``, unless their `bucket_sizes` are given as ``sizes``.
     """
     if fits_broadcast(table) if small is None else small:
         return join_on(rows, F.broadcast(table), keys, how, null_safe)
     spark = rows.sparkSession
-    heavy = heavy_buckets(rows, keys, _LOOKUP_PIECES_PER_TASK)
+    heavy = heavy_buckets(rows, keys, _LOOKUP_PIECES_PER_TASK, sizes)
     if not heavy:
         # Going by its compressed size, Spark might broadcast the table after all.
         return join_on(rows, table.hint("merge"), keys, how, null_safe)

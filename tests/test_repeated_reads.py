@@ -1,5 +1,6 @@
 """Operators of many steps pass over their large tables only a few times, and miss no odd row."""
 
+import logging
 import math
 from collections.abc import Callable
 
@@ -7,13 +8,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfurrow.operators import recurrence
+from skyfurrow.jobs import batch
+from skyfurrow.operators import recurrence, repair
 from skyfurrow.scaling.joins import match_many
 from skyfurrow.schema import DISCOVERED, PROCESSED
 from skyfurrow.settings import HOT_GROUP_ROWS
 from skyfurrow.sources.scratch import materialize
 from tests.support import START, after, assert_rows, event, events_table, session_settings, table
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def watched(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
     """The same rows, and a function that tells how many times they have been read since."""
@@ -89,3 +93,46 @@ def test_recurrence_with_null_keys_and_repeats(spark, at_any_scale):
     events += [discovery(6, 13.0, mission_id=3), discovery(7, 10.0), discovery(8, 30.0)]
     assert_rows(recurrences(spark, events * 2), [(1, after(30), 8), (2, None, None)])
     assert_rows(recurrences(spark, []), [])
+
+
+def test_repair_reads_the_events_at_most_six_times(spark):
+    rows = [event(), event(x=None, battery=None, mode=None)]
+    events, times_read = watched(events_table(spark, rows))
+    with session_settings(spark, NO_BROADCAST):
+        assert [row.complete for row in repair.repair_events(events).collect()] == [True, True]
+    assert times_read() <= 6
+
+
+def test_repair_bridges_runs_of_missing_charges(spark, at_any_scale):
+    charges = {0: 100.0, 1: 95.0, 81: 55.0, 121: 50.0}
+    events = [event(timestamp=float(t), battery=charges.get(t)) for t in range(-2, 124)]
+    events += [event(timestamp=81.0, battery=charge) for charge in (None, None, 60.0)]
+    events += [event(timestamp=40.0, battery=101.0), event(timestamp=-0.0, battery=math.nan)]
+    expected = [(float(t), 95 - (t - 1) / 2) for t in [*range(2, 82), 81]]
+    expected += [(float(t), 55 - (t - 81) / 8) for t in range(82, 121)] + [(0.0, 100.0)]
+    repaired = repair.repair_events(events_table(spark, events))
+    assert_rows(repaired.where("size(filled) > 0").select("timestamp", "battery"), expected)
+
+
+def test_repair_fills_nothing_through_a_null_key_and_keeps_repeats(spark, at_any_scale):
+    nowhere, gaps = {"mission_id": None, "zone_id": None}, dict.fromkeys(["y", "battery", "mode"])
+    events = [event(), event(**gaps), event(**nowhere), event(**nowhere, **gaps)]
+    events += [event(drone_id=None, zone_id=-1, **gaps), event(timestamp=None, zone_id=2, **gaps)]
+    assert_rows(
+        repair.repair_events(events_table(spark, events * 2)).select(*gaps),
+        [(350.0, 80.0, 0)] * 6 + [(None, None, None)] * 2 + [(None, None, 0)] * 4,
+    )
+
+
+@pytest.mark.parametrize(
+    "events, report",
+    [
+        ([event(), event(x=None), event(mode=None, state=None)], "0 | 1 | 0 | 0 | 1 | 0 | 1 | 2"),
+        ([], "0 | 0 | 0 | 0 | 0 | 0 | 0 | 0"),
+    ],
+)
+def test_the_repair_reports_its_gains(spark, workspace, caplog, events, report):
+    with caplog.at_level(logging.INFO, "skyfurrow"):
+        stored = batch.store_repaired_events(events_table(spark, events), workspace)
+    header = " | ".join([*repair.FILLED_FROM, "complete_before", "complete_after"])
+    assert f"{header}\n{report}" in caplog.text and stored.count() == len(events)

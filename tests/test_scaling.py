@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from skyfurrow.scaling import ordered
 from skyfurrow.scaling.components import with_component
 from skyfurrow.scaling.expand import explode_range
-from skyfurrow.scaling.hot_keys import HotGroups, has_crowded_group, hot_groups
+from skyfurrow.scaling.hot_keys import (
+    HotGroups,
+    bucket_sizes,
+    has_crowded_group,
+    heavy_buckets,
+    hot_groups,
+)
 from skyfurrow.scaling.joins import fits_broadcast, join_on, lookup, match_many
 from skyfurrow.scaling.ordered import OrderedGroups
 from skyfurrow.settings import broadcast_bytes
@@ -49,6 +55,16 @@ def test_lookup_divides_hot_keys(spark, skewed, as_if_huge):
     assert largest_task_share(lookup(skewed, table, ["key"])) < 0.25
 
 
+def test_one_count_finds_the_hot_keys_of_several_groupings(spark, skewed, as_if_huge):
+    groupings = [(["key"], F.lit(True)), (["key"], F.col("key") < 9), (["id"], F.col("id") < 0)]
+    counted = bucket_sizes(skewed, *groupings)
+    for (keys, condition), sizes in zip(groupings, counted):
+        expected = heavy_buckets(skewed.where(condition), keys, 4)
+        assert heavy_buckets(skewed.limit(0), keys, 4, sizes) == expected
+    table = spark.range(200).selectExpr("id AS key", "id AS value")
+    assert largest_task_share(lookup(skewed, table, ["key"], sizes=counted[0])) < 0.25
+
+
 def test_a_task_that_is_run_again_routes_its_rows_as_before(spark, skewed, as_if_huge):
     table = spark.range(200).selectExpr("id AS key", "id AS value")
 
