nearest_drone_to_unclaimed_zones: size up the events in one scan

Symptom: The query read 23.3M rows for 2.5M events, in nine scans of the event table.
Evidence: Five of those scans only looked for hot keys or the largest crew. One of them also repeated the 32 MB shuffle of all reports, and three scans served just 13,000 reports of busy missions.
Fix: Hot zones, missions and flights are counted in one scan, and the joins, the routing and the window reuse those counts. The reports of busy missions are stored once and measured there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 472 -> 473 s, shuffle 1.43 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.58 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 1495 -> 1153 s, shuffle 8.59 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 29.36 -> 15.50 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 526 -> 472 s, shuffle 1.71 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.69 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.functions.geometry import POSITION, cells_between, distance, grid_cell
-from skyfurrow.functions.telemetry import has_zone, is_worker
+from skyfurrow.functions.telemetry import has_zone, is_type, is_worker
 from skyfurrow.functions.values import ROUNDING_SLACK, at_most, is_finite
 from skyfurrow.operators.cleaning import events_of_type
 from skyfurrow.scaling.expand import explode_range
-from skyfurrow.scaling.hot_keys import crowded_groups, has_crowded_group
+from skyfurrow.scaling.hot_keys import (
+    BucketSizes,
+    bucket_sizes,
+    crowded_groups,
+    has_crowded_group,
+    hot_groups,
+)
 from skyfurrow.scaling.joins import lookup, match_many
 from skyfurrow.scaling.ordered import OrderedGroups, group_total, sum_before
 from skyfurrow.scaling.routing import route
@@ -62,11 +68,20 @@ def nearest_drones_to_unclaimed(events: DataFrame) -> DataFrame:
     A drone stays at the place of its last claim or completion until its next, and each zone looks
     for the nearest of the stays that cover its moment.
     """
-    zones = materialize(_unclaimed_zones(events))
+    is_report = is_type(CLAIMED, PROCESSED) & is_worker()
+    # One scan finds the hot zones, missions and flights for the joins and the window below.
+    zone_sizes, mission_sizes, flight_sizes = bucket_sizes(
+        _located(events),
+        (["zone_id"], is_type(DISCOVERED) & has_zone()),
+        (["mission_id"], is_report),
+        (FLIGHT, is_report),
+    )
+    zones = materialize(_unclaimed_zones(events, zone_sizes))
     reports = events_of_type(_located(events), CLAIMED, PROCESSED).where(is_worker())
     reports = reports.select(*FLIGHT, *_POINT)
     busy = zones.groupBy("mission_id").count().where(F.col("count") > _FEW_ZONES).drop("count")
-    found = route([zones, reports], busy, _search_quiet_missions, _search_busy_missions)
+    quiet = partial(_search_quiet_missions, mission_sizes=mission_sizes, flight_sizes=flight_sizes)
+    found = route([zones, reports], busy, quiet, _search_busy_missions, sizes=[None, mission_sizes])
     return zones.select(*_ZONE, "discovered_at").join(found, list(_ZONE), "left")
 
 
@@ -109,23 +124,29 @@ def _encounters(points: DataFrame, axes: Sequence[str], seconds: float, radius:
     )
 
 
-def _unclaimed_zones(events: DataFrame) -> DataFrame:
+def _unclaimed_zones(events: DataFrame, sizes: BucketSizes) -> DataFrame:
     """The first discovery, in each mission, of each zone that has no claim anywhere."""
     discoveries = events_of_type(_located(events), DISCOVERED).where(has_zone())
+    discoveries = discoveries.select(*_ZONE, *_POINT)
     claimed = events_of_type(events, CLAIMED).select("zone_id").distinct()
     # Most zones are claimed, so that table is not worth measuring for a broadcast.
-    unclaimed = lookup(
-        discoveries.select(*_ZONE, *_POINT), claimed, ["zone_id"], "left_anti", small=False
-    )
+    unclaimed = lookup(discoveries, claimed, ["zone_id"], "left_anti", small=False, sizes=sizes)
     first = unclaimed.groupBy(*_ZONE).agg(F.min(F.struct(*_POINT)).alias("first"))
     return first.select(*_ZONE, "first.*").toDF(*_ZONE, *_DISCOVERY)
 
 
-def _search_quiet_missions(zones: DataFrame, reports: DataFrame) -> DataFrame:
+def _search_quiet_missions(
+    zones: DataFrame, reports: DataFrame, mission_sizes: BucketSizes, flight_sizes: BucketSizes
+) -> DataFrame:
     """With few zones per mission, the work is a bounded multiple of the number of reports."""
-    stays = OrderedGroups.merging(reports, FLIGHT, _POINT).with_next().rows
+    if hot_groups(reports, ["mission_id"], mission_sizes).exist:
+        # The sizes cover the busy missions too, and a hot mission is likely to be one of those.
+        groupings = ((keys, F.lit(True)) for keys in (["mission_id"], FLIGHT))
+        mission_sizes, flight_sizes = bucket_sizes(reports, *groupings)
+    hot = hot_groups(reports, FLIGHT, flight_sizes)
+    stays = OrderedGroups.merging(reports, FLIGHT, _POINT, hot=hot).with_next().rows
     stays = stays.select(*reports.columns, F.col("next.timestamp").alias("until"))
-    return _nearest(lookup(stays, zones, ["mission_id"], "inner"))
+    return _nearest(lookup(stays, zones, ["mission_id"], "inner", sizes=mission_sizes))
 
 
 def _search_busy_missions(zones: DataFrame, reports: DataFrame) -> DataFrame:
@@ -133,6 +154,7 @@ def _search_busy_missions(zones: DataFrame, reports: DataFrame) -> DataFrame:
 
     The grid starts at about one drone per cell and widens for the zones that found nobody near.
     """
+    reports = materialize(reports)
     crews = reports.groupBy("mission_id").agg(F.count_distinct("drone_id").alias("crew"))
     largest_crew = crews.agg(F.max("crew")).first()[0] or 1
     # Every slot repeats one stay per drone, so a larger crew gets longer slots.

@@ -1,9 +1,11 @@
 """Keeping a costly method for the few groups that need it."""
 
 from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
+from skyfurrow.scaling.hot_keys import BucketSizes
 from skyfurrow.scaling.joins import fits_broadcast, lookup
 from skyfurrow.sources.scratch import materialize
 
@@ -13,10 +15,12 @@ def route(
     special: DataFrame,
     usual_way: Callable[..., DataFrame],
     special_way: Callable[..., DataFrame],
+    sizes: Sequence[BucketSizes | None] = (),
 ) -> DataFrame:
     """Apply ``special_way`` to the groups listed in ``special`` and ``usual_way`` to all others.
 
     Both take their share of each of the tables and give results with the same columns.
+    ``sizes`` has each table's `bucket_sizes` by the columns of ``special``, where those are known.
     """
     special = materialize(special)
     if special.isEmpty():
@@ -24,6 +28,9 @@ def route(
     small = fits_broadcast(special)
 
     def shares(how: str) -> list[DataFrame]:
-        return [lookup(rows, special, special.columns, how, small=small) for rows in tables]
+        return [
+            lookup(rows, special, special.columns, how, small=small, sizes=known)
+            for rows, known in zip_longest(tables, sizes)
+        ]
 
     return usual_way(*shares("left_anti")).unionByName(special_way(*shares("left_semi")))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfurrow.jobs import batch
-from skyfurrow.operators import recurrence, repair
+from skyfurrow.operators import proximity, recurrence, repair
 from skyfurrow.scaling.joins import match_many
-from skyfurrow.schema import DISCOVERED, PROCESSED
+from skyfurrow.schema import CLAIMED, DISCOVERED, PROCESSED
 from skyfurrow.settings import HOT_GROUP_ROWS
 from skyfurrow.sources.scratch import materialize
 from tests.support import START, after, assert_rows, event, events_table, session_settings, table
@@ -136,3 +136,31 @@ def test_the_repair_reports_its_gains(spark, workspace, caplog, events, report):
         stored = batch.store_repaired_events(events_table(spark, events), workspace)
     header = " | ".join([*repair.FILLED_FROM, "complete_before", "complete_after"])
     assert f"{header}\n{report}" in caplog.text and stored.count() == len(events)
+
+
+@pytest.mark.parametrize("zones, most_passes", [(2, 4), (300, 5)])
+def test_nearest_drones_read_the_events_few_times(spark, zones, most_passes):
+    rows = [event(CLAIMED, zone_id=-1, drone_id=7, mission_id=2)]
+    rows += [discovery(zone, 5.0) for zone in range(zones)]
+    events, times_read = watched(events_table(spark, rows))
+    with session_settings(spark, NO_BROADCAST):
+        nearest = proximity.nearest_drones_to_unclaimed(events).collect()
+    assert [row.drone_id for row in nearest] == [7] * zones
+    assert times_read() <= most_passes
+
+
+def test_nearest_drones_with_null_keys_and_repeats(spark, at_any_scale):
+    def seen(drone, at, x, mission_id=2):
+        values = {"drone_id": drone, "timestamp": at, "x": x, "mission_id": mission_id}
+        return event(CLAIMED, zone_id=None, **values)
+
+    def nearest(events):
+        return proximity.nearest_drones_to_unclaimed(events_table(spark, events))
+
+    events = [seen(1, float(at), 800.0 + at) for at in range(1, 60)]
+    events += [seen(None, 1.0, 800.0), seen(-1, 1.0, 800.0), seen(2, 1.0, 800.0, mission_id=None)]
+    events += [seen(3, None, 800.0), seen(4, 1.0, math.nan)]
+    events += [discovery(1, 30.0)] * 50 + [discovery(2, 0.5), discovery(None, 9.0)]
+    events += [discovery(3, 9.0), event(CLAIMED, zone_id=3, mission_id=None, x=None)]
+    assert_rows(nearest(events * 2), [(2, 1, 30.0, 1, 30.0, 30.0), (2, 2, 0.5, None, None, None)])
+    assert_rows(nearest([]), [])
